@@ -49,7 +49,8 @@ def alias_groups(exam: DataFrame, census: DataFrame) -> DataFrame:
         F.expr("count_if(NOT is_spelling) + 1 AS group_codes"),
         F.count_if("is_spelling").alias("group_spellings"),
     )
-    return lookup_join(grouped, materialize(sizes), ["group_code"]).select(*SPELLING, *sizes.columns)
+    sized = lookup_join(grouped, materialize(sizes), ["group_code"])
+    return sized.select(*SPELLING, *sizes.columns)
 
 
 def _links(exam: DataFrame, census: DataFrame) -> DataFrame:

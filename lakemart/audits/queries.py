@@ -15,47 +15,47 @@ from lakemart.sources.tables import DeliveredTables
 
 def file_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How each raw file's header differs from the layout that its job expects."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return files.header_drift(source.lines(), source.census_layout)
 
 
 def raw_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the raw lines that a lenient read would distort, and list them with the reason."""
     lake = Lake.scratch(spark)
-    files.quarantine(lake, DeliveredTables(spark, folder).lines())
+    files.quarantine(lake, DeliveredTables.open(spark, folder).lines())
     return lake.read(files.QUARANTINE).drop("line_bytes")
 
 
 def unlisted_code_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The raw codes that decoding would turn into null, per field and year."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return values.unlisted_codes(source.exam(), source.census(), source.code_labels())
 
 
 def census_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What typing does to every census count and date."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return values.census_typing(source.census(), source.census_layout)
 
 
 def exam_fill_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Which exam fields were filled in each year, and how many values they take."""
-    return values.exam_fill(DeliveredTables(spark, folder).exam())
+    return values.exam_fill(DeliveredTables.open(spark, folder).exam())
 
 
 def repeated_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """How far repeats and corrections, which silver and gold keep, inflate each exam year."""
-    return values.repeated_registrations(DeliveredTables(spark, folder).exam())
+    return values.repeated_registrations(DeliveredTables.open(spark, folder).exam())
 
 
 def gold_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate accounted for: kept for the fact table, or dropped by which rule."""
-    return star.filter_funnel(DeliveredTables(spark, folder).exam())
+    return star.filter_funnel(DeliveredTables.open(spark, folder).exam())
 
 
 def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Store the four gold tables, and check the facts against each dimension."""
-    source, lake = DeliveredTables(spark, folder), Lake.scratch(spark)
+    source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
     city_years = gold.city_year_rows(silver.rows_of(silver.CENSUS, source), source.labels)
     writes = [
         partial(gold.write_star, lake, silver.rows_of(silver.EXAM, source), source.labels),
@@ -67,23 +67,23 @@ def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_size_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows each dimension will need, estimated before the star is built."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return star.dimension_sizes(source.exam(), source.labels)
 
 
 def frequent_answer_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The household answer sets that hold a large share of the fact table."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return star.frequent_answer_sets(source.exam(), source.labels)
 
 
 def city_key_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The city-years that only the exam or only the census knows, by readable name."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return cities.key_gaps(source.exam(), source.census())
 
 
 def city_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The city spellings and codes that belong together."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return cities.alias_groups(source.exam(), source.census())

@@ -31,11 +31,15 @@ _MERGE_GROUPS = 256
 def filter_funnel(exam: DataFrame) -> DataFrame:
     """Per year, the rows that reach the fact table, and those dropped by each rule in turn."""
     branches = " ".join(
-        f"WHEN ({rule}) IS NOT TRUE THEN {literal(failure)}" for failure, rule in ELIGIBILITY.items()
+        f"WHEN ({rule}) IS NOT TRUE THEN {literal(name)}" for name, rule in ELIGIBILITY.items()
     )
-    outcomes = candidates(exam).groupBy("ano_prova", F.expr(f"CASE {branches} ELSE 'kept' END AS outcome"))
     year_rows = F.sum("row_count").over(Window.partitionBy("ano_prova"))
-    return outcomes.agg(F.count("*").alias("row_count")).withColumn("share", F.col("row_count") / year_rows)
+    return (
+        candidates(exam)
+        .groupBy("ano_prova", F.expr(f"CASE {branches} ELSE 'kept' END AS outcome"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share", F.col("row_count") / year_rows)
+    )
 
 
 def integrity(lake: Lake) -> DataFrame:
@@ -57,7 +61,7 @@ def integrity(lake: Lake) -> DataFrame:
         both = facts.selectExpr(key, "1 AS facts", "0 AS entries").union(
             lake.read(table).selectExpr(key, "0", "1")
         )
-        per_id = both.groupBy(key).agg(F.sum("facts").alias("facts"), F.sum("entries").alias("entries"))
+        per_id = both.groupBy(key).agg(*(F.sum(side).alias(side) for side in ("facts", "entries")))
         return per_id.selectExpr(
             f"{literal(name)} AS dimension",
             *(f"coalesce({total}, 0) AS {column}" for column, total in totals.items()),
@@ -106,13 +110,16 @@ def frequent_answer_sets(exam: DataFrame, labels: CodeLists, share: float = 0.00
     sketches = (
         answers.select(dimension.id_of(QUESTIONS).alias("id"))
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(id, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(id, {tracked}) AS sketch"), F.count("*").alias("rows")
+        )
     )
     merged = sketches.selectExpr(
         f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows"
     )
+    most_frequent = f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / cut)}))"
     return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / cut)}))", "total_rows")
+        merged.selectExpr(most_frequent, "total_rows")
         .where(F.col("count") >= cut * F.col("total_rows"))
         .toDF(dimension.id_column, "estimated_rows", "total_rows")
     )

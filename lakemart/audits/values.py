@@ -6,14 +6,14 @@ value once, however often it occurs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.parsing import parse_count, parse_date
 from lakemart.layouts import OLD_EXAM, CensusLayout, starting_with
-from lakemart.operators.structure import melt, spread
+from lakemart.operators.structure import melt_by_place, name_places, spread
 from lakemart.plans.silver import IMPLAUSIBLE_COUNT
 from lakemart.sources.labels import CodeLists
 
@@ -59,13 +59,10 @@ def census_typing(census: DataFrame, layout: CensusLayout) -> DataFrame:
 def exam_fill(exam: DataFrame) -> DataFrame:
     """Per year and exam field: the rows, how many are filled, and their exact distinct values."""
     # Adding zero makes the two floating-point zeros one value before they are written as text.
-    fields = {
-        name: name if kind == "string" else f"string({name} + 0)"
-        for name, kind in OLD_EXAM.items()
-        if name != "nu_ano"
-    }
+    numbers = [name for name, kind in OLD_EXAM.items() if kind != "string"]
+    texts = exam.withColumns({name: F.expr(f"string({name} + 0)") for name in numbers})
     return (
-        _value_counts(exam, "nu_ano", fields)
+        _value_counts(texts, "nu_ano", [name for name in OLD_EXAM if name != "nu_ano"])
         .groupBy("nu_ano", "field_name")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -95,8 +92,7 @@ def repeated_registrations(exam: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(
-    records: DataFrame, year: str, fields: Mapping[str, str] | Sequence[str]
-) -> DataFrame:
-    values = melt(spread(records), [year], fields, "field_name", "value")
-    return values.groupBy(year, "field_name", "value").agg(F.count("*").alias("row_count"))
+def _value_counts(records: DataFrame, year: str, fields: Sequence[str]) -> DataFrame:
+    values = melt_by_place(spread(records), [year], fields, "field_name", "value")
+    counts = values.groupBy(year, "field_name", "value").agg(F.count("*").alias("row_count"))
+    return name_places(counts, "field_name", fields)

@@ -13,18 +13,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.items.sheets import BOOKLET, Batches, answer_sheets, blocks, fetch_items, listings
+from lakemart.items.sheets import (
+    BOOKLET,
+    Batches,
+    Block,
+    answer_sheets,
+    blocks,
+    fetch_items,
+    listings,
+)
 
 PARAMETERS = ["nu_param_a", "nu_param_b", "nu_param_c"]
 # The abilities at which a sheet's likelihood is weighed.
 GRID = np.linspace(-4, 4, 41)
 
+LogChances = tuple[np.ndarray, np.ndarray]
+
 
 def on_exam_scale(ability: np.ndarray) -> np.ndarray:
     return 500 + 100 * ability
 
 
-def log_chances(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def log_chances(parameters: np.ndarray) -> LogChances:
     """The log probabilities of a right and of a wrong answer, as item by grid point."""
     a, b, c = parameters.T[:, :, None]
     odds = a * (GRID - b)
@@ -34,7 +44,7 @@ def log_chances(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def posterior(
-    counted: np.ndarray, right: np.ndarray, chances: tuple[np.ndarray, np.ndarray], prior: np.ndarray
+    counted: np.ndarray, right: np.ndarray, chances: LogChances, prior: np.ndarray
 ) -> np.ndarray:
     """The weight of each grid point for each sheet, given a log `prior`; rows add up to 1."""
     log_right, log_wrong = chances
@@ -64,7 +74,7 @@ def estimate_abilities(exam: DataFrame, items: DataFrame) -> DataFrame:
         }
     )
 
-    def score(block) -> pd.DataFrame:
+    def score(block: Block) -> pd.DataFrame:
         positions, chances = bank.value[block.booklet]
         counted, right = block.responses(positions, skip_annulled=False)
         ability = posterior(counted, right, chances, -(GRID**2) / 2) @ GRID

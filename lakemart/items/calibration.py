@@ -13,23 +13,23 @@ of parameters, in however many booklets and years it appears.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.items.ability import GRID, PARAMETERS, log_chances, posterior
+from lakemart.items.ability import GRID, PARAMETERS, LogChances, log_chances, posterior
 from lakemart.items.sheets import (
     BOOKLET,
     Batches,
     answer_sheets,
     blocks,
     fetch_items,
+    item_table,
     listings,
     showings,
     sum_by_cohort,
@@ -61,6 +61,9 @@ class _Booklet:
     places: np.ndarray
 
 
+_Booklets = dict[tuple[str, str, str], _Booklet]
+
+
 @dataclass(frozen=True)
 class _Expectation:
     """Expected counts by grid point: sheets per cohort, responses and right answers per item."""
@@ -78,12 +81,10 @@ def calibrate(
     Passes end once no item's chance of a right answer moves by more than `tolerance`, on average
     over those who answered it. Positions that list several items, and annulled ones, are skipped.
     """
-    spark = exam.sparkSession
     catalogue, booklets = _number_items(fetch_items(_published_showings(items)))
-    shared = spark.sparkContext.broadcast(booklets)
     schema = "booklet int, sheets int, counted binary, right binary"
-    packed = materialize(answer_sheets(exam).mapInPandas(partial(_pack, shared), schema))
-    expect = partial(_expect, packed, shared)
+    packed = materialize(answer_sheets(exam).mapInPandas(partial(_pack, booklets), schema))
+    expect = partial(_expect, packed, booklets)
 
     published = catalogue[PARAMETERS].to_numpy(dtype=float)
     is_published = ~np.isnan(published).any(axis=1)
@@ -105,8 +106,7 @@ def calibrate(
 
     fitted = catalogue.drop(columns=PARAMETERS).assign(responses=responses.round().astype("int64"))
     fitted[["a", "b", "c", *PARAMETERS]] = np.hstack([parameters, published])
-    rows = fitted[fitted["responses"] > 0].astype(object)
-    return spark.createDataFrame(rows.where(rows.notna(), None).values.tolist(), _RESULT)
+    return item_table(exam.sparkSession, fitted[fitted["responses"] > 0], _RESULT)
 
 
 def _published_showings(items: DataFrame) -> DataFrame:
@@ -123,14 +123,14 @@ def _published_showings(items: DataFrame) -> DataFrame:
     return shown.join(published, _ITEM, "left")
 
 
-def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, dict[tuple, _Booklet]]:
+def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, _Booklets]:
     shown = shown.assign(item=shown.groupby(_ITEM).ngroup()).sort_values(["item", "position"])
     booklets = {}
     for cohort, (_, listed) in enumerate(shown.groupby(["ano_prova", "area"])):
         own = listed["item"].unique()
         for name, rows in listed.groupby(BOOKLET):
-            places = np.searchsorted(own, rows["item"])
-            booklets[name] = _Booklet(len(booklets), cohort, own, rows["position"].to_numpy(), places)
+            positions, places = rows["position"].to_numpy(), np.searchsorted(own, rows["item"])
+            booklets[name] = _Booklet(len(booklets), cohort, own, positions, places)
     catalogue = shown.groupby(_ITEM, as_index=False).agg(
         first_year=("ano_prova", "min"),
         last_year=("ano_prova", "max"),
@@ -139,12 +139,12 @@ def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, dict[tuple, _Bookl
     return catalogue, booklets
 
 
-def _pack(booklets: Broadcast, batches: Batches) -> Iterator[pd.DataFrame]:
+def _pack(booklets: _Booklets, batches: Batches) -> Iterator[pd.DataFrame]:
     """One row per block of sheets, at two bits per response."""
     for batch in batches:
         rows = []
         for block in blocks([batch]):
-            if booklet := booklets.value.get(block.booklet):
+            if booklet := booklets.get(block.booklet):
                 matrices = block.responses(booklet.positions, skip_annulled=True)
                 bits = [np.packbits(matrix).tobytes() for matrix in matrices]
                 rows.append((booklet.number, len(block.rows), *bits))
@@ -152,17 +152,22 @@ def _pack(booklets: Broadcast, batches: Batches) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=["booklet", "sheets", "counted", "right"])
 
 
-def _expect(packed: DataFrame, booklets: Broadcast, chances: tuple, priors: np.ndarray) -> _Expectation:
+def _unpack(bits: bytes, sheets: int, positions: int) -> np.ndarray:
+    flags = np.unpackbits(np.frombuffer(bits, np.uint8), count=sheets * positions)
+    return flags.view(bool).reshape(sheets, positions)
+
+
+def _expect(
+    packed: DataFrame, booklets: _Booklets, chances: LogChances, priors: np.ndarray
+) -> _Expectation:
+    """One pass over all sheets, under these item chances and log priors of the cohorts."""
+
     def terms(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-        numbered = list(booklets.value.values())
+        numbered = list(booklets.values())
         for batch in batches:
             for number, sheets, *bits in batch.itertuples(index=False):
                 booklet = numbered[number]
-                size = sheets * len(booklet.places)
-                counted, right = (
-                    np.unpackbits(np.frombuffer(part, np.uint8), count=size).view(bool).reshape(sheets, -1)
-                    for part in bits
-                )
+                counted, right = (_unpack(part, sheets, len(booklet.places)) for part in bits)
                 shown = booklet.cohort_items[booklet.places]
                 own_chances = tuple(part[shown] for part in chances)
                 weights = posterior(counted, right, own_chances, priors[booklet.cohort])
@@ -171,7 +176,7 @@ def _expect(packed: DataFrame, booklets: Broadcast, chances: tuple, priors: np.n
                 np.add.at(sums[1], booklet.places, right.T @ weights)
                 yield booklet.cohort, np.concatenate([weights.sum(axis=0), sums.ravel()])
 
-    cohort_items = {booklet.cohort: booklet.cohort_items for booklet in booklets.value.values()}
+    cohort_items = {booklet.cohort: booklet.cohort_items for booklet in booklets.values()}
     sheets, per_item = np.zeros(priors.shape), np.zeros((2, *chances[0].shape))
     for cohort, sums in sum_by_cohort(packed, terms).items():
         sheets[cohort] = sums[: len(GRID)]
@@ -179,7 +184,9 @@ def _expect(packed: DataFrame, booklets: Broadcast, chances: tuple, priors: np.n
     return _Expectation(sheets, *per_item)
 
 
-def _locate_cohorts(expect, cohorts: int, max_passes: int) -> np.ndarray:
+def _locate_cohorts(
+    expect: Callable[[np.ndarray], _Expectation], cohorts: int, max_passes: int
+) -> np.ndarray:
     """The log density of each cohort's abilities, as the normal curve that best fits its sheets."""
     mean, deviation = np.zeros((cohorts, 1)), np.ones((cohorts, 1))
     standard = np.exp(-(GRID**2) / 2) / np.exp(-(GRID**2) / 2).sum()
@@ -195,14 +202,20 @@ def _locate_cohorts(expect, cohorts: int, max_passes: int) -> np.ndarray:
     return -(((GRID - mean) / deviation) ** 2) / 2
 
 
+def _free(parameters: np.ndarray) -> np.ndarray:
+    """The parameters as log a, b and logit c, which may take any value."""
+    a, b, c = parameters.T
+    c = np.clip(c, 0.01, 0.99)
+    return np.column_stack([np.log(a), b, np.log(c / (1 - c))])
+
+
 def _natural(free: np.ndarray) -> np.ndarray:
     return np.column_stack([np.exp(free[:, 0]), free[:, 1], 1 / (1 + np.exp(-free[:, 2]))])
 
 
 def _refit(parameters: np.ndarray, expected: _Expectation, steps: int = 10) -> np.ndarray:
     """Fit all items to their expected counts at once, by Fisher scoring on log a, b and logit c."""
-    guessing = np.clip(parameters[:, 2], 0.01, 0.99)
-    free = np.column_stack([np.log(parameters[:, 0]), parameters[:, 1], np.log(guessing / (1 - guessing))])
+    free = _free(parameters)
     for _ in range(steps):
         a, b, c = _natural(free).T[:, :, None]
         odds = np.clip(a * (GRID - b), -30, 30)
@@ -211,7 +224,8 @@ def _refit(parameters: np.ndarray, expected: _Expectation, steps: int = 10) -> n
         # The slopes of the chance in each free parameter, divided by the chance of a miss.
         slopes = np.stack([known * odds, -known * a, c + 0 * known], axis=1)
         surprise = (expected.right - expected.responses * chance) / chance
-        gradient = np.einsum("ipq,iq->ip", slopes, surprise) - (free - _PRIOR_MEAN) * _PRIOR_PRECISION
+        pull_of_prior = (_PRIOR_MEAN - free) * _PRIOR_PRECISION
+        gradient = np.einsum("ipq,iq->ip", slopes, surprise) + pull_of_prior
         weighted = slopes * (expected.responses * miss / chance)[:, None]
         information = weighted @ slopes.transpose(0, 2, 1) + np.diag(_PRIOR_PRECISION)
         step = np.linalg.solve(information, gradient[:, :, None])[:, :, 0]

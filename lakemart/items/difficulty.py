@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from lakemart.items.sheets import (
     answer_sheets,
     blocks,
     fetch_items,
+    item_table,
     showings,
     sum_by_cohort,
 )
@@ -49,6 +49,9 @@ class _Booklet:
     items: np.ndarray
 
 
+_Booklets = dict[tuple[str, str, str], _Booklet]
+
+
 def fit_difficulties(
     exam: DataFrame, items: DataFrame, tolerance: float = 1e-5, max_passes: int = 50
 ) -> DataFrame:
@@ -56,18 +59,16 @@ def fit_difficulties(
 
     The fit ends with a step below `tolerance`, which leaves an error of about its square.
     """
-    spark = exam.sparkSession
     catalogue, booklets = _number_items(fetch_items(showings(items)))
-    shared = spark.sparkContext.broadcast(booklets)
     schema = "booklet int, answered binary, score int, item int, sheets long, correct long"
     counts = materialize(
         answer_sheets(exam)
-        .mapInPandas(partial(_count_patterns, shared), schema)
+        .mapInPandas(partial(_count_patterns, booklets), schema)
         .groupBy(_PATTERN)
         .agg(F.sum("sheets").alias("sheets"), F.sum("correct").alias("correct"))
     )
     responses, correct = np.zeros((2, len(catalogue)), dtype=np.int64)
-    for item, sheets, right in counts.dropna(subset="item").select("item", "sheets", "correct").collect():
+    for item, sheets, right in counts.select("item", "sheets", "correct").dropna().collect():
         responses[item], correct[item] = sheets, right
 
     difficulty = np.log((responses - correct + 1) / (correct + 1))
@@ -75,7 +76,8 @@ def fit_difficulties(
     patterns = counts.where("item IS NULL")
     for _ in range(max_passes):
         largest_step = 0.0
-        for cohort, sums in sum_by_cohort(patterns, partial(_newton_terms, shared, difficulty)).items():
+        terms = partial(_newton_terms, booklets, difficulty)
+        for cohort, sums in sum_by_cohort(patterns, terms).items():
             own = cohort_items[cohort]
             expected, curvature = np.vsplit(sums.reshape(-1, own.stop - own.start), [1])
             gradient = correct[own] - expected[0] + difficulty[own]
@@ -84,11 +86,11 @@ def fit_difficulties(
             largest_step = max(largest_step, np.abs(step).max())
         if largest_step < tolerance:
             fitted = catalogue.assign(responses=responses, difficulty=on_exam_scale(difficulty))
-            return spark.createDataFrame(fitted[responses > 0], _RESULT)
+            return item_table(exam.sparkSession, fitted[responses > 0], _RESULT)
     raise RuntimeError(f"The difficulties did not settle within {max_passes} passes")
 
 
-def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, dict[tuple, _Booklet]]:
+def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, _Booklets]:
     shown = shown.assign(item=shown.groupby(_ITEM).ngroup()).sort_values(["item", "position"])
     booklets = {}
     for cohort, (_, listed) in enumerate(shown.groupby(["ano_prova", "area"])):
@@ -99,11 +101,11 @@ def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, dict[tuple, _Bookl
     return shown.drop_duplicates("item")[_ITEM], booklets
 
 
-def _count_patterns(booklets: Broadcast, batches: Batches) -> Iterator[pd.DataFrame]:
+def _count_patterns(booklets: _Booklets, batches: Batches) -> Iterator[pd.DataFrame]:
     """Rows of sheets per pattern, and, with `item` set, rows of responses per item."""
     patterns, per_item = Counter(), defaultdict(int)
     for block in blocks(batches):
-        if booklet := booklets.value.get(block.booklet):
+        if booklet := booklets.get(block.booklet):
             counted, right = block.responses(booklet.positions, skip_annulled=True)
             answered = map(bytes, np.packbits(counted, axis=1))
             scores = right.sum(axis=1).tolist()
@@ -111,17 +113,17 @@ def _count_patterns(booklets: Broadcast, batches: Batches) -> Iterator[pd.DataFr
             per_item[block.booklet] += np.column_stack([counted.sum(axis=0), right.sum(axis=0)])
     rows = [(*pattern, None, sheets, 0) for pattern, sheets in patterns.items()]
     for name, totals in per_item.items():
-        items = booklets.value[name].items.tolist()
+        items = booklets[name].items.tolist()
         rows += [(None, None, None, item, *total) for item, total in zip(items, totals.tolist())]
     if rows:
         yield pd.DataFrame(rows, columns=[*_PATTERN, "sheets", "correct"], dtype=object)
 
 
 def _newton_terms(
-    booklets: Broadcast, difficulty: np.ndarray, batches: Batches
+    booklets: _Booklets, difficulty: np.ndarray, batches: Batches
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Per cohort, the expected right answers and the Hessian, with the abilities solved out."""
-    numbered = list(booklets.value.values())
+    numbered = list(booklets.values())
     for batch in batches:
         for number, patterns in batch.groupby("booklet"):
             booklet = numbered[number]

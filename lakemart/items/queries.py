@@ -10,39 +10,39 @@ from lakemart.sources.tables import DeliveredTables
 
 def answer_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per booklet, how far the keys on candidates' records disagree with the item table."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return statistics.key_check(source.exam(), source.items())
 
 
 def item_answer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per item, how many candidates chose each option and how many were right."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return statistics.answer_counts(source.exam(), source.items())
 
 
 def item_discrimination(spark: SparkSession, folder: str) -> DataFrame:
     """How well each booklet position separates strong from weak candidates."""
-    return statistics.discrimination(DeliveredTables(spark, folder).exam())
+    return statistics.discrimination(DeliveredTables.open(spark, folder).exam())
 
 
 def score_by_correct_count(spark: SparkSession, folder: str) -> DataFrame:
     """The range of scores that each number of correct answers earned, per year and area."""
-    return statistics.score_ranges(DeliveredTables(spark, folder).exam())
+    return statistics.score_ranges(DeliveredTables.open(spark, folder).exam())
 
 
 def ability_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Every answer sheet scored from the items' published parameters, on the exam's scale."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return ability.estimate_abilities(source.exam(), source.items())
 
 
 def item_difficulty_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's difficulty, estimated from the answers alone."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return difficulty.fit_difficulties(source.exam(), source.items())
 
 
 def item_parameter_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's discrimination, difficulty and guessing, re-estimated on one scale."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return calibration.calibrate(source.exam(), source.items())

@@ -10,12 +10,13 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.layouts import AREAS
 from lakemart.operators.joins import collect_bounded
 from lakemart.operators.structure import spread
+from lakemart.session import small_table
 
 BOOKLET = ["ano_prova", "area", "co_prova"]
 BOOKLET_TYPES = "ano_prova string, area string, co_prova string"
@@ -46,9 +47,8 @@ def answer_sheets(exam: DataFrame, *keep: str) -> DataFrame:
         .dropna(subset=["co_prova", "answers", "key"])
         .withColumn("length", shared)
         .where("length > 0")
-        .selectExpr(
-            *keep, *BOOKLET, "length", "left(answers, length) AS answers", "left(key, length) AS key"
-        )
+        .withColumns({name: F.left(name, "length") for name in ("answers", "key")})
+        .select(*keep, *BOOKLET, "length", "answers", "key")
     )
 
 
@@ -70,6 +70,11 @@ def fetch_items(rows: DataFrame) -> pd.DataFrame:
     return pd.DataFrame.from_records(fetched, columns=rows.columns)
 
 
+def item_table(spark: SparkSession, items: pd.DataFrame, schema: str) -> DataFrame:
+    """Turn fitted values, one row per item, back into a table; NaN becomes null."""
+    return small_table(spark, items.astype(object).where(items.notna(), None).values, schema)
+
+
 @dataclass(frozen=True)
 class Block:
     """Equally long sheets of one booklet, as matrices of sheet by position."""
@@ -87,7 +92,9 @@ class Block:
     def right(self) -> np.ndarray:
         return (self.answers == self.keys) & self.counted
 
-    def responses(self, positions: np.ndarray, skip_annulled: bool) -> tuple[np.ndarray, np.ndarray]:
+    def responses(
+        self, positions: np.ndarray, skip_annulled: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Whether each of these positions, numbered from 1, counts and whether it is right."""
         length = self.answers.shape[1]
         columns = np.minimum(positions, length) - 1
@@ -106,7 +113,8 @@ def blocks(batches: Batches) -> Iterator[Block]:
 
     for batch in batches:
         for (*booklet, _), rows in batch.groupby([*BOOKLET, "length"], sort=False):
-            yield Block(tuple(booklet), rows, code_points(rows["answers"]), code_points(rows["key"]))
+            answers, keys = code_points(rows["answers"]), code_points(rows["key"])
+            yield Block(tuple(booklet), rows, answers, keys)
 
 
 def sum_by_cohort(

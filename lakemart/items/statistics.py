@@ -36,8 +36,8 @@ def position_tallies(exam: DataFrame) -> DataFrame:
     A rest score is the number of right answers at the sheet's other positions.
     """
     schema = f"{BOOKLET_TYPES}, position int, {', '.join(f'{name} long' for name in _TALLIES)}"
-    partial = answer_sheets(exam).mapInPandas(_tally, schema)
-    return partial.groupBy(*BOOKLET, "position").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    sums = (F.sum(name).alias(name) for name in _TALLIES)
+    return answer_sheets(exam).mapInPandas(_tally, schema).groupBy(*BOOKLET, "position").agg(*sums)
 
 
 def _tally(batches: Batches) -> Iterator[pd.DataFrame]:
@@ -79,13 +79,14 @@ def discrimination(exam: DataFrame) -> DataFrame:
         return f"double({exact('sheets', xy)} - {exact(x, y)})"
 
     together = scatter("correct", "rest", "rest_if_correct")
-    apart = f"{scatter('correct', 'correct', 'correct')} * {scatter('rest', 'rest', 'rest_squared')}"
+    of_right = scatter("correct", "correct", "correct")
+    of_rest = scatter("rest", "rest", "rest_squared")
     return position_tallies(exam).selectExpr(
         *BOOKLET,
         "position",
         "sheets",
         "correct / sheets AS correct_share",
-        f"round(try_divide({together}, sqrt({apart})), 9) AS discrimination",
+        f"round(try_divide({together}, sqrt({of_right} * {of_rest})), 9) AS discrimination",
     )
 
 
@@ -99,8 +100,9 @@ def score_ranges(exam: DataFrame) -> DataFrame:
         .withColumn("acertos", correct_answers("answers", "key"))
     )
     fractions = {"min_score": 0.0, "median_score": 0.5, "max_score": 1.0}
-    sheets = F.sum("row_count").alias("sheets")
-    return quantiles(value_counts(graded, keys, "score"), keys, "score", fractions, [sheets])
+    wanted = {name: ("sheets", fraction) for name, fraction in fractions.items()}
+    counts = value_counts(graded, keys, ["score"]).withColumnRenamed("score", "sheets")
+    return quantiles(counts, keys, wanted, [F.sum("sheets").alias("sheets")])
 
 
 def key_check(exam: DataFrame, items: DataFrame) -> DataFrame:

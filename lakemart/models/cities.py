@@ -32,11 +32,10 @@ def adjusted_scores(exam: DataFrame, labels: CodeLists, penalty: float = 10.0) -
     closed form. Putting that in leaves one equation per income band, so the exact solution takes
     two aggregations and no iteration, however many cities there are.
     """
-    codes = list(labels["q006"])
-    bands = range(len(codes) + 1)
+    bands = range(len(labels["q006"]) + 1)
     rows = eligible(exam).dropna(subset="nu_nota_mt")
     # Band 0 holds the null and unlisted codes.
-    banded = rows.withColumn("band", F.expr(f"coalesce(array_position({literal_array(codes)}, q006), 0)"))
+    banded = rows.withColumn("band", F.coalesce(labels.numbered("q006") + 1, F.lit(0)))
     per_band = {"counts": "count_if(band = {})", "sums": "sum(if(band = {}, nu_nota_mt, 0))"}
     cities = materialize(
         banded.groupBy("ano_prova", "city", "state").agg(
@@ -48,12 +47,14 @@ def adjusted_scores(exam: DataFrame, labels: CodeLists, penalty: float = 10.0) -
             ),
         )
     )
-    solved = {year: literal_array(values) for year, values in _solve_years(cities, bands, penalty).items()}
-    by_year = " ".join(f"WHEN {literal(year)} THEN {values}" for year, values in solved.items())
-    fitted = cities.withColumn("fit", F.expr(f"CASE ano_prova {by_year} END" if solved else "array(0D)"))
+    by_year = " ".join(
+        f"WHEN {literal(year)} THEN {literal_array(solution)}"
+        for year, solution in _solve_years(cities, bands, penalty).items()
+    )
+    fit = F.expr(f"CASE ano_prova {by_year} END" if by_year else "array(0D)")
     income = " + ".join(f"counts[{band}] * fit[{band + 1}]" for band in bands)
     effect = f"(total - candidates * fit[0] - ({income})) / (candidates + {float(penalty)}D)"
-    return fitted.selectExpr(
+    return cities.withColumn("fit", fit).selectExpr(
         "ano_prova",
         "city",
         "state",

@@ -23,7 +23,8 @@ def essay_forest_scaling(spark: SparkSession, folder: str) -> DataFrame:
 def essay_forest_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out error of forests of 10 and 20 trees, at depths 3, 5 and 8."""
     rows = _essay_rows(spark, folder)
-    return essay.tuning_report(essay.cross_validate(rows, (10, 20), (3, 5, 8)), rows)
+    sizes = [essay.Size(trees, depth) for trees in (10, 20) for depth in (3, 5, 8)]
+    return essay.tuning_report(essay.cross_validate(rows, sizes), rows)
 
 
 def essay_forest_new_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,25 +35,25 @@ def essay_forest_new_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def questionnaire_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """The newest year's maths scores as predicted from household answers alone."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return registration.maths_predictions(source.exam(), source.labels)
 
 
 def absence_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each newest-year candidate's risk of missing the maths paper."""
-    return registration.absence_risks(DeliveredTables(spark, folder).exam())
+    return registration.absence_risks(DeliveredTables.open(spark, folder).exam())
 
 
 def city_adjusted_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's mean maths score per year, net of family income."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return cities.adjusted_scores(source.exam(), source.labels)
 
 
 def city_resource_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """City-years sorted into five types by the resources of their schools."""
-    return cities.resource_clusters(DeliveredTables(spark, folder).census())
+    return cities.resource_clusters(DeliveredTables.open(spark, folder).census())
 
 
 def _essay_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return essay.training_rows(silver.rows_of(silver.EXAM, DeliveredTables(spark, folder)))
+    return essay.training_rows(silver.rows_of(silver.EXAM, DeliveredTables.open(spark, folder)))

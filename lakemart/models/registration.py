@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakemart.layouts import ABSENT, EXPELLED, PRESENT, PROFILE, questions
 from lakemart.models.yearly import score_newest_year
+from lakemart.operators.structure import spread
 from lakemart.records import candidates, eligible
 from lakemart.sources.labels import CodeLists
 
@@ -35,8 +36,8 @@ def maths_predictions(exam: DataFrame, labels: CodeLists) -> DataFrame:
     rows = (
         eligible(exam)
         .dropna(subset="nu_nota_mt")
-        .withColumns({"label": F.col("nu_nota_mt"), **{name: labels.listed(name) for name in answers}})
-        .select("nu_inscricao", "ano_prova", "label", *STANDING_QUESTIONS)
+        .withColumns({name: labels.listed(name) for name in answers})
+        .selectExpr("nu_inscricao", "ano_prova", "nu_nota_mt AS label", *STANDING_QUESTIONS)
         .fillna({HOUSEHOLD_SIZE: 0, **dict.fromkeys(answers, _NO_ANSWER)})
     )
 
@@ -47,7 +48,7 @@ def maths_predictions(exam: DataFrame, labels: CodeLists) -> DataFrame:
             StringIndexer(inputCols=answers, outputCols=places, handleInvalid="keep"),
             OneHotEncoder(inputCols=places, outputCols=vectors),
             VectorAssembler(inputCols=[HOUSEHOLD_SIZE, *vectors], outputCol="features"),
-            # Spark divides the penalty by the label's deviation. The normal equations take one pass.
+            # Spark divides the penalty by the label's deviation. This solver takes one pass.
             LinearRegression(
                 regParam=_SCORE_PENALTY * deviation / count, standardization=False, solver="normal"
             ),
@@ -84,7 +85,7 @@ def absence_risks(exam: DataFrame) -> DataFrame:
             standardization=False,
             tol=1e-4,
         )
-        return Pipeline(stages=[hasher, regression]).fit(history)
+        return Pipeline(stages=[hasher, regression]).fit(spread(history))
 
     chance = vector_to_array(F.col("probability"))[1]
     return score_newest_year(rows, fit, chance).withColumnRenamed("prediction", "risk")

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# Lookup rows are narrow (a key and a few values), so this many stay near 100 MB.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 1024**2
 # A key that holds more than this share of the rows is hot.
 HOT_SHARE = 0.001
 
@@ -21,6 +20,12 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of a table in memory: every value as text, plus its offset and padding."""
+    sizes = (f"coalesce(octet_length(string(`{name}`)), 0) + 16L" for name in rows.columns)
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The `xxhash64` of every hot key, among at most 1 / `HOT_SHARE` candidates."""
     hashes = rows.select(F.xxhash64(*keys).alias("hash"))
@@ -28,21 +33,17 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    broadcast_rows: int | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to a lookup table without sending a hot key to a single task.
 
-    The lookup is counted first, so pass a stored or materialized table. A small one is broadcast.
+    The lookup is measured first, so pass a stored or materialized table. A small one is broadcast.
     For a large one, the rows of each hot key are salted over all tasks, and only the lookup rows
     of those keys are repeated.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
-    if lookup.count() <= (BROADCAST_ROWS if broadcast_rows is None else broadcast_rows):
+    if measured_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,52 +3,62 @@
 Rows are first reduced to a count per distinct value, an ordinary aggregation that spreads even
 one huge group over all tasks. Only these counts are then sorted: at most 10,001 per group for a
 score of one decimal up to 1000. Finer values give the same exact result from a longer sort.
+Columns on the same scale share one table of counts, and so one sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.operators.ranking import standings
+from lakemart.operators.structure import melt_by_place
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count, as `weight`, the rows of each group and value, null included."""
-    return rows.groupBy(*keys, value).agg(F.count("*").alias("weight"))
+def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group and `value`, null included, where each column says how often it has it."""
+    counts = (F.expr(f"count_if(_place = {place}) AS {name}") for place, name in enumerate(columns))
+    values = melt_by_place(rows, keys, columns, "_place", "value")
+    return values.groupBy(*keys, "value").agg(*counts)
 
 
 def quantiles(
     counts: DataFrame,
     keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
+    wanted: Mapping[str, tuple[str, float]],
     also: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per group of `counts`, with a column for each named fraction.
+    """One row per group of `value_counts`, with each wanted `(column, fraction)` under its name.
 
     Fraction p of n values is the one at place p * (n - 1), counted from 0 and interpolated between
     neighbours. Nulls are skipped; a group of nothing else gives null. `also` holds further
-    aggregates, which see the `value` and, as `row_count`, how often it occurs.
+    aggregates of the counts.
     """
-    outside = {name: p for name, p in fractions.items() if not 0 <= p <= 1}
-    if outside:
-        raise ValueError(f"Fractions must lie between 0 and 1: {outside}")
-    known = counts.withColumns(
-        {"row_count": F.col("weight"), "weight": F.expr(f"if({value} IS NULL, 0, weight)")}
-    )
-
-    def quantile(fraction: float) -> Column:
-        place = f"({float(fraction)}D * (group_size - 1))"
-        low = f"min(if(below + weight > floor({place}), {value}, NULL))"
-        high = f"min(if(below + weight > ceil({place}), {value}, NULL))"
-        part = f"max({place} - floor({place}))"
-        return F.expr(f"if({low} = {high}, {low}, {low} * (1 - {part}) + {high} * {part})")
+    if outside := [fraction for _, fraction in wanted.values() if not 0 <= fraction <= 1]:
+        raise ValueError(f"Fractions must lie between 0 and 1, unlike {outside}")
 
+    # Spark sorts fast on the first key alone, so a hash of all keys goes in front.
+    ascending = Window.partitionBy("_group", *keys).orderBy("value")
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for column, _ in wanted.values():
+        known = F.expr(f"sum(if(value IS NULL, 0, {column}))")
+        totals |= {f"_reached_{column}": known.over(so_far), f"_size_{column}": known.over(whole)}
     return (
-        standings(known, keys, value)
-        .groupBy(*keys)
-        .agg(*also, *(quantile(fraction).alias(name) for name, fraction in fractions.items()))
+        counts.withColumn("_group", F.xxhash64(F.lit(0), *keys))
+        .withColumns(totals)
+        .groupBy("_group", *keys)
+        .agg(*also, *(_quantile(*choice).alias(name) for name, choice in wanted.items()))
+        .drop("_group")
     )
+
+
+def _quantile(column: str, fraction: float) -> Column:
+    place = f"({float(fraction)}D * (_size_{column} - 1))"
+    low = f"min(if(_reached_{column} > floor({place}), value, NULL))"
+    high = f"min(if(_reached_{column} > ceil({place}), value, NULL))"
+    part = f"max({place} - floor({place}))"
+    between = f"if({low} = {high}, {low}, {low} * (1 - {part}) + {high} * {part})"
+    return F.expr(f"if(max(_size_{column}) > 0, {between}, NULL)")

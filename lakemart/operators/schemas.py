@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
-_COLUMNS = ("tabela", "coluna_1", "coluna_2", "tipo")
+from lakemart.session import small_table
 
 
 def schema_table(table: DataFrame, name: str) -> DataFrame:
@@ -17,12 +16,12 @@ def schema_table(table: DataFrame, name: str) -> DataFrame:
     `coluna_2` is empty for a plain column, and a dotted path for fields nested more deeply.
     """
     entries = [
-        dict(zip(_COLUMNS, (name, column.name, ".".join(path), kind)))
+        (name, column.name, ".".join(path), kind)
         for column in table.schema
         for path, kind in _leaves(column.dataType, ())
     ]
-    schema = pa.schema([(column, pa.string()) for column in _COLUMNS])
-    return table.sparkSession.createDataFrame(pa.Table.from_pylist(entries, schema))
+    schema = "tabela string, coluna_1 string, coluna_2 string, tipo string"
+    return small_table(table.sparkSession, entries, schema)
 
 
 def _leaves(kind: DataType, path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], str]]:

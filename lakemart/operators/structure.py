@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.literals import literal_array
 
+_FEW_TASKS = 4
+
 
 def nest(rows: DataFrame, keep: Sequence[str], groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Keep some columns as they are, and gather others into one struct per group."""
@@ -61,9 +63,22 @@ def melt(
     compiles a projection per column, this stays small with hundreds of columns.
     """
     sources = columns if isinstance(columns, Mapping) else {column: column for column in columns}
-    values = F.expr(f"posexplode(array({', '.join(sources.values())})) AS (_place, {value})")
-    names = F.expr(f"{literal_array(sources)}[_place]")
-    return rows.select(*keep, values).withColumn(name, names).drop("_place")
+    return name_places(melt_by_place(rows, keep, sources.values(), name, value), name, sources)
+
+
+def melt_by_place(
+    rows: DataFrame, keep: Sequence[Column | str], columns: Iterable[str], place: str, value: str
+) -> DataFrame:
+    """Like `melt`, with each column's place from 0, which is cheaper to group by than its name."""
+    # The list is made in a step of its own, so that the loop over it is compiled even if the
+    # table is too wide for that. The outer form spares Spark's own check that it is not empty.
+    listed = rows.select(*keep, F.expr(f"array({', '.join(columns)}) AS _values"))
+    return listed.select("*", F.posexplode_outer("_values").alias(place, value)).drop("_values")
+
+
+def name_places(rows: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
+    """Replace the places in a column by the names at these places."""
+    return rows.withColumn(column, F.expr(f"{literal_array(names)}[{column}]"))
 
 
 def union_all(tables: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
@@ -84,6 +99,16 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input already splits into enough tasks, and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.select().rdd.getNumPartitions() > cores:
+    return rows if 2 * _scan_tasks(rows) > cores else rows.repartition(cores)
+
+
+def spread_by_year(rows: DataFrame, year: str) -> DataFrame:
+    """Share out a scan of only a few tasks so that each year gets one task, and so one file."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _scan_tasks(rows) > min(_FEW_TASKS, cores // 2):
         return rows
-    return rows.repartition(cores)
+    return rows.repartitionById(cores, F.col(year).try_cast("int"))
+
+
+def _scan_tasks(rows: DataFrame) -> int:
+    return rows.select().rdd.getNumPartitions()

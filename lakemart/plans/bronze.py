@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections import defaultdict
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.files import base_name, dataset_of, standard_name
-from lakemart.operators.joins import collect_bounded, lookup_join
+from lakemart.operators.joins import lookup_join
+from lakemart.session import materialize
 from lakemart.sources.lake import Lake, Table
 
 MOVE_PLAN = Table("transient", "move-plan")
@@ -21,7 +20,6 @@ INGEST_ERRORS = Table("transient", "ingest-errors")
 
 CSV_NAMES = r"(?i)\.csv\z"
 LINES_PER_PIECE = 250_000
-MAX_FILES = 100_000
 
 _log = logging.getLogger(__name__)
 
@@ -36,8 +34,8 @@ def route(listing: DataFrame, name_pattern: str = CSV_NAMES) -> DataFrame:
     Only the name counts, never the folder that the file happened to land in.
     """
     named = listing.withColumn("name", base_name("file_path"))
-    routed = named.where(F.col("name").rlike(name_pattern)).withColumn("dataset", dataset_of("name"))
-    return routed.select(
+    chosen = named.where(F.col("name").rlike(name_pattern))
+    return chosen.withColumn("dataset", dataset_of("name")).select(
         "file_path",
         "dataset",
         _target_path("name"),
@@ -65,21 +63,31 @@ def ingest(
     """Store each file of a table of lines, byte for byte, in its dataset's bronze folder.
 
     A file is written in pieces by many tasks, joined by the file system and then renamed into
-    place, so no task handles a whole file and no reader sees half of one. On storage that cannot
-    join files, `lines_per_piece` must cover the longest file.
+    place, so no task handles a whole file and no reader sees half of one. Only on storage that
+    cannot join files is each file written as one piece.
 
     `STORED_FILES` lists what was stored. Files of no known dataset, and files that would overwrite
     each other, are left out and go to `INGEST_ERRORS`; they are logged, or raised if `strict`.
     """
-    delivered = collect_bounded(_delivered_files(lines), MAX_FILES, "files in one delivery")
-    accepted = [file for file in delivered if file.error is None]
-    stored = _store(lake, lines, accepted, lines_per_piece) if accepted else []
-    columns = "file_name string, dataset string, target_path string, line_count long, size_bytes long"
-    lake.write(lake.spark.createDataFrame(stored, columns).coalesce(1), STORED_FILES)
+    staging = lake.path(Table("transient", f"ingest-{uuid.uuid4().hex}"))
+    lake.files.make_temporary_folder(staging)
+    files = materialize(_delivered_files(lines))
+    accepted = files.where("error IS NULL")
 
-    errors = [(file.file_name, file.error) for file in delivered if file.error]
-    listed = lake.spark.createDataFrame(errors, "file_name string, error string").coalesce(1)
-    _report(lake, listed, INGEST_ERRORS, strict)
+    can_split = lake.files.can_join_pieces(staging)
+    piece = F.expr(f"(line_no - 1) DIV {int(lines_per_piece)}" if can_split else "0L")
+    addressed = lookup_join(lines, accepted.select("file_name", "file_id"), ["file_name"])
+    written = _write_pieces(addressed.withColumn("piece", piece), f"{staging}/pieces")
+    stored = materialize(accepted.join(written, "file_id"))
+    for file in stored.toLocalIterator():
+        whole = lake.files.join_pieces([f"{staging}/pieces/{path}" for path in file.pieces])
+        if lake.files.size(whole) != file.size_bytes:
+            raise OSError(f"The pieces of {file.file_name} were not joined in full")
+        lake.files.publish(whole, f"{lake.base}/{file.target_path}")
+
+    listed = stored.select("file_name", "dataset", "target_path", "line_count", "size_bytes")
+    lake.write(listed, STORED_FILES)
+    _report(lake, files.select("file_name", "error").dropna(), INGEST_ERRORS, strict)
 
 
 def _target_path(name: str) -> Column:
@@ -88,46 +96,36 @@ def _target_path(name: str) -> Column:
 
 
 def _delivered_files(lines: DataFrame) -> DataFrame:
-    files = lines.select("file_name").distinct().withColumn("dataset", dataset_of("file_name"))
-    target_or_self = F.coalesce("target_path", "file_name")
-    rivals = F.count("*").over(Window.partitionBy(target_or_self))
+    """Each file with its target, an id that is safe in any path, and an `error` if it has one."""
+    names = lines.select("file_name").distinct().withColumn("dataset", dataset_of("file_name"))
+    files = names.select("*", _target_path("file_name"), F.sha2("file_name", 256).alias("file_id"))
+    rivals = F.count("*").over(Window.partitionBy(F.coalesce("target_path", "file_name")))
     error = F.when(F.isnull("dataset"), "unrecognised").when(rivals > 1, "shared target")
-    return files.select("*", _target_path("file_name"), F.sha2("file_name", 256).alias("file_id")).withColumn("error", error)
+    return files.withColumn("error", error)
 
 
-def _store(lake: Lake, lines: DataFrame, files: Sequence[Row], lines_per_piece: int) -> list[tuple]:
-    staging = lake.path(Table("transient", f"ingest-{uuid.uuid4().hex}"))
-    lake.files.make_temporary_folder(staging)
-    ids = [(file.file_name, file.file_id) for file in files]
+def _write_pieces(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the lines in order, and measure per file what its `pieces` in the folder hold."""
     (
-        lookup_join(lines, lake.spark.createDataFrame(ids, "file_name string, file_id string"), ["file_name"])
-        .withColumn("piece", F.expr(f"(line_no - 1) DIV {int(lines_per_piece)}"))
-        .repartition("file_id", "piece")
+        lines.repartition("file_id", "piece")
         .sortWithinPartitions("file_id", "piece", "line_no")
         .select("file_id", "piece", F.col("line_bytes").cast("string"))
         .write.partitionBy("file_id", "piece")
-        .text(f"{staging}/pieces", compression="none", lineSep="\n")
+        .option("maxRecordsPerFile", 0)
+        .text(folder, compression="none", lineSep="\n")
     )
-
-    written = lake.spark.read.schema("value string, file_id string, piece long")
+    reader = lines.sparkSession.read.schema("value string, file_id string, piece long")
+    path = "concat('file_id=', file_id, '/piece=', piece, '/', _metadata.file_name) AS path"
     pieces = (
-        written.text(f"{staging}/pieces", lineSep="\n")
-        .groupBy("file_id", "piece", F.col("_metadata.file_name").alias("name"))
-        .agg(F.count("*").alias("lines"))
+        reader.text(folder, lineSep="\n")
+        .groupBy("file_id", "piece", F.expr(path), F.col("_metadata.file_size").alias("bytes"))
+        .count()
+    )
+    return pieces.groupBy("file_id").agg(
+        F.expr("sort_array(collect_list(struct(piece, path))).path AS pieces"),
+        F.sum("count").alias("line_count"),
+        F.sum("bytes").alias("size_bytes"),
     )
-    pieces_of = defaultdict(list)
-    for piece in sorted(pieces.collect()):
-        pieces_of[piece.file_id].append(piece)
-
-    stored = []
-    for file in files:
-        own = pieces_of[file.file_id]
-        paths = [f"{staging}/pieces/file_id={p.file_id}/piece={p.piece}/{p.name}" for p in own]
-        target = f"{lake.base}/{file.target_path}"
-        lake.files.publish(lake.files.join_pieces(paths), target)
-        measures = (sum(piece.lines for piece in own), lake.files.size(target))
-        stored.append((file.file_name, file.dataset, file.target_path, *measures))
-    return stored
 
 
 def _report(lake: Lake, errors: DataFrame, table: Table, strict: bool) -> None:

@@ -93,4 +93,5 @@ def stored_dataset_sizes(lake: Lake) -> DataFrame:
 def _with_unit(datasets: DataFrame) -> DataFrame:
     is_small = F.col("dataset") == ITEM_FILES
     size = F.when(is_small, in_unit("size_bytes", "mb")).otherwise(in_unit("size_bytes", "gb"))
-    return datasets.withColumns({"unit": F.when(is_small, "mb").otherwise("gb"), "size_in_unit": size})
+    unit = F.when(is_small, "mb").otherwise("gb")
+    return datasets.withColumns({"unit": unit, "size_in_unit": size})

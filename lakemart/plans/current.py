@@ -63,9 +63,13 @@ def school_history(census: DataFrame, labels: CodeLists) -> DataFrame:
     # Within an unbroken run, a year and its place among the years with these attributes rise
     # together, so their difference names the run.
     place = F.row_number().over(Window.partitionBy("co_entidade", *attributes).orderBy("year"))
-    runs = listed.withColumn("run", F.col("year") - place).groupBy("co_entidade", *attributes, "run")
+    runs = (
+        listed.withColumn("run", F.col("year") - place)
+        .groupBy("co_entidade", *attributes, "run")
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    )
     newest = census.agg(F.max(F.col("nu_ano_censo").cast("int"))).scalar()
-    return runs.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year")).select(
+    return runs.select(
         "co_entidade",
         "first_year",
         "last_year",

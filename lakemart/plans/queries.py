@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.layouts import ESSAY_SCORES, NEW_EXAM, starting_with
@@ -26,38 +26,38 @@ from lakemart.sources.tables import DeliveredTables
 def bronze_route_files(spark: SparkSession, folder: str) -> DataFrame:
     """The plan that moves each landed CSV file to the bronze folder of its dataset."""
     lake = Lake.scratch(spark)
-    bronze.plan_moves(lake, DeliveredTables(spark, folder).landing_files())
+    bronze.plan_moves(lake, DeliveredTables.open(spark, folder).landing_files())
     return lake.read(bronze.MOVE_PLAN)
 
 
 def bronze_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store the delivered files unchanged in bronze, and list each with its lines and bytes."""
     lake = Lake.scratch(spark)
-    bronze.ingest(lake, DeliveredTables(spark, folder).lines())
+    bronze.ingest(lake, DeliveredTables.open(spark, folder).lines())
     return lake.read(bronze.STORED_FILES)
 
 
 def bronze_dataset_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The files, records and bytes of each raw dataset."""
-    return catalog.delivered_dataset_sizes(DeliveredTables(spark, folder).lines())
+    return catalog.delivered_dataset_sizes(DeliveredTables.open(spark, folder).lines())
 
 
 def landing_folder_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The files and bytes of each landing folder."""
-    return catalog.folder_sizes(DeliveredTables(spark, folder).landing_files())
+    return catalog.folder_sizes(DeliveredTables.open(spark, folder).landing_files())
 
 
 def read_exam_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the raw exam files: identity and numbers by name, other texts as a list."""
     named = ["nu_inscricao", "nu_ano", *(name for name in NEW_EXAM if NEW_EXAM[name] != "string")]
     others = as_list(name for name in NEW_EXAM if name not in named)
-    records = lines.read_exam(DeliveredTables(spark, folder).lines())
+    records = lines.read_exam(DeliveredTables.open(spark, folder).lines())
     return records.select("file_name", "file_year", *named, others.alias("other_fields"))
 
 
 def read_census_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the raw census files, with their fields put into the standard order."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     records = lines.read_census(source.lines(), source.census_layout, required=False)
     values = as_list(source.census_layout.fields).alias("field_values")
     return records.select("file_name", "nu_ano_censo", "co_entidade", values)
@@ -65,14 +65,14 @@ def read_census_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_item_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the raw item files, with the year of each file."""
-    return lines.read_items(DeliveredTables(spark, folder).lines(), required=False)
+    return lines.read_items(DeliveredTables.open(spark, folder).lines(), required=False)
 
 
-def table_append_years(spark: SparkSession, folder: str, table_format: str = "parquet") -> DataFrame:
+def table_append_years(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write a table of school names, roll it back by a year, append that year, and total it."""
     lake = Lake.scratch(spark, namespace="education")
-    table = Table("bronze", "school-names", ("nu_ano_censo",), table_format)
-    census = DeliveredTables(spark, folder).census()
+    table = Table("bronze", "school-names", ("nu_ano_censo",), file_format)
+    census = DeliveredTables.open(spark, folder).census()
     names = census.select("nu_ano_censo", "co_entidade", "no_entidade")
     is_newest = F.col("nu_ano_censo").isin(distinct_years(names, "nu_ano_censo")[-1:])
     lake.write(names, table)
@@ -92,10 +92,10 @@ def table_append_years(spark: SparkSession, folder: str, table_format: str = "pa
 def silver_exam(spark: SparkSession, folder: str) -> DataFrame:
     """The silver candidate table, from both exam layouts."""
 
-    def listed(group: str):
+    def listed(group: str) -> Column:
         return as_list(f"{group}.{field}" for field in silver.EXAM_GROUPS[group]).alias(group)
 
-    lake = silver_lake(DeliveredTables(spark, folder), silver.EXAM)
+    lake = silver_lake(DeliveredTables.open(spark, folder), silver.EXAM)
     return lake.read(silver.EXAM).select(
         "nu_inscricao",
         "ano_prova",
@@ -113,7 +113,7 @@ def silver_exam(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_census(spark: SparkSession, folder: str) -> DataFrame:
     """The silver school table; groups of nothing but counts are lists of integers."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     groups = []
     for group, fields in source.census_layout.groups.items():
         kind = "int" if starting_with(fields, "qt_") == fields else "string"
@@ -123,32 +123,32 @@ def silver_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_items(spark: SparkSession, folder: str) -> DataFrame:
     """The silver item table, with one row per booklet and item number."""
-    return silver_lake(DeliveredTables(spark, folder), silver.ITEMS).read(silver.ITEMS)
+    return silver_lake(DeliveredTables.open(spark, folder), silver.ITEMS).read(silver.ITEMS)
 
 
 def silver_schema_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every column and nested field of the three silver tables."""
-    return catalog.schema_catalog(silver_lake(DeliveredTables(spark, folder), *silver.TABLES))
+    return catalog.schema_catalog(silver_lake(DeliveredTables.open(spark, folder), *silver.TABLES))
 
 
 def gold_exam_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table, written together with both of its dimensions."""
-    return _star_lake(DeliveredTables(spark, folder), *gold.EXAM_TABLES).read(gold.FACT)
+    return _star_lake(DeliveredTables.open(spark, folder), *gold.EXAM_TABLES).read(gold.FACT)
 
 
 def gold_profile_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct profiles of the candidates in the fact table."""
-    return _star_lake(DeliveredTables(spark, folder), gold.PROFILES).read(gold.PROFILES)
+    return _star_lake(DeliveredTables.open(spark, folder), gold.PROFILES).read(gold.PROFILES)
 
 
 def gold_questionnaire_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct sets of household answers of the candidates in the fact table."""
-    return _star_lake(DeliveredTables(spark, folder), gold.HOUSEHOLDS).read(gold.HOUSEHOLDS)
+    return _star_lake(DeliveredTables.open(spark, folder), gold.HOUSEHOLDS).read(gold.HOUSEHOLDS)
 
 
 def gold_census_city_year(spark: SparkSession, folder: str) -> DataFrame:
     """The school resources of each city and year, under the id that the fact table uses."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     lake = silver_lake(source, silver.CENSUS)
     gold.build_city_years(lake, source.labels)
     return lake.read(gold.CITY_YEARS)
@@ -156,7 +156,7 @@ def gold_census_city_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_with_census(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact row with the school resources of its city and year, null if the census has none."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     exam = silver.exam_rows(source.exam(), source.labels)
     facts = gold.fact_rows(gold.eligible(exam, source.labels))
     census = silver.census_rows(source.census(), source.labels, source.census_layout)
@@ -168,14 +168,14 @@ def fact_with_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver and gold for every delivered year, and count what was stored."""
-    source, lake = DeliveredTables(spark, folder), Lake.scratch(spark)
+    source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
     refresh.refresh(lake, source, source.years())
     return refresh.row_counts(lake)
 
 
 def lake_storage_report(spark: SparkSession, folder: str) -> DataFrame:
     """The stored size of the seven silver and gold tables, largest first."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     lake = silver_lake(source, *silver.TABLES)
     gold.build(lake, source.labels)
     return catalog.storage_report(lake)
@@ -183,14 +183,14 @@ def lake_storage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def exam_year_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the redelivered exam files to the silver table, and tell what became of each year."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     lake = silver_lake(source, silver.EXAM)
     return reload.reload_summary(lake, reload.reload_exam(lake, source.lines(), source.labels))
 
 
 def gold_add_year(spark: SparkSession, folder: str) -> DataFrame:
     """Add the newest exam year to a star of the earlier ones, and count the rows that it adds."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     lake = silver_lake(source, silver.EXAM)
     exam = lake.read(silver.EXAM)
     newest = distinct_years(exam, "ano_prova")[-1:]
@@ -211,7 +211,7 @@ def gold_add_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def exam_corrections_upsert(spark: SparkSession, folder: str, periods: int = 3) -> DataFrame:
     """Each candidate's current record, after catching up on all deliveries period by period."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     table = current.current_candidates(Lake.scratch(spark))
     for delivery in current.delivery_periods(source.exam(), periods):
         current.apply_delivery(table, delivery, source.labels)
@@ -220,7 +220,7 @@ def exam_corrections_upsert(spark: SparkSession, folder: str, periods: int = 3)
 
 def census_school_history(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stretch of years in which a school did not change."""
-    source, lake = DeliveredTables(spark, folder), Lake.scratch(spark)
+    source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
     current.build_school_history(lake, source.census(), source.labels)
     return lake.read(current.SCHOOL_HISTORY)
 
@@ -228,7 +228,7 @@ def census_school_history(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_income(spark: SparkSession, folder: str, column: str = "q006") -> DataFrame:
     """Store the income answer as one indicator column per value, and return them as a list."""
     lake, table = Lake.scratch(spark), Table("gold", f"enem-one-hot-{column}")
-    exam = candidates(DeliveredTables(spark, folder).exam())
+    exam = candidates(DeliveredTables.open(spark, folder).exam())
     answers = exam.select("nu_inscricao", "ano_prova", column)
     encoded = one_hot(answers, column, categories_of(answers, column))
     lake.write(encoded, table)

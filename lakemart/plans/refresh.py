@@ -34,8 +34,8 @@ def refresh(
     finished = {table: lake.years_written_by(table, run_id) for table in silver.TABLES}
     steps = [
         partial(silver.load, lake, table, source, [year], run_id)
-        for year in years
         for table in silver.TABLES
+        for year in years
         if year not in finished[table]
     ]
     run_together(lake.spark, steps, at_once)

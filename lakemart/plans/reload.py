@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.files import EXAM_FILES
 from lakemart.plans import silver
+from lakemart.session import small_table
 from lakemart.sources import lines as delivered
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake
@@ -45,5 +46,5 @@ def reload_summary(lake: Lake, outcomes: dict[str, str]) -> DataFrame:
         F.count("nu_inscricao").alias("registrations"),
         F.sum("points").alias("nota_ch_sum"),
     )
-    statuses = lake.spark.createDataFrame(list(outcomes.items()), "ano_prova string, status string")
+    statuses = small_table(lake.spark, outcomes.items(), "ano_prova string, status string")
     return statuses.join(stored, "ano_prova", "full").fillna(KEPT, "status").fillna(0)

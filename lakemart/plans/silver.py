@@ -24,14 +24,14 @@ from lakemart.layouts import (
 )
 from lakemart.operators.markers import marker_to_max
 from lakemart.operators.ranking import first_per_group, renumber
-from lakemart.operators.structure import convert_by_prefix, nest, spread
+from lakemart.operators.structure import convert_by_prefix, nest, spread_by_year
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table
 
 EXAM = Table("silver", "enem", ("ano_prova",))
 CENSUS = Table("silver", "censo-escolar", ("ano_censo",))
 ITEMS = Table("silver", "itens-prova", ("ano_prova",))
-TABLES = (ITEMS, CENSUS, EXAM)
+TABLES = (CENSUS, EXAM, ITEMS)
 
 # The struct columns of the exam table, with their fields.
 EXAM_GROUPS = {
@@ -110,7 +110,7 @@ def exam_rows(records: DataFrame, labels: CodeLists, keep: Sequence[str] = ()) -
 def census_rows(records: DataFrame, labels: CodeLists, layout: CensusLayout) -> DataFrame:
     """Type, clean, decode and nest census records, one row for each."""
     typed = convert_by_prefix(
-        records.select(list(layout.fields)),
+        records,
         {"qt_": parse_count, "dt_": parse_date, "nu_cnpj_": lambda c: null_if(c, UNKNOWN_TAX_ID)},
     )
     staff = starting_with(layout.fields, "qt_prof_")
@@ -139,10 +139,15 @@ def item_rows(records: DataFrame, numeric_order: bool = False) -> DataFrame:
 
 def rows_of(table: Table, source: RawRecords, years: Sequence[str] | None = None) -> DataFrame:
     """What a silver table holds for these years."""
+
+    def shared_out(records: DataFrame, year: str) -> DataFrame:
+        return records if years and len(years) == 1 else spread_by_year(records, year)
+
     if table == EXAM:
-        return exam_rows(spread(source.exam(years)), source.labels)
+        return exam_rows(shared_out(source.exam(years), "nu_ano"), source.labels)
     if table == CENSUS:
-        return census_rows(spread(source.census(years)), source.labels, source.census_layout)
+        records = shared_out(source.census(years), "nu_ano_censo")
+        return census_rows(records, source.labels, source.census_layout)
     if table == ITEMS:
         return item_rows(source.items(years))
     raise ValueError(f"{table.name} is not a silver table")

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.counting import count_equal
-from lakemart.functions.literals import Value, literal, literal_array
+from lakemart.functions.literals import Value, literal
 from lakemart.functions.recoding import first_match
 from lakemart.layouts import ABSENT, EXPELLED, PRESENCE, PRESENT, QUESTIONS, SUBJECTS
 from lakemart.operators.joins import lookup_join
 from lakemart.operators.quantiles import quantiles, value_counts
 from lakemart.operators.ranking import standings
-from lakemart.operators.structure import as_list, melt, spread
+from lakemart.operators.structure import melt, melt_by_place, name_places, spread
 from lakemart.records import SCORES, candidates, eligible
-from lakemart.reports.overall import RAW_SCORES, from_counts, mean_of, score_counts
+from lakemart.reports.overall import RAW_SCORES, by_quantile, from_counts, mean_of
 from lakemart.session import materialize
 from lakemart.sources.labels import CodeLists
 
@@ -36,33 +36,31 @@ def band_counts(
 
 def state_distribution(exam: DataFrame) -> DataFrame:
     """The mean and exact quantiles of each subject's score per year and state of the school."""
-    keys = ["ano_prova", "state"]
-    counts = score_counts(eligible(exam), keys).dropna(subset="score")
+    keys = ["ano_prova", "state", "subject"]
+    scores = melt_by_place(eligible(exam), keys[:2], RAW_SCORES, "subject", "score")
+    counts = value_counts(scores.dropna(subset="score"), keys, ["score"])
+    counts = counts.withColumnRenamed("score", "weight")
     size_and_mean = [
-        F.expr("sum(row_count) AS scores"),
-        F.expr("sum(score * row_count) / sum(row_count) AS mean_score"),
+        F.expr("sum(weight) AS scores"),
+        F.expr("sum(value * weight) / sum(weight) AS mean_score"),
     ]
-    summary = quantiles(counts, [*keys, "subject"], "score", QUANTILES, size_and_mean)
-    return summary.withColumn("subject", F.expr(f"{literal_array(SUBJECTS)}[subject]"))
+    wanted = {name: ("weight", fraction) for name, fraction in QUANTILES.items()}
+    return name_places(quantiles(counts, keys, wanted, size_and_mean), "subject", SUBJECTS)
 
 
 def all_questions(exam: DataFrame, labels: CodeLists) -> DataFrame:
     """The median-based overall score by year, household question and answer, in one scan.
 
-    Each record counts 135 times, so the counting is done on short codes and the labels are put in
-    afterwards.
+    Each record counts 135 times, so the counting is done on small numbers and the labels are put
+    in afterwards.
     """
-    rows = eligible(spread(exam)).withColumns({name: labels.listed(name) for name in QUESTIONS})
-    codes = F.posexplode(as_list(QUESTIONS)).alias("place", "code")
-    answers = rows.select("ano_prova", *RAW_SCORES, codes).dropna(subset="code")
-    keys = ["ano_prova", "place", "code"]
-    named = from_counts(score_counts(answers, keys), keys).withColumn(
-        "question", F.expr(f"{literal_array(QUESTIONS)}[place]")
-    )
-    answer = F.coalesce(
-        *(F.when(F.col("question") == name, labels.decoded(name, "code")) for name in QUESTIONS)
-    )
-    return named.select("ano_prova", "question", answer.alias("answer"), "candidates", "nota")
+    rows = eligible(spread(exam)).withColumns({name: labels.numbered(name) for name in QUESTIONS})
+    answers = melt_by_place(rows, ["ano_prova", *RAW_SCORES], QUESTIONS, "question", "number")
+    scores = by_quantile(answers.dropna(subset="number"), ["ano_prova", "question", "number"])
+    readings = F.array(*(labels.label_of(name, "number").cast("string") for name in QUESTIONS))
+    answer = F.get(readings, "question").alias("answer")
+    labelled = scores.select("ano_prova", "question", answer, "candidates", "nota")
+    return name_places(labelled, "question", QUESTIONS)
 
 
 def profile_subtotals(exam: DataFrame, labels: CodeLists) -> DataFrame:
@@ -71,17 +69,18 @@ def profile_subtotals(exam: DataFrame, labels: CodeLists) -> DataFrame:
     `level` adds 4, 2 and 1 for each of the three that is totalled over. The subtotals are made from
     the counts of the finest level, so the records are read and counted once.
     """
-    attributes = {"sexo": "tp_sexo", "cor_raca": "tp_cor_raca", "tipo_escola": "tp_escola"}
-    rows = eligible(exam).withColumns({name: labels.decoded(raw) for name, raw in attributes.items()})
-    finest = score_counts(rows, ["ano_prova", *attributes])
+    names = {"tp_sexo": "sexo", "tp_cor_raca": "cor_raca", "tp_escola": "tipo_escola"}
+    rows = eligible(exam).withColumns({field: labels.numbered(field) for field in names})
+    finest = value_counts(rows, ["ano_prova", *names], RAW_SCORES)
     shown = {
-        name: F.expr(f"if((level & {bit}) = 0, {name}, NULL)")
-        for name, bit in zip(attributes, (4, 2, 1))
+        field: F.expr(f"if((level & {bit}) = 0, {field}, NULL)")
+        for field, bit in zip(names, (4, 2, 1))
     }
-    keys = ["ano_prova", "level", *attributes]
+    keys = ["ano_prova", "level", *names]
     levels = finest.withColumn("level", F.expr("explode(sequence(0, 7))")).withColumns(shown)
-    counts = levels.groupBy(*keys, "subject", "score").agg(F.sum("weight").alias("weight"))
-    return from_counts(counts, keys)
+    counts = levels.groupBy(*keys, "value").agg(*(F.sum(name).alias(name) for name in RAW_SCORES))
+    attributes = (labels.label_of(field, field).alias(name) for field, name in names.items())
+    return from_counts(counts, keys).select("ano_prova", "level", *attributes, "candidates", "nota")
 
 
 def national_ranks(exam: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def national_ranks(exam: DataFrame) -> DataFrame:
             f"round({' + '.join(RAW_SCORES)}, 1) AS total",
         )
     )
-    by_state = value_counts(scored, ["ano_prova", "site"], "total")
+    by_state = scored.groupBy("ano_prova", "site", "total").agg(F.count("*").alias("weight"))
     by_year = by_state.groupBy("ano_prova", "total").agg(F.sum("weight").alias("weight"))
     in_year = standings(by_year, ["ano_prova"], "total").selectExpr(
         "ano_prova", "total", "above + 1 AS national_rank", "below / group_size AS share_below"
@@ -109,9 +108,9 @@ def national_ranks(exam: DataFrame) -> DataFrame:
         "ano_prova", "site", "total", "above + 1 AS state_rank"
     )
     ranks = materialize(in_state.join(in_year, ["ano_prova", "total"]))
-    return lookup_join(scored, ranks, ["ano_prova", "site", "total"]).select(
-        "nu_inscricao", "ano_prova", "site.state", "total", "national_rank", "state_rank", "share_below"
-    )
+    standing = ["total", "national_rank", "state_rank", "share_below"]
+    ranked = lookup_join(scored, ranks, ["ano_prova", "site", "total"])
+    return ranked.select("nu_inscricao", "ano_prova", "site.state", *standing)
 
 
 def attendance(exam: DataFrame, labels: CodeLists) -> DataFrame:
@@ -149,13 +148,13 @@ def attendance(exam: DataFrame, labels: CodeLists) -> DataFrame:
 def income_approx(exam: DataFrame, labels: CodeLists, accuracy: int = 1000) -> DataFrame:
     """The overall score by year and income answer, from medians off by 1 / `accuracy` in rank."""
     answered = eligible(exam).withColumn("renda_familiar", labels.decoded("q006"))
-    medians = {
-        f"median_{subject}": F.percentile_approx(score, 0.5, accuracy)
+    medians = [
+        F.percentile_approx(score, 0.5, accuracy).alias(f"median_{subject}")
         for subject, score in SCORES.items()
-    }
+    ]
     return (
         answered.dropna(subset="renda_familiar")
         .groupBy("ano_prova", "renda_familiar")
-        .agg(F.count("*").alias("candidates"), *(value.alias(name) for name, value in medians.items()))
-        .withColumn("nota", mean_of(medians))
+        .agg(F.count("*").alias("candidates"), *medians)
+        .withColumn("nota", mean_of(f"median_{subject}" for subject in SCORES))
     )

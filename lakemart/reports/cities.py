@@ -72,9 +72,8 @@ def resource_correlation(exam: DataFrame, census: DataFrame, layout: CensusLayou
         .groupBy(CITY_YEAR)
         .agg(*(F.avg(yes_count([flag])).alias(flag) for flag in layout.facility_flags))
     )
-    pairs = melt(
-        means.join(shares, CITY_YEAR), ["ano_prova", "score"], layout.facility_flags, "flag", "share"
-    )
+    cities = means.join(shares, CITY_YEAR)
+    pairs = melt(cities, ["ano_prova", "score"], layout.facility_flags, "flag", "share")
     varies = "min(share) < max(share) AND min(score) < max(score)"
     pearson = "try_divide(covar_pop(share, score), stddev_pop(share) * stddev_pop(score))"
     return pairs.groupBy(F.col("ano_prova").alias("year"), "flag").agg(

@@ -34,20 +34,16 @@ def by_quantile(
     rows: DataFrame, keys: Sequence[str], scores: Sequence[str] = RAW_SCORES, fraction: float = 0.5
 ) -> DataFrame:
     """`candidates` and `nota` of each group, from the subjects' exact medians or other quantile."""
-    return from_counts(score_counts(rows, keys, scores), keys, fraction)
+    return from_counts(value_counts(rows, keys, scores), keys, scores, fraction)
 
 
-def score_counts(
-    rows: DataFrame, keys: Sequence[str], scores: Sequence[str] = RAW_SCORES
+def from_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    scores: Sequence[str] = RAW_SCORES,
+    fraction: float = 0.5,
 ) -> DataFrame:
-    """How often each `score` occurs per group and `subject`, the latter as a place in `scores`."""
-    stacked = rows.select(*keys, F.posexplode(F.array(*scores)).alias("subject", "score"))
-    return value_counts(stacked, [*keys, "subject"], "score")
-
-
-def from_counts(counts: DataFrame, keys: Sequence[str], fraction: float = 0.5) -> DataFrame:
-    """`candidates` and `nota` of each group of `score_counts`."""
-    size = F.sum("row_count").alias("candidates")
-    subjects = quantiles(counts, [*keys, "subject"], "score", {"quantile": fraction}, [size])
-    overall = mean_of(f"max(if(subject = {place}, quantile, NULL))" for place in range(len(SUBJECTS)))
-    return subjects.groupBy(*keys).agg(F.max("candidates").alias("candidates"), overall.alias("nota"))
+    """Like `by_quantile`, from the `value_counts` of the scores."""
+    size = F.sum(scores[0]).alias("candidates")
+    subjects = quantiles(counts, keys, {score: (score, fraction) for score in scores}, [size])
+    return subjects.select(*keys, "candidates", mean_of(scores).alias("nota"))

@@ -12,106 +12,106 @@ from lakemart.sources.tables import DeliveredTables
 
 def report_phones_median(spark: SparkSession, folder: str) -> DataFrame:
     """The median-based overall score by year and number of mobile phones at home."""
-    return _answer_report(DeliveredTables(spark, folder), star.PHONES)
+    return _answer_report(DeliveredTables.open(spark, folder), star.PHONES)
 
 
 def report_computers_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The mean overall score by year and number of computers at home."""
-    return _answer_report(DeliveredTables(spark, folder), star.COMPUTERS)
+    return _answer_report(DeliveredTables.open(spark, folder), star.COMPUTERS)
 
 
 def report_internet_median(spark: SparkSession, folder: str) -> DataFrame:
     """The median-based overall score by year and internet access at home."""
-    return _answer_report(DeliveredTables(spark, folder), star.INTERNET)
+    return _answer_report(DeliveredTables.open(spark, folder), star.INTERNET)
 
 
 def report_income_median(spark: SparkSession, folder: str) -> DataFrame:
     """The median-based overall score by year and band of family income."""
-    return _answer_report(DeliveredTables(spark, folder), star.INCOME)
+    return _answer_report(DeliveredTables.open(spark, folder), star.INCOME)
 
 
 def report_template(spark: SparkSession, folder: str) -> DataFrame:
     """The general score report, here by year, school type and the mother's schooling."""
-    _publish_star(DeliveredTables(spark, folder), *gold.EXAM_TABLES)
+    _publish_star(DeliveredTables.open(spark, folder), *gold.EXAM_TABLES)
     return star.score_report(spark, question="q002", dimension="tp_escola", metric="median")
 
 
 def report_all_questions(spark: SparkSession, folder: str) -> DataFrame:
     """The overall score by year, question and answer, for all household questions at once."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return candidates.all_questions(source.exam(), source.labels)
 
 
 def report_profile_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """The overall score per year by sex, ethnic group and school type, with all subtotals."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return candidates.profile_subtotals(source.exam(), source.labels)
 
 
 def report_income_approx(spark: SparkSession, folder: str) -> DataFrame:
     """A quick income report from approximate medians, for every income answer."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return candidates.income_approx(source.exam(), source.labels)
 
 
 def score_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The candidates per year, subject and score band."""
-    return candidates.band_counts(DeliveredTables(spark, folder).exam())
+    return candidates.band_counts(DeliveredTables.open(spark, folder).exam())
 
 
 def state_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The mean and exact quantiles of each subject's score per state and year."""
-    return candidates.state_distribution(DeliveredTables(spark, folder).exam())
+    return candidates.state_distribution(DeliveredTables.open(spark, folder).exam())
 
 
 def candidate_national_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each fully scored candidate's rank in the year and in the state of the exam site."""
-    return candidates.national_ranks(DeliveredTables(spark, folder).exam())
+    return candidates.national_ranks(DeliveredTables.open(spark, folder).exam())
 
 
 def attendance_by_income(spark: SparkSession, folder: str) -> DataFrame:
     """Who misses the exam, by year, state and income; the fact table hides these candidates."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return candidates.attendance(source.exam(), source.labels)
 
 
 def city_year_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each city-year's overall score beside the resources of its schools."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return cities.scorecard(source.exam(), source.census(), source.census_layout)
 
 
 def report_by_city_facilities(spark: SparkSession, folder: str) -> DataFrame:
     """The overall score by year and by how many facilities the city's schools have."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return cities.by_facilities(source.exam(), source.census(), source.census_layout)
 
 
 def score_resource_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How cities' maths scores correlate with each school facility, per year."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return cities.resource_correlation(source.exam(), source.census(), source.census_layout)
 
 
 def top_cities_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The three best cities of each state and year."""
-    return cities.top_by_state(DeliveredTables(spark, folder).exam())
+    return cities.top_by_state(DeliveredTables.open(spark, folder).exam())
 
 
 def city_score_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's overall score from year to year."""
-    return cities.score_trend(DeliveredTables(spark, folder).exam())
+    return cities.score_trend(DeliveredTables.open(spark, folder).exam())
 
 
 def census_flag_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The share of open schools that answer yes to each flag, per state and year."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return schools.flag_coverage(source.census(), source.census_layout)
 
 
 def census_enrolment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """All pupil, teacher and class counts, totalled per year, state and school owner."""
-    source = DeliveredTables(spark, folder)
+    source = DeliveredTables.open(spark, folder)
     return schools.enrolment_totals(source.census(), source.labels, source.census_layout)
 
 

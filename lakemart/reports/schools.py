@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.parsing import parse_count
 from lakemart.layouts import NO, YES, CensusLayout, starting_with
-from lakemart.operators.structure import melt
+from lakemart.operators.structure import melt_by_place, name_places, spread
 from lakemart.sources.labels import CodeLists
 
 # The status code of a school that is open.
@@ -17,15 +17,15 @@ ENROLMENT_GROUPS = ("matricula", "docentes", "turmas")
 
 def flag_coverage(census: DataFrame, layout: CensusLayout) -> DataFrame:
     """The share of open schools that answer yes, per year, state and flag that was answered."""
-    keys = ["nu_ano_censo", "sg_uf"]
-    open_schools = census.where(F.col("tp_situacao_funcionamento") == OPEN)
-    answers = melt(open_schools, keys, starting_with(layout.fields, "in_"), "flag", "answer")
-    return (
-        answers.where(F.col("answer").isin(NO, YES))
+    keys, flags = ["nu_ano_censo", "sg_uf"], starting_with(layout.fields, "in_")
+    open_schools = spread(census.where(F.col("tp_situacao_funcionamento") == OPEN))
+    tallies = (
+        melt_by_place(open_schools, keys, flags, "flag", "answer")
+        .where(F.col("answer").isin(NO, YES))
         .groupBy(*keys, "flag")
         .agg(F.count("*").alias("answered"), F.count_if(F.col("answer") == YES).alias("yes_count"))
-        .withColumn("yes_share", F.expr("yes_count / answered"))
     )
+    return name_places(tallies, "flag", flags).selectExpr("*", "yes_count / answered AS yes_share")
 
 
 def enrolment_totals(census: DataFrame, labels: CodeLists, layout: CensusLayout) -> DataFrame:
@@ -33,16 +33,17 @@ def enrolment_totals(census: DataFrame, labels: CodeLists, layout: CensusLayout)
 
     Each group of counts comes as a list in field order. Counts that do not parse add nothing.
     """
-    fields = [field for group in ENROLMENT_GROUPS for field in layout.groups[group]]
+    groups = {group: layout.groups[group] for group in ENROLMENT_GROUPS}
+    fields = [field for members in groups.values() for field in members]
     keys = ["ano_censo", "sg_uf", "dependencia"]
-    values = census.select(
-        F.col("nu_ano_censo").alias("ano_censo"),
-        "sg_uf",
-        labels.decoded("tp_dependencia").alias("dependencia"),
-        F.expr(f"posexplode(array({', '.join(fields)})) AS (place, text)"),
+    owned = spread(census).withColumns(
+        {"ano_censo": F.col("nu_ano_censo"), "dependencia": labels.decoded("tp_dependencia")}
     )
-    per_field = values.groupBy(*keys, "place").agg(
-        F.count("*").alias("school_rows"), F.sum(F.coalesce(parse_count("text"), F.lit(0))).alias("total")
+    per_field = (
+        melt_by_place(owned, keys, fields, "place", "text")
+        .withColumn("number", F.coalesce(parse_count("text"), F.lit(0)))
+        .groupBy(*keys, "place")
+        .agg(F.count("*").alias("school_rows"), F.sum("number").alias("total"))
     )
     # A group holds one row per field here, whatever its number of schools.
     totals = per_field.groupBy(keys).agg(
@@ -50,8 +51,8 @@ def enrolment_totals(census: DataFrame, labels: CodeLists, layout: CensusLayout)
         F.expr("sort_array(collect_list(struct(place, total))).total AS totals"),
     )
     lists = [
-        f"slice(totals, {fields.index(layout.groups[group][0]) + 1}, {len(layout.groups[group])}) AS {group}"
-        for group in ENROLMENT_GROUPS
+        f"slice(totals, {fields.index(members[0]) + 1}, {len(members)}) AS {group}"
+        for group, members in groups.items()
     ]
     pupils, teachers = (f"totals[{fields.index(field)}]" for field in ("qt_mat_bas", "qt_doc_bas"))
     return totals.selectExpr(

@@ -33,8 +33,8 @@ class AnswerReport:
 
     def group_of(self, label: str, labels: CodeLists) -> Column:
         """The group, from a column that holds the decoded answer."""
-        listed = labels[self.question]
-        return recode(label, {listed[code]: name for code, name in self.groups.items()}, self.otherwise)
+        by_label = {labels[self.question][code]: name for code, name in self.groups.items()}
+        return recode(label, by_label, self.otherwise)
 
 
 _HOW_MANY = {"A": "0", "B": "1", "C": "2", "D": "3"}

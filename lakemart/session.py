@@ -6,12 +6,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+import pyarrow as pa
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lakemart.sources.filesystem import FileSystem
 
@@ -26,12 +30,27 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# Settings that change speed but no result, and that a running session accepts.
+_TUNING = {
+    # The JVM only interprets methods above this size, which decoding dozens of fields exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Counts of codes and scores compress so well that a megabyte of them is seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; any other session works as well."""
     builder = SparkSession.builder.appName("lakemart")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return tuned(builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Fit a session to these wide tables, leaving alone whatever its owner has set."""
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,13 +83,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block; lost parts are computed again."""
+    try:
+        yield rows.persist(level)
+    finally:
+        rows.unpersist()
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Make a table of a few rows that Spark holds in its plan, so no Python task has to run."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def run_together(
     spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 8
 ) -> list[Result]:
     """Run independent jobs side by side. After a failure, no further job is started."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        submitted = [pool.submit(inherit(job)) for job in jobs]
+        submitted = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         wait(submitted, return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
     return [job.result() for job in submitted]

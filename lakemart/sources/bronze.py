@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.checks import checked_year
 from lakemart.functions.files import CENSUS_FILES, EXAM_FILES, ITEM_FILES, YEAR_PATTERN
 from lakemart.layouts import ITEMS, NEW_EXAM, CensusLayout, ddl, exam_layout
 from lakemart.operators.structure import union_all
 from lakemart.sources.filesystem import escape_glob
 from lakemart.sources.labels import CodeLists
-from lakemart.sources.lake import Lake, Table, WrongYearError
+from lakemart.sources.lake import Lake, Table
 from lakemart.sources.lines import ENCODING, apply_types
 
 
@@ -80,17 +81,25 @@ class BronzeFiles:
         ]
         return _of_own_year(union_all(scans), "nu_ano_censo")
 
-    def _paths(self, dataset: str, years: Sequence[str] | None) -> dict[str, list[str]]:
+    def years_of(self, dataset: str) -> list[str]:
+        """The years for which a dataset has files."""
+        return sorted(self._all_paths(dataset))
+
+    def _all_paths(self, dataset: str) -> dict[str, list[str]]:
         by_year = defaultdict(list)
         for path in bronze_files(self.lake, dataset, self.name_pattern):
-            year = re.search(YEAR_PATTERN, path.rpartition("/")[2])
-            if year and (years is None or year.group() in years):
+            if year := re.search(YEAR_PATTERN, path.rpartition("/")[2]):
                 by_year[year.group()].append(path)
-        missing = [year for year in years or () if year not in by_year]
-        if missing or not by_year:
-            raise FileNotFoundError(f"Bronze has no {dataset} file for {missing or 'any year'}")
         return by_year
 
+    def _paths(self, dataset: str, years: Sequence[str] | None) -> dict[str, list[str]]:
+        by_year = self._all_paths(dataset)
+        wanted = list(by_year if years is None else years)
+        missing = [year for year in wanted if year not in by_year]
+        if missing or not wanted:
+            raise FileNotFoundError(f"Bronze has no {dataset} file for {missing or 'any year'}")
+        return {year: by_year[year] for year in wanted}
+
     def _header(self, path: str) -> tuple[str, ...]:
         line = self.lake.files.first_line(path, ENCODING) or ""
         return tuple(next(csv.reader([line.lower()], delimiter=";"))) or ("",)
@@ -110,7 +119,4 @@ def _dated(records: DataFrame, year: str) -> DataFrame:
 
 
 def _of_own_year(records: DataFrame, year: str) -> DataFrame:
-    stray = records.select(year, "file_year").where(f"NOT {year} <=> file_year").first()
-    if stray is not None:
-        raise WrongYearError(f"A file for {stray.file_year} holds a record of {stray[year]!r}")
-    return records.drop("file_year")
+    return records.withColumn(year, checked_year(year, F.array("file_year"))).drop("file_year")

@@ -87,16 +87,24 @@ class FileSystem:
             context = files.getFileContext(self._system.getUri(), self._settings)
             context.rename(source, target, self._array(rename, [rename.OVERWRITE]))
 
+    def can_join_pieces(self, folder: str) -> bool:
+        """Whether the storage can make one file of several; object stores cannot."""
+        return self._system.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
+
     def join_pieces(self, pieces: Sequence[str]) -> str:
         """Make one file of pieces that this run wrote, and return its path.
 
-        HDFS does so by relinking blocks. A single piece needs no support from the storage.
+        HDFS does so by relinking the blocks of files that lie in one folder. A single piece needs
+        no support from the storage.
         """
         if len(pieces) == 1:
             return pieces[0]
         whole = f"{pieces[0]}.whole"
+        gathered = [f"{whole}.{number}" for number in range(len(pieces))]
+        for piece, path in zip(pieces, gathered):
+            self.publish(piece, path)
         self._system.create(self._path(whole)).close()
-        self._system.concat(self._path(whole), self._array(self._path, map(self._path, pieces)))
+        self._system.concat(self._path(whole), self._array(self._path, map(self._path, gathered)))
         return whole
 
     def make_temporary_folder(self, path: str) -> None:

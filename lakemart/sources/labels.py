@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.literals import literal_array
 from lakemart.functions.recoding import keep_listed, recode
 from lakemart.operators.joins import collect_bounded
 
@@ -40,18 +41,26 @@ class CodeLists:
         """Those of the fields that have a code list."""
         return [field for field in fields if field in self._lists]
 
-    def decoded(self, field: str, column: str | None = None) -> Column:
-        """The label of a field's exact code, null if unlisted. A field without a list is copied.
-
-        The code is read from the column of that name, unless another `column` is given.
-        """
-        column = column or field
-        return recode(column, self[field]) if field in self._lists else F.col(column)
+    def decoded(self, field: str) -> Column:
+        """The label of a field's exact code, null if unlisted. A field without a list is copied."""
+        return recode(field, self[field]) if field in self._lists else F.col(field)
 
     def listed(self, field: str) -> Column:
         """Like `decoded`, but with the short code in place of its label."""
         return keep_listed(field, self[field]) if field in self._lists else F.col(field)
 
+    def numbered(self, field: str) -> Column:
+        """Like `decoded`, but with the code's place in its list, the cheapest form to group by."""
+        if field not in self._lists:
+            return F.col(field)
+        return recode(field, {code: place for place, code in enumerate(self[field])})
+
+    def label_of(self, field: str, column: str) -> Column:
+        """The label, from a column that holds the field as `numbered` gives it."""
+        if field not in self._lists:
+            return F.col(column)
+        return F.expr(f"get({literal_array(self[field].values())}, {column})")
+
     def decode(self, rows: DataFrame) -> DataFrame:
         """Decode every column that has a code list."""
         return rows.withColumns({field: self.decoded(field) for field in self.coded(rows.columns)})

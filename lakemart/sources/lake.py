@@ -10,8 +10,10 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakemart.functions.checks import WrongYearError, checked_year, raising_wrong_year
 from lakemart.functions.files import YEAR_PATTERN
 from lakemart.operators.joins import collect_bounded
 from lakemart.session import scratch_folder
@@ -31,10 +33,6 @@ _FORMAT_DEFAULTS = {
 _WRITING, _COMPLETE = "writing", "complete"
 
 
-class WrongYearError(ValueError):
-    """Rows were offered for a year that they do not belong to."""
-
-
 class SchemaChangeError(ValueError):
     """Part of a table was to be written with other columns than the rest."""
 
@@ -123,25 +121,34 @@ class Lake:
     ) -> None:
         """Make `rows` the whole content of these years, and leave all other years untouched.
 
-        Without `years`, they are the ones that the rows hold. A year without rows is emptied, and
-        rows of any other year are refused before anything changes. Each year is marked while it is
-        written, and stamped with `run_id` afterwards.
+        Without `years`, they are the ones that the rows hold. A year without rows is emptied. The
+        rows are read once: one of any other year stops the write before anything is replaced.
+        Each year is marked while it is written, and stamped with `run_id` afterwards.
         """
         (column,) = table.partition_by
-        found = set(distinct_years(rows, column))
-        years = {year for year in found if is_year(year)} if years is None else set(years)
+        years = list(filter(is_year, distinct_years(rows, column)) if years is None else years)
         if malformed := [year for year in years if not is_year(year)]:
             raise ValueError(f"Years are written as four digits of text, unlike {malformed}")
-        if strays := found - years:
-            raise WrongYearError(f"Rows of {list(strays)[:10]} were offered for {sorted(years)}")
         self._require_same_schema(rows, table)
-
-        self._mark(table, years, _WRITING)
-        self.overwrite_partitions(rows, table)
-        for year in years - found:
-            nothing = rows.drop(column).limit(0).write.mode("overwrite")
-            nothing.save(f"{self.path(table)}/{column}={year}", table.format, **_options(table))
-        self._mark(table, years, f"{_COMPLETE} {run_id}")
+        checked = rows.withColumn(column, checked_year(column, F.lit(years).cast("array<string>")))
+
+        # Spark replaces only the folders that get rows. The others are those that keep this note.
+        folders = [f"{self.path(table)}/{column}={year}" for year in years]
+        for folder in filter(self.files.exists, folders):
+            self.files.write_text(f"{folder}/_outdated", "")
+        earlier = self._marks(table)
+        self._mark(table, dict.fromkeys(years, _WRITING))
+        try:
+            with raising_wrong_year():
+                self.overwrite_partitions(checked, table)
+        except WrongYearError:
+            self._mark(table, {year: earlier.get(year, _COMPLETE) for year in years})
+            raise
+        for folder in folders:
+            if self.files.exists(f"{folder}/_outdated"):
+                nothing = rows.drop(column).limit(0).write.mode("overwrite")
+                nothing.save(folder, table.format, **_options(table))
+        self._mark(table, dict.fromkeys(years, f"{_COMPLETE} {run_id}"))
 
     def years_written_by(self, table: Table, run_id: str) -> set[str]:
         """The years whose last write belongs to this run and finished."""
@@ -169,8 +176,8 @@ class Lake:
         if stored is not None and stored.simpleString() != rows.schema.simpleString():
             raise SchemaChangeError(f"The rows do not have the columns of {self.path(table)}")
 
-    def _mark(self, table: Table, years: Iterable[str], mark: str) -> None:
-        for year in years:
+    def _mark(self, table: Table, marks: Mapping[str, str]) -> None:
+        for year, mark in marks.items():
             self.files.write_text(f"{self.path(table)}/_years/{year}", mark)
 
     def _marks(self, table: Table) -> dict[str, str | None]:

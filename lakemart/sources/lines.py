@@ -19,8 +19,6 @@ from lakemart.session import materialize
 
 ENCODING = "ISO-8859-1"
 IS_OLD_EXAM = f"int(file_year) < {NEW_LAYOUT_SINCE}"
-# A census header puts some kilobytes into the lookup, so fewer of them are broadcast.
-_BROADCAST_HEADERS = 20_000
 _PARSERS = {"double": parse_decimal, "int": parse_integer}
 
 
@@ -102,15 +100,14 @@ def read_census(
 ) -> DataFrame:
     """The fields of the layout as text, each found by its name in the file's own header."""
     files = select_files(lines, CENSUS_FILES, name_pattern, required)
-    places = headers(files).selectExpr(
+    places = materialize(headers(files)).selectExpr(
         "file_name",
         f"transform({literal_array(layout.fields)}, "
         "name -> int(array_position(header, name)) - 1) AS places",
     )
-    placed = lookup_join(
-        records(files), materialize(places), ["file_name"], broadcast_rows=_BROADCAST_HEADERS
+    texts = lookup_join(records(files), places, ["file_name"]).selectExpr(
+        "file_name", f"transform(places, place -> {_field('place')}) AS texts"
     )
-    texts = placed.selectExpr("file_name", f"transform(places, place -> {_field('place')}) AS texts")
     return texts.selectExpr(
         "file_name", *(f"texts[{place}] AS {name}" for place, name in enumerate(layout.fields))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.files import year_of
 from lakemart.layouts import ITEMS, NEW_EXAM, OLD_EXAM, CensusLayout, ddl
+from lakemart.session import tuned
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import distinct_years
 
@@ -25,6 +26,11 @@ class DeliveredTables:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> DeliveredTables:
+        """The tables of a folder, in a session that is tuned to their width."""
+        return cls(tuned(spark), folder)
+
     def exam(self, years: Sequence[str] | None = None) -> DataFrame:
         """The records of both layouts, repeats kept; fields that a layout lacks are null."""
         records = self._read({**OLD_EXAM, **_LANDED}, "exam_candidates_old", "exam_candidates")

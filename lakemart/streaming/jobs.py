@@ -20,6 +20,7 @@ from lakemart.plans import gold, silver
 from lakemart.records import eligible, schools, yes_count
 from lakemart.reports.overall import by_mean
 from lakemart.reports.star import AnswerReport
+from lakemart.session import cached, materialize
 from lakemart.sources.keyed import KeyedTable
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table, distinct_years
@@ -31,6 +32,8 @@ CITY_TOTALS = Table("gold", "censo-escolar-city-totals", ("ano_censo",))
 ANSWER_SETS = Table("gold", "enem-answer-sets")
 CENSUS_MATCHES = Table("gold", "enem-census-matches")
 
+Sink = Callable[[DataFrame], None]
+
 
 def report_table(report: AnswerReport) -> Table:
     return Table("gold", f"enem-report-{report.name}")
@@ -38,7 +41,8 @@ def report_table(report: AnswerReport) -> Table:
 
 def answer_sets(lake: Lake, buckets: int = KeyedTable.buckets) -> KeyedTable:
     """The growing household dimension. A set's use count only rises, so it orders the versions."""
-    return KeyedTable(lake, ANSWER_SETS, (gold.HOUSEHOLD_DIMENSION.id_column,), "candidates", buckets)
+    keys = (gold.HOUSEHOLD_DIMENSION.id_column,)
+    return KeyedTable(lake, ANSWER_SETS, keys, "candidates", buckets)
 
 
 def landing_volumes(lake: Lake, listing: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -60,8 +64,8 @@ def mean_report(
 ) -> StreamingQuery:
     """Keep the mean overall score per year and group of answers."""
     answered = eligible(exam).withColumn("answer", labels.decoded(report.question))
-    grouped = answered.dropna(subset="answer").withColumn(report.name, report.group_of("answer", labels))
-    scores = by_mean(grouped, ["ano_prova", report.name])
+    grouped = answered.withColumn(report.name, report.group_of("answer", labels))
+    scores = by_mean(grouped.dropna(subset="answer"), ["ano_prova", report.name])
     return _start(lake, report_table(report), scores, "complete", None, every)
 
 
@@ -75,19 +79,17 @@ def exam_versions(
     """
     key = ["nu_ano", "nu_inscricao", "landed_at"]
 
+    def stored_versions(batch: DataFrame) -> DataFrame:
+        years, first, last = batch.selectExpr(
+            "collect_set(nu_ano)", "string(min(landed_at))", "string(max(landed_at))"
+        ).first()
+        stored = lake.read(EXAM_VERSIONS).withColumnRenamed("ano_prova", "nu_ano")
+        return stored.where(F.col("nu_ano").isin(years) & F.col("landed_at").between(first, last))
+
     def append_unseen(batch: DataFrame) -> None:
-        unseen = first_per_group(batch, key, ["landed_at"])
-        if lake.schema(EXAM_VERSIONS) is None:
-            mode = "overwrite"
-        else:
-            mode = "append"
-            years, first, last = batch.agg(
-                F.collect_set("nu_ano"), F.min("landed_at").cast("string"), F.max("landed_at").cast("string")
-            ).first()
-            stored = lake.read(EXAM_VERSIONS).where(
-                F.col("ano_prova").isin(years) & F.col("landed_at").between(first, last)
-            )
-            unseen = unseen.join(stored.withColumnRenamed("ano_prova", "nu_ano"), key, "anti")
+        unseen, mode = first_per_group(batch, key, ["landed_at"]), "overwrite"
+        if lake.schema(EXAM_VERSIONS) is not None:
+            unseen, mode = unseen.join(stored_versions(batch), key, "anti"), "append"
         lake.write(silver.exam_rows(unseen, labels, keep=["landed_at"]), EXAM_VERSIONS, mode)
 
     return _start(lake, EXAM_VERSIONS, exam, "append", append_unseen, every)
@@ -108,9 +110,8 @@ def city_totals(
     counters = layout.flag_counters
     current = KeyedTable(lake, CURRENT_SCHOOLS, ("ano_censo", "co_entidade"), "landed_at", buckets)
     place = ["ano_censo", "city", "state"]
-    counted = schools(census).select(
-        *place, "co_entidade", "landed_at", *(yes_count(flags).alias(name) for name, flags in counters.items())
-    )
+    counts = (yes_count(flags).alias(name) for name, flags in counters.items())
+    counted = schools(census).select(*place, "co_entidade", "landed_at", *counts)
 
     def update_totals(batch: DataFrame) -> None:
         current.upsert(batch)
@@ -123,7 +124,7 @@ def city_totals(
         )
         lake.overwrite_partitions(totals, CITY_TOTALS)
 
-    return _start(lake, CITY_TOTALS, counted, "append", update_totals, every)
+    return _start(lake, CITY_TOTALS, counted, "append", _reading_once(update_totals), every)
 
 
 def household_dimension(
@@ -140,7 +141,7 @@ def household_dimension(
         .agg(F.min("landed_at").alias("first_landed_at"), F.count("*").alias("candidates"))
     )
     changed = gold.HOUSEHOLD_DIMENSION.with_id(labels.decode(uses))
-    return _start(table.lake, table.table, changed, "update", table.upsert, every)
+    return _start(table.lake, table.table, changed, "update", _reading_once(table.upsert), every)
 
 
 def census_matches(
@@ -149,16 +150,20 @@ def census_matches(
     """Keep count of the candidates whose city the census knows, per delivery month, year and state.
 
     Candidates are counted per city before the look-up, so a huge city is a single row in the join
-    and nothing has to be broadcast.
+    and nothing has to be broadcast. The census is read once, when the job starts.
     """
     place = ["ano_prova", "city", "state"]
-    known = schools(census, "ano_prova").select(place).distinct().withColumn("known", F.lit(True))
+    census_cities = schools(census, "ano_prova").select(place).distinct()
+    known = materialize(census_cities).withColumn("known", F.lit(True))
     month = F.trunc(F.col("landed_at").cast("date"), "month").alias("landing_month")
     arrivals = eligible(exam).groupBy(month, *place).count()
 
     def store_matches(cities: DataFrame) -> None:
-        matches = cities.join(known, place, "left").groupBy("landing_month", "ano_prova", "state")
-        totals = matches.agg(F.sum("count").alias("candidates"), F.expr("sum(if(known, count, 0)) AS matched"))
+        totals = (
+            cities.join(known, place, "left")
+            .groupBy("landing_month", "ano_prova", "state")
+            .agg(F.sum("count").alias("candidates"), F.expr("sum(if(known, count, 0)) AS matched"))
+        )
         lake.write(totals, CENSUS_MATCHES)
 
     return _start(lake, CENSUS_MATCHES, arrivals, "complete", store_matches, every)
@@ -169,20 +174,22 @@ def _start(
     table: Table,
     rows: DataFrame,
     mode: str,
-    sink: Callable[[DataFrame], None] | None,
+    sink: Sink | None,
     every: str | None,
 ) -> StreamingQuery:
     """Hand each batch to the sink; without a sink, the batch overwrites the table."""
     store = sink or partial(lake.write, table=table)
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            store(batch)
-        finally:
-            batch.unpersist()
-
     progress = lake.path(Table("transient", f"{table.layer}-{table.name}-progress"))
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(lambda batch, _number: store(batch)).trigger(**trigger).start()
+
+
+def _reading_once(sink: Sink) -> Sink:
+    """Cache each batch for a sink that reads it several times."""
+
+    def store(batch: DataFrame) -> None:
+        with cached(batch):
+            sink(batch)
+
+    return store

@@ -16,14 +16,14 @@ from lakemart.streaming import jobs
 
 def stream_landing_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """The files and bytes that landed per day and dataset."""
-    lake = Lake.scratch(spark)
-    jobs.landing_volumes(lake, DeliveredTables(spark, folder).landing_files_stream()).awaitTermination()
+    source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
+    jobs.landing_volumes(lake, source.landing_files_stream()).awaitTermination()
     return lake.read(jobs.LANDING_VOLUMES)
 
 
 def stream_silver_exam(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered version of an exam record once, with its main cleaned and graded fields."""
-    source, lake = DeliveredTables(spark, folder), Lake.scratch(spark)
+    source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
     jobs.exam_versions(lake, source.exam_stream(), source.labels).awaitTermination()
     return lake.read(jobs.EXAM_VERSIONS).selectExpr(
         "ano_prova",
@@ -39,27 +39,27 @@ def stream_silver_exam(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_census_city_year(spark: SparkSession, folder: str) -> DataFrame:
     """The school resources per city and year, with each school counted once."""
-    source, lake = DeliveredTables(spark, folder), Lake.scratch(spark)
+    source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
     jobs.city_totals(lake, source.census_stream(), source.census_layout).awaitTermination()
     return lake.read(jobs.CITY_TOTALS)
 
 
 def stream_computers_report(spark: SparkSession, folder: str) -> DataFrame:
     """The mean overall score by year and number of computers at home."""
-    source, lake = DeliveredTables(spark, folder), Lake.scratch(spark)
+    source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
     jobs.mean_report(lake, source.exam_stream(), source.labels, COMPUTERS).awaitTermination()
     return lake.read(jobs.report_table(COMPUTERS))
 
 
 def stream_questionnaire_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Each household answer set with its first delivery and its number of candidates."""
-    source, table = DeliveredTables(spark, folder), jobs.answer_sets(Lake.scratch(spark))
+    source, table = DeliveredTables.open(spark, folder), jobs.answer_sets(Lake.scratch(spark))
     jobs.household_dimension(table, source.exam_stream(), source.labels).awaitTermination()
     return table.read().select(gold.HOUSEHOLD_DIMENSION.id_column, "first_landed_at", "candidates")
 
 
 def stream_census_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How many arriving candidates find their city in the census, per month, year and state."""
-    source, lake = DeliveredTables(spark, folder), Lake.scratch(spark)
+    source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
     jobs.census_matches(lake, source.exam_stream(), source.census()).awaitTermination()
     return lake.read(jobs.CENSUS_MATCHES)

@@ -108,7 +108,7 @@ def sample(table: str, scale: str = "sf0.001") -> pa.Table:
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write a folder of all tables, from the given rows. The others are empty, but for the labels."""
+    """Write a folder of all tables from the given rows; the others but the labels are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in TABLES:
         model = sample(table)
