@@ -11,10 +11,13 @@ layouts AS (
     UNION ALL SELECT 'itens-prova', column_name, row_number() OVER ()
     FROM (DESCRIBE SELECT * EXCLUDE (file_name) FROM exam_items)
 ),
-expected AS (SELECT file_name, field AS field_name, place, 1 AS listed FROM files JOIN layouts USING (layout)),
+expected AS (
+    SELECT file_name, field AS field_name, place, 1 AS listed FROM files JOIN layouts USING (layout)
+),
 found AS (
     SELECT file_name, lower(name) AS field_name, min(place) AS first_place
-    FROM (SELECT file_name, unnest(fields) AS name, generate_subscripts(fields, 1) AS place FROM files)
+    FROM (SELECT file_name, unnest(fields) AS name, generate_subscripts(fields, 1) AS place
+        FROM files)
     GROUP BY ALL
 )
 SELECT file_name, field_name,

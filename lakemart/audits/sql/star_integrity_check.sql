@@ -1,5 +1,6 @@
 -- uses: facts, census
-SELECT 'participante' AS dimension, count(*) AS fact_rows, count(DISTINCT profile) AS dimension_rows,
+SELECT 'participante' AS dimension, count(*) AS fact_rows,
+    count(DISTINCT profile) AS dimension_rows,
     0::BIGINT AS orphan_rows, 0::BIGINT AS unused_ids, 0::BIGINT AS repeated_ids
 FROM facts
 UNION ALL

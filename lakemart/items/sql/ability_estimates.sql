@@ -21,6 +21,7 @@ weighed AS (
     JOIN curves USING (ano_prova, area, co_prova, co_posicao)
     GROUP BY record, nu_inscricao, ano_prova, area, t
 )
-SELECT nu_inscricao, ano_prova, area, items_used, 500 + 100 * sum(t * weight) / sum(weight) AS ability
+SELECT nu_inscricao, ano_prova, area, items_used,
+    500 + 100 * sum(t * weight) / sum(weight) AS ability
 FROM weighed
 GROUP BY record, nu_inscricao, ano_prova, area, items_used

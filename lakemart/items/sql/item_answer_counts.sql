@@ -6,6 +6,7 @@ SELECT ano_prova, area, co_item, count(*) AS answers, sum(is_right)::BIGINT AS c
     count(*) FILTER (answer = 'E') AS chose_e,
     count(*) FILTER (answer NOT IN ('A', 'B', 'C', 'D', 'E')) AS chose_other
 FROM (SELECT *, position::VARCHAR AS co_posicao FROM responses)
-JOIN (SELECT DISTINCT ano_prova, area, co_prova, co_posicao, co_item FROM items WHERE co_item IS NOT NULL)
+JOIN (SELECT DISTINCT ano_prova, area, co_prova, co_posicao, co_item
+    FROM items WHERE co_item IS NOT NULL)
     USING (ano_prova, area, co_prova, co_posicao)
 GROUP BY ALL

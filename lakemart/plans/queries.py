@@ -15,7 +15,7 @@ from lakemart.layouts import ESSAY_SCORES, NEW_EXAM, starting_with
 from lakemart.operators.encoding import categories_of, one_hot
 from lakemart.operators.joins import lookup_join
 from lakemart.operators.structure import as_list, union_all
-from lakemart.plans import bronze, catalog, current, gold, refresh, reload, silver
+from lakemart.plans import bronze, catalog, current, delivery, gold, refresh, reload, silver
 from lakemart.records import candidates
 from lakemart.session import run_together
 from lakemart.sources import lines
@@ -95,7 +95,7 @@ def silver_exam(spark: SparkSession, folder: str) -> DataFrame:
     def listed(group: str) -> Column:
         return as_list(f"{group}.{field}" for field in silver.EXAM_GROUPS[group]).alias(group)
 
-    lake = silver_lake(DeliveredTables.open(spark, folder), silver.EXAM)
+    lake = _silver_lake(DeliveredTables.open(spark, folder), silver.EXAM)
     return lake.read(silver.EXAM).select(
         "nu_inscricao",
         "ano_prova",
@@ -118,17 +118,18 @@ def silver_census(spark: SparkSession, folder: str) -> DataFrame:
     for group, fields in source.census_layout.groups.items():
         kind = "int" if starting_with(fields, "qt_") == fields else "string"
         groups.append(as_list((f"{group}.{field}" for field in fields), kind).alias(group))
-    return silver_lake(source, silver.CENSUS).read(silver.CENSUS).select("ano_censo", *groups)
+    return _silver_lake(source, silver.CENSUS).read(silver.CENSUS).select("ano_censo", *groups)
 
 
 def silver_items(spark: SparkSession, folder: str) -> DataFrame:
     """The silver item table, with one row per booklet and item number."""
-    return silver_lake(DeliveredTables.open(spark, folder), silver.ITEMS).read(silver.ITEMS)
+    return _silver_lake(DeliveredTables.open(spark, folder), silver.ITEMS).read(silver.ITEMS)
 
 
 def silver_schema_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every column and nested field of the three silver tables."""
-    return catalog.schema_catalog(silver_lake(DeliveredTables.open(spark, folder), *silver.TABLES))
+    lake = _silver_lake(DeliveredTables.open(spark, folder), *silver.TABLES)
+    return catalog.schema_catalog(lake)
 
 
 def gold_exam_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +150,7 @@ def gold_questionnaire_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def gold_census_city_year(spark: SparkSession, folder: str) -> DataFrame:
     """The school resources of each city and year, under the id that the fact table uses."""
     source = DeliveredTables.open(spark, folder)
-    lake = silver_lake(source, silver.CENSUS)
+    lake = _silver_lake(source, silver.CENSUS)
     gold.build_city_years(lake, source.labels)
     return lake.read(gold.CITY_YEARS)
 
@@ -173,10 +174,17 @@ def lake_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.row_counts(lake)
 
 
+def lake_from_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a lake from the unparsed files alone, by way of bronze, and total it per year."""
+    source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
+    delivery.load_delivery(lake, source.lines(), source.labels, source.census_layout)
+    return refresh.yearly_totals(lake)
+
+
 def lake_storage_report(spark: SparkSession, folder: str) -> DataFrame:
     """The stored size of the seven silver and gold tables, largest first."""
     source = DeliveredTables.open(spark, folder)
-    lake = silver_lake(source, *silver.TABLES)
+    lake = _silver_lake(source, *silver.TABLES)
     gold.build(lake, source.labels)
     return catalog.storage_report(lake)
 
@@ -184,14 +192,14 @@ def lake_storage_report(spark: SparkSession, folder: str) -> DataFrame:
 def exam_year_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the redelivered exam files to the silver table, and tell what became of each year."""
     source = DeliveredTables.open(spark, folder)
-    lake = silver_lake(source, silver.EXAM)
+    lake = _silver_lake(source, silver.EXAM)
     return reload.reload_summary(lake, reload.reload_exam(lake, source.lines(), source.labels))
 
 
 def gold_add_year(spark: SparkSession, folder: str) -> DataFrame:
     """Add the newest exam year to a star of the earlier ones, and count the rows that it adds."""
     source = DeliveredTables.open(spark, folder)
-    lake = silver_lake(source, silver.EXAM)
+    lake = _silver_lake(source, silver.EXAM)
     exam = lake.read(silver.EXAM)
     newest = distinct_years(exam, "ano_prova")[-1:]
     gold.write_star(lake, exam.where(~F.col("ano_prova").isin(newest)), source.labels)
@@ -237,7 +245,7 @@ def one_hot_income(spark: SparkSession, folder: str, column: str = "q006") -> Da
     return lake.read(table).select(*answers.columns, known.alias("indicators"))
 
 
-def silver_lake(source: DeliveredTables, *tables: Table) -> Lake:
+def _silver_lake(source: DeliveredTables, *tables: Table) -> Lake:
     """A scratch lake that holds all delivered years of these silver tables."""
     lake = Lake.scratch(source.spark)
     run_together(lake.spark, [partial(silver.load, lake, table, source) for table in tables])
@@ -245,6 +253,6 @@ def silver_lake(source: DeliveredTables, *tables: Table) -> Lake:
 
 
 def _star_lake(source: DeliveredTables, *tables: Table) -> Lake:
-    lake = silver_lake(source, silver.EXAM)
+    lake = _silver_lake(source, silver.EXAM)
     gold.build_star(lake, source.labels, tables)
     return lake

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.counting import correct_answers
+from lakemart.functions.files import CENSUS_FILES, EXAM_FILES, ITEM_FILES
 from lakemart.functions.parsing import parse_count, parse_date
 from lakemart.functions.recoding import null_if
 from lakemart.functions.text import fold
@@ -28,9 +29,10 @@ from lakemart.operators.structure import convert_by_prefix, nest, spread_by_year
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table
 
-EXAM = Table("silver", "enem", ("ano_prova",))
-CENSUS = Table("silver", "censo-escolar", ("ano_censo",))
-ITEMS = Table("silver", "itens-prova", ("ano_prova",))
+# Each table is named after the bronze dataset that it is made from.
+EXAM = Table("silver", EXAM_FILES, ("ano_prova",))
+CENSUS = Table("silver", CENSUS_FILES, ("ano_censo",))
+ITEMS = Table("silver", ITEM_FILES, ("ano_prova",))
 TABLES = (CENSUS, EXAM, ITEMS)
 
 # The struct columns of the exam table, with their fields.
@@ -92,6 +94,8 @@ class RawRecords(Protocol):
 
     def items(self, years: Sequence[str] | None) -> DataFrame: ...
 
+    def years(self) -> list[str]: ...
+
 
 def exam_rows(records: DataFrame, labels: CodeLists, keep: Sequence[str] = ()) -> DataFrame:
     """Fold, decode, grade and nest exam records, one row for each and without a shuffle.

@@ -1,7 +1,8 @@
 -- uses: census, folded
 WITH listed AS (
     SELECT co_entidade, year::INTEGER AS year,
-        {no_entidade: folded_name, dependencia: owner.label_text, situacao: status.label_text} AS held
+        {no_entidade: folded_name, dependencia: owner.label_text, situacao: status.label_text}
+            AS held
     FROM census
     LEFT JOIN folded ON name = no_entidade
     LEFT JOIN code_labels AS owner

@@ -6,5 +6,6 @@ UNION ALL SELECT 'silver', 'itens-prova', ano_prova, count(*) FROM numbered_item
 UNION ALL SELECT 'gold', 'enem-fact', NULL, count(*) FROM facts
 UNION ALL SELECT 'gold', 'enem-dimension-participante', NULL, count(DISTINCT profile) FROM facts
 UNION ALL
-SELECT 'gold', 'enem-dimension-questionario-socio-economico', NULL, count(DISTINCT answers) FROM facts
+SELECT 'gold', 'enem-dimension-questionario-socio-economico', NULL, count(DISTINCT answers)
+    FROM facts
 UNION ALL SELECT 'gold', 'censo-escolar-dimension', NULL, count(DISTINCT id_cidade_ano) FROM census

@@ -14,6 +14,7 @@ SELECT file_name, file_year,
     max(number) FILTER (field = 'nu_nota_redacao') AS nu_nota_redacao,
     max(try_cast(number AS INTEGER)) FILTER (field = 'q005' AND NOT contains(text, '.')) AS q005,
     list(text ORDER BY place)
-        FILTER (place > 2 AND field != 'q005' AND NOT starts_with(field, 'nu_nota_')) AS other_fields
+        FILTER (place > 2 AND field != 'q005' AND NOT starts_with(field, 'nu_nota_'))
+            AS other_fields
 FROM exam_lines
 GROUP BY file_name, file_year, line_no

@@ -24,7 +24,8 @@ entries (tabela, coluna_1, coluna_2) AS (
     UNION ALL
     SELECT 'Enem', 'acertos', unnest(['acertos_cn', 'acertos_ch', 'acertos_lc', 'acertos_mt'])
     UNION ALL SELECT 'Censo Escolar', 'ano_censo', ''
-    UNION ALL SELECT 'Censo Escolar', name, field FROM census_fields ASOF JOIN census_groups USING (place)
+    UNION ALL SELECT 'Censo Escolar', name, field
+        FROM census_fields ASOF JOIN census_groups USING (place)
     UNION ALL SELECT 'Itens Prova', unnest(['ano_prova', 'co_prova', 'co_item']), ''
     UNION ALL
     SELECT 'Itens Prova', 'info_item',

@@ -5,7 +5,8 @@ SELECT ano_prova, state, city,
 FROM (
     SELECT ano_prova, state, city, count(overall) AS candidates, avg(overall) AS nota
     FROM (
-        SELECT *, (nu_nota_cn + nu_nota_ch + nu_nota_lc + nu_nota_mt + nu_nota_redacao) / 5 AS overall
+        SELECT *, (nu_nota_cn + nu_nota_ch + nu_nota_lc + nu_nota_mt + nu_nota_redacao) / 5
+            AS overall
         FROM eligible
     )
     GROUP BY ALL

@@ -12,20 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.checks import checked_year
-from lakemart.functions.files import CENSUS_FILES, EXAM_FILES, ITEM_FILES, YEAR_PATTERN
+from lakemart.functions.files import (
+    CENSUS_FILES,
+    DATASET_MARKS,
+    EXAM_FILES,
+    ITEM_FILES,
+    YEAR_PATTERN,
+)
 from lakemart.layouts import ITEMS, NEW_EXAM, CensusLayout, ddl, exam_layout
 from lakemart.operators.structure import union_all
-from lakemart.sources.filesystem import escape_glob
+from lakemart.sources.filesystem import HIDING_PREFIXES, escape_glob
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table
 from lakemart.sources.lines import ENCODING, apply_types
 
 
 def bronze_files(lake: Lake, dataset: str, name_pattern: str = "") -> dict[str, int]:
-    """Path to size of the files in a dataset's folder whose name matches a pattern."""
+    """Path to size of the files in a dataset's folder whose name matches a pattern.
+
+    Markers and checksums are left out, but a CSV file that Spark would not see is an error.
+    """
     folder = lake.path(Table("bronze", dataset))
     sizes = lake.files.file_sizes(folder)
-    return {f"{folder}/{name}": sizes[name] for name in sizes if re.search(name_pattern, name)}
+    names = [name for name in sizes if re.search(name_pattern, name)]
+    hidden = {name for name in names if name[0] in HIDING_PREFIXES}
+    if unreadable := [name for name in hidden if name.lower().endswith(".csv")]:
+        raise ValueError(f"Spark would skip {unreadable} in {folder}; they need other names")
+    return {f"{folder}/{name}": sizes[name] for name in names if name not in hidden}
 
 
 def read_delimited(lake: Lake, paths: Iterable[str], fields: Iterable[str]) -> DataFrame:
@@ -70,17 +83,21 @@ class BronzeFiles:
         return apply_types(union_all(scans), ITEMS).withColumnRenamed("file_year", "ano_prova")
 
     def census(self, years: Sequence[str] | None = None) -> DataFrame:
-        """The fields of the layout, with one scan for all files of a year that share a header."""
+        """The fields of the layout, with one scan for all files of a year that share a header.
+
+        A field that a header lacks is null, except for the year, which is then the file's.
+        """
         alike = defaultdict(list)
         for year, paths in self._paths(CENSUS_FILES, years).items():
             for path in paths:
                 alike[year, self._header(path)].append(path)
-        scans = [
-            _dated(self._read_by_name(paths, header), year)
-            for (year, header), paths in alike.items()
-        ]
+        scans = [self._read_by_name(paths, header, year) for (year, header), paths in alike.items()]
         return _of_own_year(union_all(scans), "nu_ano_censo")
 
+    def years(self) -> list[str]:
+        """Every year that has an exam, census or item file."""
+        return sorted({year for name in DATASET_MARKS.values() for year in self.years_of(name)})
+
     def years_of(self, dataset: str) -> list[str]:
         """The years for which a dataset has files."""
         return sorted(self._all_paths(dataset))
@@ -104,14 +121,15 @@ class BronzeFiles:
         line = self.lake.files.first_line(path, ENCODING) or ""
         return tuple(next(csv.reader([line.lower()], delimiter=";"))) or ("",)
 
-    def _read_by_name(self, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    def _read_by_name(self, paths: Sequence[str], header: Sequence[str], year: str) -> DataFrame:
+        def origin(name: str) -> str:
+            if name in header:
+                return f"_{header.index(name)}"
+            return "file_year" if name == "nu_ano_censo" else "string(NULL)"
+
         texts = read_delimited(self.lake, paths, [f"_{place}" for place in range(len(header))])
-        return texts.selectExpr(
-            *(
-                f"_{header.index(name)} AS {name}" if name in header else f"string(NULL) AS {name}"
-                for name in self.census_layout.fields
-            )
-        )
+        fields = (f"{origin(name)} AS {name}" for name in self.census_layout.fields)
+        return _dated(texts, year).selectExpr(*fields, "file_year")
 
 
 def _dated(records: DataFrame, year: str) -> DataFrame:

@@ -12,6 +12,9 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's readers pass over every file whose name begins with one of these characters.
+HIDING_PREFIXES = "_."
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers take a path literally."""
@@ -21,7 +24,7 @@ def escape_glob(path: str) -> str:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """List `file_path`, `size_bytes` and `modified_at` below a folder, without opening any file.
 
-    As in every Spark scan, empty files and names that begin with '_' or '.' are left out.
+    As in every Spark scan, empty and hidden files are left out.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.selectExpr(
@@ -46,12 +49,12 @@ class FileSystem:
         return self._system.exists(self._path(path))
 
     def file_sizes(self, folder: str) -> dict[str, int]:
-        """Name to size of the visible files directly in a folder, sorted by name."""
+        """Name to size of the files directly in a folder, sorted by name."""
         if not self.exists(folder):
             return {}
         entries = self._system.listStatus(self._path(folder))
         sizes = {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
-        return {name: sizes[name] for name in sorted(sizes) if not name.startswith(("_", "."))}
+        return dict(sorted(sizes.items()))
 
     def size(self, path: str) -> int:
         return self._system.getFileStatus(self._path(path)).getLen()

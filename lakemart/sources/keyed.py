@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.ranking import first_per_group
-from lakemart.sources.lake import Lake, Table
+from lakemart.sources.lake import IncompleteTableError, Lake, Table
+
+BUCKETS = 4
 
 
 @dataclass(frozen=True)
@@ -26,9 +28,12 @@ class KeyedTable:
     table: Table
     keys: tuple[str, ...]
     version: str
-    buckets: int = 4
+    buckets: int = BUCKETS
 
     def read(self) -> DataFrame:
+        """The current records, unless an upsert is replacing them or stopped while it did."""
+        if self._is_pending():
+            raise IncompleteTableError(f"An upsert to {self.lake.path(self.table)} is unfinished")
         return self.lake.read(self._stored).drop(self._bucket)
 
     def upsert(self, batch: DataFrame) -> None:
@@ -55,8 +60,11 @@ class KeyedTable:
         self.lake.files.write_text(self._state_file, "pending")
         self._finish_pending()
 
+    def _is_pending(self) -> bool:
+        return self.lake.files.read_text(self._state_file) == "pending"
+
     def _finish_pending(self) -> None:
-        if self.lake.files.read_text(self._state_file) == "pending":
+        if self._is_pending():
             self.lake.overwrite_partitions(self.lake.read(self._journal), self._stored)
             self.lake.files.write_text(self._state_file, "applied")
 

@@ -21,11 +21,12 @@ from lakemart.sources.filesystem import FileSystem
 
 LAYERS = ("transient", "bronze", "silver", "gold")
 
-# Spark's own CSV defaults would trim values and mangle quotes on the way to storage and back.
+# Spark's own CSV defaults would trim values, mangle quotes and drop rows of a single null.
 _FORMAT_DEFAULTS = {
     "csv": {
         "header": "true",
         "escape": '"',
+        "nullValue": r"\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
@@ -38,7 +39,7 @@ class SchemaChangeError(ValueError):
 
 
 class IncompleteTableError(RuntimeError):
-    """The writing of some year of a table was begun and never finished."""
+    """The writing of part of a table was begun and never finished."""
 
 
 @dataclass(frozen=True)
@@ -182,7 +183,7 @@ class Lake:
 
     def _marks(self, table: Table) -> dict[str, str | None]:
         folder = f"{self.path(table)}/_years"
-        years = self.files.file_sizes(folder)
+        years = filter(is_year, self.files.file_sizes(folder))
         return {year: self.files.read_text(f"{folder}/{year}") for year in years}
 
 

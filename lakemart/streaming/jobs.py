@@ -21,7 +21,7 @@ from lakemart.records import eligible, schools, yes_count
 from lakemart.reports.overall import by_mean
 from lakemart.reports.star import AnswerReport
 from lakemart.session import cached, materialize
-from lakemart.sources.keyed import KeyedTable
+from lakemart.sources.keyed import BUCKETS, KeyedTable
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table, distinct_years
 
@@ -39,7 +39,7 @@ def report_table(report: AnswerReport) -> Table:
     return Table("gold", f"enem-report-{report.name}")
 
 
-def answer_sets(lake: Lake, buckets: int = KeyedTable.buckets) -> KeyedTable:
+def answer_sets(lake: Lake, buckets: int = BUCKETS) -> KeyedTable:
     """The growing household dimension. A set's use count only rises, so it orders the versions."""
     keys = (gold.HOUSEHOLD_DIMENSION.id_column,)
     return KeyedTable(lake, ANSWER_SETS, keys, "candidates", buckets)
@@ -99,7 +99,7 @@ def city_totals(
     lake: Lake,
     census: DataFrame,
     layout: CensusLayout,
-    buckets: int = KeyedTable.buckets,
+    buckets: int = BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the school resources per city and year, counting each school's latest record only.
