@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakemart.definitions import with_shared_parts
 from lakemart.layouts import PRESENCE
-from lakemart.session import build_session
+from lakemart.session import build_session, small_table
 
 TABLES = (
     "exam_candidates",
@@ -107,17 +109,42 @@ def sample(table: str, scale: str = "sf0.001") -> pa.Table:
     return pq.read_table(f"{data_folder(scale)}/{table}.parquet")
 
 
-def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write a folder of all tables from the given rows; the others but the labels are empty."""
+def write_tables(folder: Path, on_top_of: str | None = None, **rows: list[dict]) -> str:
+    """Write a folder of all tables, with the given rows added to the sample of a scale.
+
+    Without a scale, the tables hold nothing else, except for the code labels.
+    """
     folder.mkdir(parents=True, exist_ok=True)
     for table in TABLES:
-        model = sample(table)
-        if table in rows or table != "code_labels":
-            model = pa.Table.from_pylist(rows.get(table, []), model.schema)
-        pq.write_table(model, folder / f"{table}.parquet")
+        base = sample(table, on_top_of or "sf0.001")
+        added = pa.Table.from_pylist(rows.get(table, []), base.schema)
+        parts = [base, added] if on_top_of or table == "code_labels" else [added]
+        pq.write_table(pa.concat_tables(parts), folder / f"{table}.parquet")
     return str(folder)
 
 
+def table_of(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    return small_table(spark, rows, schema)
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable[tuple]) -> list:
+    """The value of an expression for each row in turn, from compiled code in a task."""
+    numbered = small_table(spark, [(n, *row) for n, row in enumerate(rows)], f"n int, {schema}")
+    return [value for _, value in sorted(numbered.repartition(1).select("n", expression).collect())]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: str) -> dict[str, bytes]:
+    """The content of every Parquet file below a folder."""
+    return {str(path): path.read_bytes() for path in Path(folder).rglob("*.parquet")}
+
+
 def candidate(registration: object, year: object = "2019", **fields) -> dict:
     """An exam record that is eligible for the fact table, unless `fields` say otherwise."""
     return {
