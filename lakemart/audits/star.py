@@ -114,8 +114,10 @@ def frequent_answer_sets(exam: DataFrame, labels: CodeLists, share: float = 0.00
             F.expr(f"approx_top_k_accumulate(id, {tracked}) AS sketch"), F.count("*").alias("rows")
         )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows"
+    # One constant group, because Spark cannot merge no sketches at all.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("rows").alias("total_rows"),
     )
     most_frequent = f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / cut)}))"
     return (

@@ -9,19 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.items.sheets import (
-    BOOKLET,
-    Batches,
-    Block,
-    answer_sheets,
-    blocks,
-    fetch_items,
-    listings,
-)
+from lakemart.items.blocks import Batches, blocks
+from lakemart.items.sheets import BOOKLET, answer_sheets, fetch_items, listings
 
 PARAMETERS = ["nu_param_a", "nu_param_b", "nu_param_c"]
 # The abilities at which a sheet's likelihood is weighed.
@@ -48,7 +41,7 @@ def posterior(
 ) -> np.ndarray:
     """The weight of each grid point for each sheet, given a log `prior`; rows add up to 1."""
     log_right, log_wrong = chances
-    weights = right @ log_right + (counted & ~right) @ log_wrong + prior
+    weights = right @ (log_right - log_wrong) + counted @ log_wrong + prior
     weights = np.exp(weights - weights.max(axis=1, keepdims=True))
     return weights / weights.sum(axis=1, keepdims=True)
 
@@ -74,19 +67,20 @@ def estimate_abilities(exam: DataFrame, items: DataFrame) -> DataFrame:
         }
     )
 
-    def score(block: Block) -> pd.DataFrame:
-        positions, chances = bank.value[block.booklet]
-        counted, right = block.responses(positions, skip_annulled=False)
-        ability = posterior(counted, right, chances, -(GRID**2) / 2) @ GRID
-        return block.rows[["nu_inscricao", "ano_prova", "area"]].assign(
-            items_used=counted.sum(axis=1), ability=on_exam_scale(ability)
-        )
-
-    def score_batches(batches: Batches) -> Iterator[pd.DataFrame]:
+    def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if scored := [score(block) for block in blocks([batch]) if block.booklet in bank.value]:
-                yield pd.concat(scored)
+            items_used, ability = np.zeros(len(batch), np.int32), np.zeros(len(batch))
+            for block in blocks([batch]):
+                if block.booklet in bank.value:
+                    positions, chances = bank.value[block.booklet]
+                    counted, right = block.responses(positions, skip_annulled=False)
+                    items_used[block.rows] = counted.sum(axis=1)
+                    ability[block.rows] = posterior(counted, right, chances, -(GRID**2) / 2) @ GRID
+            yield (
+                batch.select(["nu_inscricao", "ano_prova", "area"])
+                .append_column("items_used", pa.array(items_used))
+                .append_column("ability", pa.array(on_exam_scale(ability)))
+            )
 
     schema = "nu_inscricao string, ano_prova string, area string, items_used int, ability double"
-    sheets = answer_sheets(exam, "nu_inscricao")
-    return sheets.mapInPandas(score_batches, schema).where("items_used > 0")
+    return answer_sheets(exam, "nu_inscricao").mapInArrow(score, schema).where("items_used > 0")

@@ -23,16 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.items.ability import GRID, PARAMETERS, LogChances, log_chances, posterior
+from lakemart.items.blocks import Batches, blocks, reduce_in_tasks, sum_by_cohort
 from lakemart.items.sheets import (
     BOOKLET,
-    Batches,
     answer_sheets,
-    blocks,
     fetch_items,
     item_table,
     listings,
     showings,
-    sum_by_cohort,
 )
 from lakemart.operators.ranking import first_per_group
 from lakemart.session import materialize
@@ -83,7 +81,7 @@ def calibrate(
     """
     catalogue, booklets = _number_items(fetch_items(_published_showings(items)))
     schema = "booklet int, sheets int, counted binary, right binary"
-    packed = materialize(answer_sheets(exam).mapInPandas(partial(_pack, booklets), schema))
+    packed = materialize(reduce_in_tasks(answer_sheets(exam), partial(_pack, booklets), schema))
     expect = partial(_expect, packed, booklets)
 
     published = catalogue[PARAMETERS].to_numpy(dtype=float)
@@ -139,22 +137,18 @@ def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, _Booklets]:
     return catalogue, booklets
 
 
-def _pack(booklets: _Booklets, batches: Batches) -> Iterator[pd.DataFrame]:
+def _pack(booklets: _Booklets, batches: Batches) -> Iterator[tuple]:
     """One row per block of sheets, at two bits per response."""
-    for batch in batches:
-        rows = []
-        for block in blocks([batch]):
-            if booklet := booklets.get(block.booklet):
-                matrices = block.responses(booklet.positions, skip_annulled=True)
-                bits = [np.packbits(matrix).tobytes() for matrix in matrices]
-                rows.append((booklet.number, len(block.rows), *bits))
-        if rows:
-            yield pd.DataFrame(rows, columns=["booklet", "sheets", "counted", "right"])
+    for block in blocks(batches):
+        if booklet := booklets.get(block.booklet):
+            matrices = block.responses(booklet.positions, skip_annulled=True)
+            bits = (np.packbits(matrix).tobytes() for matrix in matrices)
+            yield booklet.number, len(block.rows), *bits
 
 
 def _unpack(bits: bytes, sheets: int, positions: int) -> np.ndarray:
     flags = np.unpackbits(np.frombuffer(bits, np.uint8), count=sheets * positions)
-    return flags.view(bool).reshape(sheets, positions)
+    return flags.reshape(sheets, positions).astype(float)
 
 
 def _expect(
@@ -165,7 +159,7 @@ def _expect(
     def terms(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
         numbered = list(booklets.values())
         for batch in batches:
-            for number, sheets, *bits in batch.itertuples(index=False):
+            for number, sheets, *bits in zip(*batch.to_pydict().values()):
                 booklet = numbered[number]
                 counted, right = (_unpack(part, sheets, len(booklet.places)) for part in bits)
                 shown = booklet.cohort_items[booklet.places]

@@ -21,16 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.items.ability import on_exam_scale
-from lakemart.items.sheets import (
-    BOOKLET,
-    Batches,
-    answer_sheets,
-    blocks,
-    fetch_items,
-    item_table,
-    showings,
-    sum_by_cohort,
-)
+from lakemart.items.blocks import Batches, blocks, reduce_in_tasks, sum_by_cohort
+from lakemart.items.sheets import BOOKLET, answer_sheets, fetch_items, item_table, showings
 from lakemart.session import materialize
 
 _ITEM = ["ano_prova", "area", "co_item"]
@@ -62,8 +54,7 @@ def fit_difficulties(
     catalogue, booklets = _number_items(fetch_items(showings(items)))
     schema = "booklet int, answered binary, score int, item int, sheets long, correct long"
     counts = materialize(
-        answer_sheets(exam)
-        .mapInPandas(partial(_count_patterns, booklets), schema)
+        reduce_in_tasks(answer_sheets(exam), partial(_count_patterns, booklets), schema)
         .groupBy(_PATTERN)
         .agg(F.sum("sheets").alias("sheets"), F.sum("correct").alias("correct"))
     )
@@ -101,7 +92,7 @@ def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, _Booklets]:
     return shown.drop_duplicates("item")[_ITEM], booklets
 
 
-def _count_patterns(booklets: _Booklets, batches: Batches) -> Iterator[pd.DataFrame]:
+def _count_patterns(booklets: _Booklets, batches: Batches) -> Iterator[tuple]:
     """Rows of sheets per pattern, and, with `item` set, rows of responses per item."""
     patterns, per_item = Counter(), defaultdict(int)
     for block in blocks(batches):
@@ -111,12 +102,11 @@ def _count_patterns(booklets: _Booklets, batches: Batches) -> Iterator[pd.DataFr
             scores = right.sum(axis=1).tolist()
             patterns.update((booklet.number, *pattern) for pattern in zip(answered, scores))
             per_item[block.booklet] += np.column_stack([counted.sum(axis=0), right.sum(axis=0)])
-    rows = [(*pattern, None, sheets, 0) for pattern, sheets in patterns.items()]
+    for pattern, sheets in patterns.items():
+        yield *pattern, None, sheets, 0
     for name, totals in per_item.items():
-        items = booklets[name].items.tolist()
-        rows += [(None, None, None, item, *total) for item, total in zip(items, totals.tolist())]
-    if rows:
-        yield pd.DataFrame(rows, columns=[*_PATTERN, "sheets", "correct"], dtype=object)
+        for item, total in zip(booklets[name].items.tolist(), totals.tolist()):
+            yield None, None, None, item, *total
 
 
 def _newton_terms(
@@ -125,7 +115,7 @@ def _newton_terms(
     """Per cohort, the expected right answers and the Hessian, with the abilities solved out."""
     numbered = list(booklets.values())
     for batch in batches:
-        for number, patterns in batch.groupby("booklet"):
+        for number, patterns in batch.to_pandas().groupby("booklet"):
             booklet = numbered[number]
             packed = np.frombuffer(b"".join(patterns["answered"]), np.uint8)
             answered = np.unpackbits(packed.reshape(len(patterns), -1), 1, len(booklet.items))

@@ -1,15 +1,8 @@
-"""Answer sheets and item listings, as tables and as the matrices that tasks work on."""
+"""Answer sheets and item listings as tables."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +18,6 @@ OTHER_LANGUAGE, ANNULLED = "9", "X"
 # The item table describes the booklets and does not grow with the candidates.
 MAX_ITEM_ROWS = 1_000_000
 
-Batches = Iterable[pd.DataFrame]
-
 
 def papers(exam: DataFrame) -> DataFrame:
     """One row per exam record and area, with that area's fields under common names."""
@@ -40,16 +31,9 @@ def papers(exam: DataFrame) -> DataFrame:
 
 
 def answer_sheets(exam: DataFrame, *keep: str) -> DataFrame:
-    """The papers with a booklet, answers and a key, both cut to the `length` that they share."""
-    shared = F.least(F.length("answers"), F.length("key"))
-    return (
-        papers(spread(exam))
-        .dropna(subset=["co_prova", "answers", "key"])
-        .withColumn("length", shared)
-        .where("length > 0")
-        .withColumns({name: F.left(name, "length") for name in ("answers", "key")})
-        .select(*keep, *BOOKLET, "length", "answers", "key")
-    )
+    """The papers that have a booklet, answers and a key."""
+    sheets = papers(spread(exam)).dropna(subset=["co_prova", "answers", "key"])
+    return sheets.select(*keep, *BOOKLET, "answers", "key")
 
 
 def listings(items: DataFrame) -> DataFrame:
@@ -73,63 +57,3 @@ def fetch_items(rows: DataFrame) -> pd.DataFrame:
 def item_table(spark: SparkSession, items: pd.DataFrame, schema: str) -> DataFrame:
     """Turn fitted values, one row per item, back into a table; NaN becomes null."""
     return small_table(spark, items.astype(object).where(items.notna(), None).values, schema)
-
-
-@dataclass(frozen=True)
-class Block:
-    """Equally long sheets of one booklet, as matrices of sheet by position."""
-
-    booklet: tuple[str, str, str]
-    rows: pd.DataFrame
-    answers: np.ndarray
-    keys: np.ndarray
-
-    @property
-    def counted(self) -> np.ndarray:
-        return self.answers != ord(OTHER_LANGUAGE)
-
-    @property
-    def right(self) -> np.ndarray:
-        return (self.answers == self.keys) & self.counted
-
-    def responses(
-        self, positions: np.ndarray, skip_annulled: bool
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each of these positions, numbered from 1, counts and whether it is right."""
-        length = self.answers.shape[1]
-        columns = np.minimum(positions, length) - 1
-        counted = self.counted[:, columns] & (positions <= length)
-        if skip_annulled:
-            counted &= self.keys[:, columns] != ord(ANNULLED)
-        return counted, self.right[:, columns] & counted
-
-
-def blocks(batches: Batches) -> Iterator[Block]:
-    """Sort batches of `answer_sheets` into blocks."""
-
-    def code_points(texts: pd.Series) -> np.ndarray:
-        joined = "".join(texts.tolist()).encode("utf-32-le")
-        return np.frombuffer(joined, "<u4").reshape(len(texts), -1)
-
-    for batch in batches:
-        for (*booklet, _), rows in batch.groupby([*BOOKLET, "length"], sort=False):
-            answers, keys = code_points(rows["answers"]), code_points(rows["key"])
-            yield Block(tuple(booklet), rows, answers, keys)
-
-
-def sum_by_cohort(
-    rows: DataFrame, terms: Callable[[Batches], Iterable[tuple[int, np.ndarray]]]
-) -> dict[int, np.ndarray]:
-    """Add up the vectors that `terms` yields per cohort: within each task, then across tasks."""
-
-    def add_in_task(batches: Batches) -> Iterator[pd.DataFrame]:
-        sums = defaultdict(float)
-        for cohort, vector in terms(batches):
-            sums[cohort] += vector
-        if sums:
-            yield pd.DataFrame({"cohort": list(sums), "vector": list(sums.values())})
-
-    partial_sums = rows.mapInPandas(add_in_task, "cohort int, vector array<double>")
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("vector"))))
-    sums = partial_sums.groupBy("cohort").agg(total).collect()
-    return {cohort: np.array(vector) for cohort, vector in sums}

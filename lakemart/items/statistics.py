@@ -6,21 +6,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.counting import correct_answers
-from lakemart.items.sheets import (
-    BOOKLET,
-    BOOKLET_TYPES,
-    Batches,
-    answer_sheets,
-    blocks,
-    listings,
-    papers,
-    showings,
-)
+from lakemart.items.blocks import Batches, blocks, reduce_in_tasks
+from lakemart.items.sheets import BOOKLET, BOOKLET_TYPES, answer_sheets, listings, papers, showings
 from lakemart.layouts import PRESENT
 from lakemart.operators.quantiles import quantiles, value_counts
 from lakemart.operators.structure import spread
@@ -37,25 +28,22 @@ def position_tallies(exam: DataFrame) -> DataFrame:
     """
     schema = f"{BOOKLET_TYPES}, position int, {', '.join(f'{name} long' for name in _TALLIES)}"
     sums = (F.sum(name).alias(name) for name in _TALLIES)
-    return answer_sheets(exam).mapInPandas(_tally, schema).groupBy(*BOOKLET, "position").agg(*sums)
+    per_task = reduce_in_tasks(answer_sheets(exam), _tally, schema)
+    return per_task.groupBy(*BOOKLET, "position").agg(*sums)
 
 
-def _tally(batches: Batches) -> Iterator[pd.DataFrame]:
+def _tally(batches: Batches) -> Iterator[tuple]:
     sums = defaultdict(int)
     for block in blocks(batches):
         counted, right = block.counted, block.right
         rest = (right.sum(axis=1, keepdims=True) - right) * counted
-        chosen = [block.answers == ord(option) for option in OPTIONS]
+        chosen = [counted & (block.answers == ord(option)) for option in OPTIONS]
         terms = [counted, right, *chosen, rest, rest * rest, rest * right]
         sums[block.booklet, right.shape[1]] += np.column_stack([term.sum(axis=0) for term in terms])
-    rows = [
-        (*booklet, position, *tallies)
-        for (booklet, _), matrix in sums.items()
-        for position, tallies in enumerate(matrix.tolist(), start=1)
-        if tallies[0]
-    ]
-    if rows:
-        yield pd.DataFrame(rows, columns=[*BOOKLET, "position", *_TALLIES])
+    for (booklet, _), matrix in sums.items():
+        for position, (sheets, *tallies) in enumerate(matrix.tolist(), start=1):
+            if sheets:
+                yield *booklet, position, sheets, *tallies
 
 
 def answer_counts(exam: DataFrame, items: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def adjusted_scores(exam: DataFrame, labels: CodeLists, penalty: float = 10.0) -
         f"WHEN {literal(year)} THEN {literal_array(solution)}"
         for year, solution in _solve_years(cities, bands, penalty).items()
     )
-    fit = F.expr(f"CASE ano_prova {by_year} END" if by_year else "array(0D)")
+    fit = F.expr(f"CASE ano_prova {by_year} END" if by_year else "CAST(NULL AS array<double>)")
     income = " + ".join(f"counts[{band}] * fit[{band + 1}]" for band in bands)
     effect = f"(total - candidates * fit[0] - ({income})) / (candidates + {float(penalty)}D)"
     return cities.withColumn("fit", fit).selectExpr(

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.layouts import ABSENT, EXPELLED, PRESENT, PROFILE, questions
 from lakemart.models.yearly import score_newest_year
-from lakemart.operators.structure import spread
 from lakemart.records import candidates, eligible
 from lakemart.sources.labels import CodeLists
 
@@ -24,7 +23,6 @@ HOUSEHOLD_SIZE = "q005"
 _SCORE_PENALTY = 100.0
 _ABSENCE_PENALTY = 30.0
 _HASHED_FEATURES = 2**14
-_NO_ANSWER = "\n"
 
 
 def maths_predictions(exam: DataFrame, labels: CodeLists) -> DataFrame:
@@ -33,20 +31,24 @@ def maths_predictions(exam: DataFrame, labels: CodeLists) -> DataFrame:
     Null and unlisted codes are one category; a category unseen in training has no effect.
     """
     answers = [name for name in STANDING_QUESTIONS if name != HOUSEHOLD_SIZE]
+    vectors = [f"{name}_vector" for name in answers]
     rows = (
         eligible(exam)
         .dropna(subset="nu_nota_mt")
-        .withColumns({name: labels.listed(name) for name in answers})
-        .selectExpr("nu_inscricao", "ano_prova", "nu_nota_mt AS label", *STANDING_QUESTIONS)
-        .fillna({HOUSEHOLD_SIZE: 0, **dict.fromkeys(answers, _NO_ANSWER)})
+        .fillna(0, HOUSEHOLD_SIZE)
+        .select(
+            "nu_inscricao",
+            "ano_prova",
+            F.col("nu_nota_mt").alias("label"),
+            HOUSEHOLD_SIZE,
+            *(_category(name, labels) for name in answers),
+        )
     )
 
     def fit(history: DataFrame) -> PipelineModel:
         count, deviation = history.agg(F.count("*"), F.stddev_pop("label")).first()
-        places, vectors = ([f"{name}_{step}" for name in answers] for step in ("place", "vector"))
         stages = [
-            StringIndexer(inputCols=answers, outputCols=places, handleInvalid="keep"),
-            OneHotEncoder(inputCols=places, outputCols=vectors),
+            OneHotEncoder(inputCols=answers, outputCols=vectors, dropLast=False),
             VectorAssembler(inputCols=[HOUSEHOLD_SIZE, *vectors], outputCol="features"),
             # Spark divides the penalty by the label's deviation. This solver takes one pass.
             LinearRegression(
@@ -64,7 +66,7 @@ def absence_risks(exam: DataFrame) -> DataFrame:
     Raw codes are hashed into a fixed number of features, so null, stray and unseen codes need no
     list and cannot enlarge the model.
     """
-    fields = [*PROFILE, *STANDING_QUESTIONS]
+    codes = ", ".join(f"hash('{name}', {name})" for name in (*PROFILE, *STANDING_QUESTIONS))
     rows = (
         candidates(exam)
         .where(F.col("tp_presenca_mt").isin(ABSENT, PRESENT, EXPELLED))
@@ -72,20 +74,26 @@ def absence_risks(exam: DataFrame) -> DataFrame:
             "nu_inscricao",
             "ano_prova",
             f"int(tp_presenca_mt = '{ABSENT}') AS label",
-            *(f"string({name}) AS {name}" for name in fields),
+            f"array({codes}) AS codes",
         )
-        .fillna(_NO_ANSWER, fields)
     )
 
     def fit(history: DataFrame) -> PipelineModel:
-        hasher = FeatureHasher(inputCols=fields, outputCol="features", numFeatures=_HASHED_FEATURES)
+        hasher = HashingTF(inputCol="codes", outputCol="features", numFeatures=_HASHED_FEATURES)
         regression = LogisticRegression(
             family="binomial",
             regParam=_ABSENCE_PENALTY / history.count(),
             standardization=False,
             tol=1e-4,
         )
-        return Pipeline(stages=[hasher, regression]).fit(spread(history))
+        return Pipeline(stages=[hasher, regression]).fit(history)
 
     chance = vector_to_array(F.col("probability"))[1]
     return score_newest_year(rows, fit, chance).withColumnRenamed("prediction", "risk")
+
+
+def _category(field: str, labels: CodeLists) -> Column:
+    """The field's category as a number. Stating how many there are spares the encoder a scan."""
+    listed = len(labels[field])
+    described = {"ml_attr": {"type": "nominal", "num_vals": listed + 1}}
+    return F.coalesce(labels.numbered(field), F.lit(listed)).alias(field, metadata=described)

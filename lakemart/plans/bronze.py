@@ -114,17 +114,19 @@ def _write_pieces(lines: DataFrame, folder: str) -> DataFrame:
         .option("maxRecordsPerFile", 0)
         .text(folder, compression="none", lineSep="\n")
     )
-    reader = lines.sparkSession.read.schema("value string, file_id string, piece long")
-    path = "concat('file_id=', file_id, '/piece=', piece, '/', _metadata.file_name) AS path"
-    pieces = (
-        reader.text(folder, lineSep="\n")
-        .groupBy("file_id", "piece", F.expr(path), F.col("_metadata.file_size").alias("bytes"))
-        .count()
+    written = lines.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    measured = written.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    address = r"r'file_id=(\w+)/piece=(\d+)/[^/]+\z'"
+    pieces = measured.selectExpr(
+        "*",
+        f"regexp_extract(file_path, {address}, 0) AS path",
+        f"regexp_extract(file_path, {address}, 1) AS file_id",
+        f"bigint(regexp_extract(file_path, {address}, 2)) AS piece",
     )
     return pieces.groupBy("file_id").agg(
         F.expr("sort_array(collect_list(struct(piece, path))).path AS pieces"),
         F.sum("count").alias("line_count"),
-        F.sum("bytes").alias("size_bytes"),
+        F.sum("file_size").alias("size_bytes"),
     )
 
 

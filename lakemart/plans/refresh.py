@@ -38,6 +38,8 @@ def refresh(
         for year in years
         if year not in finished[table]
     ]
+    if not years:
+        steps = [partial(silver.load, lake, table, source, []) for table in silver.TABLES]
     run_together(lake.spark, steps, at_once)
     gold.build(lake, source.labels)
 

@@ -97,17 +97,24 @@ class RawRecords(Protocol):
     def years(self) -> list[str]: ...
 
 
-def exam_rows(records: DataFrame, labels: CodeLists, keep: Sequence[str] = ()) -> DataFrame:
-    """Fold, decode, grade and nest exam records, one row for each and without a shuffle.
+def exam_rows(records: DataFrame, labels: CodeLists) -> DataFrame:
+    """Grade, fold, decode and nest exam records, one row for each and without a shuffle."""
+    return describe_candidates(grade_sheets(records), labels)
 
-    `keep` names further raw columns to carry along. Works on streams too.
-    """
+
+def grade_sheets(records: DataFrame) -> DataFrame:
+    """Replace the answers and keys of exam records by the number of correct answers per area."""
+    answers, keys = per_area("tx_respostas"), per_area("tx_gabarito")
+    correct = dict(zip(per_area("acertos"), map(correct_answers, answers, keys)))
+    return records.withColumns(correct).drop(*answers, *keys)
+
+
+def describe_candidates(
+    graded: DataFrame, labels: CodeLists, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Fold, decode and nest graded exam records; `keep` names further columns to carry along."""
     folded = {name: fold(name) for name in ("no_municipio_esc", "no_municipio_prova")}
-    graded = {
-        f"acertos_{area}": correct_answers(f"tx_respostas_{area}", f"tx_gabarito_{area}")
-        for area in AREAS
-    }
-    cleaned = labels.decode(records).withColumns({**folded, **graded})
+    cleaned = labels.decode(graded).withColumns(folded)
     return nest(cleaned, ["nu_inscricao", "nu_ano AS ano_prova", *keep], EXAM_GROUPS)
 
 

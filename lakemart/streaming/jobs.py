@@ -90,9 +90,10 @@ def exam_versions(
         unseen, mode = first_per_group(batch, key, ["landed_at"]), "overwrite"
         if lake.schema(EXAM_VERSIONS) is not None:
             unseen, mode = unseen.join(stored_versions(batch), key, "anti"), "append"
-        lake.write(silver.exam_rows(unseen, labels, keep=["landed_at"]), EXAM_VERSIONS, mode)
+        lake.write(silver.describe_candidates(unseen, labels, ["landed_at"]), EXAM_VERSIONS, mode)
 
-    return _start(lake, EXAM_VERSIONS, exam, "append", append_unseen, every)
+    # Rows are at their narrowest between grading and decoding, so that is where they are shuffled.
+    return _start(lake, EXAM_VERSIONS, silver.grade_sheets(exam), "append", append_unseen, every)
 
 
 def city_totals(

@@ -6,7 +6,7 @@ import pytest
 
 from lakemart.definitions import definition_of
 from lakemart.registry import all_queries
-from tests.support import ask, assert_same_rows
+from tests.support import ask, assert_same_rows, write_tables
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if definition_of(query)]
@@ -27,5 +27,22 @@ def test_query_equals_its_statement(spark, odd_folder, name):
     assert_same_rows(query(spark, odd_folder), expected, in_order=name in SORTED)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bronze_ingest_files",
+        "city_adjusted_scores",
+        "city_alias_groups",
+        "frequent_answer_sets",
+        "item_difficulty_fit",
+        "lake_full_refresh",
+        "report_template",
+    ],
+)
+def test_an_empty_delivery_is_no_error(spark, tmp_path, name):
+    folder, statement = write_tables(tmp_path), definition_of(QUERIES[name])
+    assert_same_rows(QUERIES[name](spark, folder), ask(folder, statement) if statement else [])
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())

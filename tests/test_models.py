@@ -108,15 +108,21 @@ def test_the_newest_labels_do_not_reach_the_stored_forest(few_essays, tmp_path):
     assert Path(tmp_path, "one", "metadata").exists()
 
 
-def test_household_answers_predict_an_unseen_year(spark, sample_folder):
+@pytest.mark.parametrize(
+    ("scale", "least_rows", "error_share"), [("sf0.01", 300, 1.0), ("sf0.1", 3000, 0.96)]
+)
+def test_household_answers_predict_an_unseen_year(spark, scale, least_rows, error_share):
+    folder = data_folder(scale)
     rows = asked(
-        sample_folder,
+        folder,
         """-- uses: eligible
         SELECT nu_inscricao, ano_prova, nu_nota_mt AS label FROM eligible WHERE label NOTNULL""",
     )
-    found = queries.questionnaire_score_model(spark, sample_folder).toPandas()
+    found = queries.questionnaire_score_model(spark, folder).toPandas()
+    assert len(found) >= least_rows
     history = assert_scores_the_newest_year(found, rows)
-    assert rmse(found["label"], found["prediction"]) < rmse(found["label"], history["label"].mean())
+    baseline = rmse(found["label"], history["label"].mean())
+    assert rmse(found["label"], found["prediction"]) < error_share * baseline
 
 
 @pytest.mark.parametrize(
