@@ -18,6 +18,7 @@ from lakemart.sources.bronze import BronzeFiles
 from lakemart.sources.filesystem import list_files
 from lakemart.sources.keyed import BUCKETS
 from lakemart.sources.lake import Lake
+from lakemart.sources.lines import lines_of_files
 from lakemart.sources.tables import DeliveredTables
 from lakemart.streaming import jobs
 
@@ -65,7 +66,7 @@ class Commands:
 
     def ingest(self) -> DataFrame:
         """Store the delivered lines as bronze files, byte for byte."""
-        bronze.ingest(self._lake, self._tables.lines(), self.options.strict)
+        bronze.ingest(self._lake, self._lines, self.options.strict)
         return self._lake.read(bronze.STORED_FILES)
 
     def silver(self) -> None:
@@ -89,12 +90,12 @@ class Commands:
     def deliver(self) -> DataFrame:
         """Take the delivered lines through quarantine, bronze, silver and gold."""
         tables = self._tables
-        delivery.load_delivery(self._lake, tables.lines(), tables.labels, tables.census_layout)
+        delivery.load_delivery(self._lake, self._lines, tables.labels, tables.census_layout)
         return refresh.yearly_totals(self._lake)
 
     def reload(self) -> DataFrame:
         """Replace silver exam years from redelivered lines, refusing years with stray records."""
-        outcomes = reload.reload_exam(self._lake, self._tables.lines(), self._tables.labels)
+        outcomes = reload.reload_exam(self._lake, self._lines, self._tables.labels)
         return reload.reload_summary(self._lake, outcomes)
 
     def upsert(self) -> None:
@@ -154,6 +155,12 @@ class Commands:
     def _tables(self) -> DeliveredTables:
         return DeliveredTables.open(self._spark, self.options.tables)
 
+    @cached_property
+    def _lines(self) -> DataFrame:
+        if self.options.files:
+            return lines_of_files(self._spark, self.options.files)
+        return self._tables.lines()
+
     @cached_property
     def _records(self) -> BronzeFiles | DeliveredTables:
         if self.options.source == "tables":
@@ -173,10 +180,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    lake, tables, records, shown = (ArgumentParser(add_help=False) for _ in range(4))
+    lake, tables, lines, records, shown = (ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--namespace", default="", help="folder between the root and the layers")
     tables.add_argument("--tables", required=True, help="folder of the delivered tables")
+    lines.add_argument("--files", help="folder of raw files, in place of the table raw_lines")
     records.add_argument("--source", choices=("tables", "bronze"), default="tables")
     records.add_argument("--years", nargs="+", help="by default, all that the source holds")
     shown.add_argument("--output", help="write the result to this new folder instead of showing it")
@@ -196,7 +204,7 @@ def build_parser() -> ArgumentParser:
     option("--pattern", default=bronze.CSV_NAMES, help="regular expression for file names")
     option("--strict", action="store_true", help="fail on a file of no known dataset")
 
-    option = command(Commands.ingest, lake, tables, shown)
+    option = command(Commands.ingest, lake, tables, lines, shown)
     option("--strict", action="store_true", help="fail on a file that cannot be stored")
 
     option = command(Commands.silver, lake, tables, records)
@@ -208,8 +216,8 @@ def build_parser() -> ArgumentParser:
     option = command(Commands.refresh, lake, tables, records, shown)
     option("--run-id", help="give the same id again to resume a run that stopped")
 
-    command(Commands.deliver, lake, tables, shown)
-    command(Commands.reload, lake, tables, shown)
+    command(Commands.deliver, lake, tables, lines, shown)
+    command(Commands.reload, lake, tables, lines, shown)
 
     option = command(Commands.upsert, lake, tables)
     option("--buckets", type=int, default=BUCKETS, help="partitions per year")

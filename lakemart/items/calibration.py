@@ -129,9 +129,10 @@ def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, _Booklets]:
         for name, rows in listed.groupby(BOOKLET):
             positions, places = rows["position"].to_numpy(), np.searchsorted(own, rows["item"])
             booklets[name] = _Booklet(len(booklets), cohort, own, positions, places)
-    catalogue = shown.groupby(_ITEM, as_index=False).agg(
-        first_year=("ano_prova", "min"),
-        last_year=("ano_prova", "max"),
+    by_item = shown.sort_values("ano_prova").groupby(_ITEM, as_index=False)
+    catalogue = by_item.agg(
+        first_year=("ano_prova", "first"),
+        last_year=("ano_prova", "last"),
         **{name: (name, "first") for name in PARAMETERS},
     )
     return catalogue, booklets

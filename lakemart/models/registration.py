@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakemart.layouts import ABSENT, EXPELLED, PRESENT, PROFILE, questions
 from lakemart.models.yearly import score_newest_year
 from lakemart.records import candidates, eligible
+from lakemart.session import cached
 from lakemart.sources.labels import CodeLists
 
 # The household questions that are asked in every year.
@@ -80,13 +81,14 @@ def absence_risks(exam: DataFrame) -> DataFrame:
 
     def fit(history: DataFrame) -> PipelineModel:
         hasher = HashingTF(inputCol="codes", outputCol="features", numFeatures=_HASHED_FEATURES)
-        regression = LogisticRegression(
-            family="binomial",
-            regParam=_ABSENCE_PENALTY / history.count(),
-            standardization=False,
-            tol=1e-4,
-        )
-        return Pipeline(stages=[hasher, regression]).fit(history)
+        with cached(hasher.transform(history).select("label", "features")) as points:
+            regression = LogisticRegression(
+                family="binomial",
+                regParam=_ABSENCE_PENALTY / points.count(),
+                standardization=False,
+                tol=1e-4,
+            )
+            return PipelineModel([hasher, regression.fit(points)])
 
     chance = vector_to_array(F.col("probability"))[1]
     return score_newest_year(rows, fit, chance).withColumnRenamed("prediction", "risk")

@@ -27,9 +27,5 @@ def load_delivery(lake: Lake, lines: DataFrame, labels: CodeLists, layout: Censu
     sound = lines.join(lake.read(QUARANTINE), ["file_name", "line_no"], "anti")
     bronze.ingest(lake, sound.withColumn("file_name", F.ltrim("file_name", F.lit(HIDING_PREFIXES))))
     files = BronzeFiles(lake, labels, layout)
-    loads = [
-        partial(silver.load, lake, table, files, files.years_of(table.name))
-        for table in silver.TABLES
-    ]
-    run_together(lake.spark, loads)
+    run_together(lake.spark, [partial(silver.load, lake, table, files) for table in silver.TABLES])
     gold.build(lake, labels)

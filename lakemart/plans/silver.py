@@ -14,7 +14,6 @@ from lakemart.functions.parsing import parse_count, parse_date
 from lakemart.functions.recoding import null_if
 from lakemart.functions.text import fold
 from lakemart.layouts import (
-    AREAS,
     ESSAY_SCORES,
     PRESENCE,
     PROFILE,
@@ -96,6 +95,8 @@ class RawRecords(Protocol):
 
     def years(self) -> list[str]: ...
 
+    def years_of(self, dataset: str) -> list[str]: ...
+
 
 def exam_rows(records: DataFrame, labels: CodeLists) -> DataFrame:
     """Grade, fold, decode and nest exam records, one row for each and without a shuffle."""
@@ -172,4 +173,6 @@ def load(
     run_id: str = "",
 ) -> None:
     """Replace these years of a silver table, or all that the source holds, in one pass."""
+    if years is None:
+        years = source.years_of(table.name)
     lake.replace_years(rows_of(table, source, years), table, years, run_id)

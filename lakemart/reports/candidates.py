@@ -37,14 +37,13 @@ def band_counts(
 def state_distribution(exam: DataFrame) -> DataFrame:
     """The mean and exact quantiles of each subject's score per year and state of the school."""
     keys = ["ano_prova", "state", "subject"]
-    scores = melt_by_place(eligible(exam), keys[:2], RAW_SCORES, "subject", "score")
-    counts = value_counts(scores.dropna(subset="score"), keys, ["score"])
-    counts = counts.withColumnRenamed("score", "weight")
+    scores = melt_by_place(eligible(exam), ["ano_prova", "state"], RAW_SCORES, "subject", "value")
+    counts = scores.dropna(subset="value").groupBy(*keys, "value").count()
     size_and_mean = [
-        F.expr("sum(weight) AS scores"),
-        F.expr("sum(value * weight) / sum(weight) AS mean_score"),
+        F.expr("sum(count) AS scores"),
+        F.expr("sum(value * count) / sum(count) AS mean_score"),
     ]
-    wanted = {name: ("weight", fraction) for name, fraction in QUANTILES.items()}
+    wanted = {name: ("count", fraction) for name, fraction in QUANTILES.items()}
     return name_places(quantiles(counts, keys, wanted, size_and_mean), "subject", SUBJECTS)
 
 

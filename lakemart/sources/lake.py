@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -118,20 +118,20 @@ class Lake:
         self._store_schema(rows, table)
 
     def replace_years(
-        self, rows: DataFrame, table: Table, years: Iterable[str] | None = None, run_id: str = ""
+        self, rows: DataFrame, table: Table, years: Sequence[str], run_id: str = ""
     ) -> None:
         """Make `rows` the whole content of these years, and leave all other years untouched.
 
-        Without `years`, they are the ones that the rows hold. A year without rows is emptied. The
-        rows are read once: one of any other year stops the write before anything is replaced.
-        Each year is marked while it is written, and stamped with `run_id` afterwards.
+        A year without rows is emptied. The rows are read once: one of any other year stops the
+        write before anything is replaced. Each year is marked while it is written, and stamped
+        with `run_id` afterwards.
         """
         (column,) = table.partition_by
-        years = list(filter(is_year, distinct_years(rows, column)) if years is None else years)
         if malformed := [year for year in years if not is_year(year)]:
             raise ValueError(f"Years are written as four digits of text, unlike {malformed}")
         self._require_same_schema(rows, table)
-        checked = rows.withColumn(column, checked_year(column, F.lit(years).cast("array<string>")))
+        allowed = F.lit(list(years)).cast("array<string>")
+        checked = rows.withColumn(column, checked_year(column, allowed))
 
         # Spark replaces only the folders that get rows. The others are those that keep this note.
         folders = [f"{self.path(table)}/{column}={year}" for year in years]

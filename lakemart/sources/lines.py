@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.files import CENSUS_FILES, EXAM_FILES, ITEM_FILES, dataset_of, year_of
@@ -15,6 +15,7 @@ from lakemart.functions.literals import literal_array
 from lakemart.functions.parsing import parse_decimal, parse_integer, split_fields
 from lakemart.layouts import ITEMS, NEW_EXAM, NEW_LAYOUT_SINCE, OLD_EXAM, CensusLayout
 from lakemart.operators.joins import lookup_join
+from lakemart.operators.ranking import standings
 from lakemart.session import materialize
 
 ENCODING = "ISO-8859-1"
@@ -22,6 +23,27 @@ IS_OLD_EXAM = f"int(file_year) < {NEW_LAYOUT_SINCE}"
 _PARSERS = {"double": parse_decimal, "int": parse_integer}
 
 
+def lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files directly in a folder as such rows, without their line ends.
+
+    Lines are numbered from the line counts of a file's splits, so no file is sorted or gathered.
+    """
+    located = spark.read.text(folder).selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "binary(value) AS line_bytes",
+    )
+    splits = located.groupBy("file_name", "split").agg(
+        F.count("*").alias("weight"), F.min("serial").alias("first")
+    )
+    shifts = standings(splits, ["file_name"], "split").selectExpr(
+        "file_name", "split", "below + 1 - first AS shift"
+    )
+    shifted = lookup_join(located, materialize(shifts), ["file_name", "split"])
+    return shifted.selectExpr("file_name", "serial + shift AS line_no", "line_bytes")
+
+
 def describe_files(lines: DataFrame) -> DataFrame:
     """Add the `dataset` and `file_year` that the file's name gives, each null if it gives none."""
     return lines.withColumns(

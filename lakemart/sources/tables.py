@@ -9,8 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.functions.files import year_of
+from lakemart.functions.files import CENSUS_FILES, DATASET_MARKS, EXAM_FILES, ITEM_FILES, year_of
 from lakemart.layouts import ITEMS, NEW_EXAM, OLD_EXAM, CensusLayout, ddl
+from lakemart.operators.structure import union_all
 from lakemart.session import tuned
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import distinct_years
@@ -46,8 +47,11 @@ class DeliveredTables:
 
     def years(self) -> list[str]:
         """Every year that has exam, census or item records."""
-        exam, census = self.exam().select("nu_ano"), self.census().select("nu_ano_censo")
-        return distinct_years(exam.union(census).union(self.items().select("ano_prova")), "nu_ano")
+        return distinct_years(union_all(map(self._year_column, DATASET_MARKS.values())), "year")
+
+    def years_of(self, dataset: str) -> list[str]:
+        """The years for which a dataset has records."""
+        return distinct_years(self._year_column(dataset), "year")
 
     def lines(self) -> DataFrame:
         """Files that are still unparsed, one row per line."""
@@ -86,6 +90,14 @@ class DeliveredTables:
     def _census(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/school_census.parquet")
 
+    def _year_column(self, dataset: str) -> DataFrame:
+        records, year = {
+            EXAM_FILES: (self.exam, "nu_ano"),
+            CENSUS_FILES: (self.census, "nu_ano_censo"),
+            ITEM_FILES: (self.items, "ano_prova"),
+        }[dataset]
+        return records().selectExpr(f"{year} AS year")
+
     def _read(self, types: Mapping[str, str], *tables: str) -> DataFrame:
         paths = [f"{self.folder}/{table}.parquet" for table in tables]
         return self.spark.read.schema(ddl(types)).parquet(*paths)

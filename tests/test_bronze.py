@@ -62,6 +62,23 @@ def test_ingest_stores_bytes_and_order_unchanged(spark, lake, monkeypatch, can_j
     ]
 
 
+def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
+    content = {
+        "Enem  2019+é%41.csv": [b"S\xe3o", b"", *(b"%d" % number for number in range(400)), b""],
+        "itens.csv": [b"HEAD", b"x" * 300, b"last"],
+    }
+    for (name, lines), end in zip(content.items(), (b"\n", b"\r\n")):
+        (tmp_path / name).write_bytes(b"".join(line + end for line in lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+
+    found = delivered.lines_of_files(session, str(tmp_path))
+    assert tuples_of(found) == tuples_of(lines_of(spark, content))
+    last = found.where("file_name = 'itens.csv' AND line_bytes = binary('last')")
+    assert last.first().line_no == 3
+
+
 def test_landed_files_are_routed_by_name_and_left_in_place(spark, lake, tmp_path):
     landing = tmp_path / "landing" / "enem"
     landing.mkdir(parents=True)

@@ -65,6 +65,17 @@ def test_sql_addresses_the_gold_tables_by_name(run, root, tables):
     assert_same_rows(counted, ask(tables, "-- uses: eligible\nSELECT count(*) AS n FROM eligible"))
 
 
+def test_raw_files_reach_silver_by_way_of_bronze(spark, tables, tmp_path):
+    landing, lake = tmp_path / "landing", ["--lake", str(tmp_path / "lake")]
+    landing.mkdir()
+    (landing / "Itens 2019.csv").write_text("HEAD\r\n1;MT;77;É\r\n", encoding="latin-1")
+    main(["route", str(landing), *lake, "--strict"])
+    main(["ingest", *lake, "--tables", tables, "--files", str(landing)])
+    main(["silver", "items", *lake, "--tables", tables, "--source", "bronze", "--years", "2019"])
+    (stored,) = spark.read.parquet(str(tmp_path / "lake/silver/itens-prova")).collect()
+    assert (stored.co_item, stored.info_item.tx_gabarito) == ("1", "É")
+
+
 def test_describe_shows_its_result(root, capsys):
     main(["describe", "storage", "--lake", root])
     assert "censo-escolar-dimension" in capsys.readouterr().out

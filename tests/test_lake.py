@@ -25,7 +25,7 @@ def rows(spark):
 
 @pytest.fixture
 def two_years(lake, rows):
-    lake.replace_years(rows(("2019", "old"), ("2020", "old")), YEARLY, run_id="first")
+    lake.replace_years(rows(("2019", "old"), ("2020", "old")), YEARLY, ["2019", "2020"], "first")
     return lake
 
 
@@ -60,7 +60,7 @@ def test_save_modes(spark, two_years, rows):
 
 
 def test_a_table_without_rows_keeps_its_columns(lake, rows):
-    lake.replace_years(rows(), YEARLY)
+    lake.replace_years(rows(), YEARLY, [])
     assert lake.read_complete(YEARLY).dtypes == rows().dtypes
     assert lake.read(YEARLY).count() == 0
 
