@@ -12,7 +12,7 @@ from lakemart.functions.literals import Value, literal
 COMPARISONS = ("==", "!=", "<", "<=", ">", ">=", "like", "rlike")
 
 
-def recode(column: str, labels: Mapping[str, Value], default: Value = None) -> Column:
+def recode(column: str, labels: Mapping[Value, Value], default: Value = None) -> Column:
     """Look up the label of an exact code; null and unlisted codes give `default`."""
     if not labels:
         return F.lit(default).cast("string")

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.functions.recoding import recode
+from lakemart.session import materialize
+
 
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
@@ -27,6 +30,22 @@ def renumber(
     return rows.withColumn(column, number.cast("string"))
 
 
+def number_rows(rows: DataFrame, column: str) -> DataFrame:
+    """Give the rows the numbers 0, 1, ... in no particular order, and without gathering them.
+
+    Each partition counts on from where the one before it ends.
+    """
+    place = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    located = materialize(rows.withColumns(place))
+    parts = located.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()
+    shifts, reached = {}, 0
+    for part, first_id, count in sorted(parts):
+        shifts[part] = reached - first_id
+        reached += count
+    number = F.col("_id") + recode("_part", shifts).cast("long")
+    return located.withColumn(column, number).drop("_part", "_id")
+
+
 def standings(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rank values from how often they occur, without ever sorting the rows behind them.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.files import base_name, dataset_of, standard_name
 from lakemart.operators.joins import lookup_join
+from lakemart.operators.ranking import number_rows
 from lakemart.session import materialize
 from lakemart.sources.lake import Lake, Table
 
@@ -71,22 +72,21 @@ def ingest(
     """
     staging = lake.path(Table("transient", f"ingest-{uuid.uuid4().hex}"))
     lake.files.make_temporary_folder(staging)
-    files = materialize(_delivered_files(lines))
-    accepted = files.where("error IS NULL")
-
     can_split = lake.files.can_join_pieces(staging)
     piece = F.expr(f"(line_no - 1) DIV {int(lines_per_piece)}" if can_split else "0L")
-    addressed = lookup_join(lines, accepted.select("file_name", "file_id"), ["file_name"])
-    written = _write_pieces(addressed.withColumn("piece", piece), f"{staging}/pieces")
-    stored = materialize(accepted.join(written, "file_id"))
+    cut = lines.withColumn("piece", piece)
+    pieces = materialize(cut.select("file_name", "piece").distinct())
+    files = _delivered_files(pieces)
+    accepted = pieces.join(files.where("error IS NULL"), "file_name", "semi")
+
+    stored = materialize(files.join(_write_pieces(cut, accepted, f"{staging}/pieces"), "file_name"))
     for file in stored.toLocalIterator():
-        whole = lake.files.join_pieces([f"{staging}/pieces/{path}" for path in file.pieces])
+        whole = lake.files.join_pieces([f"{staging}/pieces/{name}" for name in file.pieces])
         if lake.files.size(whole) != file.size_bytes:
             raise OSError(f"The pieces of {file.file_name} were not joined in full")
         lake.files.publish(whole, f"{lake.base}/{file.target_path}")
 
-    listed = stored.select("file_name", "dataset", "target_path", "line_count", "size_bytes")
-    lake.write(listed, STORED_FILES)
+    lake.write(stored.drop("error", "pieces"), STORED_FILES)
     _report(lake, files.select("file_name", "error").dropna(), INGEST_ERRORS, strict)
 
 
@@ -95,38 +95,42 @@ def _target_path(name: str) -> Column:
     return path.alias("target_path")
 
 
-def _delivered_files(lines: DataFrame) -> DataFrame:
-    """Each file with its target, an id that is safe in any path, and an `error` if it has one."""
-    names = lines.select("file_name").distinct().withColumn("dataset", dataset_of("file_name"))
-    files = names.select("*", _target_path("file_name"), F.sha2("file_name", 256).alias("file_id"))
+def _delivered_files(pieces: DataFrame) -> DataFrame:
+    """Each file with its dataset and target, and an `error` if it cannot be stored."""
+    names = pieces.select("file_name").distinct().withColumn("dataset", dataset_of("file_name"))
     rivals = F.count("*").over(Window.partitionBy(F.coalesce("target_path", "file_name")))
     error = F.when(F.isnull("dataset"), "unrecognised").when(rivals > 1, "shared target")
-    return files.withColumn("error", error)
+    return names.select("*", _target_path("file_name")).withColumn("error", error)
 
 
-def _write_pieces(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the lines in order, and measure per file what its `pieces` in the folder hold."""
+def _write_pieces(lines: DataFrame, pieces: DataFrame, folder: str) -> DataFrame:
+    """Write these pieces, and measure per file what its `pieces` in the folder hold.
+
+    Each piece gets a task of its own, so no writer has a reason to reorder its lines.
+    """
+    tasks = number_rows(pieces, "task")
     (
-        lines.repartition("file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", "line_no")
-        .select("file_id", "piece", F.col("line_bytes").cast("string"))
-        .write.partitionBy("file_id", "piece")
-        .option("maxRecordsPerFile", 0)
+        lookup_join(lines, tasks, ["file_name", "piece"])
+        .repartitionById(max(1, tasks.count()), F.col("task").cast("int"))
+        .sortWithinPartitions("line_no")
+        .select(F.col("line_bytes").cast("string"))
+        .write.option("maxRecordsPerFile", 0)
         .text(folder, compression="none", lineSep="\n")
     )
-    written = lines.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    measured = written.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    address = r"r'file_id=(\w+)/piece=(\d+)/[^/]+\z'"
-    pieces = measured.selectExpr(
-        "*",
-        f"regexp_extract(file_path, {address}, 0) AS path",
-        f"regexp_extract(file_path, {address}, 1) AS file_id",
-        f"bigint(regexp_extract(file_path, {address}, 2)) AS piece",
+    written = (
+        lines.sparkSession.read.text(folder, lineSep="\n")
+        .groupBy(F.col("_metadata.file_name").alias("name"), "_metadata.file_size")
+        .count()
+        .withColumn("task", F.regexp_extract("name", r"^part-(\d+)", 1).cast("long"))
     )
-    return pieces.groupBy("file_id").agg(
-        F.expr("sort_array(collect_list(struct(piece, path))).path AS pieces"),
-        F.sum("count").alias("line_count"),
-        F.sum("file_size").alias("size_bytes"),
+    return (
+        written.join(tasks, "task")
+        .groupBy("file_name")
+        .agg(
+            F.expr("sort_array(collect_list(struct(piece, name))).name AS pieces"),
+            F.sum("count").alias("line_count"),
+            F.sum("file_size").alias("size_bytes"),
+        )
     )
 
 

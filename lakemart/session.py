@@ -36,6 +36,8 @@ _TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Counts of codes and scores compress so well that a megabyte of them is seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A task keeps a file open for each year, instead of sorting its wide rows by year first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

@@ -12,7 +12,7 @@ from lakemart.operators.components import connected_components
 from lakemart.operators.encoding import categories_of, one_hot
 from lakemart.operators.markers import marker_to_max
 from lakemart.operators.quantiles import quantiles, value_counts
-from lakemart.operators.ranking import first_per_group, renumber, standings
+from lakemart.operators.ranking import first_per_group, number_rows, renumber, standings
 from lakemart.operators.schemas import schema_table
 from lakemart.operators.star import Dimension
 from tests.support import plan_of, table_of, tuples_of
@@ -96,6 +96,13 @@ def test_renumber_orders_text_as_text(spark):
     assert tuples_of(numbered) == [("1", None), ("1", "9"), ("2", "10"), ("3", "2")]
 
 
+def test_number_rows_leaves_no_gaps_between_uneven_partitions(spark):
+    rows = spark.range(0, 100, numPartitions=9).where("id < 7 OR id % 40 = 0")
+    numbered = number_rows(rows, "n")
+    assert tuples_of(numbered.select("n")) == [(n,) for n in range(9)]
+    assert tuples_of(numbered.drop("n")) == tuples_of(rows)
+
+
 def test_marker_becomes_the_years_maximum_plus_one(spark):
     rows = [("2019", 5, 8), ("2019", 8, None), ("2020", 8, 2**31 - 1), ("2020", -4, 8)]
     replaced = marker_to_max(table_of(spark, "y string, a int, b int", *rows), ["a", "b"], 8, "y")
