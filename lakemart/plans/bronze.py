@@ -76,7 +76,7 @@ def ingest(
     piece = F.expr(f"(line_no - 1) DIV {int(lines_per_piece)}" if can_split else "0L")
     cut = lines.withColumn("piece", piece)
     pieces = materialize(cut.select("file_name", "piece").distinct())
-    files = _delivered_files(pieces)
+    files = materialize(_delivered_files(pieces))
     accepted = pieces.join(files.where("error IS NULL"), "file_name", "semi")
 
     stored = materialize(files.join(_write_pieces(cut, accepted, f"{staging}/pieces"), "file_name"))

@@ -30,6 +30,9 @@ class KeyedTable:
     version: str
     buckets: int = BUCKETS
 
+    def exists(self) -> bool:
+        return self.lake.schema(self._stored) is not None
+
     def read(self) -> DataFrame:
         """The current records, unless an upsert is replacing them or stopped while it did."""
         if self._is_pending():
@@ -38,9 +41,9 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame) -> None:
         """Insert the batch's new keys, and update those for which it has a newer record."""
-        self._finish_pending()
+        self.finish_pending()
         arriving = batch.withColumn(self._bucket, F.pmod(F.hash(*self.keys), F.lit(self.buckets)))
-        if self.lake.schema(self._stored) is None:
+        if not self.exists():
             self.lake.write(self._newest(arriving), self._stored)
             return
 
@@ -58,16 +61,17 @@ class KeyedTable:
         # at any moment leaves either the old rows or a journal from which to finish.
         self.lake.write(self._newest(stored.unionByName(arriving)), self._journal)
         self.lake.files.write_text(self._state_file, "pending")
-        self._finish_pending()
-
-    def _is_pending(self) -> bool:
-        return self.lake.files.read_text(self._state_file) == "pending"
+        self.finish_pending()
 
-    def _finish_pending(self) -> None:
+    def finish_pending(self) -> None:
+        """Complete an upsert whose journal is written, as after a stop; otherwise do nothing."""
         if self._is_pending():
             self.lake.overwrite_partitions(self.lake.read(self._journal), self._stored)
             self.lake.files.write_text(self._state_file, "applied")
 
+    def _is_pending(self) -> bool:
+        return self.lake.files.read_text(self._state_file) == "pending"
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc(self.version)])
 

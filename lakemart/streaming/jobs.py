@@ -6,9 +6,6 @@ it last ran and then stops.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +21,7 @@ from lakemart.session import cached, materialize
 from lakemart.sources.keyed import BUCKETS, KeyedTable
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table, distinct_years
+from lakemart.streaming.running import for_each_batch, keep_totals
 
 LANDING_VOLUMES = Table("transient", "landing-volumes")
 EXAM_VERSIONS = Table("silver", "enem-versions", ("ano_prova",))
@@ -32,17 +30,15 @@ CITY_TOTALS = Table("gold", "censo-escolar-city-totals", ("ano_censo",))
 ANSWER_SETS = Table("gold", "enem-answer-sets")
 CENSUS_MATCHES = Table("gold", "enem-census-matches")
 
-Sink = Callable[[DataFrame], None]
-
 
 def report_table(report: AnswerReport) -> Table:
     return Table("gold", f"enem-report-{report.name}")
 
 
 def answer_sets(lake: Lake, buckets: int = BUCKETS) -> KeyedTable:
-    """The growing household dimension. A set's use count only rises, so it orders the versions."""
+    """The growing household dimension."""
     keys = (gold.HOUSEHOLD_DIMENSION.id_column,)
-    return KeyedTable(lake, ANSWER_SETS, keys, "candidates", buckets)
+    return KeyedTable(lake, ANSWER_SETS, keys, "last_batch", buckets)
 
 
 def landing_volumes(lake: Lake, listing: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -56,7 +52,7 @@ def landing_volumes(lake: Lake, listing: DataFrame, every: str | None = None) ->
         F.expr("count_if(size_bytes = 0) AS empty_files"),
         F.sum("size_bytes").alias("total_bytes"),
     )
-    return _start(lake, LANDING_VOLUMES, totals, "complete", None, every)
+    return keep_totals(lake, LANDING_VOLUMES, totals, every)
 
 
 def mean_report(
@@ -66,7 +62,7 @@ def mean_report(
     answered = eligible(exam).withColumn("answer", labels.decoded(report.question))
     grouped = answered.withColumn(report.name, report.group_of("answer", labels))
     scores = by_mean(grouped.dropna(subset="answer"), ["ano_prova", report.name])
-    return _start(lake, report_table(report), scores, "complete", None, every)
+    return keep_totals(lake, report_table(report), scores, every)
 
 
 def exam_versions(
@@ -86,14 +82,14 @@ def exam_versions(
         stored = lake.read(EXAM_VERSIONS).withColumnRenamed("ano_prova", "nu_ano")
         return stored.where(F.col("nu_ano").isin(years) & F.col("landed_at").between(first, last))
 
-    def append_unseen(batch: DataFrame) -> None:
+    def append_unseen(batch: DataFrame, _number: int) -> None:
         unseen, mode = first_per_group(batch, key, ["landed_at"]), "overwrite"
         if lake.schema(EXAM_VERSIONS) is not None:
             unseen, mode = unseen.join(stored_versions(batch), key, "anti"), "append"
         lake.write(silver.describe_candidates(unseen, labels, ["landed_at"]), EXAM_VERSIONS, mode)
 
     # Rows are at their narrowest between grading and decoding, so that is where they are shuffled.
-    return _start(lake, EXAM_VERSIONS, silver.grade_sheets(exam), "append", append_unseen, every)
+    return for_each_batch(lake, EXAM_VERSIONS, silver.grade_sheets(exam), append_unseen, every)
 
 
 def city_totals(
@@ -114,9 +110,10 @@ def city_totals(
     counts = (yes_count(flags).alias(name) for name, flags in counters.items())
     counted = schools(census).select(*place, "co_entidade", "landed_at", *counts)
 
-    def update_totals(batch: DataFrame) -> None:
-        current.upsert(batch)
-        years = distinct_years(batch, "ano_censo")
+    def update_totals(batch: DataFrame, _number: int) -> None:
+        with cached(batch):
+            current.upsert(batch)
+            years = distinct_years(batch, "ano_censo")
         totals = (
             current.read()
             .where(F.col("ano_censo").isin(years))
@@ -125,7 +122,7 @@ def city_totals(
         )
         lake.overwrite_partitions(totals, CITY_TOTALS)
 
-    return _start(lake, CITY_TOTALS, counted, "append", _reading_once(update_totals), every)
+    return for_each_batch(lake, CITY_TOTALS, counted, update_totals, every)
 
 
 def household_dimension(
@@ -133,16 +130,39 @@ def household_dimension(
 ) -> StreamingQuery:
     """Grow `answer_sets`: each set with its answers, its first delivery and its use count.
 
-    The state holds short codes; labels and id are worked out only for the sets that changed.
+    Most sets are rare, so they grow with the records and are kept in the table alone, not in stream
+    state. Each row names the last batch that it includes, which a replayed batch then skips.
     """
-    uses = (
-        eligible(exam)
-        .withColumns({name: labels.listed(name) for name in QUESTIONS})
-        .groupBy(*QUESTIONS)
-        .agg(F.min("landed_at").alias("first_landed_at"), F.count("*").alias("candidates"))
-    )
-    changed = gold.HOUSEHOLD_DIMENSION.with_id(labels.decode(uses))
-    return _start(table.lake, table.table, changed, "update", _reading_once(table.upsert), every)
+    dimension = gold.HOUSEHOLD_DIMENSION
+
+    def on_top_of_stored(uses: DataFrame) -> DataFrame:
+        table.finish_pending()
+        stored = table.read().selectExpr(
+            dimension.id_column, "struct(first_landed_at, candidates, last_batch) AS stored"
+        )
+        summed = {
+            "first_landed_at": F.least("first_landed_at", "stored.first_landed_at"),
+            "candidates": F.expr("candidates + coalesce(stored.candidates, 0)"),
+        }
+        return (
+            uses.join(stored, dimension.id_column, "left")
+            .where("stored IS NULL OR stored.last_batch < last_batch")
+            .withColumns(summed)
+            .drop("stored")
+        )
+
+    def add_uses(batch: DataFrame, number: int) -> None:
+        counted = batch.groupBy(*QUESTIONS).agg(
+            F.min("landed_at").alias("first_landed_at"),
+            F.count("*").alias("candidates"),
+            F.lit(number).cast("long").alias("last_batch"),
+        )
+        uses = dimension.with_id(labels.decode(counted))
+        table.upsert(materialize(on_top_of_stored(uses)) if table.exists() else uses)
+
+    codes = (labels.listed(name).alias(name) for name in QUESTIONS)
+    answers = eligible(exam).select("landed_at", *codes)
+    return for_each_batch(table.lake, table.table, answers, add_uses, every)
 
 
 def census_matches(
@@ -159,38 +179,12 @@ def census_matches(
     month = F.trunc(F.col("landed_at").cast("date"), "month").alias("landing_month")
     arrivals = eligible(exam).groupBy(month, *place).count()
 
-    def store_matches(cities: DataFrame) -> None:
-        totals = (
+    def look_up(cities: DataFrame) -> DataFrame:
+        return (
             cities.join(known, place, "left")
             .groupBy("landing_month", "ano_prova", "state")
             .agg(F.sum("count").alias("candidates"), F.expr("sum(if(known, count, 0)) AS matched"))
         )
-        lake.write(totals, CENSUS_MATCHES)
-
-    return _start(lake, CENSUS_MATCHES, arrivals, "complete", store_matches, every)
-
-
-def _start(
-    lake: Lake,
-    table: Table,
-    rows: DataFrame,
-    mode: str,
-    sink: Sink | None,
-    every: str | None,
-) -> StreamingQuery:
-    """Hand each batch to the sink; without a sink, the batch overwrites the table."""
-    store = sink or partial(lake.write, table=table)
-    progress = lake.path(Table("transient", f"{table.layer}-{table.name}-progress"))
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", progress)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(lambda batch, _number: store(batch)).trigger(**trigger).start()
-
-
-def _reading_once(sink: Sink) -> Sink:
-    """Cache each batch for a sink that reads it several times."""
-
-    def store(batch: DataFrame) -> None:
-        with cached(batch):
-            sink(batch)
 
-    return store
+    cores = lake.spark.sparkContext.defaultParallelism
+    return keep_totals(lake, CENSUS_MATCHES, arrivals, every, cores, look_up)
