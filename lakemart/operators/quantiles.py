@@ -56,9 +56,10 @@ def quantiles(
 
 
 def _quantile(column: str, fraction: float) -> Column:
-    place = f"({float(fraction)}D * (_size_{column} - 1))"
-    low = f"min(if(_reached_{column} > floor({place}), value, NULL))"
-    high = f"min(if(_reached_{column} > ceil({place}), value, NULL))"
-    part = f"max({place} - floor({place}))"
+    size, reached = f"_size_{column}", f"_reached_{column}"
+    place = f"{float(fraction)}D * ({size} - 1)"
+    low = f"min(if({reached} > {place}, value, NULL))"
+    high = f"min(if({reached} - 1 >= {place}, value, NULL))"
+    part = f"({float(fraction)}D * (max({size}) - 1) % 1)"
     between = f"if({low} = {high}, {low}, {low} * (1 - {part}) + {high} * {part})"
-    return F.expr(f"if(max(_size_{column}) > 0, {between}, NULL)")
+    return F.expr(f"if(max({size}) > 0, {between}, NULL)")

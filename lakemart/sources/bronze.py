@@ -122,14 +122,16 @@ class BronzeFiles:
         return tuple(next(csv.reader([line.lower()], delimiter=";"))) or ("",)
 
     def _read_by_name(self, paths: Sequence[str], header: Sequence[str], year: str) -> DataFrame:
-        def origin(name: str) -> str:
-            if name in header:
-                return f"_{header.index(name)}"
-            return "file_year" if name == "nu_ano_censo" else "string(NULL)"
-
-        texts = read_delimited(self.lake, paths, [f"_{place}" for place in range(len(header))])
-        fields = (f"{origin(name)} AS {name}" for name in self.census_layout.fields)
-        return _dated(texts, year).selectExpr(*fields, "file_year")
+        wanted = self.census_layout.fields
+        # Unknown fields, and the repeats of a name, are read under their place and then dropped.
+        names = [
+            name if name in wanted and header.index(name) == place else f"_{place}"
+            for place, name in enumerate(header)
+        ]
+        texts = _dated(read_delimited(self.lake, paths, names), year)
+        absent = dict.fromkeys(wanted, "string(NULL)") | {"nu_ano_censo": "file_year"}
+        fields = (name if name in names else f"{absent[name]} AS {name}" for name in wanted)
+        return texts.selectExpr(*fields, "file_year")
 
 
 def _dated(records: DataFrame, year: str) -> DataFrame:
