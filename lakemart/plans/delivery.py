@@ -21,11 +21,16 @@ def load_delivery(lake: Lake, lines: DataFrame, labels: CodeLists, layout: Censu
     """Store a delivery's sound lines as bronze files, and rebuild silver and gold from bronze.
 
     Faulty lines go to the quarantine table first, so one stray record does not hold up its year.
-    A file name loses any leading characters that would hide the file from Spark.
+    A file name loses any leading characters that would hide the file from Spark. A dataset without
+    files leaves its silver table as it is.
     """
     quarantine(lake, lines)
     sound = lines.join(lake.read(QUARANTINE), ["file_name", "line_no"], "anti")
     bronze.ingest(lake, sound.withColumn("file_name", F.ltrim("file_name", F.lit(HIDING_PREFIXES))))
     files = BronzeFiles(lake, labels, layout)
-    run_together(lake.spark, [partial(silver.load, lake, table, files) for table in silver.TABLES])
+    loads = [
+        partial(silver.load, lake, table, files, files.years_of(table.name))
+        for table in silver.TABLES
+    ]
+    run_together(lake.spark, loads)
     gold.build(lake, labels)

@@ -173,6 +173,5 @@ def load(
     run_id: str = "",
 ) -> None:
     """Replace these years of a silver table, or all that the source holds, in one pass."""
-    if years is None:
-        years = source.years_of(table.name)
-    lake.replace_years(rows_of(table, source, years), table, years, run_id)
+    replaced = source.years_of(table.name) if years is None else years
+    lake.replace_years(rows_of(table, source, years), table, replaced, run_id)

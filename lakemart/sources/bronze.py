@@ -21,6 +21,7 @@ from lakemart.functions.files import (
 )
 from lakemart.layouts import ITEMS, NEW_EXAM, CensusLayout, ddl, exam_layout
 from lakemart.operators.structure import union_all
+from lakemart.session import small_table
 from lakemart.sources.filesystem import HIDING_PREFIXES, escape_glob
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table
@@ -72,7 +73,7 @@ class BronzeFiles:
             _dated(read_delimited(self.lake, paths, exam_layout(year)).select(*NEW_EXAM), year)
             for year, paths in self._paths(EXAM_FILES, years).items()
         ]
-        return apply_types(_of_own_year(union_all(scans), "nu_ano"), NEW_EXAM)
+        return apply_types(_of_own_year(self._stacked(scans, NEW_EXAM), "nu_ano"), NEW_EXAM)
 
     def items(self, years: Sequence[str] | None = None) -> DataFrame:
         """The item fields by position, with the year of the file as `ano_prova`."""
@@ -80,7 +81,8 @@ class BronzeFiles:
             _dated(read_delimited(self.lake, paths, ITEMS), year)
             for year, paths in self._paths(ITEM_FILES, years).items()
         ]
-        return apply_types(union_all(scans), ITEMS).withColumnRenamed("file_year", "ano_prova")
+        texts = self._stacked(scans, ITEMS).withColumnRenamed("file_year", "ano_prova")
+        return apply_types(texts, ITEMS)
 
     def census(self, years: Sequence[str] | None = None) -> DataFrame:
         """The fields of the layout, with one scan for all files of a year that share a header.
@@ -92,7 +94,7 @@ class BronzeFiles:
             for path in paths:
                 alike[year, self._header(path)].append(path)
         scans = [self._read_by_name(paths, header, year) for (year, header), paths in alike.items()]
-        return _of_own_year(union_all(scans), "nu_ano_censo")
+        return _of_own_year(self._stacked(scans, self.census_layout.fields), "nu_ano_censo")
 
     def years(self) -> list[str]:
         """Every year that has an exam, census or item file."""
@@ -111,11 +113,15 @@ class BronzeFiles:
 
     def _paths(self, dataset: str, years: Sequence[str] | None) -> dict[str, list[str]]:
         by_year = self._all_paths(dataset)
-        wanted = list(by_year if years is None else years)
-        missing = [year for year in wanted if year not in by_year]
-        if missing or not wanted:
+        missing = [year for year in years or () if year not in by_year]
+        if missing or (years is None and not by_year):
             raise FileNotFoundError(f"Bronze has no {dataset} file for {missing or 'any year'}")
-        return {year: by_year[year] for year in wanted}
+        return by_year if years is None else {year: by_year[year] for year in years}
+
+    def _stacked(self, scans: Sequence[DataFrame], fields: Iterable[str]) -> DataFrame:
+        """The rows of all scans; without a scan, an empty table of the same columns."""
+        schema = ddl(dict.fromkeys([*fields, "file_year"], "string"))
+        return union_all(scans) if scans else small_table(self.lake.spark, [], schema)
 
     def _header(self, path: str) -> tuple[str, ...]:
         line = self.lake.files.first_line(path, ENCODING) or ""

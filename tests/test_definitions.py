@@ -35,6 +35,7 @@ def test_query_equals_its_statement(spark, odd_folder, name):
         "city_alias_groups",
         "frequent_answer_sets",
         "item_difficulty_fit",
+        "lake_from_raw_files",
         "lake_full_refresh",
         "report_template",
     ],
