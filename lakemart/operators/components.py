@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.joins import lookup_join
 from lakemart.session import materialize
 
+Join = Callable[..., DataFrame]
+
 
-def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, one: str, other: str, join: Join = lookup_join
+) -> DataFrame:
     """Give each `node` the least node that a chain of links connects it to, as `component`.
 
     Nodes that are themselves the least of their component get no row. The number of passes grows
-    with the logarithm of the longest chain, and no task ever gathers a node's neighbours.
+    with the logarithm of the longest chain, and no task ever gathers a node's neighbours. With
+    `salted_join` as `join`, no part of the graph is broadcast either.
     """
     edges = materialize(
         links.where(F.col(one) != F.col(other))
@@ -21,7 +28,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(materialize(_large_star(edges, join)), join))
     return edges.toDF("node", "component")
 
 
@@ -29,15 +36,15 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Link the greater neighbours of every node to its least neighbour."""
-    joined = lookup_join(edges, _least_neighbours(edges, "low"), ["low"], "left")
+    joined = join(edges, _least_neighbours(edges, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
-    joined = lookup_join(edges, _least_neighbours(edges, "high"), ["high"])
+    joined = join(edges, _least_neighbours(edges, "high"), ["high"])
     relinked = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(relinked.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024**2
-# A key that holds more than this share of the rows is hot.
+# A key is hot if it holds more than this share of the rows, and more than this many.
 HOT_SHARE = 0.001
+HOT_ROWS = 50
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -27,9 +28,13 @@ def measured_bytes(rows: DataFrame) -> int:
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of every hot key, among at most 1 / `HOT_SHARE` candidates."""
+    """The `xxhash64` of every hot key, from a sketch of the most frequent ones."""
+    most = round(1 / HOT_SHARE)
     hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-    return hashes.freqItems(["hash"], HOT_SHARE).first()[0]
+    sketch = f"approx_top_k(hash, {most}, {2 * most})"
+    frequent, total = hashes.selectExpr(sketch, "count(*)").first()
+    least = max(HOT_SHARE * total, HOT_ROWS)
+    return sorted(key for key, count in frequent or () if count > least)
 
 
 def lookup_join(
@@ -37,15 +42,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a lookup table without sending a hot key to a single task.
 
-    The lookup is measured first, so pass a stored or materialized table. A small one is broadcast.
-    For a large one, the rows of each hot key are salted over all tasks, and only the lookup rows
-    of those keys are repeated.
+    The lookup is measured first, so pass a stored or materialized table. A small one is broadcast,
+    and a large one goes through `salted_join`.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
+    _check_kind(how)
     if measured_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by a shuffle that deals the rows of each hot key over all tasks.
 
+    Only the lookup rows of those keys are repeated. `rows` is read once more to find them.
+    """
+    _check_kind(how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows, keys))
     # Salting by task, unlike by content, also spreads identical rows, and a retry repeats it.
@@ -56,3 +69,8 @@ def lookup_join(
         .join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
         .drop("_salt")
     )
+
+
+def _check_kind(how: str) -> None:
+    if how not in ("inner", "left"):
+        raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
