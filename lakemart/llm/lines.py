@@ -54,7 +54,7 @@ def drop_repeated_lines(
         salted_join(suspects, repeated, ["digest"])
         .where("doc_id != keeper")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.flatten(F.collect_list("lines")).alias("lines"))
+        .agg(F.flatten(F.collect_set("lines")).alias("lines"))
     )
     return fields.annotate(docs, drops, lambda found: _without_lines(fields.text, found.lines))
 
