@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,22 @@ def ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
     return number_rows(in_order.drop("_tie"), "rank")
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """An array constant, sent as one string because a literal per value is slow to plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").try_cast("array<long>")
+
+
+def count_below(ascending: Sequence[int], value: Column) -> Column:
+    """How many of the sorted numbers are less than the value, by binary search."""
+    numbers = long_array(ascending)
+
+    def advance(below: Column, stride: Column) -> Column:
+        return F.when(F.get(numbers, below + stride - 1) < value, below + stride).otherwise(below)
+
+    strides = [1 << bit for bit in range(len(ascending).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop the shuffle files of the block's jobs as each ends, not at some later time."""

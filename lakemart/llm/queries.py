@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from lakemart.llm import recipe
 from lakemart.llm.archive import Archive, page_index
 from lakemart.llm.corpus import WHITE_SPACE, read_table, utf8
+from lakemart.llm.embeddings import embedding_groups
 from lakemart.llm.sharding import assign_shards
 from lakemart.llm.simhash import simhash_groups
 from lakemart.llm.substrings import drop_repeated_passages
+from lakemart.operators.structure import spread
 from lakemart.session import scratch_folder
 
 
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the least vector that they lead to."""
+    return embedding_groups(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's calibrated probability, and whether the mixture draws it."""
     mixed = recipe.mixture(read_table(spark, folder, "documents"))
@@ -61,3 +68,16 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = recipe.without_boilerplate(read_table(spark, folder, "documents"))
     digest = F.sha2(utf8("text"), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a classifier that saw none of the held-out labels."""
+    score = recipe.toxicity_model(spark, folder).score("text").alias("score")
+    docs = spread(read_table(spark, folder, "documents"))
+    scored = docs.select("doc_id", recipe.is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2048 tokens."""
+    return recipe.packing_plan(read_table(spark, folder, "documents"))

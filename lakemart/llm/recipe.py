@@ -2,24 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakemart.llm.corpus import read_table
 from lakemart.llm.lines import drop_repeated_lines
 from lakemart.llm.mixing import Tempered, keyword_topic, mix, word_count
+from lakemart.llm.packing import pack
+from lakemart.llm.tokens import token_pieces, tokenizer_file
+from lakemart.llm.toxicity import ToxicityModel, fit_toxicity
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 
+TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 2048
+END_ID = 0
+
 # Half of the tokens are drawn. Sources are evened out most, and topics least.
 TOKEN_SHARE = 0.5
 MIXTURE = {"source": Tempered(0.3), "lang": Tempered(0.7), "topic": Tempered(0.9)}
 # Documents come without a topic, so these marks in their text stand for one.
 TOPICS = {
-    "legal": ("License", "license", "Copyright"),
+    "legal": ("License", "license", "rights reserved"),
     "contact": ("@",),
 }
 
 
+def is_held_out() -> Column:
+    """Whether a `doc_id` is in the fifth whose labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """Train on a folder's `documents` and those of its `labels` that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def without_boilerplate(docs: DataFrame) -> DataFrame:
     """Leave lines of 40 characters that five documents share only in the last of them."""
     return drop_repeated_lines(docs, min_chars=40, min_documents=5, keep="last")
@@ -29,3 +49,9 @@ def mixture(docs: DataFrame) -> DataFrame:
     """Calibrate and draw the production mixture, with words as the measure of tokens."""
     described = {"n_tokens": word_count("text"), "topic": keyword_topic("text", TOPICS, "general")}
     return mix(docs.withColumns(described), MIXTURE, TOKEN_SHARE)
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Tokenize and pack the documents, with a checksum in place of each piece's ids."""
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)

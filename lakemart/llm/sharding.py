@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm.frames import content_hash, ranked, unused_name
+from lakemart.llm.frames import content_hash, count_below, long_array, ranked, unused_name
 
 # The ring is part of the query plan, which this keeps to a few megabytes.
 MAX_RING_POINTS = 1 << 18
@@ -53,17 +53,17 @@ def assign_shards(
         content_hash(rows).alias("content"),
     )
     on_ring = ranked(positioned, "position", "content")
-    arcs = dict(on_ring.groupBy(_count_below(points, F.col("position"))).count().collect())
+    arcs = dict(on_ring.groupBy(count_below(points, F.col("position"))).count().collect())
     room = math.ceil(sum(arcs.values()) * (1 + slack))
     capacities = [room // shards + (shard < room % shards) for shard in range(shards)]
     runs = sorted(_walk(arcs, owners, capacities))
 
     rank, run = unused_name(rows, "_rank"), unused_name(rows, "_run")
-    shard = _longs(r.shard for r in runs)[F.col(run)].cast("int")
-    slot = _longs(r.first_slot - r.first_rank for r in runs)[F.col(run)] + F.col(rank)
+    shard = long_array(r.shard for r in runs)[F.col(run)].cast("int")
+    slot = long_array(r.first_slot - r.first_rank for r in runs)[F.col(run)] + F.col(rank)
     return (
         on_ring.select("row.*", F.col("rank").alias(rank))
-        .withColumn(run, _count_below([r.first_rank for r in runs], F.col(rank) + 1) - 1)
+        .withColumn(run, count_below([r.first_rank for r in runs], F.col(rank) + 1) - 1)
         .withColumns({"shard": shard, "slot": slot})
         .drop(rank, run)
     )
@@ -110,19 +110,3 @@ def _walk(arcs: Mapping[int, int], owners: Sequence[int], capacities: Sequence[i
                     waiting[arc] -= taken
         waiting = {arc: count for arc, count in waiting.items() if count}
         steps += 1
-
-
-def _longs(values: Iterable[int]) -> Column:
-    """An array constant, sent as one string because a literal per value is slow to plan."""
-    return F.split(F.lit(",".join(map(str, values))), ",").try_cast("array<long>")
-
-
-def _count_below(ascending: Sequence[int], value: Column) -> Column:
-    """How many of the sorted numbers are less than the value, by binary search."""
-    numbers = _longs(ascending)
-
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(numbers, below + stride - 1) < value, below + stride).otherwise(below)
-
-    strides = [1 << bit for bit in range(len(ascending).bit_length(), -1, -1)]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
