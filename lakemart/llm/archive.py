@@ -21,8 +21,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 class Archive:
     """WARC records as two tables that join on `address`, the SHA-256 of a payload.
 
-    `headers` has each record's exact `header` bytes, and no address where the record has no payload.
-    `payloads` has each distinct `payload`.
+    `headers` has each record's exact `header` bytes, and no address where the record has no
+    payload. `payloads` has each distinct `payload`.
     """
 
     headers: DataFrame
@@ -79,8 +79,8 @@ class Archive:
     def write(self, path: str) -> None:
         """Store the archive in a new folder.
 
-        Payloads count as equal only if their bytes are, and no two may share an address. The headers
-        are written last, so an archive that can be read is complete.
+        Payloads count as equal only if their bytes are, and no two may share an address. The
+        headers are written last, so an archive that can be read is complete.
         """
         spark = self.headers.sparkSession
         with freeing_shuffles(spark):
@@ -103,8 +103,9 @@ class Archive:
 def page_index(records: DataFrame) -> DataFrame:
     """Describe each `record`, following revisits to their responses.
 
-    Gives `page_id`, `payload_bytes`, `payload_digest` (SHA-1), `record_type`, `refers_to` and `url`.
-    Size and digest are measured on the payload itself, and are null if a revisit's response is absent.
+    Gives `page_id`, `payload_bytes`, `payload_digest` (SHA-1), `record_type`, `refers_to` and
+    `url`. Size and digest are measured on the payload itself, and are null if a revisit's response
+    is absent.
     """
     parts = warc.split_records(records).withColumn("fields", warc.warc_fields(F.col("header")))
     fields = F.col("fields")
@@ -146,7 +147,7 @@ def _uri(url: str) -> Column:
 
 
 def _record_id(page: str) -> Column:
-    """A UUID of version 8 that follows from a page and its payload, so a retried task repeats it."""
+    """A UUID of version 8 that follows from a page and its payload, so a retry repeats it."""
     digits = F.sha2(F.concat(F.to_json(page), "sha1"), 256)
     layout = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
     return F.regexp_replace(digits, layout, "<urn:uuid:$1-$2-8$3-8$4-$5>")

@@ -28,7 +28,9 @@ def text_chunks(bodies: pa.Array, size: int = CHUNK_BYTES) -> Iterator[list[byte
     return (bodies[stretch].to_pylist() for stretch in chunk_slices(bodies, size))
 
 
-def row_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def row_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of a task, with about `size` bytes of `body` at a time."""
     return (batch[stretch] for batch in batches for stretch in chunk_slices(batch["body"], size))
 
@@ -73,7 +75,9 @@ class Words:
         self._spaced = spaced.tobytes()
         self._offsets = np.concatenate([[0], np.flatnonzero(spaced == _SPACE) + 1])
 
-    def runs(self, texts: np.ndarray, places: np.ndarray, words: np.ndarray | int) -> Iterator[bytes]:
+    def runs(
+        self, texts: np.ndarray, places: np.ndarray, words: np.ndarray | int
+    ) -> Iterator[bytes]:
         """That many words, joined by single spaces, from each of the given places in a text."""
         firsts = self.firsts[texts] + places
         starts, ends = self._offsets[firsts], self._offsets[firsts + words] - 1

@@ -1,8 +1,9 @@
 """Bin packing by bin completion (Korf, 2003), a branch and bound that fills one bin at a time.
 
-Each level of the search takes the largest item that is left, and branches on the undominated ways to
-fill the rest of its bin, fullest first. Best-fit decreasing supplies the first incumbent. To beat it
-by a bin, a packing may waste only so much room, and a branch ends as soon as it must waste more.
+Each level of the search takes the largest item that is left, and branches on the undominated ways
+to fill the rest of its bin, fullest first. Best-fit decreasing supplies the first incumbent. To
+beat it by a bin, a packing may waste only so much room, and a branch ends as soon as it must waste
+more.
 """
 
 from __future__ import annotations
@@ -88,7 +89,8 @@ class _Search:
             return None
         largest = self._present.bit_length() - 1
         self._take([largest])
-        filling = next(islice(self._fillings(self._capacity - largest, max_waste), branch, None), None)
+        fillings = self._fillings(self._capacity - largest, max_waste)
+        filling = next(islice(fillings, branch, None), None)
         self._put_back([largest])
         return None if filling is None else (largest, *filling)
 
@@ -116,7 +118,7 @@ class _Search:
     def _subsets(
         self, total: int, sizes: Sequence[int], reach: Sequence[int], usable: int
     ) -> Iterator[Bin]:
-        """The sets of the `usable` smallest sizes with this total; `reach[n]` is what n can sum to."""
+        """The sets of the `usable` smallest sizes with this total; n sizes sum to `reach[n]`."""
         if total == 0:
             yield ()
         for place in reversed(range(bisect_right(sizes, total, hi=usable))):

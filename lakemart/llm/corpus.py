@@ -18,7 +18,7 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<name>.parquet`. Unless the session says otherwise, texts reach Python 4 MB at a time."""
+    """Read `<name>.parquet`. Unless set otherwise, texts then reach Python 4 MB at a time."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -51,7 +51,9 @@ class Fields:
         return docs.select(doc_id.alias("doc_id"), version.alias("version"), body, *more)
 
     def annotate(
-        self, docs: DataFrame, findings: DataFrame, results: Callable[[Column], Mapping[str, Column]]
+        self, docs: DataFrame, findings: DataFrame, results: Callable[
+            [Column], Mapping[str, Column]
+        ]
     ) -> DataFrame:
         """Add the columns that `results` derives from each document's row of `findings`.
 

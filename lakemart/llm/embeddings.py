@@ -39,12 +39,14 @@ def embedding_groups(
     Vectors link if the graph search finds them with a cosine of `threshold` or more. A component is
     named by its least id, which is the one kept. Exact copies are searched for once.
 
-    The links of `audit_rows` distinct vectors are compared with brute force. Below `min_recall`, the
-    search is repeated with twice the overlap and beam, and after `retries` of that it is an error.
-
-    Vectors that are null, zero, or hold a null or non-finite number link with nothing, nor do two of
-    different lengths. Rows that share an id are one row with the greatest of their vectors, and rows
-    without an id are left out. Other columns are ignored, and an empty table gives an empty one.
+    The links of `audit_rows` distinct vectors are compared with brute force. Below `min_recall`,
+    the search is repeated with twice the overlap and beam, and after `retries` of that it is an
+    error.
+
+    Vectors that are null, zero, or hold a null or non-finite number link with nothing, nor do two
+    of different lengths. Rows that share an id are one row with the greatest of their vectors, and
+    rows without an id are left out. Other columns are ignored, and an empty table gives an empty
+    one.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
@@ -95,7 +97,9 @@ def _true_partners(nodes: DataFrame, threshold: float, audit_rows: int) -> dict[
     queries = nodes.sparkSession.sparkContext.broadcast(dict(_by_length(sample)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (b[at : at + _AUDIT_BLOCK] for b in batches for at in range(0, len(b), _AUDIT_BLOCK))
+        blocks = (
+            b[at : at + _AUDIT_BLOCK] for b in batches for at in range(0, len(b), _AUDIT_BLOCK)
+        )
         for length, (_, block) in (part for block in blocks for part in _by_length(block)):
             if length in queries.value:
                 asked, matrix = queries.value[length]
@@ -123,5 +127,5 @@ def _recall(tallies: DataFrame, truth: dict[int, int]) -> float:
         return 1.0
     audited = tallies.where(F.col("node").isin(list(truth))).groupBy("node").sum("partners")
     found = {node: min(partners, truth[node]) for node, partners in audited.collect()}
-    per_vector = sum(partners / truth[node] for node, partners in sorted(found.items())) / len(truth)
-    return min(per_vector, sum(found.values()) / sum(truth.values()))
+    shares = [partners / truth[node] for node, partners in sorted(found.items())]
+    return min(sum(shares) / len(truth), sum(found.values()) / sum(truth.values()))

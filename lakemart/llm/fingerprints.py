@@ -85,10 +85,10 @@ def compare_texts(
     For each name and column of `others`, that is `<name>_fingerprint` and `near_<name>`. Rows are
     independent of each other, so repeated rows repeat their result and an empty table stays empty.
     """
-    digests = {f"{name}_fingerprint": column for name, column in others.items()}
-    return rows.withColumns(
-        {name: fingerprint(of, precedence) for name, of in {"fingerprint": text, **digests}.items()}
-    ).withColumns({f"near_{name}": likeness("fingerprint", of) for name, of in zip(others, digests)})
+    texts = {"fingerprint": text} | {f"{name}_fingerprint": of for name, of in others.items()}
+    digests = {name: fingerprint(of, precedence) for name, of in texts.items()}
+    scores = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in others}
+    return rows.withColumns(digests).withColumns(scores)
 
 
 def _digests(features: Sequence[Sequence[bytes]]) -> list[str]:
@@ -102,7 +102,9 @@ def _digests(features: Sequence[Sequence[bytes]]) -> list[str]:
     for draw in range(_BITS_PER_FEATURE):
         bits[filters, (hashes >> draw * _ADDRESS_BITS) % _FILTER_BITS] = True
     packed = np.packbits(bits, axis=1)
-    return [base64.b64encode(packed[start:end]).decode() for start, end in pairwise(chains.tolist())]
+    return [
+        base64.b64encode(packed[start:end]).decode() for start, end in pairwise(chains.tolist())
+    ]
 
 
 def _likeness(one: str | None, other: str | None) -> float | None:

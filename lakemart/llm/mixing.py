@@ -65,11 +65,13 @@ def mix(
     """
     if not targets or not 0 < token_share <= 1 or max_sweeps < 1:
         raise ValueError("Mixing needs a target, a sweep, and a share above 0 and at most 1")
-    levels = [f"cell.level{number}" for number in range(len(targets))]
-    cell = F.struct(*(F.col(name).cast("string").alias(f"level{n}") for n, name in enumerate(targets)))
+    by_level = {f"cell.level{n}": target for n, target in enumerate(targets.values())}
+    cell = F.struct(
+        *(F.col(name).cast("string").alias(f"level{n}") for n, name in enumerate(targets))
+    )
     supply = F.sum(F.greatest(F.col(tokens).cast("long"), F.lit(0))).alias("tokens")
     cells = materialize(docs.groupBy(cell.alias("cell")).agg(supply))
-    fitted, gap = _rake(cells, dict(zip(levels, targets.values())), token_share, tolerance, max_sweeps)
+    fitted, gap = _rake(cells, by_level, token_share, tolerance, max_sweeps)
     if gap > tolerance:
         problem = f"The mixture misses a target by {gap:.2%} of the sample's tokens"
         if strict:
@@ -80,8 +82,8 @@ def mix(
     in_cells = docs.select(F.struct("*").alias("row"), cell.alias("cell"))
     rated = lookup_join(in_cells, fitted, ["cell"]).select("row.*", F.col("chance").alias(chance))
     draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / 2**53
-    results = {"probability": F.col(chance), "selected": draw < F.col(chance), "target_gap": F.lit(gap)}
-    return rated.withColumns(results).drop(chance)
+    results = {"probability": F.col(chance), "selected": draw < F.col(chance)}
+    return rated.withColumns(results).withColumn("target_gap", F.lit(gap)).drop(chance)
 
 
 def word_count(text: Column | str) -> Column:
@@ -90,7 +92,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def keyword_topic(text: str, topics: Mapping[str, Sequence[str]], otherwise: str) -> Column:
-    """The first topic one of whose keywords the text contains, for a corpus without topic labels."""
+    """The first topic one of whose keywords the text contains, for a corpus without topics."""
     found = (
         F.when(reduce(or_, map(F.col(text).contains, keywords)), topic)
         for topic, keywords in topics.items()
@@ -120,7 +122,9 @@ def _rake(
         cells = laid_out(cells).withColumn("before", drawn)
         # The first dimension is raked last, so that it prevails where targets contradict.
         for goal in [*reversed(reached)] * min(_SWEEPS_PER_JOB, max_sweeps - done):
-            scaled = F.coalesce(F.try_divide(F.col("weight") * F.col(goal), reached[goal]), F.lit(0))
+            scaled = F.coalesce(
+                F.try_divide(F.col("weight") * F.col(goal), reached[goal]), F.lit(0)
+            )
             cells = cells.withColumn("weight", F.least(scaled, F.lit(_MAX_WEIGHT)))
         cells = materialize(cells.withColumn("miss", miss))
         gap, moved = cells.agg(F.max("miss"), F.sum(F.abs(drawn - F.col("before")))).first()

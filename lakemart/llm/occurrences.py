@@ -1,8 +1,9 @@
 """Bringing together the places at which the same run of words occurs.
 
 There is an occurrence for every few words of a corpus, so they are shuffled in bundles: a Spark row
-holds all the occurrences that a stretch of text sends to one bucket. Inside a task they are a matrix
-of 64-bit integers: the document's id, its version and the word's place in one, and then the hash.
+holds all the occurrences that a stretch of text sends to one bucket. Inside a task they are a
+matrix of 64-bit integers: the document's id, its version and the word's place in one, and then the
+hash.
 
 A rule marks some occurrences of each hash and passes one on. It is applied where the text is read
 and again, piece by piece, in each bucket, so no task ever holds all the copies of a common passage.

@@ -3,8 +3,9 @@
 Each shard has many points on a ring of 64-bit hashes. A key goes to the shard of the next point
 clockwise, and on from there for as long as that shard is full.
 
-All keys on the arc before a point walk the same way, so the walk is worked out on the number of keys
-per arc, a list as long as the ring. The rows themselves are sorted once and placed by SQL expressions.
+All keys on the arc before a point walk the same way, so the walk is worked out on the number of
+keys per arc, a list as long as the ring. The rows themselves are sorted once and placed by SQL
+expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm.frames import content_hash, count_below, long_array, ranked, unused_name
@@ -84,7 +85,9 @@ def _ring(spark: SparkSession, shards: int, virtual_nodes: int) -> tuple[list[in
     return [point for point, _ in ring], [shard for _, shard in ring]
 
 
-def _walk(arcs: Mapping[int, int], owners: Sequence[int], capacities: Sequence[int]) -> Iterator[_Run]:
+def _walk(
+    arcs: Mapping[int, int], owners: Sequence[int], capacities: Sequence[int]
+) -> Iterator[_Run]:
     """Move the keys of all arcs clockwise, a point at a time, until each has found room.
 
     A shard that cannot take all who arrive takes the same share from each arc, so that its overflow

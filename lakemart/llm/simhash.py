@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), compared on bit planes.
 
 Only distinct fingerprints are compared, so a huge group of copies is a single row. If the 64 bits
-are cut into more blocks than may differ, close fingerprints agree in all the remaining blocks (Manku
-et al., 2007). Fingerprints are therefore dealt out once per choice of blocks, and no link is missed.
+are cut into more blocks than may differ, close fingerprints agree in all the remaining blocks
+(Manku et al., 2007). Fingerprints are therefore dealt out once per choice of blocks, and no link is
+missed.
 """
 
 from __future__ import annotations
@@ -103,8 +104,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, tile_rows: int) ->
 
     def link(rows: pa.Table) -> pa.Table:
         fingerprints = rows["fingerprint"].to_numpy().view(np.uint64)
-        leaders = np.arange(len(rows))
-        for one, other in close_pairs(fingerprints, rows["mask"][0].as_py() % 2**BITS, max_distance):
+        leaders, mask = np.arange(len(rows)), rows["mask"][0].as_py() % 2**BITS
+        for one, other in close_pairs(fingerprints, mask, max_distance):
             merge_groups(leaders, one, other)
         led = np.flatnonzero(leaders != np.arange(len(rows)))
         return pa.table({"node": rows["node"].take(led), "leader": rows["node"].take(leaders[led])})

@@ -1,9 +1,9 @@
 """Removing passages that occur earlier in the corpus, found from difference-cover anchors.
 
 A difference cover of a period is a set of residues whose differences give every residue. However
-two copies of a passage are shifted against each other, within one period there is a word whose place
-is in the cover in both. So only the short runs of words that begin at such places, the anchors, are
-hashed for the whole corpus, and two equal windows always share one at the same offset.
+two copies of a passage are shifted against each other, within one period there is a word whose
+place is in the cover in both. So only the short runs of words that begin at such places, the
+anchors, are hashed for the whole corpus, and two equal windows always share one at the same offset.
 
 Each shared anchor is then extended to both sides, to the full windows that contain it. Extensions
 are matched by a 128-bit hash, not pair by pair, so a passage with a million copies costs a million
@@ -45,8 +45,8 @@ def drop_repeated_passages(
     `window - period + 1` words, which match more often by chance.
 
     Every row stays. Null texts, empty ones and those shorter than a window are unchanged. Repeated
-    rows are one document and are treated alike. A row without an id is neither searched nor changed.
-    An empty table gives an empty one.
+    rows are one document and are treated alike. A row without an id is neither searched nor
+    changed. An empty table gives an empty one.
     """
     if not 1 <= period <= min(window, _LONGEST_PERIOD):
         raise ValueError(f"The period must be from 1 to the window, and {_LONGEST_PERIOD} at most")

@@ -117,7 +117,8 @@ class WordEncoder:
             # Nothing would split such a word further, so it goes straight to the merges.
             ids = [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_CHARS))]
         else:
-            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            text = word.decode(errors="replace")
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         encoded = self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
         self._held += len(word) + len(encoded) + _ENTRY_BYTES
         return encoded

@@ -30,7 +30,7 @@ _CHUNK_CHARS = 1 << 16
 _EXAMPLES_PER_TASK = 5000
 # An odd multiplier that mixes well: 2^32 divided by the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
-# ASCII punctuation and white space all read as a space, so a word looks the same wherever it stands.
+# ASCII punctuation and white space all read as a space, so a word looks the same everywhere.
 _PLAIN = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256))
 
 

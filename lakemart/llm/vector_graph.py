@@ -132,7 +132,9 @@ def _greedy_search(
     return np.column_stack(trail), np.column_stack(trail_cosines)
 
 
-def _link(vectors: np.ndarray, graph: np.ndarray, points: np.ndarray, candidates: np.ndarray) -> None:
+def _link(
+    vectors: np.ndarray, graph: np.ndarray, points: np.ndarray, candidates: np.ndarray
+) -> None:
     for start in range(0, len(points), _PRUNED_AT_ONCE):
         part = slice(start, start + _PRUNED_AT_ONCE)
         chosen = robust_prune(vectors, points[part], candidates[part], graph.shape[1])

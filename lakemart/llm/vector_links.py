@@ -1,12 +1,12 @@
 """Finding the close pairs of distinct vectors through proximity graphs on overlapping shards.
 
 Each shard builds a graph. A vector's edges from all its shards are united, every vector is searched
-for in each of its shards, and what is found is verified in double precision. Pairs are only counted,
-in the least shard that both vectors are in, and never become rows.
+for in each of its shards, and what is found is verified in double precision. Pairs are only
+counted, in the least shard that both vectors are in, and never become rows.
 
-A shard that is too large is cut into tiles, which meet in pairs. A dense core, whose vectors all lie
-within half the linking angle of their centre, is linked throughout by the triangle inequality. Its
-tiles therefore need not meet each other, and a huge group of near copies costs only its size.
+A shard that is too large is cut into tiles, which meet in pairs. A dense core, whose vectors all
+lie within half the linking angle of their centre, is linked throughout by the triangle inequality.
+Its tiles therefore need not meet each other, and a huge group of near copies costs only its size.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ _ROUNDING = 1e-4
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """The shards a vector is in, their usual size, a vector's edges per shard, and the beam width."""
+    """The shards a vector is in, their usual size, its edges per shard, and the beam width."""
 
     overlap: int = 4
     shard_rows: int = 1024
@@ -47,7 +47,8 @@ def find_links(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataFra
     Summed over its rows, a `node` has that many `partners`, which stand for `links` copies. Its
     `leader` in each row is a node that it is connected to.
     """
-    placed = _with_cores(overlapping_shards(nodes, index.overlap, index.shard_rows, threshold), threshold, index)
+    placed = overlapping_shards(nodes, index.overlap, index.shard_rows, threshold)
+    placed = _with_cores(placed, threshold, index)
     members = placed.withColumn("shard", F.explode("shards"))
     members = members.withColumn("part", F.xxhash64("shard", "core"))
     tiles = F.ceil(F.count("*") / (2 * index.shard_rows)).alias("tiles")
@@ -102,7 +103,9 @@ def _meetings(parts: DataFrame) -> DataFrame:
     return materialize(
         pairs.where("a.part < b.part OR a.part = b.part AND a.core IS NULL")
         .withColumn("first", F.expr("explode(sequence(0, a.tiles - 1))"))
-        .withColumn("second", F.expr("explode(sequence(IF(a.part = b.part, first, 0), b.tiles - 1))"))
+        .withColumn(
+            "second", F.expr("explode(sequence(IF(a.part = b.part, first, 0), b.tiles - 1))")
+        )
         .selectExpr("array(xxhash64(a.part, first), xxhash64(b.part, second)) AS tiles")
         .selectExpr("xxhash64(tiles) AS meeting", "explode(array_distinct(tiles)) AS tile")
         .repartition("meeting")
@@ -175,7 +178,8 @@ def _verified(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The found pairs that reach the threshold, unless a lesser shard is the one to count them."""
     rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-    holds = found[np.ix_(rows, columns)] & (first.exact[rows] @ second.exact[columns].T >= threshold)
+    cosines = first.exact[rows] @ second.exact[columns].T
+    holds = found[np.ix_(rows, columns)] & (cosines >= threshold)
     for own in first.lesser_shards[rows].T:
         for theirs in second.lesser_shards[columns].T:
             holds &= (own[:, None] != theirs) | (theirs == graphs.NO_EDGE)

@@ -68,8 +68,8 @@ def _closest_children(members: DataFrame, overlap: int, same_cosine: float) -> D
         cosines = vectors @ centres.T
         children = np.argsort(-cosines, axis=1)[:, :overlap]
         rows = np.repeat(np.arange(len(part)), children.shape[1])
-        offers = part.select(["node", "shard"]).take(rows).append_column("child", [children.ravel()])
-        return offers.append_column("closeness", [cosines[rows, children.ravel()]])
+        offers = {"child": children.ravel(), "closeness": cosines[rows, children.ravel()]}
+        return pa.table({name: part[name].take(rows) for name in ("node", "shard")} | offers)
 
     members = members.withColumns(
         {"draw": F.xxhash64("node", "shard"), "parts": F.ceil(F.col("count") / _ROWS_PER_PART)}

@@ -26,7 +26,9 @@ _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re
 
 def field_block(first_line: str, fields: Mapping[str, Column | str]) -> Column:
     """A first line, a line for each field that is not null, and the empty line."""
-    lines = (F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items())
+    lines = (
+        F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items()
+    )
     return F.concat(F.concat_ws("\r\n", F.lit(first_line), *lines), F.lit(BREAK))
 
 
@@ -50,7 +52,9 @@ def split_records(records: DataFrame) -> DataFrame:
     end = F.length(record) - len(BREAK)
     is_whole = (record.substr(1, 5) == F.lit(b"WARC/")) & F.endswith(record, F.lit(BREAK.encode()))
     cut = F.when(is_whole, F.least(F.octet_length(fields) + len(BREAK), end))
-    measured = records.select(record, cut.otherwise(F.raise_error("Not a WARC record")).alias("cut"))
+    measured = records.select(
+        record, cut.otherwise(F.raise_error("Not a WARC record")).alias("cut")
+    )
     return measured.select(
         F.substring(record, F.lit(1), "cut").alias("header"),
         F.substring(record, F.col("cut") + 1, end - F.col("cut")).alias("payload"),
@@ -58,7 +62,7 @@ def split_records(records: DataFrame) -> DataFrame:
 
 
 def write_files(records: DataFrame, path: str, records_per_file: int = 20_000) -> None:
-    """Write the records to a new folder of gzipped WARC files, on any storage that Spark reaches."""
+    """Write the records to a new folder of gzipped WARC files."""
     # The text writer passes bytes through, and puts back the end that is cut off here.
     cut = records.selectExpr(f"string(substring(record, 1, length(record) - {len(BREAK)}))")
     writer = cut.write.option("maxRecordsPerFile", records_per_file)

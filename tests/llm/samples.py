@@ -13,10 +13,9 @@ from tests.support import table_of
 
 # Names of results and working columns, which a user's table may well have too.
 CLASHING = (
-    *("_found", "_stays", "_shared", "_salt", "_serial", "_rank", "_run", "_chance", "_part", "_id"),
-    *("version", "body", "row", "cell", "rank", "position", "fingerprint", "kept", "digest", "a.b"),
-    *("n_words", "n_dropped", "shard", "probability", "score", "offset", "payload", "vector"),
-)
+    "_found _stays _shared _salt _serial _rank _run _chance _part _id version body row cell rank "
+    "position fingerprint kept digest a.b n_words n_dropped shard probability score offset payload"
+).split()
 
 
 def prose(seed: object, words: int, vocabulary: int = 5000) -> str:

@@ -62,7 +62,9 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
         return [(n, len(payload), sha1(payload).hexdigest(), *outcome) for n, payload in payloads]
 
     found = Counter(row[:5] for row in page_index(archive.records()).collect())
-    assert found == Counter(described(responses, "response", None) + described(revisits, "revisit", 99))
+    assert found == Counter(
+        described(responses, "response", None) + described(revisits, "revisit", 99)
+    )
 
     warc.write_files(archive.records(), str(tmp_path / "files"), records_per_file=30)
     assert contents(warc.read_files(spark, str(tmp_path / "files"))) == contents(archive.records())
@@ -71,14 +73,18 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
 def test_foreign_records_survive_byte_for_byte(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(b"".join(FOREIGN))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)))
-    archive = stored(spark, Archive.of_records(warc.read_files(spark, f"{tmp_path}/*.warc*")), tmp_path)
+    archive = stored(
+        spark, Archive.of_records(warc.read_files(spark, f"{tmp_path}/*.warc*")), tmp_path
+    )
     assert archive.payloads.count() == 1
     assert contents(archive.records()) == Counter(FOREIGN * 2)
 
 
 def test_a_lost_or_altered_payload_is_noticed(spark):
     archive = Archive.of_records(table_of(spark, "record binary", (FOREIGN[1],), (None,)))
-    for payloads in (archive.payloads.limit(0), archive.payloads.withColumn("payload", F.lit(b"x"))):
+    for payloads in (
+        archive.payloads.limit(0), archive.payloads.withColumn("payload", F.lit(b"x"))
+    ):
         with pytest.raises(PySparkException, match="lost or altered"):
             Archive(archive.headers, payloads).records().collect()
 

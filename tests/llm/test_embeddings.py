@@ -49,7 +49,9 @@ def test_links_are_true_and_nearly_complete(spark, monkeypatch, shard_rows, max_
     monkeypatch.setattr(vector_shards, "MAX_CHILDREN", max_children)
     vectors = planted_vectors()
     linked = vectors @ vectors.T >= 0.9
-    result = embedding_groups(embeddings(spark, enumerate(vectors)), index=GraphIndex(4, shard_rows))
+    result = embedding_groups(
+        embeddings(spark, enumerate(vectors)), index=GraphIndex(4, shard_rows)
+    )
     ids, links, components, kept, recall = map(np.array, zip(*tuples_of(result)))
     true_links, true_components = linked.sum(axis=1) - 1, np.array(least_reachable(linked))
     assert ids.tolist() == list(range(len(vectors)))
@@ -62,7 +64,9 @@ def test_links_are_true_and_nearly_complete(spark, monkeypatch, shard_rows, max_
 def test_the_audit_refuses_a_poor_index(spark):
     poor = GraphIndex(overlap=1, shard_rows=8, degree=2, beam=1)
     with pytest.raises(LowRecallError):
-        embedding_groups(embeddings(spark, enumerate(planted_vectors()[:630])), index=poor, retries=0)
+        embedding_groups(
+            embeddings(spark, enumerate(planted_vectors()[:630])), index=poor, retries=0
+        )
 
 
 def test_odd_vectors(spark):

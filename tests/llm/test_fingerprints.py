@@ -11,7 +11,8 @@ from lakemart.llm.fingerprints import compare_texts, entropy_precedence
 from tests.llm.samples import LONG, assert_columns_kept, corpus, prose, with_clashes
 from tests.support import table_of
 
-TEXTS = [prose(n, words).encode() for n, words in enumerate((200, 0, 5, 14, 30, 400))] + [b"=" * 300]
+TEXTS = [prose(n, words).encode() for n, words in enumerate((200, 0, 5, 14, 30, 400))]
+TEXTS.append(b"=" * 300)
 PRECEDENCE = np.random.default_rng(0).permutation(rare_windows.ENTROPY_CLASSES)
 
 
@@ -19,7 +20,8 @@ def plain_features(text):
     ranks = PRECEDENCE[rare_windows.window_classes([text])[: max(len(text) - 63, 0)]]
     runs = (range(max(start, 0), min(start + 64, len(ranks))) for start in range(-63, len(ranks)))
     votes = Counter(min(run, key=ranks.__getitem__) for run in runs if run)
-    return list(dict.fromkeys(text[at : at + 64] for at in sorted(votes) if votes[at] >= 16)) or [text]
+    features = [text[at : at + 64] for at in sorted(votes) if votes[at] >= 16]
+    return list(dict.fromkeys(features)) or [text]
 
 
 def test_sliding_entropy_equals_the_formula():

@@ -45,7 +45,9 @@ def test_filters_lose_no_repeat_and_pass_few_others(spark, monkeypatch, broadcas
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows = spark.range(0, 60_000, 1, 4).selectExpr("if(id < 41000, id % 40000, -1) AS value")
     suspects = suspected_repeats(rows, "value")
-    repeats, singles = suspects.selectExpr("count_if(value < 1000)", "count_if(value >= 1000)").first()
+    repeats, singles = suspects.selectExpr(
+        "count_if(value < 1000)", "count_if(value >= 1000)"
+    ).first()
     assert repeats == 21_000
     assert singles < 0.02 * 39_000
 

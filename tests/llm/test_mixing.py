@@ -30,7 +30,9 @@ def test_all_marginals_are_met_in_any_layout(spark, monkeypatch):
     for draw, tolerance in (("probability", 2e-4), ("selected", 0.02)):
         drawn = rows[draw] * rows.n_tokens / (0.3 * rows.n_tokens.sum())
         for column, wanted in shares.items():
-            assert drawn.groupby(rows[column]).sum().tolist() == pytest.approx(wanted, abs=tolerance)
+            assert drawn.groupby(rows[column]).sum().tolist() == pytest.approx(
+                wanted, abs=tolerance
+            )
 
     cells = np.log(rows.groupby(list(shares)).probability.first().to_numpy().reshape(3, 2, 2))
     assert np.ptp(cells[:, :, 0] - cells[:, :, 1]) < 1e-6, "a weight is a product of factors"
@@ -52,7 +54,9 @@ def test_a_target_out_of_reach_is_reported(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a", "en", 9)] * 2 + [(None, None, None, 4), (2, "a", None, None), (3, "b", "de", -5)]
+    rows = [(1, "a", "en", 9)] * 2 + [
+        (None, None, None, 4), (2, "a", None, None), (3, "b", "de", -5)
+    ]
     docs = with_clashes(table_of(spark, SCHEMA, *rows))
     result = mix(docs, {"source": Tempered(1), "lang": Tempered(1)}, 0.5).cache()
     assert {r.doc_id: r.probability for r in result.collect()} == {1: 0.5, None: 0.5, 2: 0.5, 3: 0}

@@ -89,7 +89,9 @@ def test_sequences_give_back_every_document(spark):
 
 
 def test_the_packing_does_not_depend_on_the_layout(spark):
-    rows = with_clashes(table_of(spark, "n long, length long", *((n, n % 9 + 1) for n in range(300))))
+    rows = with_clashes(
+        table_of(spark, "n long, length long", *((n, n % 9 + 1) for n in range(300)))
+    )
     one, other = (pack(rows.repartition(tasks), 10, group_pieces=64) for tasks in (1, 5))
     assert tuples_of(one) == tuples_of(other)
     assert_columns_kept(one, "offset")

@@ -31,7 +31,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_folder, tmp_p
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_odd_rows_and_none(spark, name, stage):
-    rows = [(*row, *[("en", "web", 1), (None, None, None)][n % 2]) for n, row in enumerate(ODD_TEXTS)]
+    rows = [
+        (*row, *[("en", "web", 1), (None, None, None)][n % 2]) for n, row in enumerate(ODD_TEXTS)
+    ]
     docs, folder = with_clashes(table_of(spark, SCHEMA, *rows)), data_folder("sf0.001")
     result = stage(spark, docs, folder)
     assert name == "best_fit_packing" or tuple(result.columns) == corpus_pipeline.COLUMNS

@@ -10,7 +10,9 @@ from lakemart.llm import queries
 from tests.support import assert_same_rows, data_folder, sample
 
 
-@pytest.mark.parametrize("query", [queries.line_dedup, queries.substring_dedup, queries.warc_archive])
+@pytest.mark.parametrize(
+    "query", [queries.line_dedup, queries.substring_dedup, queries.warc_archive]
+)
 def test_query_equals_its_statement(spark, sample_folder, query):
     with duckdb.connect() as connection:
         for table in ("documents", "pages"):

@@ -25,7 +25,9 @@ def clustered_fingerprints(count, centres):
     draw = np.random.default_rng(count)
     fingerprints = draw.integers(0, 2**64, centres, np.uint64)[draw.integers(0, centres, count)]
     for _ in range(4):
-        fingerprints ^= draw.integers(0, 2, count, np.uint64) << draw.integers(0, 64, count, np.uint64)
+        fingerprints ^= draw.integers(0, 2, count, np.uint64) << draw.integers(
+            0, 64, count, np.uint64
+        )
     return np.unique(np.append(fingerprints, np.array([0, 1], np.uint64)))
 
 
@@ -71,7 +73,9 @@ def test_groups_equal_brute_force(spark):
     expected = [(row[0], int(f), named[at][0]) for row, f, at in zip(named, fingerprints, leaders)]
     expected += [(None, plain_simhash(text), None) for doc_id, text in texts if doc_id is None]
     found = simhash.simhash_groups(corpus(spark, texts)).collect()
-    assert Counter((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found) == Counter(expected)
+    assert Counter(
+        (r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found
+    ) == Counter(expected)
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
     assert len(set(leaders)) < len(set(fingerprints))
 

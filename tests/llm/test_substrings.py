@@ -28,7 +28,9 @@ def brute_force(texts, window):
 
 def assert_like_brute_force(spark, texts, window, period):
     result = drop_repeated_passages(corpus(spark, texts), window, period)
-    found = [(r.doc_id, r.n_words, r.n_removed, " ".join(words_of(r.text))) for r in result.collect()]
+    found = [
+        (r.doc_id, r.n_words, r.n_removed, " ".join(words_of(r.text))) for r in result.collect()
+    ]
     assert Counter(found) == Counter(brute_force(texts, window))
 
 

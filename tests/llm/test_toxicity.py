@@ -21,7 +21,9 @@ def model(spark):
     texts = [(n, f"{prose(n, 40, 60)} {INSULTS[n % 3] if n < 90 else ''}") for n in range(400)]
     marks = [(n, int(n < 90)) for n in range(400)]
     odd_marks = [(0, 1), (1, 0), (None, 1), (9001, 0), (9002, None), (9004, 0), (777, 1)]
-    return fit_toxicity(corpus(spark, texts + ODD_TEXTS), labels(spark, marks + odd_marks), max_features=60)
+    return fit_toxicity(
+        corpus(spark, texts + ODD_TEXTS), labels(spark, marks + odd_marks), max_features=60
+    )
 
 
 def test_an_insult_counts_in_any_case_and_anywhere_in_a_long_text(spark, model):
@@ -47,7 +49,9 @@ def test_only_toxic_rows_go(spark, model):
 @pytest.mark.parametrize(("marks", "score"), [([], 0), ([(1, 1)], 1), ([(1, 1), (2, 0)], 0.5)])
 def test_labels_that_teach_nothing_give_a_constant(spark, marks, score):
     constant = fit_toxicity(corpus(spark, [(1, "a tie"), (2, "a tie")]), labels(spark, marks))
-    assert evaluate(spark, constant.score("text"), "text string", [("a tie",), (None,)]) == [score] * 2
+    assert evaluate(
+        spark, constant.score("text"), "text string", [("a tie",), (None,)]
+    ) == [score] * 2
 
 
 def test_empty_table(spark, model):
