@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,20 +24,10 @@ def fold(column: str) -> Column:
     """Strip accents from Latin-1 text and upper-case it, without trimming and without Python.
 
     Equal to NFKD decomposition, dropping combining marks and upper-casing. Characters beyond
-    Latin-1, which the delivered files cannot hold, pass unchanged; see `fold_unicode`.
+    Latin-1, which the delivered files cannot hold, pass unchanged.
     """
     before, after = "".join(_ONE_TO_ONE), "".join(_ONE_TO_ONE.values())
     text = f"translate({column}, {literal(before)}, {literal(after)})"
     for char, result in _ONE_TO_MANY.items():
         text = f"replace({text}, {literal(char)}, {literal(result)})"
     return F.expr(text)
-
-
-def fold_unicode(column: str) -> Column:
-    """Like `fold`, for text in any script, at the price of a trip through Python."""
-
-    @F.pandas_udf("string")
-    def fold_batch(texts: pd.Series) -> pd.Series:
-        return texts.map(_folded, na_action="ignore")
-
-    return fold_batch(F.expr(column))

@@ -12,7 +12,6 @@ of parameters, in however many booklets and years it appears.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -45,8 +44,6 @@ _RESULT = (
 _PRIOR_MEAN = np.array([0.5, 0.0, -1.6])
 _PRIOR_PRECISION = 1 / np.array([0.5, 2.0, 0.5]) ** 2
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class _Booklet:
@@ -72,12 +69,13 @@ class _Expectation:
 
 
 def calibrate(
-    exam: DataFrame, items: DataFrame, tolerance: float = 0.002, max_passes: int = 100
+    exam: DataFrame, items: DataFrame, tolerance: float = 0.002, max_passes: int = 500
 ) -> DataFrame:
     """One row per area and item with responses: its new parameters beside the published ones.
 
     Passes end once no item's chance of a right answer moves by more than `tolerance`, on average
-    over those who answered it. Positions that list several items, and annulled ones, are skipped.
+    over those who answered it; needing more than `max_passes` is an error. A position that lists
+    several items is a response to each of them. Annulled positions are skipped.
     """
     catalogue, booklets = _number_items(fetch_items(_published_showings(items)))
     schema = "booklet int, sheets int, counted binary, right binary"
@@ -100,7 +98,7 @@ def calibrate(
         if np.all((moved * expected.responses).sum(axis=1) <= tolerance * responses):
             break
     else:
-        _log.warning("The item parameters were still moving after %d passes", max_passes)
+        raise RuntimeError(f"The item parameters did not settle within {max_passes} passes")
 
     fitted = catalogue.drop(columns=PARAMETERS).assign(responses=responses.round().astype("int64"))
     fitted[["a", "b", "c", *PARAMETERS]] = np.hstack([parameters, published])
@@ -108,17 +106,11 @@ def calibrate(
 
 
 def _published_showings(items: DataFrame) -> DataFrame:
-    """The positions that show one item, with the parameters most often published for it."""
+    """What each position shows, with the parameters most often published for that item."""
     sound = "nu_param_a > 0 AND nu_param_b IS NOT NULL AND nu_param_c >= 0 AND nu_param_c < 1"
     versions = listings(items).where(sound).groupBy(*_ITEM, *PARAMETERS).count()
     published = first_per_group(versions, _ITEM, [F.desc("count"), *PARAMETERS]).drop("count")
-    shown = (
-        showings(items)
-        .groupBy(*BOOKLET, "position")
-        .agg(F.count("*").alias("items"), F.max("co_item").alias("co_item"))
-        .where("items = 1")
-    )
-    return shown.join(published, _ITEM, "left")
+    return showings(items).join(published, _ITEM, "left")
 
 
 def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, _Booklets]:
@@ -193,8 +185,8 @@ def _locate_cohorts(
         mean = shares @ GRID[:, None]
         deviation = np.sqrt(shares @ GRID[:, None] ** 2 - mean**2)
         if np.allclose(np.hstack([mean, deviation]), before, rtol=0, atol=0.01):
-            break
-    return -(((GRID - mean) / deviation) ** 2) / 2
+            return -(((GRID - mean) / deviation) ** 2) / 2
+    raise RuntimeError(f"The cohorts' abilities did not settle within {max_passes} passes")
 
 
 def _free(parameters: np.ndarray) -> np.ndarray:

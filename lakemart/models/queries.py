@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.models import cities, essay, registration
@@ -15,9 +17,11 @@ def essay_forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return essay.predictions(_essay_rows(spark, folder))
 
 
-def essay_forest_scaling(spark: SparkSession, folder: str) -> DataFrame:
+def essay_forest_scaling(
+    spark: SparkSession, folder: str, copies: Iterable[int] = range(2, 11)
+) -> DataFrame:
     """How the forest's fit time grows from 2 to 10 copies of the candidates."""
-    return essay.scaling_report(_essay_rows(spark, folder))
+    return essay.scaling_report(_essay_rows(spark, folder), copies)
 
 
 def essay_forest_tuning(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,4 +60,5 @@ def city_resource_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _essay_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return essay.training_rows(silver.rows_of(silver.EXAM, DeliveredTables.open(spark, folder)))
+    lake = silver.scratch_lake(DeliveredTables.open(spark, folder), silver.EXAM)
+    return essay.training_rows(lake.read_complete(silver.EXAM))

@@ -38,7 +38,11 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a lookup table without sending a hot key to a single task.
 
@@ -48,19 +52,24 @@ def lookup_join(
     _check_kind(how)
     if measured_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, origin)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join by a shuffle that deals the rows of each hot key over all tasks.
 
-    Only the lookup rows of those keys are repeated. `rows` is read once more to find them.
+    Only the lookup rows of those keys are repeated. To find them, `rows` is read once more, or in
+    its place an `origin` that holds the same keys and is cheaper to read.
     """
     _check_kind(how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows, keys))
+    is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows if origin is None else origin, keys))
     # Salting by task, unlike by content, also spreads identical rows, and a retry repeats it.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

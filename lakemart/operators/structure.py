@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.literals import literal_array
 
-_FEW_TASKS = 4
-
 
 def nest(rows: DataFrame, keep: Sequence[str], groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Keep some columns as they are, and gather others into one struct per group."""
@@ -99,16 +97,5 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input already splits into enough tasks, and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * _scan_tasks(rows) > cores else rows.repartition(cores)
-
-
-def spread_by_year(rows: DataFrame, year: str) -> DataFrame:
-    """Share out a scan of only a few tasks so that each year gets one task, and so one file."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _scan_tasks(rows) > min(_FEW_TASKS, cores // 2):
-        return rows
-    return rows.repartitionById(cores, F.col(year).try_cast("int"))
-
-
-def _scan_tasks(rows: DataFrame) -> int:
-    return rows.select().rdd.getNumPartitions()
+    tasks = rows.select().rdd.getNumPartitions()
+    return rows if 2 * tasks > cores else rows.repartition(cores)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -24,9 +25,11 @@ from lakemart.layouts import (
 )
 from lakemart.operators.markers import marker_to_max
 from lakemart.operators.ranking import first_per_group, renumber
-from lakemart.operators.structure import convert_by_prefix, nest, spread_by_year
+from lakemart.operators.structure import convert_by_prefix, nest
+from lakemart.session import run_together
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table
+from lakemart.sources.tables import DeliveredTables
 
 # Each table is named after the bronze dataset that it is made from.
 EXAM = Table("silver", EXAM_FILES, ("ano_prova",))
@@ -151,20 +154,22 @@ def item_rows(records: DataFrame, numeric_order: bool = False) -> DataFrame:
 
 def rows_of(table: Table, source: RawRecords, years: Sequence[str] | None = None) -> DataFrame:
     """What a silver table holds for these years."""
-
-    def shared_out(records: DataFrame, year: str) -> DataFrame:
-        return records if years and len(years) == 1 else spread_by_year(records, year)
-
     if table == EXAM:
-        return exam_rows(shared_out(source.exam(years), "nu_ano"), source.labels)
+        return exam_rows(source.exam(years), source.labels)
     if table == CENSUS:
-        records = shared_out(source.census(years), "nu_ano_censo")
-        return census_rows(records, source.labels, source.census_layout)
+        return census_rows(source.census(years), source.labels, source.census_layout)
     if table == ITEMS:
         return item_rows(source.items(years))
     raise ValueError(f"{table.name} is not a silver table")
 
 
+def scratch_lake(source: DeliveredTables, *tables: Table) -> Lake:
+    """A scratch lake that holds all delivered years of these silver tables."""
+    lake = Lake.scratch(source.spark)
+    run_together(lake.spark, [partial(load, lake, table, source) for table in tables])
+    return lake
+
+
 def load(
     lake: Lake,
     table: Table,

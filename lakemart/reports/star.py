@@ -80,12 +80,12 @@ def score_report(
     """
     wanted = [name.lower() for name in (dimension, question) if name is not None]
     names = {}
-    rows = spark.table(gold.view_name(gold.FACT))
+    rows = facts = spark.table(gold.view_name(gold.FACT))
     for table, held in gold.DIMENSIONS.items():
         found = {name: held.attribute(name) for name in wanted if held.attribute(name)}
         if found:
             lookup = spark.table(gold.view_name(table)).select(held.id_column, *set(found.values()))
-            rows = lookup_join(rows, lookup, [held.id_column])
+            rows = lookup_join(rows, lookup, [held.id_column], origin=facts)
             names.update(found)
     if unknown := [name for name in wanted if name not in names]:
         raise ValueError(f"No dimension has the attributes {unknown}")

@@ -10,7 +10,7 @@ import pytest
 from lakemart.audits.queries import dimension_size_estimate, frequent_answer_sets
 from lakemart.layouts import SUBJECTS
 from lakemart.reports.queries import report_income_approx
-from tests.support import ask
+from tests.support import ask, data_folder
 
 
 def test_approximate_medians_lie_within_one_percent_of_the_middle(spark, odd_folder):
@@ -52,12 +52,15 @@ def test_dimension_sizes_are_within_five_percent(spark, odd_folder):
             assert row[name] == pytest.approx(sizes[name], rel=0.05, abs=2)
 
 
-def test_frequent_answer_sets_miss_none_and_invent_none(spark, odd_folder):
+@pytest.mark.parametrize("beyond_the_sketch", [False, True])
+def test_frequent_answer_sets_miss_none_and_invent_none(spark, odd_folder, beyond_the_sketch):
+    folder = data_folder("sf0.1") if beyond_the_sketch else odd_folder
     counted = "SELECT id_questionario_socio_economico AS id, count(*) AS n FROM facts GROUP BY id"
-    exact = {row["id"]: row["n"] for row in ask(odd_folder, f"-- uses: facts\n{counted}")}
+    exact = {row["id"]: row["n"] for row in ask(folder, f"-- uses: facts\n{counted}")}
+    assert (len(exact) > 20_000) is beyond_the_sketch
     total = sum(exact.values())
 
-    found = frequent_answer_sets(spark, odd_folder).collect()
+    found = frequent_answer_sets(spark, folder).collect()
     assert {key for key, rows in exact.items() if rows >= 0.002 * total} <= {r[0] for r in found}
     for key, estimated_rows, total_rows in found:
         assert total_rows == total

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lakemart.items.calibration import calibrate
 from lakemart.items.queries import item_difficulty_fit, item_parameter_calibration
 from tests.odd_rows import ODD_ROWS, item, maths
 from tests.support import ask, candidate, write_tables
@@ -71,3 +72,17 @@ def test_calibration_recovers_known_items_on_one_scale(spark, tmp_path):
     assert np.sqrt(np.mean((fitted["difficulty"] - true_b) ** 2)) < 0.15
     assert np.corrcoef(fitted["discrimination"], true_a)[0, 1] > 0.85
     assert fitted["guessing"].mean() == pytest.approx(0.2, abs=0.03)
+
+
+def test_calibration_covers_items_that_share_a_position(spark, tmp_path):
+    exam = [candidate(n, 2030, **maths("AB"[n % 2], "A")) for n in range(20)]
+    folder = write_tables(
+        tmp_path, exam_candidates=exam, exam_items=[item("1", "a"), item("1", "b")]
+    )
+    fitted = item_parameter_calibration(spark, folder).select("co_item", "responses")
+    assert dict(fitted.collect()) == {"a": 20, "b": 20}
+
+
+def test_calibration_that_does_not_settle_is_an_error(small):
+    with pytest.raises(RuntimeError, match="within 1 passes"):
+        calibrate(small.exam(), small.items(), max_passes=1)

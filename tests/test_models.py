@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     candidate,
     data_folder,
+    sample,
     school,
     tuples_of,
     write_tables,
@@ -74,15 +76,35 @@ def test_tuning_repeats_exactly_and_refits_the_best_size(few_essays):
     assert one.model.stages[-1].getNumTrees == best.num_trees
 
 
+def test_tuning_is_the_same_for_one_file_and_for_six_of_shuffled_rows(spark, small, tmp_path):
+    for name in ("exam_candidates", "exam_candidates_old", "code_labels"):
+        rows, folder = sample(name), tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        for number, part in enumerate(np.array_split(np.random.permutation(len(rows)), 6)):
+            pq.write_table(rows.take(part), folder / f"{number}.parquet")
+    one, six = (
+        tuples_of(queries.essay_forest_tuning(spark, str(f))) for f in (small.folder, tmp_path)
+    )
+    assert one == six and len(one) == 6
+
+
+def test_identical_rows_are_spread_and_all_kept(spark, small, monkeypatch):
+    monkeypatch.setattr(essay, "_COPIES_PER_BLOCK", 7)
+    one_row = silver.rows_of(silver.EXAM, small).limit(1)
+    rows = essay.training_rows(one_row.withColumn("n", F.explode(F.expr("sequence(1, 100)"))))
+    copies, tasks = zip(*rows.select("copy", F.spark_partition_id()).collect())
+    assert sorted(copies) == list(range(1, 101)) and len(set(tasks)) > 1
+
+
 def test_equal_errors_go_to_the_smaller_forest(few_essays):
     constant = few_essays.withColumn("label", F.lit(0.0))
     sizes = [essay.Size(3, 1), essay.Size(2, 2)]
     assert essay.cross_validate(constant, sizes).best == essay.Size(2, 2)
 
 
-def test_scaling_fits_on_whole_copies(few_essays):
+def test_scaling_fits_on_whole_copies(spark, small, few_essays):
     count, mean, spread = few_essays.selectExpr("count(*)", "avg(label)", "stddev(label)").first()
-    report = essay.scaling_report(few_essays, copies=[2, 3]).collect()
+    report = queries.essay_forest_scaling(spark, small.folder, copies=[2, 3]).collect()
     assert [(row.copies, row.row_count) for row in report] == [(2, 2 * count), (3, 3 * count)]
     for row in report:
         assert row.label_mean == pytest.approx(mean)

@@ -174,7 +174,6 @@ def test_unions_go_by_name_and_keep_repeats(spark):
 def test_only_a_small_scan_is_spread(spark):
     large = spark.range(0, 100, numPartitions=max(5, spark.sparkContext.defaultParallelism))
     assert structure.spread(large) is large
-    assert structure.spread_by_year(large, "id") is large
     small = spark.range(0, 100, numPartitions=1)
     assert tuples_of(structure.spread(small)) == tuples_of(small)
 
