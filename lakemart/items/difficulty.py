@@ -41,7 +41,7 @@ class _Booklet:
     items: np.ndarray
 
 
-_Booklets = dict[tuple[str, str, str], _Booklet]
+Booklets = dict[tuple[str, str, str], _Booklet]
 
 
 def fit_difficulties(
@@ -51,7 +51,7 @@ def fit_difficulties(
 
     The fit ends with a step below `tolerance`, which leaves an error of about its square.
     """
-    catalogue, booklets = _number_items(fetch_items(showings(items)))
+    catalogue, booklets = number_items(fetch_items(showings(items)))
     schema = "booklet int, answered binary, score int, item int, sheets long, correct long"
     counts = materialize(
         reduce_in_tasks(answer_sheets(exam), partial(_count_patterns, booklets), schema)
@@ -81,7 +81,8 @@ def fit_difficulties(
     raise RuntimeError(f"The difficulties did not settle within {max_passes} passes")
 
 
-def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, _Booklets]:
+def number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, Booklets]:
+    """All items in the order of their numbers from 0, and what each booklet shows."""
     shown = shown.assign(item=shown.groupby(_ITEM).ngroup()).sort_values(["item", "position"])
     booklets = {}
     for cohort, (_, listed) in enumerate(shown.groupby(["ano_prova", "area"])):
@@ -92,7 +93,7 @@ def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, _Booklets]:
     return shown.drop_duplicates("item")[_ITEM], booklets
 
 
-def _count_patterns(booklets: _Booklets, batches: Batches) -> Iterator[tuple]:
+def _count_patterns(booklets: Booklets, batches: Batches) -> Iterator[tuple]:
     """Rows of sheets per pattern, and, with `item` set, rows of responses per item."""
     patterns, per_item = Counter(), defaultdict(int)
     for block in blocks(batches):
@@ -110,7 +111,7 @@ def _count_patterns(booklets: _Booklets, batches: Batches) -> Iterator[tuple]:
 
 
 def _newton_terms(
-    booklets: _Booklets, difficulty: np.ndarray, batches: Batches
+    booklets: Booklets, difficulty: np.ndarray, batches: Batches
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Per cohort, the expected right answers and the Hessian, with the abilities solved out."""
     numbered = list(booklets.values())

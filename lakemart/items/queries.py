@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.items import ability, calibration, difficulty, statistics
+from lakemart.items import ability, bias, calibration, difficulty, statistics
 from lakemart.sources.tables import DeliveredTables
 
 
@@ -42,6 +42,12 @@ def item_difficulty_fit(spark: SparkSession, folder: str) -> DataFrame:
     return difficulty.fit_difficulties(source.exam(), source.items())
 
 
+def item_group_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each item favours one sex among candidates with equally many right answers."""
+    source = DeliveredTables.open(spark, folder)
+    return bias.group_bias(source.exam(), source.items())
+
+
 def item_parameter_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's discrimination, difficulty and guessing, re-estimated on one scale."""
     source = DeliveredTables.open(spark, folder)

@@ -27,7 +27,8 @@ def papers(exam: DataFrame) -> DataFrame:
         f"tx_respostas_{area} AS answers, tx_gabarito_{area} AS key)"
         for area in AREAS
     )
-    return exam.selectExpr("nu_inscricao", "nu_ano AS ano_prova", f"inline(array({areas}))")
+    candidate = ["nu_inscricao", "nu_ano AS ano_prova", "tp_sexo"]
+    return exam.selectExpr(*candidate, f"inline(array({areas}))")
 
 
 def answer_sheets(exam: DataFrame, *keep: str) -> DataFrame:
