@@ -16,7 +16,7 @@ from lakemart.session import materialize
 from lakemart.sources.lake import Lake, Table
 from lakemart.sources.lines import IS_OLD_EXAM, describe_files, headers, records
 
-QUARANTINE = Table("bronze", "quarantine")
+QUARANTINE = Table("bronze", "quarantine", ("delivery",))
 
 
 def header_drift(lines: DataFrame, census_layout: CensusLayout) -> DataFrame:
@@ -51,7 +51,8 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "CASE WHEN size(fields) < expected_count THEN 'too_few_fields' "
         "WHEN size(fields) > expected_count THEN 'too_many_fields' "
-        "WHEN get(fields, year_place) != file_year THEN 'wrong_year' END AS reason",
+        "WHEN get(fields, year_place) != file_year THEN 'wrong_year' "
+        r"WHEN exists(fields, field -> contains(field, '\r')) THEN 'line_break' END AS reason",
         "size(fields) AS field_count",
         "expected_count",
         "line_bytes",
@@ -59,9 +60,16 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     return judged.dropna(subset="reason")
 
 
-def quarantine(lake: Lake, lines: DataFrame) -> None:
-    """Overwrite the quarantine table with the faulty lines, their bytes unchanged."""
-    lake.write(faulty_lines(lines), QUARANTINE)
+def quarantine(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Add the faulty lines to the quarantine table, bytes unchanged, and return them as stored.
+
+    They are filed under a `delivery` that is a checksum of themselves, so those of other deliveries
+    stay, and a delivery that is repeated adds nothing.
+    """
+    faulty = materialize(faulty_lines(lines))
+    delivery = faulty.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+    lake.overwrite_partitions(faulty.withColumn("delivery", F.lit(delivery)), QUARANTINE)
+    return lake.read(QUARANTINE).where(F.col("delivery") == delivery).drop("delivery")
 
 
 def _loadable_files(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.audits import cities, files, star, values
+from lakemart.audits import cities, corrections, files, star, values
+from lakemart.operators.structure import union_all
 from lakemart.plans import gold, silver
 from lakemart.session import run_together
 from lakemart.sources.lake import Lake
@@ -21,9 +22,18 @@ def file_header_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the raw lines that a lenient read would distort, and list them with the reason."""
-    lake = Lake.scratch(spark)
-    files.quarantine(lake, DeliveredTables.open(spark, folder).lines())
-    return lake.read(files.QUARANTINE).drop("line_bytes")
+    lines = DeliveredTables.open(spark, folder).lines()
+    return files.quarantine(Lake.scratch(spark), lines).drop("line_bytes")
+
+
+def correction_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What each corrected exam or census record changed, with the old and the new value."""
+    source = DeliveredTables.open(spark, folder)
+    logs = {
+        "exam": corrections.change_log(source.exam(), "nu_ano", "nu_inscricao"),
+        "census": corrections.change_log(source.census(), "nu_ano_censo", "co_entidade"),
+    }
+    return union_all(log.selectExpr(f"'{name}' AS dataset", "*") for name, log in logs.items())
 
 
 def unlisted_code_audit(spark: SparkSession, folder: str) -> DataFrame:

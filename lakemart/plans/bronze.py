@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.files import base_name, dataset_of, standard_name
 from lakemart.operators.joins import lookup_join
 from lakemart.operators.ranking import number_rows
-from lakemart.session import materialize
+from lakemart.session import materialize, run_together, small_table
+from lakemart.sources.filesystem import FileSystem, is_marker, list_files
 from lakemart.sources.lake import Lake, Table
+from lakemart.sources.lines import delivered_sizes
+from lakemart.sources.raw_bytes import Assembly, assemble
 
+LANDING = Table("transient", "landing")
 MOVE_PLAN = Table("transient", "move-plan")
 ROUTING_ERRORS = Table("transient", "routing-errors")
 STORED_FILES = Table("transient", "stored-files")
@@ -39,7 +45,7 @@ def route(listing: DataFrame, name_pattern: str = CSV_NAMES) -> DataFrame:
     return chosen.withColumn("dataset", dataset_of("name")).select(
         "file_path",
         "dataset",
-        _target_path("name"),
+        target_path("name"),
         F.col("dataset").isNotNull().alias("accepted"),
         "size_bytes",
     )
@@ -58,49 +64,95 @@ def plan_moves(
     _report(lake, errors, ROUTING_ERRORS, strict)
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List `file_path` and `size_bytes` of every file below a folder, hidden and empty ones too."""
+    listing, files = list_files(spark, folder).drop("modified_at"), FileSystem(spark, folder)
+    if listing.count() == files.usage(folder)[0]:
+        return listing
+    found = (file for file in files.walk(folder) if not is_marker(file[0].rpartition("/")[2]))
+    return small_table(spark, found, "file_path string, size_bytes long")
+
+
+def move_landed(lake: Lake, name_pattern: str = "", strict: bool = False) -> None:
+    """Move the files of the lake's `LANDING` folder whose name matches to their bronze folders.
+
+    They are only renamed. Matching files of no known dataset, and those that would overwrite each
+    other, stay and go to `INGEST_ERRORS`; they are logged, or raised if `strict`.
+    """
+    landing = lake.path(LANDING)
+    names = small_table(lake.spark, zip(delivered_sizes(lake.spark, landing)), "file_name string")
+    files = materialize(_with_targets(names, name_pattern))
+    accepted = files.where("error IS NULL").select("file_name", "target_path").collect()
+    _publish(lake, {f"{landing}/{name}": target for name, target in accepted})
+    _report(lake, files.select("file_name", "error").dropna(), INGEST_ERRORS, strict)
+
+
 def ingest(
-    lake: Lake, lines: DataFrame, strict: bool = False, lines_per_piece: int = LINES_PER_PIECE
+    lake: Lake,
+    lines: DataFrame,
+    name_pattern: str = "",
+    strict: bool = False,
+    lines_per_piece: int = LINES_PER_PIECE,
 ) -> None:
-    """Store each file of a table of lines, byte for byte, in its dataset's bronze folder.
-
-    A file is written in pieces by many tasks, joined by the file system and then renamed into
-    place, so no task handles a whole file and no reader sees half of one. Only on storage that
-    cannot join files is each file written as one piece.
+    """Store each matching file of a table of lines, byte for byte, in its dataset's bronze folder.
 
     `STORED_FILES` lists what was stored. Files of no known dataset, and files that would overwrite
     each other, are left out and go to `INGEST_ERRORS`; they are logged, or raised if `strict`.
     """
-    staging = lake.path(Table("transient", f"ingest-{uuid.uuid4().hex}"))
-    lake.files.make_temporary_folder(staging)
-    can_split = lake.files.can_join_pieces(staging)
-    piece = F.expr(f"(line_no - 1) DIV {int(lines_per_piece)}" if can_split else "0L")
-    cut = lines.withColumn("piece", piece)
-    pieces = materialize(cut.select("file_name", "piece").distinct())
-    files = materialize(_delivered_files(pieces))
-    accepted = pieces.join(files.where("error IS NULL"), "file_name", "semi")
-
-    stored = materialize(files.join(_write_pieces(cut, accepted, f"{staging}/pieces"), "file_name"))
-    for file in stored.toLocalIterator():
-        whole = lake.files.join_pieces([f"{staging}/pieces/{name}" for name in file.pieces])
-        if lake.files.size(whole) != file.size_bytes:
-            raise OSError(f"The pieces of {file.file_name} were not joined in full")
-        lake.files.publish(whole, f"{lake.base}/{file.target_path}")
-
-    lake.write(stored.drop("error", "pieces"), STORED_FILES)
+    files = materialize(_with_targets(lines.select("file_name").distinct(), name_pattern))
+    accepted = files.where("error IS NULL").drop("error")
+    lake.write(write_files(lake, lines, accepted, lines_per_piece), STORED_FILES)
     _report(lake, files.select("file_name", "error").dropna(), INGEST_ERRORS, strict)
 
 
-def _target_path(name: str) -> Column:
+def write_files(
+    lake: Lake, lines: DataFrame, files: DataFrame, lines_per_piece: int = LINES_PER_PIECE
+) -> DataFrame:
+    """Write each `file_name` of `files` to its `target_path`, and add its lines and bytes.
+
+    A file is sorted and written in pieces by many tasks, joined, and then renamed into place, so no
+    reader sees half of one. Each line gets a line feed, unless a column `is_open` says otherwise.
+    """
+    cut = lines.withColumn("piece", F.expr(f"(line_no - 1) DIV {int(lines_per_piece)}"))
+    is_open = F.col("is_open") if "is_open" in lines.columns else F.lit(False)
+    pieces = cut.groupBy("file_name", "piece").agg(F.count_if(is_open).alias("open_ends"))
+    staging = lake.path(Table("transient", f"ingest-{uuid.uuid4().hex}"))
+    with lake.files.working_folder(staging):
+        written = _write_pieces(cut, pieces.join(files, "file_name", "semi"), f"{staging}/pieces")
+        stored = materialize(files.join(written, "file_name"))
+        assemblies, targets = [], {}
+        for file in stored.toLocalIterator():
+            paths = [f"{staging}/pieces/{piece.name}" for piece in file.pieces]
+            sizes = [piece.file_size for piece in file.pieces]
+            whole = paths[0] if sizes == [file.size_bytes] else f"{paths[0]}.whole"
+            if whole != paths[0]:
+                assemblies.append(Assembly(whole, file.size_bytes, paths, sizes))
+            targets[whole] = file.target_path
+        assemble(lake.spark, lake.files, assemblies)
+        if cut_short := [targets[a.path] for a in assemblies if lake.files.size(a.path) != a.size]:
+            raise OSError(f"The pieces of {cut_short} were not joined in full")
+        _publish(lake, targets)
+    return stored.drop("pieces")
+
+
+def target_path(name: str) -> Column:
+    """Where a file of a `dataset` belongs, relative to the lake."""
     path = F.concat(F.lit("bronze/"), "dataset", F.lit("/"), standard_name(name))
     return path.alias("target_path")
 
 
-def _delivered_files(pieces: DataFrame) -> DataFrame:
-    """Each file with its dataset and target, and an `error` if it cannot be stored."""
-    names = pieces.select("file_name").distinct().withColumn("dataset", dataset_of("file_name"))
+def _with_targets(names: DataFrame, name_pattern: str) -> DataFrame:
+    """Each matching file with its dataset and target, and an `error` if it cannot be stored."""
+    chosen = names.where(F.col("file_name").rlike(name_pattern))
+    routed = chosen.withColumn("dataset", dataset_of("file_name"))
     rivals = F.count("*").over(Window.partitionBy(F.coalesce("target_path", "file_name")))
     error = F.when(F.isnull("dataset"), "unrecognised").when(rivals > 1, "shared target")
-    return names.select("*", _target_path("file_name")).withColumn("error", error)
+    return routed.select("*", target_path("file_name")).withColumn("error", error)
+
+
+def _publish(lake: Lake, targets: Mapping[str, str]) -> None:
+    moves = (partial(lake.files.publish, path, f"{lake.base}/{to}") for path, to in targets.items())
+    run_together(lake.spark, moves)
 
 
 def _write_pieces(lines: DataFrame, pieces: DataFrame, folder: str) -> DataFrame:
@@ -127,9 +179,9 @@ def _write_pieces(lines: DataFrame, pieces: DataFrame, folder: str) -> DataFrame
         written.join(tasks, "task")
         .groupBy("file_name")
         .agg(
-            F.expr("sort_array(collect_list(struct(piece, name))).name AS pieces"),
+            F.expr("sort_array(collect_list(struct(piece, name, file_size))) AS pieces"),
             F.sum("count").alias("line_count"),
-            F.sum("file_size").alias("size_bytes"),
+            F.expr("sum(file_size - open_ends) AS size_bytes"),
         )
     )
 

@@ -11,6 +11,7 @@ from lakemart.functions.files import (
     BYTES_PER_UNIT,
     DATASET_MARKS,
     ITEM_FILES,
+    base_name,
     dataset_of,
     in_unit,
     parent_folder,
@@ -18,9 +19,11 @@ from lakemart.functions.files import (
 from lakemart.operators.schemas import schema_table
 from lakemart.operators.structure import union_all
 from lakemart.plans import gold, silver
-from lakemart.sources.bronze import bronze_files, read_delimited
+from lakemart.plans.bronze import LANDING
+from lakemart.session import small_table
 from lakemart.sources.filesystem import list_files
-from lakemart.sources.lake import Lake
+from lakemart.sources.lake import Lake, Table
+from lakemart.sources.lines import IS_FILLED, IS_RECORD, delivered_sizes, unnumbered_lines
 
 SILVER_TITLES = {silver.EXAM: "Enem", silver.CENSUS: "Censo Escolar", silver.ITEMS: "Itens Prova"}
 
@@ -61,7 +64,7 @@ def folder_sizes(listing: DataFrame, units: Sequence[str] = tuple(BYTES_PER_UNIT
 def delivered_dataset_sizes(lines: DataFrame) -> DataFrame:
     """The files, records and bytes of each dataset in a table of lines."""
     files = lines.groupBy("file_name").agg(
-        F.expr("count_if(line_no > 1 AND length(line_bytes) > 0) AS row_count"),
+        F.expr(f"count_if({IS_RECORD}) AS row_count"),
         F.expr("sum(length(line_bytes) + 1) AS size_bytes"),
     )
     datasets = files.groupBy(dataset_of("file_name").alias("dataset")).agg(
@@ -74,20 +77,30 @@ def delivered_dataset_sizes(lines: DataFrame) -> DataFrame:
 
 def stored_dataset_sizes(lake: Lake) -> DataFrame:
     """The same for the files in a lake's bronze folders."""
-    datasets = []
-    for dataset in DATASET_MARKS.values():
-        if files := bronze_files(lake, dataset):
-            datasets.append(
-                read_delimited(lake, files, ["first_field"]).select(
-                    F.lit(dataset).alias("dataset"),
-                    F.lit(len(files)).cast("long").alias("file_count"),
-                    F.count("*").alias("row_count"),
-                    F.lit(sum(files.values())).cast("long").alias("size_bytes"),
-                )
-            )
-    if not datasets:
-        raise FileNotFoundError(f"{lake.base} has no bronze files")
-    return _with_unit(union_all(datasets))
+    folders = folder_inventory(lake).where("folder LIKE 'bronze/%' AND file_count > 0")
+    return _with_unit(folders.select(base_name("folder").alias("dataset"), *folders.columns[1:]))
+
+
+def folder_inventory(lake: Lake) -> DataFrame:
+    """The files, records and bytes that the landing folder and each bronze folder hold."""
+    tables = {f"bronze/{name}": Table("bronze", name) for name in DATASET_MARKS.values()}
+    listed, counted = [], []
+    for folder, table in {"transient": LANDING, **tables}.items():
+        sizes = delivered_sizes(lake.spark, lake.path(table))
+        listed.append((folder, len(sizes), sum(sizes.values())))
+        lines = unnumbered_lines(lake.spark, lake.path(table), sizes)
+        counted.append(lines.withColumns({"folder": F.lit(folder), "filled": F.expr(IS_FILLED)}))
+    header = "min_by(filled, struct(split, serial))"
+    records = (
+        union_all(counted)
+        .groupBy("folder", "file_name")
+        .agg(F.expr(f"count_if(filled) - int({header}) AS records"))
+        .groupBy("folder")
+        .agg(F.sum("records").alias("row_count"))
+    )
+    folders = small_table(lake.spark, listed, "folder string, file_count long, size_bytes long")
+    totals = folders.join(records, "folder", "left").fillna(0)
+    return totals.select("folder", "file_count", "row_count", "size_bytes")
 
 
 def _with_unit(datasets: DataFrame) -> DataFrame:

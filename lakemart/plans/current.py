@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.text import fold
 from lakemart.operators.ranking import first_per_group
 from lakemart.records import SCORES, candidates
-from lakemart.sources.keyed import BUCKETS, KeyedTable
+from lakemart.sources.keyed import KeyedTable
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table
 
@@ -18,9 +18,9 @@ CANDIDATES = Table("silver", "enem-current", ("ano_prova",))
 SCHOOL_HISTORY = Table("gold", "censo-escolar-history")
 
 
-def current_candidates(lake: Lake, buckets: int = BUCKETS) -> KeyedTable:
+def current_candidates(lake: Lake) -> KeyedTable:
     """The table with the most recently delivered record of each year and registration."""
-    return KeyedTable(lake, CANDIDATES, ("ano_prova", "nu_inscricao"), "landed_at", buckets)
+    return KeyedTable(lake, CANDIDATES, ("ano_prova", "nu_inscricao"), "landed_at")
 
 
 def apply_delivery(table: KeyedTable, exam: DataFrame, labels: CodeLists) -> None:

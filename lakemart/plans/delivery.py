@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.audits.files import QUARANTINE, quarantine
+from lakemart.audits.files import quarantine
+from lakemart.functions.files import year_of
 from lakemart.layouts import CensusLayout
 from lakemart.plans import bronze, gold, silver
 from lakemart.session import run_together
@@ -15,22 +16,52 @@ from lakemart.sources.bronze import BronzeFiles
 from lakemart.sources.filesystem import HIDING_PREFIXES
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake
+from lakemart.sources.lines import IS_RECORD, describe_files
 
 
-def load_delivery(lake: Lake, lines: DataFrame, labels: CodeLists, layout: CensusLayout) -> None:
-    """Store a delivery's sound lines as bronze files, and rebuild silver and gold from bronze.
+class RefusedDeliveryError(ValueError):
+    """A delivery would have replaced a good file by a bad one."""
 
-    Faulty lines go to the quarantine table first, so one stray record does not hold up its year.
-    A file name loses any leading characters that would hide the file from Spark. A dataset without
-    files leaves its silver table as it is.
+
+def load_delivery(
+    lake: Lake, lines: DataFrame, labels: CodeLists, layout: CensusLayout, name_pattern: str = ""
+) -> None:
+    """Store the sound lines of the matching files in bronze, and bring silver and gold up to date.
+
+    Faulty lines go to the quarantine, where each delivery keeps its own, so one stray record does
+    not hold up a new file. A file that would replace a stored one is held to more: if it has a
+    record of another year, or only faulty ones, the delivery is refused and nothing is replaced.
+
+    Only the delivered years are loaded again, and only the gold tables that depend on them. A file
+    name loses any leading characters that would hide the file from Spark.
     """
-    quarantine(lake, lines)
-    sound = lines.join(lake.read(QUARANTINE), ["file_name", "line_no"], "anti")
-    bronze.ingest(lake, sound.withColumn("file_name", F.ltrim("file_name", F.lit(HIDING_PREFIXES))))
+    lines = lines.where(F.col("file_name").rlike(name_pattern))
+    faulty = quarantine(lake, lines)
+    _refuse_bad_replacements(lake, _unhidden(lines), _unhidden(faulty))
+    bronze.ingest(lake, _unhidden(lines.join(faulty, ["file_name", "line_no"], "anti")))
+
+    stored = lake.read(bronze.STORED_FILES).groupBy("dataset")
+    years = dict(stored.agg(F.collect_set(year_of("file_name"))).collect())
     files = BronzeFiles(lake, labels, layout)
-    loads = [
-        partial(silver.load, lake, table, files, files.years_of(table.name))
-        for table in silver.TABLES
-    ]
+    changed = [table for table in silver.TABLES if years.get(table.name) or not lake.schema(table)]
+    loads = [partial(silver.load, lake, t, files, sorted(years.get(t.name, []))) for t in changed]
     run_together(lake.spark, loads)
-    gold.build(lake, labels)
+    builds = {silver.EXAM: gold.build_star, silver.CENSUS: gold.build_city_years}
+    if all(map(lake.schema, gold.TABLES)):
+        builds = {table: build for table, build in builds.items() if table in changed}
+    run_together(lake.spark, [partial(build, lake, labels) for build in builds.values()])
+
+
+def _unhidden(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("file_name", F.ltrim("file_name", F.lit(HIDING_PREFIXES)))
+
+
+def _refuse_bad_replacements(lake: Lake, lines: DataFrame, faulty: DataFrame) -> None:
+    faults = faulty.groupBy("file_name").agg(
+        F.count("*").alias("faults"), F.expr("any(reason = 'wrong_year') AS has_strays")
+    )
+    records = lines.where(IS_RECORD).groupBy("file_name").count()
+    bad = describe_files(faults.join(records, "file_name").where("has_strays OR faults = count"))
+    targets = (row[0] for row in bad.select(bronze.target_path("file_name")).toLocalIterator())
+    if stored := sorted(path for path in targets if lake.files.exists(f"{lake.base}/{path}")):
+        raise RefusedDeliveryError(f"Records of another year, or no sound ones, came for {stored}")

@@ -197,5 +197,7 @@ def register(tables: dict[Table, DataFrame]) -> None:
 
 
 def register_stored(lake: Lake) -> None:
-    """Register the gold tables that a lake holds."""
+    """Register the gold tables that a lake holds, and withdraw the names of those that it lacks."""
+    for table in TABLES:
+        lake.spark.catalog.dropTempView(view_name(table))
     register({table: lake.read_complete(table) for table in TABLES if lake.schema(table)})

@@ -6,18 +6,27 @@ returned as lists in field order.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.layouts import ESSAY_SCORES, NEW_EXAM, starting_with
-from lakemart.operators.encoding import categories_of, one_hot
+from lakemart.operators.encoding import MAX_CATEGORIES, categories_of, one_hot
 from lakemart.operators.joins import lookup_join
 from lakemart.operators.structure import as_list, union_all
-from lakemart.plans import bronze, catalog, current, delivery, gold, refresh, reload, silver
+from lakemart.plans import (
+    bronze,
+    catalog,
+    current,
+    database,
+    delivery,
+    erasure,
+    gold,
+    refresh,
+    reload,
+    silver,
+)
+from lakemart.plans.silver import scratch_lake
 from lakemart.records import candidates
-from lakemart.session import run_together
 from lakemart.sources import lines
 from lakemart.sources.lake import Lake, Table, distinct_years
 from lakemart.sources.tables import DeliveredTables
@@ -95,7 +104,7 @@ def silver_exam(spark: SparkSession, folder: str) -> DataFrame:
     def listed(group: str) -> Column:
         return as_list(f"{group}.{field}" for field in silver.EXAM_GROUPS[group]).alias(group)
 
-    lake = _silver_lake(DeliveredTables.open(spark, folder), silver.EXAM)
+    lake = scratch_lake(DeliveredTables.open(spark, folder), silver.EXAM)
     return lake.read(silver.EXAM).select(
         "nu_inscricao",
         "ano_prova",
@@ -118,17 +127,17 @@ def silver_census(spark: SparkSession, folder: str) -> DataFrame:
     for group, fields in source.census_layout.groups.items():
         kind = "int" if starting_with(fields, "qt_") == fields else "string"
         groups.append(as_list((f"{group}.{field}" for field in fields), kind).alias(group))
-    return _silver_lake(source, silver.CENSUS).read(silver.CENSUS).select("ano_censo", *groups)
+    return scratch_lake(source, silver.CENSUS).read(silver.CENSUS).select("ano_censo", *groups)
 
 
 def silver_items(spark: SparkSession, folder: str) -> DataFrame:
     """The silver item table, with one row per booklet and item number."""
-    return _silver_lake(DeliveredTables.open(spark, folder), silver.ITEMS).read(silver.ITEMS)
+    return scratch_lake(DeliveredTables.open(spark, folder), silver.ITEMS).read(silver.ITEMS)
 
 
 def silver_schema_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every column and nested field of the three silver tables."""
-    lake = _silver_lake(DeliveredTables.open(spark, folder), *silver.TABLES)
+    lake = scratch_lake(DeliveredTables.open(spark, folder), *silver.TABLES)
     return catalog.schema_catalog(lake)
 
 
@@ -150,7 +159,7 @@ def gold_questionnaire_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def gold_census_city_year(spark: SparkSession, folder: str) -> DataFrame:
     """The school resources of each city and year, under the id that the fact table uses."""
     source = DeliveredTables.open(spark, folder)
-    lake = _silver_lake(source, silver.CENSUS)
+    lake = scratch_lake(source, silver.CENSUS)
     gold.build_city_years(lake, source.labels)
     return lake.read(gold.CITY_YEARS)
 
@@ -184,7 +193,7 @@ def lake_from_raw_files(spark: SparkSession, folder: str) -> DataFrame:
 def lake_storage_report(spark: SparkSession, folder: str) -> DataFrame:
     """The stored size of the seven silver and gold tables, largest first."""
     source = DeliveredTables.open(spark, folder)
-    lake = _silver_lake(source, *silver.TABLES)
+    lake = scratch_lake(source, *silver.TABLES)
     gold.build(lake, source.labels)
     return catalog.storage_report(lake)
 
@@ -192,14 +201,14 @@ def lake_storage_report(spark: SparkSession, folder: str) -> DataFrame:
 def exam_year_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the redelivered exam files to the silver table, and tell what became of each year."""
     source = DeliveredTables.open(spark, folder)
-    lake = _silver_lake(source, silver.EXAM)
+    lake = scratch_lake(source, silver.EXAM)
     return reload.reload_summary(lake, reload.reload_exam(lake, source.lines(), source.labels))
 
 
 def gold_add_year(spark: SparkSession, folder: str) -> DataFrame:
     """Add the newest exam year to a star of the earlier ones, and count the rows that it adds."""
     source = DeliveredTables.open(spark, folder)
-    lake = _silver_lake(source, silver.EXAM)
+    lake = scratch_lake(source, silver.EXAM)
     exam = lake.read(silver.EXAM)
     newest = distinct_years(exam, "ano_prova")[-1:]
     gold.write_star(lake, exam.where(~F.col("ano_prova").isin(newest)), source.labels)
@@ -217,6 +226,25 @@ def gold_add_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def gold_database_publish(
+    spark: SparkSession, folder: str, name: str = "generic_sandbox"
+) -> DataFrame:
+    """Publish the gold tables under a database name, and list their columns with statistics."""
+    source = DeliveredTables.open(spark, folder)
+    lake = scratch_lake(source, silver.EXAM, silver.CENSUS)
+    gold.build(lake, source.labels)
+    return database.column_statistics(spark, database.publish(lake, name))
+
+
+def candidate_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase those who only sat for practice from silver and the star, and count what is left."""
+    source = DeliveredTables.open(spark, folder)
+    lake = _star_lake(source, *gold.EXAM_TABLES)
+    before = erasure.control_totals(lake)
+    erasure.erase_candidates(lake, source.exam().where("in_treineiro = '1'"), source.labels)
+    return erasure.erasure_report(before, erasure.control_totals(lake))
+
+
 def exam_corrections_upsert(spark: SparkSession, folder: str, periods: int = 3) -> DataFrame:
     """Each candidate's current record, after catching up on all deliveries period by period."""
     source = DeliveredTables.open(spark, folder)
@@ -233,26 +261,21 @@ def census_school_history(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read(current.SCHOOL_HISTORY)
 
 
-def one_hot_income(spark: SparkSession, folder: str, column: str = "q006") -> DataFrame:
+def one_hot_income(
+    spark: SparkSession, folder: str, column: str = "q006", max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """Store the income answer as one indicator column per value, and return them as a list."""
     lake, table = Lake.scratch(spark), Table("gold", f"enem-one-hot-{column}")
     exam = candidates(DeliveredTables.open(spark, folder).exam())
     answers = exam.select("nu_inscricao", "ano_prova", column)
-    encoded = one_hot(answers, column, categories_of(answers, column))
+    encoded = one_hot(answers, column, categories_of(answers, column, max_categories))
     lake.write(encoded, table)
     indicators = as_list(encoded.columns[len(answers.columns) :], "int").cast("array<int>")
     known = F.when(F.isnotnull(column), indicators)
     return lake.read(table).select(*answers.columns, known.alias("indicators"))
 
 
-def _silver_lake(source: DeliveredTables, *tables: Table) -> Lake:
-    """A scratch lake that holds all delivered years of these silver tables."""
-    lake = Lake.scratch(source.spark)
-    run_together(lake.spark, [partial(silver.load, lake, table, source) for table in tables])
-    return lake
-
-
 def _star_lake(source: DeliveredTables, *tables: Table) -> Lake:
-    lake = _silver_lake(source, silver.EXAM)
+    lake = scratch_lake(source, silver.EXAM)
     gold.build_star(lake, source.labels, tables)
     return lake

@@ -14,7 +14,7 @@ from lakemart.layouts import per_area
 from lakemart.operators.structure import union_all
 from lakemart.plans import gold, silver
 from lakemart.session import run_together
-from lakemart.sources.lake import Lake
+from lakemart.sources.lake import Lake, Table
 
 
 def refresh(
@@ -22,25 +22,25 @@ def refresh(
     source: silver.RawRecords,
     years: Sequence[str],
     run_id: str | None = None,
-    at_once: int = 8,
 ) -> None:
     """Replace these years in the three silver tables, then rebuild the four gold tables.
 
-    Each table and year is a step of its own, and `at_once` of them run side by side. To resume a
-    run that stopped, repeat the call with the same `run_id`: finished steps are skipped. Gold is
+    A table's rows are made in one pass over the source, and then committed year by year. To resume
+    a run that stopped, repeat the call with the same `run_id`: committed years are skipped. Gold is
     built only when no silver year is left unfinished.
     """
     run_id = run_id or uuid.uuid4().hex
-    finished = {table: lake.years_written_by(table, run_id) for table in silver.TABLES}
-    steps = [
-        partial(silver.load, lake, table, source, [year], run_id)
-        for table in silver.TABLES
-        for year in years
-        if year not in finished[table]
-    ]
-    if not years:
-        steps = [partial(silver.load, lake, table, source, []) for table in silver.TABLES]
-    run_together(lake.spark, steps, at_once)
+
+    def load(table: Table) -> None:
+        pending = sorted(set(years) - lake.years_written_by(table, run_id))
+        if pending:
+            with lake.staged(silver.rows_of(table, source, pending), table) as stage:
+                commits = [partial(lake.adopt_year, stage, table, year, run_id) for year in pending]
+                run_together(lake.spark, commits)
+        elif lake.schema(table) is None:
+            silver.load(lake, table, source, [])
+
+    run_together(lake.spark, [partial(load, table) for table in silver.TABLES])
     gold.build(lake, source.labels)
 
 

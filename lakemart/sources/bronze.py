@@ -7,8 +7,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.checks import checked_year
@@ -21,8 +22,8 @@ from lakemart.functions.files import (
 )
 from lakemart.layouts import ITEMS, NEW_EXAM, CensusLayout, ddl, exam_layout
 from lakemart.operators.structure import union_all
-from lakemart.session import small_table
-from lakemart.sources.filesystem import HIDING_PREFIXES, escape_glob
+from lakemart.session import run_together, small_table
+from lakemart.sources.filesystem import HIDING_PREFIXES, FileSystem, escape_glob
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table
 from lakemart.sources.lines import ENCODING, apply_types
@@ -54,6 +55,17 @@ def read_delimited(lake: Lake, paths: Iterable[str], fields: Iterable[str]) -> D
     )
 
 
+def header_of(files: FileSystem, path: str) -> tuple[str, ...]:
+    """The field names in a file's first line, in lower case."""
+    line = files.first_line(path, ENCODING) or ""
+    return tuple(next(csv.reader([line.lower()], delimiter=";"))) or ("",)
+
+
+def census_layout_of(spark: SparkSession, path: str) -> CensusLayout:
+    """The layout of a census file whose header has all fields in their standard order."""
+    return CensusLayout.of(header_of(FileSystem(spark, path), path))
+
+
 @dataclass(frozen=True)
 class BronzeFiles:
     """The raw records of a lake's bronze folders.
@@ -89,10 +101,11 @@ class BronzeFiles:
 
         A field that a header lacks is null, except for the year, which is then the file's.
         """
-        alike = defaultdict(list)
+        alike, files = defaultdict(list), self.lake.files
         for year, paths in self._paths(CENSUS_FILES, years).items():
-            for path in paths:
-                alike[year, self._header(path)].append(path)
+            headers = run_together(self.lake.spark, [partial(header_of, files, p) for p in paths])
+            for path, header in zip(paths, headers):
+                alike[year, header].append(path)
         scans = [self._read_by_name(paths, header, year) for (year, header), paths in alike.items()]
         return _of_own_year(self._stacked(scans, self.census_layout.fields), "nu_ano_censo")
 
@@ -123,10 +136,6 @@ class BronzeFiles:
         schema = ddl(dict.fromkeys([*fields, "file_year"], "string"))
         return union_all(scans) if scans else small_table(self.lake.spark, [], schema)
 
-    def _header(self, path: str) -> tuple[str, ...]:
-        line = self.lake.files.first_line(path, ENCODING) or ""
-        return tuple(next(csv.reader([line.lower()], delimiter=";"))) or ("",)
-
     def _read_by_name(self, paths: Sequence[str], header: Sequence[str], year: str) -> DataFrame:
         wanted = self.census_layout.fields
         # Unknown fields, and the repeats of a name, are read under their place and then dropped.

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def is_hidden(name: str) -> bool:
+    return name[0] in HIDING_PREFIXES or name.endswith("._COPYING_")
+
+
+def is_marker(name: str) -> bool:
+    """Whether Hadoop makes a file of this name for its own purposes."""
+    return name == "_SUCCESS" or (name.startswith(".") and name.endswith(".crc"))
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """List `file_path`, `size_bytes` and `modified_at` below a folder, without opening any file.
 
@@ -42,8 +51,13 @@ class FileSystem:
         self._settings = context._jsc.hadoopConfiguration()
         self._path = self._java("org.apache.hadoop.fs.Path")
         system = self._path(path).getFileSystem(self._settings)
-        # On local disks Hadoop adds a checksum layer, which cannot join files.
-        self._system = system.getRawFileSystem() if system.getScheme() == "file" else system
+        self.is_mounted = system.getScheme() == "file"
+        # On mounted disks Hadoop adds a layer that would put a checksum beside every file.
+        self._system = system.getRawFileSystem() if self.is_mounted else system
+
+    def address(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -59,6 +73,17 @@ class FileSystem:
     def size(self, path: str) -> int:
         return self._system.getFileStatus(self._path(path)).getLen()
 
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files below a folder, and their bytes."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
+    def walk(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The address and size of every file below a folder."""
+        for entry in self._system.listStatus(self._path(folder)):
+            address = entry.getPath().toString()
+            yield from [(address, entry.getLen())] if entry.isFile() else self.walk(address)
+
     def first_line(self, path: str, encoding: str) -> str | None:
         """The first line of a file, or None if it is empty."""
         stream = self._system.open(self._path(path))
@@ -81,7 +106,7 @@ class FileSystem:
         self.publish(draft, path)
 
     def publish(self, draft: str, path: str) -> None:
-        """Give a file that this run has finished writing its final name, in one step."""
+        """Give a finished file its final name, in one step."""
         source, target = self._path(draft), self._path(path)
         self._system.mkdirs(target.getParent())
         if not self._system.rename(source, target):
@@ -90,25 +115,23 @@ class FileSystem:
             context = files.getFileContext(self._system.getUri(), self._settings)
             context.rename(source, target, self._array(rename, [rename.OVERWRITE]))
 
-    def can_join_pieces(self, folder: str) -> bool:
-        """Whether the storage can make one file of several; object stores cannot."""
-        return self._system.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
-
-    def join_pieces(self, pieces: Sequence[str]) -> str:
-        """Make one file of pieces that this run wrote, and return its path.
-
-        HDFS does so by relinking the blocks of files that lie in one folder. A single piece needs
-        no support from the storage.
-        """
-        if len(pieces) == 1:
-            return pieces[0]
-        whole = f"{pieces[0]}.whole"
-        gathered = [f"{whole}.{number}" for number in range(len(pieces))]
-        for piece, path in zip(pieces, gathered):
-            self.publish(piece, path)
-        self._system.create(self._path(whole)).close()
-        self._system.concat(self._path(whole), self._array(self._path, map(self._path, gathered)))
-        return whole
+    def move_folder(self, folder: str, path: str) -> None:
+        """Rename a folder to a path that is still free."""
+        self._system.mkdirs(self._path(path).getParent())
+        if self.exists(path) or not self._system.rename(self._path(folder), self._path(path)):
+            raise OSError(f"Could not rename {folder} to {path}")
+
+    def can_relink(self, path: str) -> bool:
+        """Whether the storage can make one file of several without copying them, as HDFS can."""
+        ability = "fs.capability.paths.concat"
+        return not self.is_mounted and self._system.hasPathCapability(self._path(path), ability)
+
+    def relink(self, pieces: Sequence[str], path: str, size: int) -> None:
+        """Make a new file of the first `size` bytes of pieces that this run wrote in its folder."""
+        self._system.create(self._path(path)).close()
+        self._system.concat(self._path(path), self._array(self._path, map(self._path, pieces)))
+        if self.size(path) > size:
+            self._system.truncate(self._path(path), size)
 
     def make_temporary_folder(self, path: str) -> None:
         """Make a new folder, which is removed again when the application ends."""
@@ -117,6 +140,15 @@ class FileSystem:
         self._system.mkdirs(self._path(path))
         self._system.deleteOnExit(self._path(path))
 
+    @contextmanager
+    def working_folder(self, path: str) -> Iterator[str]:
+        """Make a new folder, which is removed again at the end of the block."""
+        self.make_temporary_folder(path)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._path(path), True)
+
     def _java(self, name: str):
         return getattr(self._jvm, name)
 

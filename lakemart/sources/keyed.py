@@ -1,92 +1,136 @@
-"""A lake table that holds the newest record of each key."""
+"""Lake tables that take in a batch at the cost of the batch.
+
+A batch is only appended. The rows of a key are merged when the table is read, and for good once the
+table has doubled, so that a row is rewritten only a few times in its life.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.operators.joins import lookup_join
 from lakemart.operators.ranking import first_per_group
-from lakemart.sources.lake import IncompleteTableError, Lake, Table
+from lakemart.sources.lake import Lake, Table
 
-BUCKETS = 4
+# Opening a file costs about as much as reading this many bytes.
+_BYTES_PER_FILE = 4 * 1024**2
+# Growth below this is never worth a rewrite.
+SLACK_BYTES = 100 * _BYTES_PER_FILE
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """Upserts on plain files: of all records with the same `keys`, the greatest `version` stays.
-
-    The table is partitioned by its own partition columns, which must be among the keys, and by a
-    hash bucket of the key. A batch rewrites only the partitions it falls in, so choose `buckets`
-    to keep a partition at a few gigabytes; it cannot be changed later.
-
-    Applying a batch twice, or batches in any order, gives the same table.
-    """
-
+class _MergedTable(ABC):
     lake: Lake
     table: Table
     keys: tuple[str, ...]
-    version: str
-    buckets: int = BUCKETS
 
     def exists(self) -> bool:
-        return self.lake.schema(self._stored) is not None
+        return self.lake.schema(self.table) is not None
 
     def read(self) -> DataFrame:
-        """The current records, unless an upsert is replacing them or stopped while it did."""
-        if self._is_pending():
-            raise IncompleteTableError(f"An upsert to {self.lake.path(self.table)} is unfinished")
-        return self.lake.read(self._stored).drop(self._bucket)
+        """One row per key."""
+        return self._merged(self.lake.read(self.table))
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Insert the batch's new keys, and update those for which it has a newer record."""
-        self.finish_pending()
-        arriving = batch.withColumn(self._bucket, F.pmod(F.hash(*self.keys), F.lit(self.buckets)))
+    def compact(self) -> None:
+        """Rewrite the table with one row per key. A failure leaves it as it was."""
+        self._replace(self.read())
+
+    @abstractmethod
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """One row per key, with the same columns; a row that occurs twice must count once."""
+
+    def _append(self, rows: DataFrame) -> None:
         if not self.exists():
-            self.lake.write(self._newest(arriving), self._stored)
+            self._replace(rows)
             return
+        if self._reading_cost() > 2 * int(self._note("compact_cost") or 0) + SLACK_BYTES:
+            self.compact()
+        self.lake.write(self._clustered(rows), self.table, "append")
 
-        stored = self.lake.read(self._stored)
-        if self._bucket not in stored.columns:
-            raise ValueError(f"{self.lake.path(self.table)} does not have {self.buckets} buckets")
-        columns = list(self._stored.partition_by)
-        touched = arriving.select(columns).distinct().collect()
-        if not touched:
-            return
-        for column in columns:
-            stored = stored.where(F.col(column).isin({row[column] for row in touched}))
+    def _replace(self, rows: DataFrame) -> None:
+        self.lake.write(self._clustered(rows), self.table)
+        self._set_note("compact_cost", self._reading_cost())
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows in tasks of one partition each, so that files follow the size of the data."""
+        return rows.hint("rebalance", *self.table.partition_by)
+
+    def _reading_cost(self) -> int:
+        files, size = self.lake.files.usage(self.lake.path(self.table))
+        return size + files * _BYTES_PER_FILE
 
-        # The merged partitions are stored in full before any old one is replaced, so that a stop
-        # at any moment leaves either the old rows or a journal from which to finish.
-        self.lake.write(self._newest(stored.unionByName(arriving)), self._journal)
-        self.lake.files.write_text(self._state_file, "pending")
-        self.finish_pending()
+    def _note(self, name: str) -> str | None:
+        return self.lake.files.read_text(f"{self.lake.path(self.table)}/_{name}")
 
-    def finish_pending(self) -> None:
-        """Complete an upsert whose journal is written, as after a stop; otherwise do nothing."""
-        if self._is_pending():
-            self.lake.overwrite_partitions(self.lake.read(self._journal), self._stored)
-            self.lake.files.write_text(self._state_file, "applied")
+    def _set_note(self, name: str, value: int) -> None:
+        self.lake.files.write_text(f"{self.lake.path(self.table)}/_{name}", str(value))
 
-    def _is_pending(self) -> bool:
-        return self.lake.files.read_text(self._state_file) == "pending"
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class KeyedTable(_MergedTable):
+    """Upserts on plain files: of all records with the same `keys`, the greatest `version` counts.
+
+    The table's partition columns must be among the keys. Applying a batch twice, or batches in any
+    order, gives the same table.
+    """
+
+    version: str
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Insert the batch's new keys, and update those for which it has a newer record."""
+        self._append(self._merged(batch))
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """What upserting a cached batch would do: each key's record before and after, by `sign`.
+
+        Only the batch's partitions are scanned, and only the records of its keys are merged.
+        """
+        before = batch.limit(0)
+        if self.exists():
+            stored = self.lake.read(self.table)
+            for column in self.table.partition_by:
+                touched = batch.agg(F.collect_set(column)).first()[0]
+                stored = stored.where(F.col(column).isin(touched))
+            before = self._merged(
+                lookup_join(stored, batch.select(*self.keys).distinct(), self.keys)
+            )
+        after = self._merged(batch.unionByName(before))
+        return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc(self.version)])
 
-    @property
-    def _bucket(self) -> str:
-        return f"bucket_of_{self.buckets}"
 
-    @property
-    def _stored(self) -> Table:
-        return replace(self.table, partition_by=(*self.table.partition_by, self._bucket))
+@dataclass(frozen=True)
+class SummedTable(_MergedTable):
+    """Totals per key over the batches of a stream: the least of `minima`, and the sum of the rest.
+
+    A stored row names the first and the last batch that it covers.
+    """
 
-    @property
-    def _journal(self) -> Table:
-        return Table("transient", f"{self.table.layer}-{self.table.name}-journal")
+    minima: tuple[str, ...] = ()
 
-    @property
-    def _state_file(self) -> str:
-        return f"{self.lake.path(self.table)}/_journal_state"
+    def add(self, totals: DataFrame, number: int) -> None:
+        """Add a batch's one row per key, unless that batch was added before."""
+        if self.exists() and self._note("last_batch") == str(number):
+            return
+        batch = F.lit(number).cast("long")
+        values = (name for name in totals.columns if name not in self.keys)
+        stamps = batch.alias("first_batch"), batch.alias("last_batch")
+        self._append(totals.select(*self.keys, *values, *stamps))
+        self._set_note("last_batch", number)
+
+    def totals(self) -> DataFrame:
+        return self.read().drop("first_batch", "last_batch")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        # A batch that stopped halfway comes again. Of two rows that end with it, the wider counts.
+        by_key = rows.repartition(*self.keys)
+        once = first_per_group(by_key, [*self.keys, "last_batch"], ["first_batch"])
+        folds = dict.fromkeys([*self.minima, "first_batch"], F.min) | {"last_batch": F.max}
+        values = (name for name in rows.columns if name not in self.keys)
+        return once.groupBy(*self.keys).agg(*(folds.get(n, F.sum)(n).alias(n) for n in values))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -88,7 +89,7 @@ class Lake:
 
     def schema(self, table: Table) -> StructType | None:
         """The schema of a table, or None if no write to it has finished."""
-        stored = self.files.read_text(f"{self.path(table)}/_schema.json")
+        stored = self.files.read_text(f"{self._readable_path(table)}/_schema.json")
         return StructType.fromJson(json.loads(stored)) if stored else None
 
     def read(self, table: Table, schema: StructType | str | None = None) -> DataFrame:
@@ -96,23 +97,33 @@ class Lake:
         schema = schema or self.schema(table)
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        rows = self.spark.read.load(self.path(table), table.format, schema, **_options(table))
+        path = self._readable_path(table)
+        rows = self.spark.read.load(path, table.format, schema, **_options(table))
         return rows if schema is None else rows.select([f"`{name}`" for name in schema.names])
 
     def write(self, rows: DataFrame, table: Table, mode: str = "overwrite") -> None:
-        """Write in one of Spark's save modes. Only 'overwrite' may change the schema."""
-        if mode == "ignore" and self.files.exists(self.path(table)):
-            return
-        writer = self._writer(rows, table, "static")
-        if mode == "append":
-            self._require_same_schema(rows, table)
-            # Under the default attempt number, files left by a killed job would be committed too.
-            writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-        writer.mode(mode).save(self.path(table))
-        self._store_schema(rows, table)
+        """Write in one of Spark's save modes. Only 'overwrite' may change the schema.
+
+        An overwrite goes to a spare folder, which changes places with the table once it is
+        complete. A failure thus leaves the old rows readable, and a success leaves them in the
+        spare folder.
+        """
+        self._settle(table)
+        if mode == "overwrite" and self.schema(table) is not None:
+            self._save(rows, _spare(table), mode)
+            self.files.move_folder(self.path(table), self._parking(table))
+            self._settle(table)
+        elif mode != "ignore" or not self.files.exists(self.path(table)):
+            self._save(rows, table, mode)
+
+    def forget_previous(self, table: Table) -> None:
+        """Bring the spare folder up to date, so rows that left the table are gone for good."""
+        if self.files.exists(self.path(_spare(table))):
+            self._save(self.read(table), _spare(table), "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame, table: Table) -> None:
         """Replace the partitions that `rows` fall in, once every task has succeeded."""
+        self._settle(table)
         self._require_same_schema(rows, table)
         self._writer(rows, table, "dynamic").mode("overwrite").save(self.path(table))
         self._store_schema(rows, table)
@@ -127,8 +138,8 @@ class Lake:
         with `run_id` afterwards.
         """
         (column,) = table.partition_by
-        if malformed := [year for year in years if not is_year(year)]:
-            raise ValueError(f"Years are written as four digits of text, unlike {malformed}")
+        _require_years(years)
+        self._settle(table)
         self._require_same_schema(rows, table)
         allowed = F.lit(list(years)).cast("array<string>")
         checked = rows.withColumn(column, checked_year(column, allowed))
@@ -151,6 +162,39 @@ class Lake:
                 nothing.save(folder, table.format, **_options(table))
         self._mark(table, dict.fromkeys(years, f"{_COMPLETE} {run_id}"))
 
+    @contextmanager
+    def staged(self, rows: DataFrame, table: Table) -> Iterator[Table]:
+        """Write rows once, laid out like a table, so that `adopt_year` can commit them by year."""
+        stage = replace(table, layer="transient", name=f"{table.name}-{uuid.uuid4().hex}")
+        with self.files.working_folder(self.path(stage)):
+            with raising_wrong_year():
+                self._save(rows, stage, "append")
+            yield stage
+
+    def adopt_year(self, stage: Table, table: Table, year: str, run_id: str = "") -> None:
+        """Like `replace_years` with one staged year. A year that is new is renamed into place."""
+        (column,) = table.partition_by
+        _require_years([year])
+        rows = self.read_year(stage, year)
+        source, target = (f"{self.path(either)}/{column}={year}" for either in (stage, table))
+        self._settle(table)
+        if self.files.exists(target) or not self.files.exists(source):
+            self.replace_years(rows, table, [year], run_id)
+            return
+        self._require_same_schema(rows, table)
+        self._mark(table, {year: _WRITING})
+        self.files.move_folder(source, target)
+        self._store_schema(rows, table)
+        self._mark(table, {year: f"{_COMPLETE} {run_id}"})
+
+    def read_year(self, table: Table, year: str) -> DataFrame:
+        """Read one year, without listing the folders of the others."""
+        (column,) = table.partition_by
+        schema, folder = self.schema(table), f"{self.path(table)}/{column}={year}"
+        paths = [folder] if self.files.exists(folder) else []
+        rows = self.spark.read.load(paths, table.format, schema, **_options(table))
+        return rows.withColumn(column, F.lit(year))
+
     def years_written_by(self, table: Table, run_id: str) -> set[str]:
         """The years whose last write belongs to this run and finished."""
         marks = self._marks(table)
@@ -163,7 +207,34 @@ class Lake:
             raise IncompleteTableError(f"{self.path(table)} has unfinished years: {unfinished}")
         return self.read(table)
 
+    def _save(self, rows: DataFrame, table: Table, mode: str) -> None:
+        writer = self._writer(rows, table, "static")
+        if mode == "append":
+            self._require_same_schema(rows, table)
+            # Under the default attempt number, files left by a killed job would be committed too.
+            writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        writer.mode(mode).save(self.path(table))
+        self._store_schema(rows, table)
+
+    def _parking(self, table: Table) -> str:
+        """Where the old rows wait while the spare folder takes their place."""
+        return f"{self.path(_spare(table))}-parked"
+
+    def _readable_path(self, table: Table) -> str:
+        path, parking = self.path(table), self._parking(table)
+        return path if self.files.exists(path) or not self.files.exists(parking) else parking
+
+    def _settle(self, table: Table) -> None:
+        """Finish a change of places, also one that an earlier run began."""
+        if self.files.exists(self._parking(table)):
+            if not self.files.exists(self.path(table)):
+                self.files.move_folder(self.path(_spare(table)), self.path(table))
+            self.files.move_folder(self._parking(table), self.path(_spare(table)))
+            self.spark.catalog.refreshByPath(self.path(table))
+
     def _writer(self, rows: DataFrame, table: Table, overwrite_mode: str) -> DataFrameWriter:
+        if marker := _options(table).get("nullValue"):
+            rows = _refusing_text(rows, marker)
         writer = rows.write.format(table.format).partitionBy(*table.partition_by)
         return writer.options(**_options(table), partitionOverwriteMode=overwrite_mode)
 
@@ -197,5 +268,23 @@ def distinct_years(rows: DataFrame, column: str) -> list[str]:
     return sorted((row[0] for row in found), key=str)
 
 
+def _require_years(years: Sequence[str]) -> None:
+    if malformed := [year for year in years if not is_year(year)]:
+        raise ValueError(f"Years are written as four digits of text, unlike {malformed}")
+
+
+def _spare(table: Table) -> Table:
+    return replace(table, layer="transient", name=f"{table.layer}-{table.name}-spare")
+
+
+def _refusing_text(rows: DataFrame, marker: str) -> DataFrame:
+    """The rows, failing the write at a text that would be read back as null."""
+    refusal = F.raise_error(f"The text {marker} stands for null here; choose another nullValue")
+    texts = {name: F.col(f"`{name}`") for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(
+        {n: F.when(t == marker, refusal).otherwise(t) for n, t in texts.items()}
+    )
+
+
 def _options(table: Table) -> dict[str, str]:
     return {**_FORMAT_DEFAULTS.get(table.format, {}), **table.options}

@@ -16,32 +16,78 @@ from lakemart.functions.parsing import parse_decimal, parse_integer, split_field
 from lakemart.layouts import ITEMS, NEW_EXAM, NEW_LAYOUT_SINCE, OLD_EXAM, CensusLayout
 from lakemart.operators.joins import lookup_join
 from lakemart.operators.ranking import standings
-from lakemart.session import materialize
+from lakemart.operators.structure import union_all
+from lakemart.session import materialize, small_table
+from lakemart.sources.filesystem import FileSystem, escape_glob, is_hidden, is_marker
+from lakemart.sources.raw_bytes import split_lines
 
 ENCODING = "ISO-8859-1"
 IS_OLD_EXAM = f"int(file_year) < {NEW_LAYOUT_SINCE}"
+IS_FILLED = "line_bytes NOT IN (X'', X'0D')"
+IS_RECORD = f"line_no > 1 AND {IS_FILLED}"
+_TEXT = rf"trim(TRAILING '\r' FROM decode(line_bytes, '{ENCODING}'))"
 _PARSERS = {"double": parse_decimal, "int": parse_integer}
 
 
 def lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files directly in a folder as such rows, without their line ends.
+    """Read the files directly in a folder as such rows, hidden and empty ones too.
 
-    Lines are numbered from the line counts of a file's splits, so no file is sorted or gathered.
+    Only a line feed ends a line, and no other byte is lost. A last line that lacks one has
+    `is_open` set. Lines are numbered from the line counts of a file's splits, so no file is sorted
+    or gathered.
     """
-    located = spark.read.text(folder).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS serial",
-        "binary(value) AS line_bytes",
-    )
+    if not FileSystem(spark, folder).exists(folder):
+        raise FileNotFoundError(folder)
+    sizes = delivered_sizes(spark, folder)
+    located = unnumbered_lines(spark, folder, sizes)
     splits = located.groupBy("file_name", "split").agg(
-        F.count("*").alias("weight"), F.min("serial").alias("first")
+        F.count("*").alias("weight"),
+        F.min("serial").alias("first"),
+        F.sum(F.length("line_bytes") + 1).alias("bytes"),
     )
-    shifts = standings(splits, ["file_name"], "split").selectExpr(
-        "file_name", "split", "below + 1 - first AS shift"
+    # Hadoop drops a byte order mark, and hides whether the last line was ended. Both show in the
+    # bytes that the lines leave unexplained: three for the mark, less one for an open end.
+    shifts = (
+        standings(splits, ["file_name"], "split")
+        .join(small_table(spark, sizes.items(), "file_name string, size long"), "file_name")
+        .selectExpr(
+            *("file_name", "split", "group_size", "below + 1 - first AS shift"),
+            "size - sum(bytes) OVER (PARTITION BY file_name) AS unexplained",
+        )
     )
     shifted = lookup_join(located, materialize(shifts), ["file_name", "split"])
-    return shifted.selectExpr("file_name", "serial + shift AS line_no", "line_bytes")
+    return shifted.withColumn("line_no", F.expr("serial + shift")).selectExpr(
+        "file_name",
+        "line_no",
+        "IF(line_no = 1 AND unexplained > 0, X'EFBBBF' || line_bytes, line_bytes) AS line_bytes",
+        "line_no = group_size AND unexplained IN (-1, 2) AS is_open",
+    )
+
+
+def delivered_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Name to size of the files directly in a folder, other than Hadoop's markers."""
+    sizes = FileSystem(spark, folder).file_sizes(folder)
+    return {name: size for name, size in sizes.items() if not is_marker(name)}
+
+
+def unnumbered_lines(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> DataFrame:
+    """The lines of these files, in the order of `split` and `serial`; an empty file has one."""
+    empty = [(name, 0, 0, b"") for name, size in sizes.items() if not size]
+    parts = [
+        small_table(spark, empty, "file_name string, split long, serial long, line_bytes binary")
+    ]
+    if visible := [escape_glob(f"{folder}/{name}") for name in sizes if not is_hidden(name)]:
+        parts.append(
+            spark.read.text(visible, lineSep="\n").selectExpr(
+                "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+                "_metadata.file_block_start AS split",
+                "monotonically_increasing_id() AS serial",
+                "binary(value) AS line_bytes",
+            )
+        )
+    if hidden := {name: size for name, size in sizes.items() if is_hidden(name)}:
+        parts.append(split_lines(spark, folder, hidden))
+    return union_all(parts)
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -65,14 +111,13 @@ def select_files(
 
 def headers(lines: DataFrame) -> DataFrame:
     """The first line of each file, as the lower-cased names in `header`."""
-    names = split_fields(f"lower(decode(line_bytes, '{ENCODING}'))")
+    names = split_fields(f"lower({_TEXT})")
     return lines.where("line_no = 1").withColumn("header", names).drop("line_no", "line_bytes")
 
 
 def records(lines: DataFrame) -> DataFrame:
     """The non-empty lines after the header, split into `fields`."""
-    body = lines.where("line_no > 1 AND length(line_bytes) > 0")
-    return body.withColumn("fields", split_fields(f"decode(line_bytes, '{ENCODING}')"))
+    return lines.where(IS_RECORD).withColumn("fields", split_fields(_TEXT))
 
 
 def apply_types(texts: DataFrame, layout: Mapping[str, str]) -> DataFrame:

@@ -18,9 +18,9 @@ from lakemart.records import eligible, schools, yes_count
 from lakemart.reports.overall import by_mean
 from lakemart.reports.star import AnswerReport
 from lakemart.session import cached, materialize
-from lakemart.sources.keyed import BUCKETS, KeyedTable
+from lakemart.sources.keyed import KeyedTable, SummedTable
 from lakemart.sources.labels import CodeLists
-from lakemart.sources.lake import Lake, Table, distinct_years
+from lakemart.sources.lake import Lake, Table
 from lakemart.streaming.running import for_each_batch, keep_totals
 
 LANDING_VOLUMES = Table("transient", "landing-volumes")
@@ -30,15 +30,27 @@ CITY_TOTALS = Table("gold", "censo-escolar-city-totals", ("ano_censo",))
 ANSWER_SETS = Table("gold", "enem-answer-sets")
 CENSUS_MATCHES = Table("gold", "enem-census-matches")
 
+_CITY_YEAR = ("ano_censo", "city", "state")
+
 
 def report_table(report: AnswerReport) -> Table:
     return Table("gold", f"enem-report-{report.name}")
 
 
-def answer_sets(lake: Lake, buckets: int = BUCKETS) -> KeyedTable:
+def answer_sets(lake: Lake) -> SummedTable:
     """The growing household dimension."""
-    keys = (gold.HOUSEHOLD_DIMENSION.id_column,)
-    return KeyedTable(lake, ANSWER_SETS, keys, "last_batch", buckets)
+    keys = (gold.HOUSEHOLD_DIMENSION.id_column, *gold.QUESTION_NAMES)
+    return SummedTable(lake, ANSWER_SETS, keys, minima=("first_landed_at",))
+
+
+def match_counts(lake: Lake) -> SummedTable:
+    """The candidates, and those whose city the census knows, per delivery month, year and state."""
+    return SummedTable(lake, CENSUS_MATCHES, ("landing_month", "ano_prova", "state"))
+
+
+def current_city_totals(lake: Lake) -> DataFrame:
+    """What `city_totals` has reached, without the cities that all their schools have left."""
+    return SummedTable(lake, CITY_TOTALS, _CITY_YEAR).totals().where("schools > 0")
 
 
 def landing_volumes(lake: Lake, listing: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -83,108 +95,83 @@ def exam_versions(
         return stored.where(F.col("nu_ano").isin(years) & F.col("landed_at").between(first, last))
 
     def append_unseen(batch: DataFrame, _number: int) -> None:
-        unseen, mode = first_per_group(batch, key, ["landed_at"]), "overwrite"
-        if lake.schema(EXAM_VERSIONS) is not None:
-            unseen, mode = unseen.join(stored_versions(batch), key, "anti"), "append"
-        lake.write(silver.describe_candidates(unseen, labels, ["landed_at"]), EXAM_VERSIONS, mode)
+        with cached(batch):
+            unseen, mode = first_per_group(batch, key, ["landed_at"]), "overwrite"
+            if lake.schema(EXAM_VERSIONS) is not None:
+                unseen, mode = unseen.join(stored_versions(batch), key, "anti"), "append"
+            described = silver.describe_candidates(unseen, labels, ["landed_at"])
+            lake.write(described, EXAM_VERSIONS, mode)
 
     # Rows are at their narrowest between grading and decoding, so that is where they are shuffled.
     return for_each_batch(lake, EXAM_VERSIONS, silver.grade_sheets(exam), append_unseen, every)
 
 
 def city_totals(
-    lake: Lake,
-    census: DataFrame,
-    layout: CensusLayout,
-    buckets: int = BUCKETS,
-    every: str | None = None,
+    lake: Lake, census: DataFrame, layout: CensusLayout, every: str | None = None
 ) -> StreamingQuery:
     """Keep the school resources per city and year, counting each school's latest record only.
 
-    The latest counters of every school are stored, and the batch's years are totalled again from
-    them. A correction thus withdraws what it replaces, even if it moves a school to another city.
+    The latest counters of every school are stored, and a batch adds to the totals only what it
+    changes. A correction thus withdraws what it replaces, even if it moves a school to another
+    city.
     """
     counters = layout.flag_counters
-    current = KeyedTable(lake, CURRENT_SCHOOLS, ("ano_censo", "co_entidade"), "landed_at", buckets)
-    place = ["ano_censo", "city", "state"]
+    current = KeyedTable(lake, CURRENT_SCHOOLS, ("ano_censo", "co_entidade"), "landed_at")
+    totals = SummedTable(lake, CITY_TOTALS, _CITY_YEAR)
     counts = (yes_count(flags).alias(name) for name, flags in counters.items())
-    counted = schools(census).select(*place, "co_entidade", "landed_at", *counts)
+    counted = schools(census).select(*_CITY_YEAR, "co_entidade", "landed_at", *counts)
+    signed = [
+        F.expr("sum(sign) AS schools"), *(F.expr(f"sum(sign * {n}) AS {n}") for n in counters)
+    ]
 
-    def update_totals(batch: DataFrame, _number: int) -> None:
+    def update_totals(batch: DataFrame, number: int) -> None:
+        # The totals come first: once the schools are stored, the batch would change nothing.
         with cached(batch):
+            totals.add(current.changes(batch).groupBy(*_CITY_YEAR).agg(*signed), number)
             current.upsert(batch)
-            years = distinct_years(batch, "ano_censo")
-        totals = (
-            current.read()
-            .where(F.col("ano_censo").isin(years))
-            .groupBy(place)
-            .agg(F.count("*").alias("schools"), *(F.sum(name).alias(name) for name in counters))
-        )
-        lake.overwrite_partitions(totals, CITY_TOTALS)
 
     return for_each_batch(lake, CITY_TOTALS, counted, update_totals, every)
 
 
 def household_dimension(
-    table: KeyedTable, exam: DataFrame, labels: CodeLists, every: str | None = None
+    lake: Lake, exam: DataFrame, labels: CodeLists, every: str | None = None
 ) -> StreamingQuery:
     """Grow `answer_sets`: each set with its answers, its first delivery and its use count.
 
     Most sets are rare, so they grow with the records and are kept in the table alone, not in stream
-    state. Each row names the last batch that it includes, which a replayed batch then skips.
+    state. A batch reads none of the stored sets.
     """
-    dimension = gold.HOUSEHOLD_DIMENSION
-
-    def on_top_of_stored(uses: DataFrame) -> DataFrame:
-        table.finish_pending()
-        stored = table.read().selectExpr(
-            dimension.id_column, "struct(first_landed_at, candidates, last_batch) AS stored"
-        )
-        summed = {
-            "first_landed_at": F.least("first_landed_at", "stored.first_landed_at"),
-            "candidates": F.expr("candidates + coalesce(stored.candidates, 0)"),
-        }
-        return (
-            uses.join(stored, dimension.id_column, "left")
-            .where("stored IS NULL OR stored.last_batch < last_batch")
-            .withColumns(summed)
-            .drop("stored")
-        )
 
     def add_uses(batch: DataFrame, number: int) -> None:
         counted = batch.groupBy(*QUESTIONS).agg(
-            F.min("landed_at").alias("first_landed_at"),
-            F.count("*").alias("candidates"),
-            F.lit(number).cast("long").alias("last_batch"),
+            F.min("landed_at").alias("first_landed_at"), F.count("*").alias("candidates")
         )
-        uses = dimension.with_id(labels.decode(counted))
-        table.upsert(materialize(on_top_of_stored(uses)) if table.exists() else uses)
+        answer_sets(lake).add(gold.HOUSEHOLD_DIMENSION.with_id(labels.decode(counted)), number)
 
     codes = (labels.listed(name).alias(name) for name in QUESTIONS)
     answers = eligible(exam).select("landed_at", *codes)
-    return for_each_batch(table.lake, table.table, answers, add_uses, every)
+    return for_each_batch(lake, ANSWER_SETS, answers, add_uses, every)
 
 
 def census_matches(
     lake: Lake, exam: DataFrame, census: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep count of the candidates whose city the census knows, per delivery month, year and state.
+    """Keep `match_counts` current.
 
-    Candidates are counted per city before the look-up, so a huge city is a single row in the join
-    and nothing has to be broadcast. The census is read once, when the job starts.
+    A batch is counted per city before the look-up, so a huge city is a single row in the join and
+    nothing has to be broadcast. Cities are not kept. The census is read once, when the job starts.
     """
     place = ["ano_prova", "city", "state"]
     census_cities = schools(census, "ano_prova").select(place).distinct()
     known = materialize(census_cities).withColumn("known", F.lit(True))
     month = F.trunc(F.col("landed_at").cast("date"), "month").alias("landing_month")
-    arrivals = eligible(exam).groupBy(month, *place).count()
+    counts = match_counts(lake)
 
-    def look_up(cities: DataFrame) -> DataFrame:
-        return (
-            cities.join(known, place, "left")
-            .groupBy("landing_month", "ano_prova", "state")
-            .agg(F.sum("count").alias("candidates"), F.expr("sum(if(known, count, 0)) AS matched"))
-        )
+    def look_up(batch: DataFrame, number: int) -> None:
+        cities = batch.groupBy(batch.columns).count().join(known, place, "left")
+        sums = F.sum("count").alias("candidates"), F.expr("sum(if(known, count, 0)) AS matched")
+        counts.add(cities.groupBy(*counts.keys).agg(*sums), number)
 
-    cores = lake.spark.sparkContext.defaultParallelism
-    return keep_totals(lake, CENSUS_MATCHES, arrivals, every, cores, look_up)
+    return for_each_batch(
+        lake, CENSUS_MATCHES, eligible(exam).select(month, *place), look_up, every
+    )

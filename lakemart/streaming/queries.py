@@ -41,7 +41,7 @@ def stream_census_city_year(spark: SparkSession, folder: str) -> DataFrame:
     """The school resources per city and year, with each school counted once."""
     source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
     jobs.city_totals(lake, source.census_stream(), source.census_layout).awaitTermination()
-    return lake.read(jobs.CITY_TOTALS)
+    return jobs.current_city_totals(lake)
 
 
 def stream_computers_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,13 +53,13 @@ def stream_computers_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_questionnaire_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Each household answer set with its first delivery and its number of candidates."""
-    source, table = DeliveredTables.open(spark, folder), jobs.answer_sets(Lake.scratch(spark))
-    jobs.household_dimension(table, source.exam_stream(), source.labels).awaitTermination()
-    return table.read().select(gold.HOUSEHOLD_DIMENSION.id_column, "first_landed_at", "candidates")
+    source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
+    jobs.household_dimension(lake, source.exam_stream(), source.labels).awaitTermination()
+    return jobs.answer_sets(lake).totals().drop(*gold.QUESTION_NAMES)
 
 
 def stream_census_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How many arriving candidates find their city in the census, per month, year and state."""
     source, lake = DeliveredTables.open(spark, folder), Lake.scratch(spark)
     jobs.census_matches(lake, source.exam_stream(), source.census()).awaitTermination()
-    return lake.read(jobs.CENSUS_MATCHES)
+    return jobs.match_counts(lake).totals()

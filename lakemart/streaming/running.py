@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -28,26 +29,29 @@ def for_each_batch(
 
 
 def keep_totals(
-    lake: Lake,
-    table: Table,
-    totals: DataFrame,
-    every: str | None,
-    state_partitions: int = 2,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
+    lake: Lake, table: Table, totals: DataFrame, every: str | None, state_partitions: int = 2
 ) -> StreamingQuery:
-    """Overwrite the table with an aggregation after each batch, or with what `finish` makes of it.
+    """Overwrite the table with an aggregation of few groups after each batch.
 
-    Spark would keep one state store per shuffle partition and commit them all in every batch,
-    however few groups there are. It fixes their number when the query first starts.
+    Spark would keep one state store per shuffle partition and commit them all in every batch, so
+    the query runs in a session of its own, which has fewer.
     """
 
     def overwrite(batch: DataFrame, _number: int) -> None:
-        lake.write(finish(batch) if finish else batch, table)
+        lake.write(batch, table)
+
+    own = _in_own_session(totals, {_SHUFFLE_PARTITIONS: str(state_partitions)})
+    return for_each_batch(lake, table, own, overwrite, every, "complete")
+
 
-    settings = totals.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, min(int(usual), state_partitions))
+def _in_own_session(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    spark, view = rows.sparkSession, f"stream_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    rows.createGlobalTempView(view)
     try:
-        return for_each_batch(lake, table, totals, overwrite, every, "complete")
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
+        spark.catalog.dropGlobalTempView(view)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+import tempfile
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -30,6 +32,12 @@ TABLES = (
 )
 LANDED = datetime(2022, 3, 1)
 
+_EVENTS = tempfile.TemporaryDirectory(prefix="lakemart-events-")
+_PLAN_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 def start_session() -> SparkSession:
     spark = build_session(
@@ -38,6 +46,11 @@ def start_session() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": _EVENTS.name,
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_PLAN_EVENTS),
         }
     )
     spark.sparkContext.setLogLevel("OFF")
@@ -140,6 +153,22 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def records_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, has the records that each of its tasks read from files."""
+
+    def flushed_log() -> Path:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return next(Path(_EVENTS.name).glob(f"{spark.sparkContext.applicationId}*"))
+
+    counts, start = [], flushed_log().stat().st_size
+    yield counts
+    with flushed_log().open("rb") as log:
+        log.seek(start)
+        tasks = (event["Task Metrics"] for event in map(json.loads, log) if "Task Metrics" in event)
+        counts += (task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def data_files(folder: str) -> dict[str, bytes]:
     """The content of every Parquet file below a folder."""
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*.parquet")}

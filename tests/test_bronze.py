@@ -11,11 +11,14 @@ import pytest
 from lakemart.audits.files import QUARANTINE, quarantine
 from lakemart.functions.checks import WrongYearError
 from lakemart.layouts import ITEMS, NEW_EXAM, OLD_EXAM
-from lakemart.plans import bronze, catalog, silver
+from lakemart.plans import bronze, catalog, delivery, silver
 from lakemart.sources import lines as delivered
+from lakemart.sources import raw_bytes
 from lakemart.sources.bronze import BronzeFiles
-from lakemart.sources.filesystem import FileSystem, list_files
-from tests.support import assert_same_rows, sample, table_of, tuples_of
+from lakemart.sources.filesystem import FileSystem
+from lakemart.sources.lake import Lake
+from tests.odd_rows import exam_line
+from tests.support import assert_same_rows, data_files, sample, table_of, tuples_of
 
 LINES = "file_name string, line_no long, line_bytes binary"
 
@@ -37,10 +40,11 @@ def files(lake, small):
     return BronzeFiles(lake, small.labels, small.census_layout)
 
 
-@pytest.mark.parametrize("can_join", [True, False])
-def test_ingest_stores_bytes_and_order_unchanged(spark, lake, monkeypatch, can_join):
-    assert lake.files.can_join_pieces(lake.base)
-    monkeypatch.setattr(FileSystem, "can_join_pieces", lambda self, folder: can_join)
+@pytest.mark.parametrize("storage", ["mounted disk", "relinking", "object store"])
+def test_ingest_stores_bytes_and_order_unchanged(spark, lake, monkeypatch, storage):
+    lake.files.is_mounted = storage == "mounted disk"
+    if storage == "object store":
+        monkeypatch.setattr(FileSystem, "can_relink", lambda self, path: False)
     numbers = (b"%d" % number for number in range(30))
     content = [b"HEAD", b"", b"S\xe3o;\xff\r", b"same", b"same", *numbers, b""]
     delivery = {"A  ENEM*[2019]%.CSV": content, "itens 1": [b"x"], "ITENS_1": [b"y"], "note": [b""]}
@@ -62,21 +66,59 @@ def test_ingest_stores_bytes_and_order_unchanged(spark, lake, monkeypatch, can_j
     ]
 
 
-def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
-    content = {
-        "Enem  2019+é%41.csv": [b"S\xe3o", b"", *(b"%d" % number for number in range(400)), b""],
-        "itens.csv": [b"HEAD", b"x" * 300, b"last"],
-    }
-    for (name, lines), end in zip(content.items(), (b"\n", b"\r\n")):
-        (tmp_path / name).write_bytes(b"".join(line + end for line in lines))
+LANDED = {
+    "Enem  2019+é%41.csv": b"S\xe3o\n\n" + b"".join(b"%d\n" % number for number in range(400)),
+    "enem_line_ends.csv": b"HEAD\r\n1;MT;77;a\rb\r\n\r\n2;MT;78;B",
+    "enem_marked.csv": b"\xef\xbb\xbfHEAD\nopen",
+    "enem_empty.csv": b"",
+    "itens.csv": b"\xef\xbb\xbfHEAD\n" + b"x" * 300 + b"\nlast\n",
+    "_enem_hidden.csv": b"\n" + b"x" * 98 + b"\n\n" + b"y" * 300 + b"\nz\n",
+    ".itens_hidden.csv": b"\xef\xbb\xbfHEAD\r\nopen",
+}
+
+
+def land(folder: Path, files: dict[str, bytes]) -> str:
+    folder.mkdir(parents=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def contents(folder: Path) -> dict[str, bytes]:
+    return {path.name: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def in_bronze(files: dict[str, bytes]) -> dict[str, bytes]:
+    return {name.lower().replace("  ", "_"): content for name, content in files.items()}
+
+
+def test_files_that_are_read_in_splits_are_stored_byte_for_byte(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_bytes, "SPLIT_BYTES", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 100)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
+    folder = land(tmp_path / "landing", LANDED | {"enem.zip": b"x", ".itens.csv.crc": b"x"})
+
+    found = delivered.lines_of_files(session, folder)
+    assert found.where("line_bytes = binary('last')").first().line_no == 3
+    bronze.ingest(Lake(session, str(tmp_path)), found, "csv", strict=True, lines_per_piece=150)
+    assert contents(tmp_path / "bronze") == in_bronze(LANDED)
 
-    found = delivered.lines_of_files(session, str(tmp_path))
-    assert tuples_of(found) == tuples_of(lines_of(spark, content))
-    last = found.where("file_name = 'itens.csv' AND line_bytes = binary('last')")
-    assert last.first().line_no == 3
+
+def test_moved_files_end_in_exactly_one_folder(lake):
+    staying = {"enem.zip": b"a\nb\n", "notes.csv": b"", "ENEM 1.csv": b"x", "enem_1.csv": b"y"}
+    landing = Path(land(Path(lake.path(bronze.LANDING)), LANDED | staying))
+    for _ in range(2):
+        bronze.move_landed(lake, "csv")
+
+    assert (contents(landing), contents(Path(lake.base, "bronze"))) == (staying, in_bronze(LANDED))
+    assert dict(tuples_of(lake.read(bronze.INGEST_ERRORS))).keys() == staying.keys() - {"enem.zip"}
+    assert tuples_of(catalog.folder_inventory(lake)) == [
+        ("bronze/censo-escolar", 0, 0, 0),
+        ("bronze/enem", 5, 400 + 2 + 1 + 0 + 3, 1495 + 30 + 12 + 0 + 404),
+        ("bronze/itens-prova", 2, 3, 314 + 13),
+        ("transient", 4, 1, 6),
+    ]
 
 
 def test_landed_files_are_routed_by_name_and_left_in_place(spark, lake, tmp_path):
@@ -84,12 +126,14 @@ def test_landed_files_are_routed_by_name_and_left_in_place(spark, lake, tmp_path
     landing.mkdir(parents=True)
     for name in ("Itens  2019.CSV", "other.csv", "enem.zip"):
         (landing / name).write_text("abc")
+    (landing / "_enem.csv").touch()
 
     with pytest.raises(bronze.RejectedFilesError, match="1 files"):
-        bronze.plan_moves(lake, list_files(spark, str(landing.parent)), strict=True)
+        bronze.plan_moves(lake, bronze.landed_files(spark, str(landing.parent)), strict=True)
 
     assert tuples_of(lake.read(bronze.MOVE_PLAN).drop("file_path")) == [
         (None, None, False, 3),
+        ("enem", "bronze/enem/_enem.csv", True, 0),
         ("itens-prova", "bronze/itens-prova/itens_2019.csv", True, 3),
     ]
     assert lake.read(bronze.ROUTING_ERRORS).first().file_path.endswith("other.csv")
@@ -152,3 +196,33 @@ def test_stored_and_delivered_datasets_have_the_same_sizes(lake, small):
 def test_quarantine_keeps_the_bytes_of_faulty_lines(spark, lake):
     quarantine(lake, lines_of(spark, {"itens_2019": [b"HEAD", b";" * 13, b"S\xe3o;\xff"]}))
     assert tuples_of(lake.read(QUARANTINE).select("line_no", "line_bytes")) == [(3, b"S\xe3o;\xff")]
+
+
+def test_later_deliveries_lose_nothing(spark, lake, small):
+    def deliver(**years_by_file: list) -> None:
+        files = {
+            name: [
+                b"HEAD", *(exam_line(NEW_EXAM, nu_ano=y).encode() if y else b"cut" for y in years)
+            ]
+            for name, years in years_by_file.items()
+        }
+        delivery.load_delivery(lake, lines_of(spark, files), small.labels, small.census_layout)
+
+    deliver(enem_2019=[2019, None, 2019], enem_2020=[2020])
+    first_year = data_files(f"{lake.path(silver.EXAM)}/ano_prova=2019")
+    deliver(enem_2020=[None, 2020, 2020, 2020])
+    stored = contents(Path(lake.base, "bronze", "enem"))
+    for years in ([2019, 2020], [2019, 2020], [None]):
+        with pytest.raises(delivery.RefusedDeliveryError, match="enem_2019"):
+            deliver(enem_2019=years, enem_2021=[2021])
+
+    assert contents(Path(lake.base, "bronze", "enem")) == stored
+    assert first_year.items() < data_files(lake.path(silver.EXAM)).items()
+    counts = lake.read_complete(silver.EXAM).groupBy("ano_prova").count()
+    assert tuples_of(counts) == [("2019", 2), ("2020", 3)]
+    assert tuples_of(lake.read(QUARANTINE).select("file_name", "line_no", "reason")) == [
+        ("enem_2019", 2, "too_few_fields"),
+        ("enem_2019", 3, "too_few_fields"),
+        ("enem_2019", 3, "wrong_year"),
+        ("enem_2020", 2, "too_few_fields"),
+    ]

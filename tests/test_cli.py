@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import pyarrow.csv
 import pytest
 
 from lakemart.cli import STREAMS, main
 from lakemart.definitions import definition_of
+from lakemart.layouts import NEW_EXAM
 from lakemart.registry import all_queries
 from lakemart.reports.queries import report_income_median
-from tests.support import ask, assert_same_rows, data_folder
+from tests.odd_rows import exam_line, scored
+from tests.support import ask, assert_same_rows, candidate, data_folder, sample, tuples_of
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +79,24 @@ def test_raw_files_reach_silver_by_way_of_bronze(spark, tables, tmp_path):
     assert (stored.co_item, stored.info_item.tx_gabarito) == ("1", "É")
 
 
+def test_plain_files_are_enough_for_a_report(run, tmp_path, capsys):
+    records = [candidate(n, q006="A", **scored(score)) for n, score in enumerate((400, 500, 900))]
+    (tmp_path / "files").mkdir()
+    lines = ["HEAD", *(exam_line(NEW_EXAM, **record) for record in records)]
+    (tmp_path / "files" / "ENEM 2019.csv").write_text("\r\n".join(lines))
+    (tmp_path / "header.csv").write_text(";".join(sample("school_census").column_names).upper())
+    (tmp_path / "leaving.csv").write_text("nu_ano,nu_inscricao\n2019,0\n")
+    pyarrow.csv.write_csv(sample("code_labels"), tmp_path / "labels.csv")
+    lake, labels = f"--lake={tmp_path}/lake", f"--labels={tmp_path}/labels.csv"
+
+    files = [f"--files={tmp_path}/files", f"--census-fields={tmp_path}/header.csv"]
+    main(["deliver", lake, labels, *files])
+    assert tuples_of(run("report", "income", lake, labels)) == [("2019", "(A) Nenhuma renda", 500)]
+    main(["erase", f"{tmp_path}/leaving.csv", lake, labels])
+    main(["sql", "SELECT avg(nota_mt) FROM plain.enem_fact", lake, "--database=plain"])
+    assert "700.0" in capsys.readouterr().out
+
+
 def test_describe_shows_its_result(root, capsys):
     main(["describe", "storage", "--lake", root])
     assert "censo-escolar-dimension" in capsys.readouterr().out

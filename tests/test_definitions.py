@@ -31,10 +31,12 @@ def test_query_equals_its_statement(spark, odd_folder, name):
     "name",
     [
         "bronze_ingest_files",
+        "candidate_erasure",
         "city_adjusted_scores",
         "city_alias_groups",
         "frequent_answer_sets",
         "item_difficulty_fit",
+        "item_group_bias",
         "lake_from_raw_files",
         "lake_full_refresh",
         "report_template",

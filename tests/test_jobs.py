@@ -5,13 +5,26 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException, PySparkException
 
 from lakemart.layouts import NEW_EXAM
-from lakemart.plans import catalog, current, gold, refresh, reload, silver
+from lakemart.operators import joins
+from lakemart.plans import catalog, current, database, erasure, gold, refresh, reload, silver
+from lakemart.plans.queries import gold_database_publish, lake_storage_report
+from lakemart.reports import star
 from lakemart.sources.lake import IncompleteTableError, Lake
 from lakemart.sources.tables import DeliveredTables
 from tests.odd_rows import exam_line, item
-from tests.support import assert_same_rows, data_files, file_lines, tuples_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    candidate,
+    data_files,
+    file_lines,
+    records_read,
+    table_of,
+    tuples_of,
+    write_tables,
+)
 
 YEARS = ["2016", "2019"]
 TABLES = (*silver.TABLES, *gold.TABLES)
@@ -27,16 +40,17 @@ def unbroken(spark, small, tmp_path_factory):
 def test_a_resumed_refresh_skips_finished_steps_and_ends_like_an_unbroken_one(
     lake, small, unbroken, monkeypatch
 ):
-    write = Lake.overwrite_partitions
+    adopt = Lake.adopt_year
 
-    def stop_within_a_year(self, rows, table):
-        if table == silver.EXAM and rows.select("ano_prova").first()[0] == YEARS[-1]:
-            write(self, rows.limit(5), table)
-            raise InterruptedError
-        write(self, rows, table)
+    def stop_within_a_year(self, stage, table, year, run_id):
+        if (table, year) != (silver.EXAM, YEARS[-1]):
+            return adopt(self, stage, table, year, run_id)
+        rows = self.read_year(stage, year)
+        self.overwrite_partitions(rows.limit(5), table)
+        self.replace_years(rows.where("assert_true(nu_inscricao = '') IS NULL"), table, [year])
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Lake, "overwrite_partitions", stop_within_a_year)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(Lake, "adopt_year", stop_within_a_year)
         refresh.refresh(lake, small, YEARS, "run")
     with pytest.raises(IncompleteTableError):
         gold.build_star(lake, small.labels)
@@ -55,6 +69,81 @@ def test_a_second_refresh_duplicates_nothing(small, unbroken):
     assert tuples_of(refresh.row_counts(unbroken)) == before
 
 
+def test_a_refresh_reads_no_more_for_six_years_than_for_two(spark, small):
+    def reads(years):
+        with records_read(spark) as counts, pytest.MonkeyPatch.context() as patch:
+            patch.setattr(gold, "build", lambda lake, labels: None)
+            refresh.refresh(Lake.scratch(spark), small, years)
+        return sum(counts)
+
+    # The census is read twice, once for the few columns whose maxima replace a marker.
+    once = small.exam().count() + 2 * small.census().count() + small.items().count()
+    assert small.labels and reads(small.years()) == reads(YEARS) == once
+
+
+def test_a_report_never_answers_from_another_lake(spark, lake, small, unbroken):
+    gold.register_stored(unbroken)
+    gold.register_stored(lake)
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        star.answer_report(spark, star.INCOME, small.labels)
+
+
+def test_a_report_is_the_same_over_salted_joins(spark, unbroken, monkeypatch):
+    gold.register_stored(unbroken)
+    broadcast = tuples_of(star.score_report(spark, "q002", "tipo_escola"))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
+    assert joins.hot_key_hashes(unbroken.read(gold.FACT), [gold.PROFILE_DIMENSION.id_column])
+    assert tuples_of(star.score_report(spark, "q002", "tipo_escola")) == broadcast
+
+
+def test_published_tables_follow_the_lake_that_was_published_last(spark, lake, small, unbroken):
+    statistics = gold_database_publish(spark, small.folder, "exams").collect()
+    assert len(statistics) == 60
+    tables = {name: spark.table(name).toPandas() for name in {row[0] for row in statistics}}
+    for name, column, _, *counts in statistics:
+        values = tables[name][column]
+        top = max(values.value_counts(), default=0)
+        assert counts == [len(values), values.isna().sum(), values.nunique(), top]
+
+    names = database.publish(unbroken, "exams")
+    with pytest.raises(IncompleteTableError, match="enem-fact"):
+        database.publish(lake, "exams")
+    for table, name in zip(gold.TABLES, names):
+        assert_same_rows(
+            spark.table(name).select(unbroken.schema(table).names), unbroken.read(table)
+        )
+
+
+def test_erasure_equals_a_build_without_the_candidates(spark, lake, small, tmp_path):
+    staying = [candidate(1), candidate(2, 2020)]
+    leaving = [candidate(2), candidate(2), candidate(2, q006="Q", tp_sexo="F"), candidate(3, 2021)]
+    fresh = Lake.scratch(spark)
+    for target, name, records in ((lake, "all", staying + leaving), (fresh, "rest", staying)):
+        source = DeliveredTables(spark, write_tables(tmp_path / name, exam_candidates=records))
+        silver.load(target, silver.EXAM, source)
+        gold.build_star(target, small.labels)
+    gold.build_star(lake, small.labels)
+    untouched = data_files(f"{lake.path(silver.EXAM)}/ano_prova=2020")
+
+    pairs = [("2019", "2"), ("2019", "2"), ("2021", "3"), ("2020", "unknown"), (None, "1")]
+    for _ in range(2):
+        listed = table_of(spark, "nu_ano string, nu_inscricao string", *pairs)
+        erasure.erase_candidates(lake, listed, small.labels)
+
+    assert untouched.items() < data_files(lake.base).items()
+    for table in (silver.EXAM, *gold.EXAM_TABLES):
+        assert_same_rows(lake.read_complete(table), fresh.read(table))
+    spares = list(Path(lake.base, "transient").glob("*-spare"))
+    assert sorted(spark.read.parquet(str(spare)).count() for spare in spares) == [1, 1, 2]
+
+
+def test_the_storage_query_lists_all_seven_tables(spark, small):
+    report = lake_storage_report(spark, small.folder).collect()
+    assert {(row.layer, row.table_name) for row in report} == {(t.layer, t.name) for t in TABLES}
+    assert report[0].size_bytes > report[-1].size_bytes > 0
+
+
 def test_storage_report_counts_data_files_only(unbroken):
     report = catalog.storage_report(unbroken).collect()
     sizes = {t.name: sum(map(len, data_files(unbroken.path(t)).values())) for t in TABLES}

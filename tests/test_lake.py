@@ -2,7 +2,6 @@ from __future__ import annotations
 
 from functools import partial
 from itertools import permutations
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.checks import WrongYearError
 from lakemart.session import run_together, scratch_folder, shared_folder, tuned
-from lakemart.sources.keyed import KeyedTable
+from lakemart.sources import keyed
+from lakemart.sources.filesystem import FileSystem
+from lakemart.sources.keyed import KeyedTable, SummedTable
 from lakemart.sources.lake import IncompleteTableError, Lake, SchemaChangeError, Table
 from tests.support import data_files, table_of, tuples_of
 
@@ -59,6 +60,31 @@ def test_save_modes(spark, two_years, rows):
     assert tuples_of(two_years.read(YEARLY)) == [("2021", 1)]
 
 
+def test_csv_refuses_a_text_that_would_come_back_as_null(lake, rows):
+    with pytest.raises(PySparkException, match="nullValue"):
+        lake.write(rows(("2019", r"\N")), Table("bronze", "texts", format="csv"))
+
+
+def test_a_failed_overwrite_leaves_the_old_rows(spark, two_years):
+    before = data_files(two_years.path(YEARLY))
+    texts = spark.range(100).selectExpr("'2021' AS year", "if(id < 99, 'new', raise_error('lost'))")
+    with pytest.raises(PySparkException, match="lost"):
+        two_years.write(texts.toDF("year", "text"), YEARLY)
+    assert data_files(two_years.path(YEARLY)) == before
+    assert tuples_of(two_years.read_complete(YEARLY)) == [("2019", "old"), ("2020", "old")]
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_stop_between_renames_leaves_a_readable_table(two_years, rows, monkeypatch, renames):
+    moves = iter([FileSystem.move_folder] * renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(FileSystem, "move_folder", lambda *arguments: next(moves)(*arguments))
+        two_years.write(rows(("2021", "new")), YEARLY)
+    assert two_years.read(YEARLY).count() == {1: 2, 2: 1}[renames]
+    two_years.write(rows(("2022", "more")), YEARLY, "append")
+    assert tuples_of(two_years.read(YEARLY)) == [("2021", "new"), ("2022", "more")]
+
+
 def test_a_table_without_rows_keeps_its_columns(lake, rows):
     lake.replace_years(rows(), YEARLY, [])
     assert lake.read_complete(YEARLY).dtypes == rows().dtypes
@@ -111,8 +137,8 @@ BATCHES = [
 NEWEST = [("2019", 1, 3, None), ("2019", 2, 1, "only"), ("2020", 1, 5, "other year")]
 
 
-def upsert(lake: Lake, batch: list[tuple], buckets: int = 2) -> KeyedTable:
-    table = KeyedTable(lake, YEARLY, ("year", "key"), "version", buckets)
+def upsert(lake: Lake, batch: list[tuple]) -> KeyedTable:
+    table = KeyedTable(lake, YEARLY, ("year", "key"), "version")
     table.upsert(table_of(lake.spark, "year string, key int, version int, text string", *batch))
     return table
 
@@ -122,23 +148,35 @@ def test_upserts_give_the_same_table_in_any_order_and_when_repeated(lake, batche
     for batch in (*batches, [], batches[0]):
         table = upsert(lake, batch)
     assert tuples_of(table.read()) == NEWEST
-    with pytest.raises(ValueError, match="buckets"):
-        upsert(lake, batches[0], buckets=3)
-
 
-def test_an_upsert_that_stopped_while_replacing_is_finished_from_its_journal(lake, monkeypatch):
-    def lose_old_rows_and_stop(self, rows, table):
-        for path in data_files(f"{self.path(table)}/year=2019"):
-            Path(path).unlink()
-        raise InterruptedError
 
+def test_an_upsert_leaves_stored_files_alone_and_adds_one_per_year(spark, lake):
     table = upsert(lake, BATCHES[0])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Lake, "overwrite_partitions", lose_old_rows_and_stop)
-        upsert(lake, BATCHES[1])
-    with pytest.raises(IncompleteTableError):
-        table.read()
-    assert tuples_of(upsert(lake, []).read()) == NEWEST
+    before = data_files(lake.path(YEARLY))
+    scattered = spark.range(0, 500, 1, 25).selectExpr("'2020'", "int(id)", "9", "'late'")
+    table.upsert(scattered.toDF("year", "key", "version", "text"))
+    after = data_files(lake.path(YEARLY))
+    assert before.items() < after.items() and len(after) == len(before) + 1
+
+
+def test_a_table_is_compacted_once_it_has_doubled(lake, monkeypatch):
+    monkeypatch.setattr(keyed, "SLACK_BYTES", 0)
+    for batch in BATCHES * 3:
+        table = upsert(lake, batch)
+    assert tuples_of(table.read()) == NEWEST
+    assert lake.read(YEARLY).count() < 3 * 4
+
+
+def test_a_batch_that_comes_again_is_summed_once(spark, lake):
+    table = SummedTable(lake, YEARLY, ("year",), minima=("least",))
+    batch = partial(table_of, spark, "year string, least int, total long")
+    table.add(batch(("2019", 5, 10)), 0)
+    table.add(batch(("2019", 7, -3)), 1)
+    # Compacting drops the note of the last batch, as if its write had stopped halfway.
+    table.compact()
+    for _ in range(2):
+        table.add(batch(("2019", 7, -3), ("2020", 1, 1)), 1)
+    assert tuples_of(table.totals()) == [("2019", 5, 7), ("2020", 1, 1)]
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
