@@ -25,6 +25,12 @@ def literal(value: Value) -> str:
     raise TypeError(f"No SQL literal for a value of type {type(value).__name__}")
 
 
+def long_array(values: Iterable[int]) -> str:
+    """Write many whole numbers as one string to split, because a literal each is slow to plan."""
+    listed = ",".join(map(str, values))
+    return f"try_cast(split('{listed}', ',') AS array<bigint>)"
+
+
 def literal_array(values: Iterable[Value]) -> str:
     """Write values as an array literal."""
     return f"array({', '.join(map(literal, values))})"

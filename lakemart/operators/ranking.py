@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions.recoding import recode
+from lakemart.functions.literals import long_array
 from lakemart.session import materialize
 
 
@@ -42,7 +42,8 @@ def number_rows(rows: DataFrame, column: str) -> DataFrame:
     for part, first_id, count in sorted(parts):
         shifts[part] = reached - first_id
         reached += count
-    number = F.col("_id") + recode("_part", shifts).cast("long")
+    by_part = long_array(shifts.get(part, 0) for part in range(max(shifts, default=0) + 1))
+    number = F.expr(f"_id + {by_part}[_part]")
     return located.withColumn(column, number).drop("_part", "_id")
 
 
