@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm.frames import unused_name
+from lakemart.llm.frames import annotate
 
 # Words are the runs of other characters between these.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -59,8 +59,9 @@ class Fields:
 
         It gets that row as a struct, which is null for a document that has none.
         """
-        name = unused_name(docs)
-        found, (doc_id, version) = F.col(name), self.key
-        packed = findings.select(F.struct("*").alias(name))
-        joined = docs.join(packed, (doc_id == found.doc_id) & (version == found.version), "left")
-        return joined.withColumns(dict(results(found))).drop(name)
+        doc_id, version = self.key
+
+        def belongs(found: Column) -> Column:
+            return (doc_id == found.doc_id) & (version == found.version)
+
+        return annotate(docs, findings, belongs, results)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.frames import conclude
+from lakemart.llm.frames import conclude, hash_sample
 from lakemart.llm.linking import with_components
 from lakemart.llm.vector_graph import unit_vectors
 from lakemart.llm.vector_links import GraphIndex, find_links
@@ -93,7 +93,7 @@ def _if_usable(vector: Column) -> Column:
 def _true_partners(nodes: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
     """For those of a sample of nodes that have partners, how many; by comparing with all nodes."""
     vectors = nodes.select("node", "vector")
-    sample = vectors.orderBy(F.xxhash64("node")).limit(audit_rows).toArrow()
+    sample = hash_sample(vectors, "node", audit_rows).toArrow()
     queries = nodes.sparkSession.sparkContext.broadcast(dict(_by_length(sample)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions.literals import long_array
 from lakemart.operators.ranking import number_rows
 from lakemart.session import materialize
 
@@ -32,21 +33,57 @@ def content_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*("`" + name.replace("`", "``") + "`" for name in names))
 
 
-def ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add each row's `rank` from 0 in the given order. Even a huge tie is split between tasks."""
-    unique = rows.withColumn("_tie", F.monotonically_increasing_id())
-    in_order = unique.repartitionByRange(*order, "_tie").sortWithinPartitions(*order)
-    return number_rows(in_order.drop("_tie"), "rank")
+def annotate(
+    rows: DataFrame,
+    findings: DataFrame,
+    belongs: Callable[[Column], Column],
+    results: Callable[[Column], Mapping[str, Column]],
+) -> DataFrame:
+    """Add the columns that `results` derives from the row of `findings` that `belongs` to each row.
 
+    Both get that row as a struct, so no name can clash. It is null for a row that has none.
+    """
+    name = unused_name(rows)
+    joined = rows.join(findings.select(F.struct("*").alias(name)), belongs(F.col(name)), "left")
+    return joined.withColumns(dict(results(F.col(name)))).drop(name)
 
-def long_array(values: Iterable[int]) -> Column:
-    """An array constant, sent as one string because a literal per value is slow to plan."""
-    return F.split(F.lit(",".join(map(str, values))), ",").try_cast("array<long>")
+
+def place_rows(
+    rows: DataFrame, measure: Column, plan: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add columns that are planned on a narrow table, with a row even for each repeated row.
+
+    `plan` gets a unique `serial`, a hash of the `content` and the `measure`. It returns the serial
+    and the new columns. The rows themselves are computed once and shuffled once.
+    """
+    serial = unused_name(rows, "_serial")
+    stored = materialize(rows.withColumn(serial, F.monotonically_increasing_id()))
+    narrow = F.col(serial).alias("serial"), content_hash(rows).alias("content"), measure
+    places = plan(stored.select(*narrow))
+    return annotate(
+        stored,
+        places,
+        lambda place: F.col(serial) == place.serial,
+        lambda place: {name: place[name] for name in places.columns if name != "serial"},
+    ).drop(serial)
+
+
+def ranked(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's `rank` from 0. With an order that has no ties, all tasks get equal shares."""
+    return number_rows(rows.repartitionByRange(*order).sortWithinPartitions(*order), "rank")
+
+
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The `size` rows whose unique keys hash lowest, or all if there are no more."""
+    # Without this cut, every task would send `size` rows to the one that makes the choice.
+    share = (2 * size + 100) / max(rows.count(), 1)
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
+    return rows.where(draw < share).orderBy(draw, key).limit(size)
 
 
 def count_below(ascending: Sequence[int], value: Column) -> Column:
     """How many of the sorted numbers are less than the value, by binary search."""
-    numbers = long_array(ascending)
+    numbers = F.expr(long_array(ascending))
 
     def advance(below: Column, stride: Column) -> Column:
         return F.when(F.get(numbers, below + stride - 1) < value, below + stride).otherwise(below)

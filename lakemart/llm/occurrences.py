@@ -95,7 +95,9 @@ def marked_spans(
     def gather(bundles: pa.Table) -> pa.Table:
         return _spans(_unbundled(bundles), words)
 
-    marks = texts.mapInArrow(send, _BUNDLES).groupBy("bucket").applyInArrow(settle, _BUNDLES)
+    # A retried task must cut the same stretches, in whatever order its rows arrive.
+    sent = texts.sortWithinPartitions("doc_id", "version").mapInArrow(send, _BUNDLES)
+    marks = sent.groupBy("bucket").applyInArrow(settle, _BUNDLES)
     return marks.groupBy("bucket").applyInArrow(gather, f"doc_id long, version int, spans {SPANS}")
 
 

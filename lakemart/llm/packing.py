@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.bin_completion import pack_sizes
-from lakemart.llm.frames import content_hash, ranked, unused_name
-from lakemart.session import materialize
+from lakemart.llm.frames import place_rows, ranked
 
 
 def pack(
@@ -31,31 +30,24 @@ def pack(
     Every row is packed, also a repeated one, and ties go by content. A length that is null or not
     from 1 to `capacity` is an error. An empty table gives an empty one.
     """
-    serial = unused_name(pieces, "_serial")
-    stored = materialize(pieces.withColumn(serial, F.monotonically_increasing_id()))
-    sizes = stored.select(
-        F.col(serial).alias("serial"),
-        F.col(length).cast("long").alias("size"),
-        content_hash(pieces).alias("content"),
-    )
-    count, fitting = sizes.agg(F.count("*"), F.count_if(F.col("size").between(1, capacity))).first()
-    if fitting < count:
-        raise ValueError(f"{count - fitting} pieces do not have 1 to {capacity} tokens")
-    groups = max(1, math.ceil(count / group_pieces))
-    places = (
-        ranked(sizes, "content")
-        .select("serial", "size", "rank", (F.col("rank") % groups).alias("group"))
-        .groupBy("group")
-        .applyInArrow(
-            lambda group: _pack_group(group, capacity, search_steps),
-            "serial long, sequence_id long, offset long",
+
+    def plan(sizes: DataFrame) -> DataFrame:
+        fits = F.col("size").between(1, capacity)
+        count, fitting = sizes.agg(F.count("*"), F.count_if(fits)).first()
+        if fitting < count:
+            raise ValueError(f"{count - fitting} pieces do not have 1 to {capacity} tokens")
+        groups = max(1, math.ceil(count / group_pieces))
+        return (
+            ranked(sizes, "content", "serial")
+            .select("serial", "size", "rank", (F.col("rank") % groups).alias("group"))
+            .groupBy("group")
+            .applyInArrow(
+                lambda group: _pack_group(group, capacity, search_steps),
+                "serial long, sequence_id long, offset long",
+            )
         )
-    )
-    name = unused_name(stored)
-    place = F.col(name)
-    placed = stored.join(places.select(F.struct("*").alias(name)), F.col(serial) == place.serial)
-    results = {"sequence_id": place.sequence_id, "offset": place.offset}
-    return placed.withColumns(results).drop(serial, name)
+
+    return place_rows(pieces, F.col(length).cast("long").alias("size"), plan)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each shard has many points on a ring of 64-bit hashes. A key goes to the shard o
 clockwise, and on from there for as long as that shard is full.
 
 All keys on the arc before a point walk the same way, so the walk is worked out on the number of
-keys per arc, a list as long as the ring. The rows themselves are sorted once and placed by SQL
+keys per arc, a list as long as the ring. The keys themselves are sorted once and placed by SQL
 expressions.
 """
 
@@ -19,7 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm.frames import content_hash, count_below, long_array, ranked, unused_name
+from lakemart.functions.literals import long_array
+from lakemart.llm.frames import count_below, place_rows, ranked
 
 # The ring is part of the query plan, which this keeps to a few megabytes.
 MAX_RING_POINTS = 1 << 18
@@ -48,26 +49,23 @@ def assign_shards(
     if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > MAX_RING_POINTS or slack < 0:
         raise ValueError(f"A ring has 1 to {MAX_RING_POINTS} points, and no negative slack")
     points, owners = _ring(rows.sparkSession, shards, virtual_nodes)
-    positioned = rows.select(
-        F.struct("*").alias("row"),
-        F.xxhash64(key).alias("position"),
-        content_hash(rows).alias("content"),
-    )
-    on_ring = ranked(positioned, "position", "content")
-    arcs = dict(on_ring.groupBy(count_below(points, F.col("position"))).count().collect())
-    room = math.ceil(sum(arcs.values()) * (1 + slack))
-    capacities = [room // shards + (shard < room % shards) for shard in range(shards)]
-    runs = sorted(_walk(arcs, owners, capacities))
-
-    rank, run = unused_name(rows, "_rank"), unused_name(rows, "_run")
-    shard = long_array(r.shard for r in runs)[F.col(run)].cast("int")
-    slot = long_array(r.first_slot - r.first_rank for r in runs)[F.col(run)] + F.col(rank)
-    return (
-        on_ring.select("row.*", F.col("rank").alias(rank))
-        .withColumn(run, count_below([r.first_rank for r in runs], F.col(rank) + 1) - 1)
-        .withColumns({"shard": shard, "slot": slot})
-        .drop(rank, run)
-    )
+
+    def plan(keys: DataFrame) -> DataFrame:
+        arcs = dict(keys.groupBy(count_below(points, F.col("position"))).count().collect())
+        room = math.ceil(sum(arcs.values()) * (1 + slack))
+        capacities = [room // shards + (shard < room % shards) for shard in range(shards)]
+        runs = sorted(_walk(arcs, owners, capacities))
+        return (
+            ranked(keys, "position", "content", "serial")
+            .withColumn("run", count_below([run.first_rank for run in runs], F.col("rank") + 1) - 1)
+            .selectExpr(
+                "serial",
+                f"int({long_array(run.shard for run in runs)}[run]) AS shard",
+                f"{long_array(r.first_slot - r.first_rank for r in runs)}[run] + rank AS slot",
+            )
+        )
+
+    return place_rows(rows, F.xxhash64(key).alias("position"), plan)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

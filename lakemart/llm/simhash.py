@@ -103,6 +103,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, tile_rows: int) ->
     )
 
     def link(rows: pa.Table) -> pa.Table:
+        # A retried task must report the same links, in whatever order its rows arrive.
+        rows = rows.sort_by("fingerprint")
         fingerprints = rows["fingerprint"].to_numpy().view(np.uint64)
         leaders, mask = np.arange(len(rows)), rows["mask"][0].as_py() % 2**BITS
         for one, other in close_pairs(fingerprints, mask, max_distance):

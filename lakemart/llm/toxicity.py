@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from lakemart.llm.batches import offsets_of, row_chunks, run_starts, text_chunks
 from lakemart.llm.corpus import Fields, utf8
-from lakemart.llm.frames import conclude
+from lakemart.llm.frames import conclude, hash_sample
 
 _HASH_BITS = 22
 _HASHES = 1 << _HASH_BITS
@@ -126,17 +126,16 @@ def _examples(
 ) -> DataFrame:
     """The `body` and `label` of each training document."""
     texts = fields.texts(docs)
-    sample = conclude(
+    marks = conclude(
         labels.select(fields.key[0].alias("doc_id"), F.col(label).cast("double").alias("label"))
         .where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(texts.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    sample = hash_sample(marks, "doc_id", max_examples)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(sample.count() // _EXAMPLES_PER_TASK, min(cores, 4))
+    tasks = max(min(marks.count(), max_examples) // _EXAMPLES_PER_TASK, min(cores, 4))
     labelled = texts.join(F.broadcast(sample), "doc_id").repartition(tasks, "doc_id")
     return conclude(labelled.distinct().select("body", "label")).coalesce(tasks)
 

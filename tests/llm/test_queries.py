@@ -23,7 +23,12 @@ def test_query_equals_its_statement(spark, sample_folder, query):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.source_mixing, queries.ring_sharding, queries.simhash_near_dedup, queries.best_fit_packing],
+    [
+        queries.source_mixing,
+        queries.ring_sharding,
+        queries.simhash_near_dedup,
+        queries.best_fit_packing,
+    ],
 )
 def test_query_accounts_for_every_document(spark, query):
     found = query(spark, data_folder("sf0.001")).toArrow()["doc_id"]
