@@ -69,13 +69,19 @@ class _Expectation:
 
 
 def calibrate(
-    exam: DataFrame, items: DataFrame, tolerance: float = 0.002, max_passes: int = 500
+    exam: DataFrame,
+    items: DataFrame,
+    tolerance: float = 0.002,
+    max_passes: int = 500,
+    anchored: bool = True,
 ) -> DataFrame:
     """One row per area and item with responses: its new parameters beside the published ones.
 
     Passes end once no item's chance of a right answer moves by more than `tolerance`, on average
     over those who answered it; needing more than `max_passes` is an error. A position that lists
     several items is a response to each of them. Annulled positions are skipped.
+
+    Unless `anchored`, the published parameters play no part, and each cohort has its own scale.
     """
     catalogue, booklets = _number_items(fetch_items(_published_showings(items)))
     schema = "booklet int, sheets int, counted binary, right binary"
@@ -83,7 +89,7 @@ def calibrate(
     expect = partial(_expect, packed, booklets)
 
     published = catalogue[PARAMETERS].to_numpy(dtype=float)
-    is_published = ~np.isnan(published).any(axis=1)
+    is_published = ~np.isnan(published).any(axis=1) & anchored
     parameters = np.where(is_published[:, None], published, _natural(_PRIOR_MEAN[None]))
     anchors = tuple(chances * is_published[:, None] for chances in log_chances(parameters))
     cohorts = len({booklet.cohort for booklet in booklets.values()})

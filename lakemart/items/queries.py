@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.items import ability, bias, calibration, difficulty, statistics
+from lakemart.items import ability, bias, calibration, difficulty, linking, statistics
 from lakemart.sources.tables import DeliveredTables
 
 
@@ -52,3 +52,10 @@ def item_parameter_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's discrimination, difficulty and guessing, re-estimated on one scale."""
     source = DeliveredTables.open(spark, folder)
     return calibration.calibrate(source.exam(), source.items())
+
+
+def item_year_linking(spark: SparkSession, folder: str) -> DataFrame:
+    """How able each year's candidates were on one scale, from answers alone and a linking panel."""
+    source = DeliveredTables.open(spark, folder)
+    calibrated = calibration.calibrate(source.exam(), source.items(), anchored=False)
+    return linking.link_years(calibrated, source.linking_answers())

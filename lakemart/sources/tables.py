@@ -62,6 +62,11 @@ class DeliveredTables:
         """The listing of the landing area."""
         return self._read(_LANDING_FILES, "landing_files")
 
+    def linking_answers(self) -> DataFrame:
+        """The answers of a panel that sat items of all years, one row per sheet and item."""
+        texts = dict.fromkeys(("sg_area", "co_item", "tx_resposta", "tx_gabarito"), "string")
+        return self._read({"sheet_id": "bigint", **texts}, "linking_answers")
+
     def code_labels(self) -> DataFrame:
         types = dict.fromkeys(("field_name", "raw_code", "label_text"), "string")
         return self._read(types, "code_labels")

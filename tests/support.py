@@ -29,6 +29,7 @@ TABLES = (
     "code_labels",
     "raw_lines",
     "landing_files",
+    "linking_answers",
 )
 LANDED = datetime(2022, 3, 1)
 

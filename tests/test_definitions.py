@@ -37,6 +37,7 @@ def test_query_equals_its_statement(spark, odd_folder, name):
         "frequent_answer_sets",
         "item_difficulty_fit",
         "item_group_bias",
+        "item_year_linking",
         "lake_from_raw_files",
         "lake_full_refresh",
         "report_template",

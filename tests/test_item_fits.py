@@ -5,7 +5,11 @@ import pandas as pd
 import pytest
 
 from lakemart.items.calibration import calibrate
-from lakemart.items.queries import item_difficulty_fit, item_parameter_calibration
+from lakemart.items.queries import (
+    item_difficulty_fit,
+    item_parameter_calibration,
+    item_year_linking,
+)
 from tests.odd_rows import ODD_ROWS, item, maths
 from tests.support import ask, candidate, write_tables
 
@@ -86,3 +90,27 @@ def test_calibration_covers_items_that_share_a_position(spark, tmp_path):
 def test_calibration_that_does_not_settle_is_an_error(small):
     with pytest.raises(RuntimeError, match="within 1 passes"):
         calibrate(small.exam(), small.items(), max_passes=1)
+
+
+def test_a_panel_tells_a_stronger_year_from_an_easier_test(spark, tmp_path):
+    """Both years get equally many items right, and nothing useful is published."""
+    random, size = np.random.default_rng(11), 30
+    panel, strengths = random.normal(size=(1500, 1)), {2019: -0.5, 2020: 0.5}
+    items, exam, answers = [], [], []
+    for year, strength in strengths.items():
+        a, b = random.uniform(1.2, 2.2, size), np.linspace(-1.5, 1.5, size) + strength
+        ability = np.vstack([panel, random.normal(strength, 1, (3000, 1))])
+        chance = 0.17 + 0.83 / (1 + np.exp(-a * (ability - b)))
+        marks = np.where(random.random(chance.shape) < chance, "A", "B")
+        exam += [candidate(1, year, **maths("".join(m), "A" * size)) for m in marks[len(panel) :]]
+        items += [item(str(place + 1), f"{year}-{place}", year) for place in range(size)]
+        for sheet, place in np.argwhere(random.random((len(panel), size)) < 0.3).tolist():
+            shown = {"sheet_id": sheet, "sg_area": "MT", "co_item": f"{year}-{place}"}
+            answers.append({**shown, "tx_resposta": marks[sheet, place], "tx_gabarito": "A"})
+    odd = [answers[0], answers[1] | {"tx_resposta": None}, answers[2] | {"tx_gabarito": "X"}]
+
+    tables = {"exam_candidates": exam, "exam_items": items, "linking_answers": answers + odd}
+    found = item_year_linking(spark, write_tables(tmp_path, **tables)).toPandas()
+    assert found["panel_responses"].sum() == len(answers)
+    assert found["mean_ability"].tolist() == pytest.approx(list(strengths.values()), abs=0.1)
+    assert found["ability_deviation"].tolist() == pytest.approx([1, 1], abs=0.15)
