@@ -16,9 +16,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from lakemart.llm.batches import binary_array, row_chunks, run_starts
+from lakemart.llm.frames import shuffle_partitions
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -26,7 +27,7 @@ SPANS = "array<struct<start: int, end: int>>"
 Rule = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _DOC, _PLACE, _HASH = range(3)
-_BUNDLES = "bucket long, width int, content binary"
+_BUNDLES = "bucket int, width int, content binary"
 _CHUNK_BYTES = 2 << 20
 _ROWS_PER_MERGE = 1 << 19
 # 2^64 divided by the golden ratio, which scatters consecutive ids.
@@ -97,8 +98,13 @@ def marked_spans(
 
     # A retried task must cut the same stretches, in whatever order its rows arrive.
     sent = texts.sortWithinPartitions("doc_id", "version").mapInArrow(send, _BUNDLES)
-    marks = sent.groupBy("bucket").applyInArrow(settle, _BUNDLES)
-    return marks.groupBy("bucket").applyInArrow(gather, f"doc_id long, version int, spans {SPANS}")
+    marks = _by_bucket(sent).applyInArrow(settle, _BUNDLES)
+    return _by_bucket(marks).applyInArrow(gather, f"doc_id long, version int, spans {SPANS}")
+
+
+def _by_bucket(bundles: DataFrame) -> GroupedData:
+    """Buckets are few and alike in size, so they are dealt to the tasks in turn, not by hash."""
+    return bundles.repartitionById(shuffle_partitions(bundles), "bucket").groupBy("bucket")
 
 
 def _by_hash(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,7 +131,7 @@ def _bundles(rows: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch
     order = by_document[np.argsort(targets[by_document], kind="stable")]
     starts, width = run_starts(targets[order]), rows.shape[1]
     content = binary_array(rows.take(order, axis=0), np.append(starts, len(rows)) * width * 8)
-    bucket, widths = targets[order[starts]].astype(np.int64), np.full(len(starts), width, np.int32)
+    bucket, widths = targets[order[starts]].astype(np.int32), np.full(len(starts), width, np.int32)
     return pa.record_batch({"bucket": bucket, "width": widths, "content": content})
 
 

@@ -12,7 +12,6 @@ steps. Windows that overlap join up to the whole passage.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -53,7 +52,8 @@ def drop_repeated_passages(
     cover = difference_cover(period)
     texts = fields.texts(docs).where("doc_id IS NOT NULL")
     size = texts.agg(F.sum(F.length("body"))).first()[0] or 0
-    buckets = max(shuffle_partitions(docs), math.ceil(size / _TEXT_BYTES_PER_BUCKET))
+    tasks = shuffle_partitions(docs)
+    buckets = tasks * (size // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
 
     def anchors(chunk: pa.RecordBatch) -> np.ndarray:
         words, length = Words(chunk["body"].to_pylist()), window - period + 1
