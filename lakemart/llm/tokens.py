@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +30,8 @@ _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 _BRACKETED = re.compile(r"<[^\s.,]+>")
 # Byte-level vocabularies write a visible byte as itself, and number the others on from 256.
 _INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_CHARS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+_BYTE_CHARS = np.arange(256, dtype="<u2")
+_BYTE_CHARS[_INVISIBLE] = 256 + np.arange(len(_INVISIBLE))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -86,7 +88,6 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_by_word(self._tokenizer)
-        self._merge = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
         self._held = 0
 
@@ -100,7 +101,7 @@ class WordEncoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_pylist()).take(words.indices)
+        encoded = self._ids_of(_as_list(words.dictionary)).take(words.indices)
         by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), encoded)
         joined = pc.binary_join(by_text, b"")
         counts = pc.binary_length(joined).to_numpy().astype(np.int64) // _ID_BYTES
@@ -109,21 +110,36 @@ class WordEncoder:
     def _ids_of(self, words: Sequence[bytes]) -> pa.Array:
         if self._held > _MEMORY_BYTES:
             self._known, self._held = {}, 0
-        known = self._known.get
-        return pa.array([known(word) or self._learn(word) for word in words], pa.binary())
-
-    def _learn(self, word: bytes) -> bytes:
-        if self._by_word and _PLAIN_WORD.fullmatch(word):
-            # Nothing would split such a word further, so it goes straight to the merges.
-            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_CHARS))]
-        else:
-            text = word.decode(errors="replace")
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        encoded = self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        self._held += len(word) + len(encoded) + _ENTRY_BYTES
+        encoded = list(map(self._known.get, words))
+        places = [place for place, ids in enumerate(encoded) if ids is None]
+        for place, ids in zip(places, self._learn([words[place] for place in places])):
+            encoded[place] = ids
+        return pa.array(encoded, pa.binary())
+
+    def _learn(self, words: Sequence[bytes]) -> list[bytes]:
+        data = np.frombuffer(b"".join(words), np.uint8)
+        spelled = _BYTE_CHARS[data].tobytes().decode("utf-16-le")
+        spans = pairwise(accumulate(map(len, words), initial=0))
+        merge, id_of, ids, ends = self._tokenizer.model.tokenize, attrgetter("id"), [], [0]
+        for word, (start, end) in zip(words, spans):
+            if self._by_word and _PLAIN_WORD.fullmatch(word):
+                # Nothing would split such a word further, so it goes straight to the merges.
+                ids += map(id_of, merge(spelled[start:end]))
+            else:
+                text = word.decode(errors="replace")
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            ends.append(len(ids))
+        encoded = _as_list(binary_array(np.array(ids, "<u4"), np.array(ends) * _ID_BYTES))
+        self._known.update(zip(words, encoded))
+        self._held += len(spelled) + _ID_BYTES * len(ids) + _ENTRY_BYTES * len(words)
         return encoded
 
 
+def _as_list(values: pa.Array) -> list[bytes]:
+    # For short values, this is ten times as fast as `to_pylist`.
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _encodes_by_word(tokenizer: Tokenizer) -> bool:
     if tokenizer.normalizer or not tokenizer.pre_tokenizer:
         return False
@@ -138,7 +154,7 @@ def _encodes_by_word(tokenizer: Tokenizer) -> bool:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark each space or line feed after a visible character, and each stop after a letter."""
+    """Mark where a word ends: before a blank or stop behind it, and after a lone line feed."""
 
     def follows(length: int, low: int, high: int) -> np.ndarray:
         """Whether the character before has this many bytes, the first of them in the range."""
@@ -147,6 +163,8 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
         return found
 
     after_visible = follows(1, 0x21, 0x7E) | follows(2, 0xC3, 0xDF) | follows(3, 0xE4, 0xEF)
-    is_blank = (data == ord(" ")) | (data == ord("\n"))
-    is_stop = (data == ord(".")) | (data == ord(","))
-    return is_blank & after_visible | is_stop & follows(1, ord("a"), ord("z"))
+    after_letter = follows(1, ord("a"), ord("z")) | follows(2, 0xC3, 0xC3) & follows(1, 0x9F, 0xB6)
+    breaks_line = after_visible & (data == ord("\n"))
+    ends = breaks_line | after_visible & (data == ord(" "))
+    ends[1:] |= breaks_line[:-1] & (data[1:] >= ord("A")) & (data[1:] <= ord("z"))
+    return ends | after_letter & ((data == ord(".")) | (data == ord(",")))

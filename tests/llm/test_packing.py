@@ -18,7 +18,7 @@ from tests.llm.samples import ODD_TEXTS, assert_columns_kept, corpus, prose, wit
 from tests.support import table_of, tuples_of
 
 BYTE_BPE = "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t\r.,'sl1é×ß日😀 　\x85\x1c", "  ", "the", "'re", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'sl1é×÷ß_日😀 　\x85\x1c", "  ", "the", "'re", "<|endoftext|>"]
 
 
 @cache
