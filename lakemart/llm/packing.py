@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.bin_completion import pack_sizes
-from lakemart.llm.frames import place_rows, ranked
+from lakemart.llm.frames import place_rows, ranked, shuffle_partitions
 
 
 def pack(
@@ -39,7 +39,8 @@ def pack(
         groups = max(1, math.ceil(count / group_pieces))
         return (
             ranked(sizes, "content", "serial")
-            .select("serial", "size", "rank", (F.col("rank") % groups).alias("group"))
+            .select("serial", "size", "rank", (F.col("rank") % groups).cast("int").alias("group"))
+            .repartitionById(min(groups, shuffle_partitions(sizes)), "group")
             .groupBy("group")
             .applyInArrow(
                 lambda group: _pack_group(group, capacity, search_steps),
