@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from lakemart.llm.batches import offsets_of, row_chunks, run_starts, text_chunks
 from lakemart.llm.corpus import Fields, utf8
 from lakemart.llm.frames import conclude, hash_sample
+from lakemart.session import cached
 
 _HASH_BITS = 22
 _HASHES = 1 << _HASH_BITS
@@ -110,7 +111,8 @@ def fit_toxicity(
     regression = LogisticRegression(
         regParam=penalty / (toxic + clean), standardization=False, tol=1e-4, maxIter=100
     )
-    fitted = regression.fit(_feature_vectors(examples, vocabulary))
+    with cached(_feature_vectors(examples, vocabulary)) as features:
+        fitted = regression.fit(features)
     return ToxicityModel(vocabulary, fitted.coefficients.toArray(), fitted.intercept)
 
 
