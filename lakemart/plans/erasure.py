@@ -23,7 +23,7 @@ def erase_candidates(lake: Lake, listed: DataFrame, labels: CodeLists) -> None:
     of such a year are made again from the records that stay. Dimension rows go with their last
     fact. Silver comes last, so a run that stopped in gold is finished by repeating it.
 
-    Bronze files are the record of what was delivered, and are left as they are.
+    Bronze files, the quarantine, and the tables of upserts and streams are left as they are.
     """
     leaving = materialize(listed.selectExpr("nu_ano AS ano_prova", "nu_inscricao").distinct())
     exam = lake.read_complete(silver.EXAM)
