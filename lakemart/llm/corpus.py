@@ -51,9 +51,10 @@ class Fields:
         return docs.select(doc_id.alias("doc_id"), version.alias("version"), body, *more)
 
     def annotate(
-        self, docs: DataFrame, findings: DataFrame, results: Callable[
-            [Column], Mapping[str, Column]
-        ]
+        self,
+        docs: DataFrame,
+        findings: DataFrame,
+        results: Callable[[Column], Mapping[str, Column]],
     ) -> DataFrame:
         """Add the columns that `results` derives from each document's row of `findings`.
 

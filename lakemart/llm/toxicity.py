@@ -2,7 +2,10 @@
 
 An n-gram's feature is the log of how much likelier toxic texts are to contain it than clean ones. A
 penalised logistic regression on these trusts naive Bayes where labels are scarce, and corrects it
-where they are not. Only presence counts, so a long text does not dilute an insult.
+where they are not.
+
+Presence comes first, so a long text does not dilute an insult. Some n-grams, though, turn up now
+and then in any long text. Where it says more that one is frequent or recurs, that is a feature too.
 """
 
 from __future__ import annotations
@@ -19,15 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakemart.llm.batches import offsets_of, row_chunks, run_starts, text_chunks
+from lakemart.llm.batches import row_chunks, run_starts, text_chunks
 from lakemart.llm.corpus import Fields, utf8
 from lakemart.llm.frames import conclude, hash_sample
 from lakemart.session import cached
 
 _HASH_BITS = 22
 _HASHES = 1 << _HASH_BITS
-_HASHES_PER_BLOCK = 1 << 16
+# A feature is a hashed n-gram and a degree: present, frequent or recurring.
+_DEGREES = 3
+_FEATURES_PER_BLOCK = _DEGREES << 16
+# Frequent is once in so many characters. Recurring is twice or more, and once in so many.
+_FREQUENT_CHARS = 500
+_RECURRING_CHARS = 2000
 _CHUNK_CHARS = 1 << 16
+_COUNTED_BYTES = 1 << 17
 _EXAMPLES_PER_TASK = 5000
 # An odd multiplier that mixes well: 2^32 divided by the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
@@ -37,22 +46,23 @@ _PLAIN = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashed n-grams that a model knows, and their log-count ratios."""
+    """The features that a model knows, in ascending order, and their log-count ratios."""
 
     sizes: tuple[int, ...]
-    hashes: np.ndarray
+    features: np.ndarray
     ratios: np.ndarray
 
     def lookup(self) -> np.ndarray:
-        """Whether each possible hash is known."""
+        """Whether each possible hash of an n-gram has a feature."""
         known = np.zeros(_HASHES, bool)
-        known[self.hashes] = True
+        known[self.features // _DEGREES] = True
         return known
 
     def present(self, texts: Sequence[bytes], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted pairs of a text and the place of a known n-gram that it contains."""
-        owners, hashes = _distinct_ngrams(texts, self.sizes, known)
-        return owners, np.searchsorted(self.hashes, hashes)
+        """The sorted pairs of a text and the place of a known feature that it has."""
+        owners, features = _features(texts, self.sizes, known)
+        listed = np.isin(features, self.features)
+        return owners[listed], np.searchsorted(self.features, features[listed])
 
 
 @dataclass(frozen=True)
@@ -86,7 +96,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    ngram_sizes: Sequence[int] = (4, 5, 6, 7),
+    ngram_sizes: Sequence[int] = range(4, 11),
     max_features: int = 2000,
     penalty: float = 1.0,
     max_examples: int = 200_000,
@@ -95,7 +105,7 @@ def fit_toxicity(
     """Train on the documents whose id has a `label` of 0 or 1 in `labels`.
 
     Of more than `max_examples` such ids, a sample of that many is taken by a hash of the id. The
-    n-grams that tell most about the label are kept: `max_features`, but no more than examples.
+    features that tell most about the label are kept: `max_features`, but no more than examples.
 
     Rows without an id or a label teach nothing. An id with both labels is toxic, and repeated rows
     count once. Without a toxic example every text scores 0, and with nothing else 1.
@@ -104,7 +114,7 @@ def fit_toxicity(
     examples = _examples(docs, labels, label, max_examples, fields)
     toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     vocabulary = _vocabulary(examples, sizes, toxic, clean, min(max_features, toxic + clean))
-    if not len(vocabulary.hashes):
+    if not len(vocabulary.features):
         prior = np.log(toxic / clean) if toxic and clean else np.inf if toxic else -np.inf
         return ToxicityModel(vocabulary, np.empty(0), prior)
     # Standardising the features would undo their scaling by the ratios.
@@ -145,37 +155,41 @@ def _examples(
 def _vocabulary(
     examples: DataFrame, sizes: tuple[int, ...], toxic: int, clean: int, max_features: int
 ) -> Vocabulary:
-    """Count the texts of each class that contain an n-gram, and keep the best by chi-square."""
+    """Count the texts of each class that have a feature, and keep the best by chi-square."""
     if not toxic or not clean:
         return Vocabulary(sizes, np.empty(0, np.int64), np.empty(0))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros(2 * _HASHES, np.int32)
-        for chunk in row_chunks(batches):
-            owners, hashes = _distinct_ngrams(chunk["body"].to_pylist(), sizes)
-            np.add.at(texts, 2 * hashes + (chunk["label"].to_numpy() == 1)[owners], np.int32(1))
-        for block, counts in enumerate(texts.reshape(-1, 2 * _HASHES_PER_BLOCK)):
-            seen = np.flatnonzero(counts).astype(np.int32)
-            yield pa.record_batch({"block": [block], "seen": [seen], "texts": [counts[seen]]})
+        texts = np.zeros(2 * _DEGREES * _HASHES, np.int32)
+        for chunk in row_chunks(batches, _COUNTED_BYTES):
+            owners, features = _features(chunk["body"].to_pylist(), sizes)
+            np.add.at(texts, 2 * features + (chunk["label"].to_numpy() == 1)[owners], np.int32(1))
+        for block, counts in enumerate(texts.reshape(-1, 2 * _FEATURES_PER_BLOCK)):
+            packed = pa.compress(counts, "zstd", asbytes=True)
+            yield pa.record_batch({"block": [block], "texts": [packed]})
 
     def rate(parts: pa.Table) -> pa.Table:
-        seen, texts = (parts[name].combine_chunks().flatten() for name in ("seen", "texts"))
-        in_clean, in_toxic = np.bincount(seen, texts, 2 * _HASHES_PER_BLOCK).reshape(-1, 2).T
+        texts = np.zeros(2 * _FEATURES_PER_BLOCK, np.int32)
+        for packed in parts["texts"].to_pylist():
+            texts += np.frombuffer(pa.decompress(packed, texts.nbytes, "zstd"), np.int32)
+        in_clean, in_toxic = texts.reshape(-1, 2).T.astype(float)
         having = in_clean + in_toxic
         spread = np.maximum(having * (toxic + clean - having), 1)
         merit = (in_toxic * clean - in_clean * toxic) ** 2 / spread
+        by_ngram = merit.reshape(-1, _DEGREES)
+        by_ngram[:, 1:] *= by_ngram[:, 1:] > by_ngram[:, :1]
         # Smoothing by the classes' shares leaves the ratio of an unseen n-gram at 0.
         share = toxic / (toxic + clean)
         ratio = np.log((in_toxic + share) / toxic) - np.log((in_clean + 1 - share) / clean)
         best = np.argsort(-merit, kind="stable")[: min(max_features, np.count_nonzero(merit))]
-        hashes = parts["block"][0].as_py() * _HASHES_PER_BLOCK + best
-        return pa.table({"hash": hashes, "merit": merit[best], "ratio": ratio[best]})
+        features = parts["block"][0].as_py() * _FEATURES_PER_BLOCK + best
+        return pa.table({"feature": features, "merit": merit[best], "ratio": ratio[best]})
 
-    counts = examples.mapInArrow(count, "block long, seen array<int>, texts array<int>")
-    rated = counts.groupBy("block").applyInArrow(rate, "hash long, merit double, ratio double")
-    kept = sorted(rated.orderBy(F.desc("merit"), "hash").limit(max_features).collect())
-    hashes = np.array([row.hash for row in kept], np.int64)
-    return Vocabulary(sizes, hashes, np.array([row.ratio for row in kept]))
+    counts = examples.mapInArrow(count, "block long, texts binary")
+    rated = counts.groupBy("block").applyInArrow(rate, "feature long, merit double, ratio double")
+    kept = sorted(rated.orderBy(F.desc("merit"), "feature").limit(max_features).collect())
+    features = np.array([row.feature for row in kept], np.int64)
+    return Vocabulary(sizes, features, np.array([row.ratio for row in kept]))
 
 
 def _feature_vectors(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -190,7 +204,7 @@ def _feature_vectors(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             offsets = np.searchsorted(owners, np.arange(len(chunk) + 1))
             sparse = [
                 np.zeros(len(chunk), np.int8),
-                np.full(len(chunk), len(vocabulary.hashes), np.int32),
+                np.full(len(chunk), len(vocabulary.features), np.int32),
                 pa.ListArray.from_arrays(offsets, features.astype(np.int32), parts[2].type),
                 pa.ListArray.from_arrays(offsets, vocabulary.ratios[features], parts[3].type),
             ]
@@ -200,26 +214,43 @@ def _feature_vectors(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return examples.mapInArrow(vectorize, schema)
 
 
-def _distinct_ngrams(
+def _features(
     texts: Sequence[bytes], sizes: Sequence[int], known: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted pairs of a text and the hash of an n-gram in it, of all hashes or the known."""
+    """The sorted pairs of a text and a feature that it has, of all n-grams or the known."""
     plain = [f" {text.translate(_PLAIN).decode(errors='replace').lower()} " for text in texts]
-    ends = offsets_of([len(text) for text in plain])[1:]
-    characters = np.frombuffer("".join(plain).encode("utf-32-le"), "<u4")
-    owner_at = np.repeat(np.arange(len(plain), dtype=np.int32), np.diff(ends, prepend=0))
-    found = [np.empty(0, np.int64)]
+    owners, hashes, counts = count_ngrams(plain, sizes, known)
+    spacing = np.array([len(text) for text in plain])[owners] / counts
+    degrees = counts > 0, spacing <= _FREQUENT_CHARS, (counts > 1) & (spacing <= _RECURRING_CHARS)
+    rows, degree = np.nonzero(np.column_stack(degrees))
+    return owners[rows], hashes[rows] * _DEGREES + degree
+
+
+def count_ngrams(
+    texts: Sequence[str], sizes: Sequence[int], known: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted pairs of a text and the hash of an n-gram in it, and how often each occurs."""
+    characters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    owner_at = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in texts])
+    tallies = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     for start in range(0, len(characters), _CHUNK_CHARS):
         stretch = slice(start, start + _CHUNK_CHARS + sizes[-1] - 1)
-        found.append(_distinct(_ngram_keys(characters[stretch], owner_at[stretch], sizes, known)))
-    keys = _distinct(found, "stable")
-    return keys >> _HASH_BITS, keys % _HASHES
+        found = _ngram_keys(characters[stretch], owner_at[stretch], sizes, known)
+        tallies.append(np.unique(np.concatenate(list(found)), return_counts=True))
+    keys, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    keys = keys[order[starts]]
+    return keys >> _HASH_BITS, keys % _HASHES, np.add.reduceat(counts[order], starts)
 
 
 def _ngram_keys(
     characters: np.ndarray, owners: np.ndarray, sizes: Sequence[int], known: np.ndarray | None
 ) -> Iterator[np.ndarray]:
-    """For each size, the n-grams with no space but at their ends, as text number and hash."""
+    """For each size, the n-grams with no space but at their ends, as text number and hash.
+
+    Those that start beyond the length of a chunk are left to the next one.
+    """
     state = np.zeros(len(characters) + 1, np.uint32)
     in_word, unbroken = characters != ord(" "), np.ones(len(characters), bool)
     for size in range(1, sizes[-1] + 1):
@@ -228,11 +259,7 @@ def _ngram_keys(
         if size in sizes:
             hashes, first = state >> 32 - _HASH_BITS, owners[: len(state)]
             wanted = unbroken & (first == owners[size - 1 :])
+            wanted[_CHUNK_CHARS:] = False
             if known is not None:
                 wanted &= known.take(hashes)
             yield first[wanted].astype(np.int64) << _HASH_BITS | hashes[wanted]
-
-
-def _distinct(parts: Iterable[np.ndarray], kind: str | None = None) -> np.ndarray:
-    keys = np.sort(np.concatenate(list(parts)), kind=kind)
-    return keys[run_starts(keys)]

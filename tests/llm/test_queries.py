@@ -40,4 +40,4 @@ def test_toxicity_holds_on_held_out_documents(spark):
     rows = scores[scores.held_out].merge(sample("labels", "sf0.1").to_pandas())
     caught = (rows.predicted & rows.toxic).sum()
     assert scores.score.between(0, 1).all()
-    assert caught >= 0.9 * rows.predicted.sum() and caught >= 0.75 * rows.toxic.sum()
+    assert caught >= 0.97 * rows.predicted.sum() and caught >= 0.88 * rows.toxic.sum()

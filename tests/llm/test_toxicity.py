@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 
-from lakemart.llm.toxicity import drop_toxic, fit_toxicity
+from lakemart.llm.toxicity import count_ngrams, drop_toxic, fit_toxicity
 from tests.llm.samples import LONG, ODD_TEXTS, assert_columns_kept, corpus, prose
 from tests.support import evaluate, table_of
 
@@ -40,6 +41,26 @@ def test_features_are_log_count_ratios(model):
     assert model.vocabulary.ratios.max() == pytest.approx(ratio)
 
 
+def test_a_word_that_long_clean_texts_hold_counts_only_where_it_is_dense(spark):
+    dense = [(n, f"{prose(n, 40, 60)} grubble grubble") for n in range(60)]
+    sparse = [(n, f"{prose(n, 2000, 60)} grubble") for n in range(60, 200)]
+    without = [(n, prose(n, 40, 60)) for n in range(200, 400)]
+    marks = labels(spark, [(n, int(n < 60)) for n in range(400)])
+    fitted = fit_toxicity(corpus(spark, dense + sparse + without), marks, max_features=60)
+    unseen = [f"{prose('short', 30, 60)} grubble, grubble", f"grubble {prose('long', 3000, 60)}"]
+    toxic, clean = evaluate(spark, fitted.score("text"), "text string", zip(unseen))
+    assert clean < 0.1 and toxic > 0.8
+
+
+def test_ngrams_are_counted_once_across_the_chunks_of_a_long_text():
+    texts = [" ab abc ", f" {prose('counted', 60_000, 40)} ", "  "]
+    owners, _, counts = count_ngrams(texts, (2, 4))
+    for number, text in enumerate(texts):
+        ngrams = (text[at : at + size] for size in (2, 4) for at in range(len(text) - size + 1))
+        expected = Counter(ngram for ngram in ngrams if " " not in ngram[1:-1])
+        assert sorted(counts[owners == number]) == sorted(expected.values())
+
+
 def test_only_toxic_rows_go(spark, model):
     result = drop_toxic(corpus(spark, [*ODD_TEXTS, (1, "snorgle"), (None, "zaxxit")]), model)
     assert result.count() == len(ODD_TEXTS)
