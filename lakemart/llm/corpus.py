@@ -18,10 +18,15 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<name>.parquet`. Unless set otherwise, texts then reach Python 4 MB at a time."""
+    """Read `<name>.parquet` of a folder."""
+    return read_corpus(spark, f"{folder}/{name}.parquet")
+
+
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet. Unless set otherwise, texts then reach Python 4 MB at a time."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(path)
 
 
 def utf8(text: Column | str) -> Column:

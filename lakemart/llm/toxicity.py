@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from lakemart.llm.batches import row_chunks, run_starts, text_chunks
 from lakemart.llm.corpus import Fields, utf8
 from lakemart.llm.frames import conclude, hash_sample
-from lakemart.session import cached
+from lakemart.session import cached, small_table
 
 _HASH_BITS = 22
 _HASHES = 1 << _HASH_BITS
@@ -38,6 +38,10 @@ _RECURRING_CHARS = 2000
 _CHUNK_CHARS = 1 << 16
 _COUNTED_BYTES = 1 << 17
 _EXAMPLES_PER_TASK = 5000
+_STORED_MODEL = (
+    "sizes array<int>, features array<long>, ratios array<double>, weights array<double>, "
+    "intercept double"
+)
 # An odd multiplier that mixes well: 2^32 divided by the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
 # ASCII punctuation and white space all read as a space, so a word looks the same everywhere.
@@ -73,6 +77,18 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        sizes, *arrays, intercept = spark.read.schema(_STORED_MODEL).parquet(path).first()
+        features, ratios, weights = map(np.array, arrays, (np.int64, float, float))
+        return cls(Vocabulary(tuple(sizes), features, ratios), weights, intercept)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one row in a new folder, so that later corpora are judged alike."""
+        arrays = self.vocabulary.features, self.vocabulary.ratios, self.weights
+        row = self.vocabulary.sizes, *(array.tolist() for array in arrays), self.intercept
+        small_table(spark, [row], _STORED_MODEL).write.parquet(path)
+
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null scores like an empty text."""
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from lakemart.llm.toxicity import count_ngrams, drop_toxic, fit_toxicity
+from lakemart.llm.toxicity import ToxicityModel, count_ngrams, drop_toxic, fit_toxicity
 from tests.llm.samples import LONG, ODD_TEXTS, assert_columns_kept, corpus, prose
 from tests.support import evaluate, table_of
 
@@ -61,6 +61,16 @@ def test_ngrams_are_counted_once_across_the_chunks_of_a_long_text():
         assert sorted(counts[owners == number]) == sorted(expected.values())
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    untaught = fit_toxicity(corpus(spark, []), labels(spark, []))
+    texts = [(None,), ("snorgle",), (prose("stored", 50),)]
+    for name, fitted in {"taught": model, "untaught": untaught}.items():
+        fitted.write(spark, str(tmp_path / name))
+        both = fitted, ToxicityModel.read(spark, str(tmp_path / name))
+        before, after = (evaluate(spark, one.score("text"), "text string", texts) for one in both)
+        assert before == after
+
+
 def test_only_toxic_rows_go(spark, model):
     result = drop_toxic(corpus(spark, [*ODD_TEXTS, (1, "snorgle"), (None, "zaxxit")]), model)
     assert result.count() == len(ODD_TEXTS)
