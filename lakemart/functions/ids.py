@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ID_CHARS = 64
+
 
 def surrogate_id(parts: Iterable[Column | str], seed: str, separator: str = "") -> Column:
     """The SHA-256, in hex, of the parts as text followed by the seed; nulls count as empty.

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024**2
+VALUE_OVERHEAD = 16
 # A key is hot if it holds more than this share of the rows, and more than this many.
 HOT_SHARE = 0.001
 HOT_ROWS = 50
 
+HotKeys = Callable[[], list[int]]
+
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that is small by its nature, and fail rather than fetch part of it."""
@@ -22,9 +25,19 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The size of a table in memory: every value as text, plus its offset and padding."""
-    sizes = (f"coalesce(octet_length(string(`{name}`)), 0) + 16L" for name in rows.columns)
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    """The size of a table in memory."""
+    return sum(column_bytes(rows))
+
+
+def column_bytes(rows: DataFrame) -> list[int]:
+    """The size of each column in memory: every value as text, plus its offset and padding."""
+    sizes = (f"coalesce(octet_length(string(`{name}`)), 0L)" for name in rows.columns)
+    totals = [f"coalesce(sum({size} + {VALUE_OVERHEAD}), 0)" for size in sizes]
+    return list(rows.selectExpr(*totals).first())
+
+
+def fits_broadcast(size: int) -> bool:
+    return size <= BROADCAST_BYTES
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -42,17 +55,18 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    origin: DataFrame | None = None,
+    find_hot: HotKeys | None = None,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a lookup table without sending a hot key to a single task.
 
-    The lookup is measured first, so pass a stored or materialized table. A small one is broadcast,
-    and a large one goes through `salted_join`.
+    Unless `lookup_bytes` bounds its size, the lookup is measured first, so pass a stored or
+    materialized table. A small one is broadcast, and a large one goes through `salted_join`.
     """
     _check_kind(how)
-    if measured_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(measured_bytes(lookup) if lookup_bytes is None else lookup_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, origin)
+    return salted_join(rows, lookup, keys, how, find_hot)
 
 
 def salted_join(
@@ -60,16 +74,16 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    origin: DataFrame | None = None,
+    find_hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join by a shuffle that deals the rows of each hot key over all tasks.
 
-    Only the lookup rows of those keys are repeated. To find them, `rows` is read once more, or in
-    its place an `origin` that holds the same keys and is cheaper to read.
+    Only the lookup rows of those keys are repeated. To find them, `rows` is read once more,
+    unless `find_hot` has a cheaper way to their `hot_key_hashes`.
     """
     _check_kind(how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows if origin is None else origin, keys))
+    is_hot = F.xxhash64(*keys).isin(find_hot() if find_hot else hot_key_hashes(rows, keys))
     # Salting by task, unlike by content, also spreads identical rows, and a retry repeats it.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

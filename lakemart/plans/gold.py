@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.counting import count_equal, sum_columns
-from lakemart.functions.ids import surrogate_id
+from lakemart.functions.ids import ID_CHARS, surrogate_id
 from lakemart.layouts import (
     AREAS,
     PRESENCE,
@@ -20,12 +20,14 @@ from lakemart.layouts import (
     CensusLayout,
     starting_with,
 )
+from lakemart.operators.joins import VALUE_OVERHEAD, column_bytes, fits_broadcast, hot_key_hashes
 from lakemart.operators.star import Dimension
 from lakemart.operators.structure import flatten
 from lakemart.plans import silver
 from lakemart.session import run_together
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table
+from lakemart.sources.statistics import Statistics, keep_statistics, read_with_statistics
 
 FACT = Table("gold", "enem-fact", ("ano_prova",))
 PROFILES = Table("gold", "enem-dimension-participante")
@@ -163,9 +165,39 @@ def build_city_years(lake: Lake, labels: CodeLists) -> None:
 
 
 def build(lake: Lake, labels: CodeLists) -> None:
-    """Overwrite all four gold tables."""
-    jobs = [partial(build_star, lake, labels), partial(build_city_years, lake, labels)]
-    run_together(lake.spark, jobs)
+    """Overwrite all four gold tables, and measure the star for the reports."""
+
+    def measured_star() -> None:
+        build_star(lake, labels)
+        measure_star(lake)
+
+    run_together(lake.spark, [measured_star, partial(build_city_years, lake, labels)])
+
+
+def measure_star(lake: Lake) -> None:
+    """Note what every report would otherwise scan the star for before it can join.
+
+    These are the sizes of the dimensions and, for those too large to broadcast, the hot ids of the
+    facts. Once a table changes, reports measure it themselves until this is called again.
+    """
+    large: list[str] = []
+
+    def sizes(key: str, rows: DataFrame) -> Statistics:
+        by_column = dict(zip(rows.columns, column_bytes(rows)))
+        if not fits_broadcast(sum(by_column.values())):
+            large.append(key)
+        # All ids have the same length, which saves counting the rows.
+        count = by_column[key] // (ID_CHARS + VALUE_OVERHEAD)
+        return {name: {"bytes": size, "rows": count} for name, size in by_column.items()}
+
+    def hot_ids(facts: DataFrame) -> Statistics:
+        return {key: {"hot": hot_key_hashes(facts, [key])} for key in large}
+
+    def measure(table: Table) -> None:
+        keep_statistics(lake, table, partial(sizes, DIMENSIONS[table].id_column))
+
+    run_together(lake.spark, [partial(measure, table) for table in DIMENSIONS])
+    keep_statistics(lake, FACT, hot_ids)
 
 
 def add_year(lake: Lake, labels: CodeLists, year: str) -> None:
@@ -200,4 +232,4 @@ def register_stored(lake: Lake) -> None:
     """Register the gold tables that a lake holds, and withdraw the names of those that it lacks."""
     for table in TABLES:
         lake.spark.catalog.dropTempView(view_name(table))
-    register({table: lake.read_complete(table) for table in TABLES if lake.schema(table)})
+    register({table: read_with_statistics(lake, table) for table in TABLES if lake.schema(table)})

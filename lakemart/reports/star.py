@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.recoding import recode
-from lakemart.operators.joins import lookup_join
+from lakemart.operators.joins import VALUE_OVERHEAD, hot_key_hashes, lookup_join
 from lakemart.plans import gold
 from lakemart.reports.overall import FACT_SCORES, by_mean, by_quantile
 from lakemart.sources.labels import CodeLists
@@ -60,12 +60,15 @@ def answer_report(spark: SparkSession, report: AnswerReport, labels: CodeLists)
     """The overall score by year and group of answers, without those who gave no listed answer."""
     dimension = gold.HOUSEHOLD_DIMENSION
     answer = dimension.attributes[report.question]
-    groups = (
-        spark.table(gold.view_name(gold.HOUSEHOLDS))
-        .dropna(subset=answer)
-        .select(dimension.id_column, report.group_of(answer, labels).alias(report.name))
-    )
-    rows = lookup_join(spark.table(gold.view_name(gold.FACT)), groups, [dimension.id_column])
+    households = spark.table(gold.view_name(gold.HOUSEHOLDS))
+    size = {}
+    if count := households.schema[dimension.id_column].metadata.get("rows"):
+        widest = max(len(name.encode()) for name in (*report.groups.values(), report.otherwise))
+        size = {"bytes": count * (widest + VALUE_OVERHEAD)}
+    group = report.group_of(answer, labels).alias(report.name, metadata=size)
+    groups = households.dropna(subset=answer).select(dimension.id_column, group)
+    facts = spark.table(gold.view_name(gold.FACT))
+    rows = _join_dimension(facts, facts, groups, dimension.id_column)
     scores = _overall(rows, ["ano_prova", report.name], report.metric)
     return scores.withColumnRenamed("ano_prova", f"ano_prova_{report.name}")
 
@@ -85,13 +88,24 @@ def score_report(
         found = {name: held.attribute(name) for name in wanted if held.attribute(name)}
         if found:
             lookup = spark.table(gold.view_name(table)).select(held.id_column, *set(found.values()))
-            rows = lookup_join(rows, lookup, [held.id_column], origin=facts)
+            rows = _join_dimension(rows, facts, lookup, held.id_column)
             names.update(found)
     if unknown := [name for name in wanted if name not in names]:
         raise ValueError(f"No dimension has the attributes {unknown}")
     return _overall(rows, ["ano_prova", *dict.fromkeys(names[name] for name in wanted)], metric)
 
 
+def _join_dimension(rows: DataFrame, facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Join rows that stem from the facts, scanning only for what `gold.measure_star` left open."""
+
+    def hot_ids() -> list[int]:
+        noted = facts.schema[key].metadata
+        return noted["hot"] if "hot" in noted else hot_key_hashes(facts, [key])
+
+    sizes = [field.metadata.get("bytes") for field in lookup.schema]
+    return lookup_join(rows, lookup, [key], "inner", hot_ids, None if None in sizes else sum(sizes))
+
+
 def _overall(rows: DataFrame, keys: Sequence[str], metric: Metric) -> DataFrame:
     if metric == "mean":
         scores = by_mean(rows, keys, FACT_SCORES)

@@ -97,6 +97,33 @@ def test_a_report_is_the_same_over_salted_joins(spark, unbroken, monkeypatch):
     assert tuples_of(star.score_report(spark, "q002", "tipo_escola")) == broadcast
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_reports_on_a_measured_star_scan_nothing_in_advance(
+    spark, lake, small, monkeypatch, broadcast_bytes
+):
+    def reports():
+        gold.register_stored(lake)
+        with records_read(spark) as in_advance:
+            income = star.answer_report(spark, star.INCOME, small.labels)
+            general = star.score_report(spark, "q002", "tipo_escola")
+        return sum(in_advance), tuples_of(income), tuples_of(general)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
+    gold.write_star(lake, silver.rows_of(silver.EXAM, small), small.labels)
+    scanned, *expected = reports()
+    gold.measure_star(lake)
+    assert scanned > 0 and reports() == (0, *expected)
+
+    households = spark.table(gold.view_name(gold.HOUSEHOLDS))
+    noted = [field.metadata for field in households.schema]
+    assert sum(column["bytes"] for column in noted) == joins.measured_bytes(households)
+    assert noted[0]["rows"] == households.count()
+
+    lake.write(households.limit(1), gold.HOUSEHOLDS, "append")
+    assert reports()[0] > 0
+
+
 def test_published_tables_follow_the_lake_that_was_published_last(spark, lake, small, unbroken):
     statistics = gold_database_publish(spark, small.folder, "exams").collect()
     assert len(statistics) == 60
