@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import pytest
 
+from lakemart.registry import all_queries
 from lakemart.sources.lake import Lake
 from lakemart.sources.tables import DeliveredTables
 from tests.odd_rows import ODD_ROWS
-from tests.support import data_folder, start_session, write_tables
+from tests.support import data_folder, start_session, tuples_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,17 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"), "education")
 
 
+@pytest.fixture
+def result(spark, tmp_path_factory):
+    """The sorted rows of a query, over tables that hold nothing but the given rows."""
+
+    def run(name, **rows):
+        folder = write_tables(tmp_path_factory.mktemp(name), **rows)
+        return tuples_of(all_queries()[name](spark, folder))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small(spark):
     """The smallest sample delivery."""
