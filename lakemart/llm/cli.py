@@ -12,6 +12,12 @@ from lakemart.llm import recipe, warc
 from lakemart.llm.archive import Archive
 from lakemart.llm.corpus import read_corpus
 from lakemart.llm.embeddings import embedding_groups
+from lakemart.llm.fingerprints import (
+    entropy_precedence,
+    fingerprint,
+    read_precedence,
+    write_precedence,
+)
 from lakemart.llm.lines import drop_repeated_lines
 from lakemart.llm.mixing import Target, Tempered, mix, word_count
 from lakemart.llm.packing import pack, sequences
@@ -58,6 +64,17 @@ class Commands:
         """Group embeddings by cosine, and mark the one to keep of each group."""
         self._write(embedding_groups(self._input(), self.options.threshold))
 
+    def fingerprint(self) -> None:
+        """Write each document's similarity digest, and the ranking of windows that they rest on."""
+        docs, output = self._input(), self.options.output
+        if self.options.like:
+            precedence = read_precedence(self.spark, f"{self.options.like}/precedence")
+        else:
+            precedence = entropy_precedence(docs)
+        write_precedence(self.spark, precedence, f"{output}/precedence")
+        digests = docs.select("doc_id", fingerprint("text", precedence).alias("fingerprint"))
+        digests.write.parquet(f"{output}/digests")
+
     def mix(self) -> None:
         """Draw a sample whose words are shared out over sources, languages or topics as asked."""
         docs = self._input().withColumn("n_tokens", word_count("text"))
@@ -135,6 +152,9 @@ def build_parser() -> ArgumentParser:
     option = command(Commands.group_vectors)
     option("--threshold", type=float, default=0.9, help="least cosine of a link")
 
+    option = command(Commands.fingerprint)
+    option("--like", help="an earlier output, with whose digests these are to be comparable")
+
     option = command(Commands.mix)
     option("--targets", type=_targets, required=True, help=_targets.__doc__)
     option("--share", type=float, default=recipe.TOKEN_SHARE, help="share of all words to draw")

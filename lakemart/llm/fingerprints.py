@@ -13,12 +13,13 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm.batches import expand_ranges, offsets_of, text_chunks
 from lakemart.llm.corpus import utf8
 from lakemart.llm.rare_windows import ENTROPY_CLASSES, select_features, window_classes
+from lakemart.session import small_table
 
 _ADDRESS_BITS = 11
 _FILTER_BITS = 1 << _ADDRESS_BITS
@@ -49,6 +50,15 @@ def entropy_precedence(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.argsort(by_rarity)
 
 
+def write_precedence(spark: SparkSession, precedence: np.ndarray, path: str) -> None:
+    """Store a ranking of the entropy classes in a new folder."""
+    small_table(spark, [(precedence.tolist(),)], "ranks array<long>").write.parquet(path)
+
+
+def read_precedence(spark: SparkSession, path: str) -> np.ndarray:
+    return np.array(spark.read.parquet(path).first().ranks)
+
+
 def fingerprint(text: Column | str, precedence: np.ndarray) -> Column:
     """The digest of a whole text, in Base64. Equal texts have equal digests, and null is empty.
 

@@ -62,6 +62,14 @@ def test_group_vectors(run):
     assert column(run("group-vectors", vectors), "component_id", "vec_id") == [1, 2, 1]
 
 
+def test_a_later_corpus_gets_comparable_fingerprints(run):
+    shared = prose("shared", 400)
+    earlier = run("fingerprint", documents(shared, prose("other", 4000)))
+    later = run("fingerprint", documents(shared, prose("plain", 4000, 9)), "--like", earlier)
+    one, other = (column(folder / "digests", "fingerprint") for folder in (earlier, later))
+    assert one[0] == other[0] and one[1] != other[1]
+
+
 def test_mix_pack_and_shard(run):
     docs = documents(*[" a a a"] * 12, lang=["en", "de"] * 6, source=["web"] * 12)
     mixed = run("mix", docs, "--targets", '{"lang": {"de": 1}, "source": 0.5}', "--strict")
