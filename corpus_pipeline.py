@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to the packed tokens of training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of `documents`; further columns are left behind. What becomes of
@@ -50,8 +50,11 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in training sequences; a null or empty text is one token."""
-    return recipe.packing_plan(docs)
+    """Place the tokens of every row in training sequences; a null or empty text is one token.
+
+    The pieces keep their `ids`, which `packing.sequences` joins into one row per sequence.
+    """
+    return recipe.packed_pieces(docs)
 
 
 STAGES = [

@@ -51,7 +51,16 @@ def mixture(docs: DataFrame) -> DataFrame:
     return mix(docs.withColumns(described), MIXTURE, TOKEN_SHARE)
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Tokenize and pack the documents: each piece with its `ids`, their checksum and its place."""
+    return pack(_pieces(docs), SEQUENCE_TOKENS)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack the documents, with a checksum in place of each piece's ids."""
+    """A packing like `packed_pieces` that keeps only the checksums, and so shuffles no tokens."""
+    return pack(_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

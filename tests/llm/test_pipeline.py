@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lakemart.llm import recipe
+from lakemart.llm.tokens import tokenizer_file
 from tests.llm.samples import ODD_TEXTS, with_clashes
 from tests.support import data_folder, sample, table_of
 
@@ -28,6 +32,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_folder, tmp_p
     assert mixed.text.equals(trimmed.text[mixed.index])
     assert plan.groupby("sequence_id").length.sum().max() <= 2048
 
+    tokenizer = Tokenizer.from_file(tokenizer_file(recipe.TOKENIZER))
+    for doc_id, ids in plan.sort_values("piece").groupby("doc_id").ids:
+        *tokens, end = np.frombuffer(b"".join(ids), "<u4").tolist()
+        assert (tokenizer.decode(tokens), end) == (mixed.text[doc_id], recipe.END_ID)
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_odd_rows_and_none(spark, name, stage):
