@@ -2,7 +2,8 @@
 
 An n-gram's feature is the log of how much likelier toxic texts are to contain it than clean ones. A
 penalised logistic regression on these trusts naive Bayes where labels are scarce, and corrects it
-where they are not.
+where they are not. Every hashed n-gram takes part with a weight of its own, which is penalised the
+more, the likelier its ratio is to be chance.
 
 Presence comes first, so a long text does not dilute an insult. Some n-grams, though, turn up now
 and then in any long text. Where it says more that one is frequent or recurs, that is a feature too.
@@ -10,38 +11,51 @@ and then in any long text. Where it says more that one is frequent or recurs, th
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from lakemart.llm.batches import row_chunks, run_starts, text_chunks
+from lakemart.llm.batches import chunk_slices, offsets_of, row_chunks, run_starts, text_chunks
 from lakemart.llm.corpus import Fields, utf8
 from lakemart.llm.frames import conclude, hash_sample
-from lakemart.session import cached, small_table
+from lakemart.llm.regression import fit_logistic, probability
+from lakemart.session import cached
 
 _HASH_BITS = 22
 _HASHES = 1 << _HASH_BITS
 # A feature is a hashed n-gram and a degree: present, frequent or recurring.
 _DEGREES = 3
-_FEATURES_PER_BLOCK = _DEGREES << 16
+_FEATURES = _DEGREES * _HASHES
+# A feature's place in its block fits two bytes.
+_BLOCKS = 256
+_FEATURES_PER_BLOCK = _FEATURES // _BLOCKS
+# About the highest chi-square that chance alone gives one of so many features.
+_CHANCE_MERIT = 2 * math.log(_FEATURES)
 # Frequent is once in so many characters. Recurring is twice or more, and once in so many.
 _FREQUENT_CHARS = 500
 _RECURRING_CHARS = 2000
 _CHUNK_CHARS = 1 << 16
-_COUNTED_BYTES = 1 << 17
+_COUNTED_BYTES = 1 << 16
+_LISTED_BYTES = 1 << 22
+# So many examples times the features of a block fit four bytes.
+_LISTED_ROWS = 1 << 16
 _EXAMPLES_PER_TASK = 5000
+_MIN_HASHES = 15
+_MODEL_ARRAYS = ("features", "ratios", "weights")
 _STORED_MODEL = (
     "sizes array<int>, features array<long>, ratios array<double>, weights array<double>, "
     "intercept double"
 )
+# The examples that have features of a block, how many each has, and where in the block they lie.
+_LISTS = {"owners": np.int32, "lengths": np.uint16, "places": np.uint16}
 # An odd multiplier that mixes well: 2^32 divided by the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
 # ASCII punctuation and white space all read as a space, so a word looks the same everywhere.
@@ -56,18 +70,6 @@ class Vocabulary:
     features: np.ndarray
     ratios: np.ndarray
 
-    def lookup(self) -> np.ndarray:
-        """Whether each possible hash of an n-gram has a feature."""
-        known = np.zeros(_HASHES, bool)
-        known[self.features // _DEGREES] = True
-        return known
-
-    def present(self, texts: Sequence[bytes], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted pairs of a text and the place of a known feature that it has."""
-        owners, features = _features(texts, self.sizes, known)
-        listed = np.isin(features, self.features)
-        return owners[listed], np.searchsorted(self.features, features[listed])
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -79,67 +81,63 @@ class ToxicityModel:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> ToxicityModel:
-        sizes, *arrays, intercept = spark.read.schema(_STORED_MODEL).parquet(path).first()
-        features, ratios, weights = map(np.array, arrays, (np.int64, float, float))
-        return cls(Vocabulary(tuple(sizes), features, ratios), weights, intercept)
+        stored = spark.read.schema(_STORED_MODEL).parquet(path)
+        rows = stored.withColumn("first", F.get("features", 0)).toArrow()
+        return _assembled(rows, tuple(rows["sizes"][0].as_py()), rows["intercept"][0].as_py())
 
     def write(self, spark: SparkSession, path: str) -> None:
-        """Store the model as one row in a new folder, so that later corpora are judged alike."""
+        """Store the model in a new folder, so that later corpora are judged alike."""
         arrays = self.vocabulary.features, self.vocabulary.ratios, self.weights
-        row = self.vocabulary.sizes, *(array.tolist() for array in arrays), self.intercept
-        small_table(spark, [row], _STORED_MODEL).write.parquet(path)
+        count = len(self.weights) // _FEATURES_PER_BLOCK + 1
+        parts = {name: np.array_split(array, count) for name, array in zip(_MODEL_ARRAYS, arrays)}
+        sizes, intercepts = [self.vocabulary.sizes] * count, [self.intercept] * count
+        rows = pa.table({"sizes": sizes, **parts, "intercept": intercepts})
+        spark.createDataFrame(rows, _STORED_MODEL).write.parquet(path)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null scores like an empty text."""
+        sizes, intercept = self.vocabulary.sizes, self.intercept
+        table = np.zeros(_FEATURES, np.float32)
+        table[self.vocabulary.features] = self.weights * self.vocabulary.ratios
+        packed = pa.compress(table, "zstd", asbytes=True)
+        shared, length = SparkSession.active().sparkContext.broadcast(packed), table.nbytes
+
+        def scores_of(evidence: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
+            owners, features = _features(texts, sizes)
+            return probability(intercept + np.bincount(owners, evidence.take(features), len(texts)))
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = self.vocabulary.lookup()
+            evidence = np.frombuffer(pa.decompress(shared.value, length, "zstd"), np.float32)
             for bodies in batches:
-                scores = [self._scores(texts, known) for texts in text_chunks(bodies)]
+                scores = map(partial(scores_of, evidence), text_chunks(bodies, _COUNTED_BYTES))
                 yield pa.array(np.concatenate([np.empty(0), *scores]))
 
         return toxicity(utf8(text))
 
-    def _scores(self, texts: Sequence[bytes], known: np.ndarray) -> np.ndarray:
-        owners, features = self.vocabulary.present(texts, known)
-        evidence = (self.weights * self.vocabulary.ratios)[features]
-        log_odds = self.intercept + np.bincount(owners, evidence, len(texts))
-        return np.exp(-np.logaddexp(0, -log_odds))
-
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
     ngram_sizes: Sequence[int] = range(4, 11),
-    max_features: int = 2000,
+    max_features: int | None = None,
     penalty: float = 1.0,
     max_examples: int = 200_000,
     fields: Fields = Fields(),
 ) -> ToxicityModel:
     """Train on the documents whose id has a `label` of 0 or 1 in `labels`.
 
-    Of more than `max_examples` such ids, a sample of that many is taken by a hash of the id. The
-    features that tell most about the label are kept: `max_features`, but no more than examples.
+    Of more than `max_examples` such ids, a sample of that many is taken by a hash of the id. All
+    features are kept, unless `max_features` asks for a small model of those that tell most.
 
-    Rows without an id or a label teach nothing. An id with both labels is toxic, and repeated rows
-    count once. Without a toxic example every text scores 0, and with nothing else 1.
+    Rows without an id or a label teach nothing, and an id with both labels is toxic. Copies of a
+    text count once per label, and its near copies about once together. Without a toxic example
+    every text scores 0, and with nothing else 1.
     """
     sizes = tuple(sorted(set(ngram_sizes)))
-    examples = _examples(docs, labels, label, max_examples, fields)
-    toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    vocabulary = _vocabulary(examples, sizes, toxic, clean, min(max_features, toxic + clean))
-    if not len(vocabulary.features):
-        prior = np.log(toxic / clean) if toxic and clean else np.inf if toxic else -np.inf
-        return ToxicityModel(vocabulary, np.empty(0), prior)
-    # Standardising the features would undo their scaling by the ratios.
-    regression = LogisticRegression(
-        regParam=penalty / (toxic + clean), standardization=False, tol=1e-4, maxIter=100
-    )
-    with cached(_feature_vectors(examples, vocabulary)) as features:
-        fitted = regression.fit(features)
-    return ToxicityModel(vocabulary, fitted.coefficients.toArray(), fitted.intercept)
+    with cached(_examples(docs, labels, label, max_examples, fields)) as examples:
+        return _fit(examples, sizes, max_features, penalty)
 
 
 def drop_toxic(
@@ -149,10 +147,44 @@ def drop_toxic(
     return docs.where(model.score(text) < threshold)
 
 
+def _fit(
+    examples: DataFrame, sizes: tuple[int, ...], max_features: int | None, penalty: float
+) -> ToxicityModel:
+    serials, marks, masses = _weighed(examples)
+    if marks.all() or not marks.any():
+        nothing = Vocabulary(sizes, np.empty(0, np.int64), np.empty(0))
+        return ToxicityModel(nothing, np.empty(0), np.inf if marks.any() else -np.inf)
+    by_class = masses * marks, masses * (1 - marks)
+    with cached(_feature_blocks(examples, sizes, serials, *by_class)) as blocks:
+        chosen = None if max_features is None else _best_features(blocks, max_features, *by_class)
+        multiples, intercept = fit_logistic(partial(_gram, blocks, chosen), marks, masses, penalty)
+
+        def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, scales in _scaled_blocks(batches, chosen):
+                used = np.flatnonzero(scales)
+                ratios = block.rate(*by_class)[0][used]
+                weights = (scales**2 * block.per_feature(multiples))[used] / ratios
+                arrays = np.int32(block.first + used), np.float32(ratios), np.float32(weights)
+                row = {name: [array] for name, array in zip(_MODEL_ARRAYS, arrays)}
+                yield pa.record_batch({"first": [block.first], **row})
+
+        schema = "first long, features array<int>, ratios array<float>, weights array<float>"
+        return _assembled(blocks.mapInArrow(weigh, schema).toArrow(), sizes, intercept)
+
+
+def _assembled(rows: pa.Table, sizes: tuple[int, ...], intercept: float) -> ToxicityModel:
+    """The model of rows that each hold a stretch of its features, from the `first` on."""
+    order = pc.sort_indices(rows["first"]).to_pylist()
+    features, ratios, weights = (
+        np.concatenate([rows[name][at].values.to_numpy() for at in order]) for name in _MODEL_ARRAYS
+    )
+    return ToxicityModel(Vocabulary(sizes, features, ratios), weights, intercept)
+
+
 def _examples(
     docs: DataFrame, labels: DataFrame, label: str, max_examples: int, fields: Fields
 ) -> DataFrame:
-    """The `body` and `label` of each training document."""
+    """Each distinct `body` and `label` of the training documents, with a rising `serial`."""
     texts = fields.texts(docs)
     marks = conclude(
         labels.select(fields.key[0].alias("doc_id"), F.col(label).cast("double").alias("label"))
@@ -164,78 +196,162 @@ def _examples(
     sample = hash_sample(marks, "doc_id", max_examples)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(marks.count(), max_examples) // _EXAMPLES_PER_TASK, min(cores, 4))
-    labelled = texts.join(F.broadcast(sample), "doc_id").repartition(tasks, "doc_id")
-    return conclude(labelled.distinct().select("body", "label")).coalesce(tasks)
-
-
-def _vocabulary(
-    examples: DataFrame, sizes: tuple[int, ...], toxic: int, clean: int, max_features: int
-) -> Vocabulary:
-    """Count the texts of each class that have a feature, and keep the best by chi-square."""
-    if not toxic or not clean:
-        return Vocabulary(sizes, np.empty(0, np.int64), np.empty(0))
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros(2 * _DEGREES * _HASHES, np.int32)
-        for chunk in row_chunks(batches, _COUNTED_BYTES):
-            owners, features = _features(chunk["body"].to_pylist(), sizes)
-            np.add.at(texts, 2 * features + (chunk["label"].to_numpy() == 1)[owners], np.int32(1))
-        for block, counts in enumerate(texts.reshape(-1, 2 * _FEATURES_PER_BLOCK)):
-            packed = pa.compress(counts, "zstd", asbytes=True)
-            yield pa.record_batch({"block": [block], "texts": [packed]})
-
-    def rate(parts: pa.Table) -> pa.Table:
-        texts = np.zeros(2 * _FEATURES_PER_BLOCK, np.int32)
-        for packed in parts["texts"].to_pylist():
-            texts += np.frombuffer(pa.decompress(packed, texts.nbytes, "zstd"), np.int32)
-        in_clean, in_toxic = texts.reshape(-1, 2).T.astype(float)
+    distinct = texts.join(F.broadcast(sample), "doc_id").select("body", "label").distinct()
+    ordered = distinct.coalesce(tasks).sortWithinPartitions("body", "label")
+    return ordered.withColumn("serial", F.monotonically_increasing_id())
+
+
+def _weighed(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The serials in order, their labels, and their masses: 1 divided among near copies.
+
+    A text has as many near copies as texts of its label share one of its MinHashes, in the median.
+    """
+
+    @F.arrow_udf("array<long>")
+    def sketch(bodies: pa.Array) -> pa.Array:
+        mixers = np.random.PCG64(0).random_raw((_MIN_HASHES + 2, 1)).view(np.int64) | 1
+        sketches = []
+        for body in bodies.to_pylist():
+            words = np.array([0, 0, *map(zlib.crc32, body.translate(_PLAIN).lower().split()), 0])
+            shingles = words[:-2] * mixers[0] + words[1:-1] * mixers[1] + words[2:]
+            sketches.append((mixers[2:] * shingles).min(axis=1))
+        return pa.array(sketches, pa.list_(pa.int64()))
+
+    rows = examples.select("serial", "label", sketch("body").alias("sketch")).toArrow()
+    rows = rows.sort_by("serial")
+    labels = rows["label"].to_numpy()
+    sharing = []
+    for hashes in pc.list_flatten(rows["sketch"]).to_numpy().reshape(-1, _MIN_HASHES).T:
+        _, groups = np.unique(hashes + (labels > 0), return_inverse=True)
+        sharing.append(np.bincount(groups)[groups])
+    return rows["serial"].to_numpy(), labels, 1 / np.median(sharing, axis=0)
+
+
+class _Block:
+    """Which examples have which of the features of one block."""
+
+    def __init__(self, row: dict) -> None:
+        self.first = row["block"] * _FEATURES_PER_BLOCK
+        self.owners, self.lengths, self.places = (
+            np.frombuffer(row[name], kind).astype(np.intp) for name, kind in _LISTS.items()
+        )
+
+    def per_feature(self, values: np.ndarray) -> np.ndarray:
+        """For each feature, the sum of the values of the examples that have it."""
+        each = np.repeat(values[self.owners], self.lengths)
+        return np.bincount(self.places, each, _FEATURES_PER_BLOCK)
+
+    def per_owner(self, values: np.ndarray) -> np.ndarray:
+        """For each of the `owners`, the sum of the values of the features that it has."""
+        return np.add.reduceat(values.take(self.places), offsets_of(self.lengths)[:-1])
+
+    def rate(self, as_toxic: np.ndarray, as_clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each feature's ratio and chi-square, from the mass of each example in either class."""
+        toxic, clean = as_toxic.sum(), as_clean.sum()
+        in_toxic, in_clean = self.per_feature(as_toxic), self.per_feature(as_clean)
         having = in_clean + in_toxic
         spread = np.maximum(having * (toxic + clean - having), 1)
-        merit = (in_toxic * clean - in_clean * toxic) ** 2 / spread
+        merit = (in_toxic * clean - in_clean * toxic) ** 2 / spread * (1 / toxic + 1 / clean)
         by_ngram = merit.reshape(-1, _DEGREES)
         by_ngram[:, 1:] *= by_ngram[:, 1:] > by_ngram[:, :1]
         # Smoothing by the classes' shares leaves the ratio of an unseen n-gram at 0.
         share = toxic / (toxic + clean)
-        ratio = np.log((in_toxic + share) / toxic) - np.log((in_clean + 1 - share) / clean)
-        best = np.argsort(-merit, kind="stable")[: min(max_features, np.count_nonzero(merit))]
-        features = parts["block"][0].as_py() * _FEATURES_PER_BLOCK + best
-        return pa.table({"feature": features, "merit": merit[best], "ratio": ratio[best]})
-
-    counts = examples.mapInArrow(count, "block long, texts binary")
-    rated = counts.groupBy("block").applyInArrow(rate, "feature long, merit double, ratio double")
-    kept = sorted(rated.orderBy(F.desc("merit"), "feature").limit(max_features).collect())
-    features = np.array([row.feature for row in kept], np.int64)
-    return Vocabulary(sizes, features, np.array([row.ratio for row in kept]))
-
-
-def _feature_vectors(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each example's `label`, and the ratios of its n-grams as a sparse vector of `features`."""
-    schema = StructType().add("label", "double").add("features", VectorUDT())
-    parts = list(to_arrow_schema(schema).field("features").type)
-
-    def vectorize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.lookup()
-        for chunk in row_chunks(batches):
-            owners, features = vocabulary.present(chunk["body"].to_pylist(), known)
-            offsets = np.searchsorted(owners, np.arange(len(chunk) + 1))
-            sparse = [
-                np.zeros(len(chunk), np.int8),
-                np.full(len(chunk), len(vocabulary.features), np.int32),
-                pa.ListArray.from_arrays(offsets, features.astype(np.int32), parts[2].type),
-                pa.ListArray.from_arrays(offsets, vocabulary.ratios[features], parts[3].type),
-            ]
-            vectors = pa.StructArray.from_arrays(sparse, fields=parts)
-            yield pa.record_batch({"label": chunk["label"], "features": vectors})
-
-    return examples.mapInArrow(vectorize, schema)
-
-
-def _features(
-    texts: Sequence[bytes], sizes: Sequence[int], known: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted pairs of a text and a feature that it has, of all n-grams or the known."""
+        return np.log((in_toxic + share) / toxic) - np.log((in_clean + 1 - share) / clean), merit
+
+
+def _feature_blocks(
+    examples: DataFrame,
+    sizes: tuple[int, ...],
+    serials: np.ndarray,
+    as_toxic: np.ndarray,
+    as_clean: np.ndarray,
+) -> DataFrame:
+    """For each `block` of features, its lists and the `scales` that the regression sees."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = (b[at : at + _LISTED_ROWS] for b in batches for at in range(0, len(b), _LISTED_ROWS))
+        for chunk in row_chunks(cut, _LISTED_BYTES):
+            found, count = [], len(chunk)
+            for stretch in chunk_slices(chunk["body"], _COUNTED_BYTES):
+                owners, features = _features(chunk["body"][stretch].to_pylist(), sizes)
+                found.append(features * count + owners + stretch.start)
+            # The gaps between sorted pairs of a feature and an example are small, and pack well.
+            pairs, span = np.sort(np.concatenate(found)), _FEATURES_PER_BLOCK * count
+            by_block = np.split(pairs, np.searchsorted(pairs, np.arange(1, _BLOCKS) * span))
+            start = int(np.searchsorted(serials, chunk["serial"][0].as_py()))
+            rows = []
+            for block, within in enumerate(by_block):
+                gaps = np.diff(within, prepend=block * span).astype(np.uint32)
+                packed = pa.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", True)
+                rows.append((block, start, count, len(gaps), packed))
+            yield pa.record_batch(list(zip(*rows)), ["block", "start", "count", "pairs", "gaps"])
+
+    def unite(parts: pa.Table) -> pa.Table:
+        found = []
+        for part in parts.to_pylist():
+            planes = np.frombuffer(pa.decompress(part["gaps"], 4 * part["pairs"], "zstd"), np.uint8)
+            gaps = np.column_stack(planes.reshape(4, -1)).ravel().view(np.uint32)
+            places, owners = np.divmod(np.cumsum(gaps, dtype=np.int64), part["count"])
+            found.append(owners + part["start"] << 16 | places)
+        pairs = np.sort(np.concatenate(found))
+        starts = run_starts(pairs >> 16)
+        lists = pairs[starts] >> 16, np.diff(starts, append=len(pairs)), pairs & 0xFFFF
+        row = {"block": parts["block"][0].as_py()}
+        row |= {name: a.astype(kind).tobytes() for (name, kind), a in zip(_LISTS.items(), lists)}
+        ratios, merit = _Block(row).rate(as_toxic, as_clean)
+        # The trust is 1 in a feature that parts the classes, whose chi-square is their whole mass.
+        trust = merit / (merit + _CHANCE_MERIT) * (1 + _CHANCE_MERIT / (as_toxic + as_clean).sum())
+        return pa.Table.from_pylist([row | {"scales": np.float32(ratios * trust).tobytes()}])
+
+    pieces = "block long, start long, count long, pairs long, gaps binary"
+    schema = "block long, owners binary, lengths binary, places binary, scales binary"
+    blocks = examples.mapInArrow(split, pieces).groupBy("block").applyInArrow(unite, schema)
+    return blocks.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+
+
+def _scaled_blocks(
+    batches: Iterable[pa.RecordBatch], chosen: np.ndarray | None = None
+) -> Iterator[tuple[_Block, np.ndarray]]:
+    """The blocks of a task with their scales, of all features or the chosen."""
+    for batch in batches:
+        for at, number in enumerate(batch["block"].to_pylist()):
+            block = _Block({"block": number} | {key: batch[key][at].as_buffer() for key in _LISTS})
+            scales = np.frombuffer(batch["scales"][at].as_buffer(), np.float32).astype(float)
+            if chosen is not None:
+                scales *= np.isin(np.arange(_FEATURES_PER_BLOCK), chosen - block.first)
+            yield block, scales
+
+
+def _best_features(
+    blocks: DataFrame, count: int, as_toxic: np.ndarray, as_clean: np.ndarray
+) -> np.ndarray:
+    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _ in _scaled_blocks(batches):
+            _, merit = block.rate(as_toxic, as_clean)
+            best = np.argsort(-merit, kind="stable")[:count]
+            yield pa.record_batch({"feature": block.first + best, "merit": merit[best]})
+
+    rated = blocks.mapInArrow(rate, "feature long, merit double")
+    return rated.orderBy(F.desc("merit"), "feature").limit(count).toArrow()["feature"].to_numpy()
+
+
+def _gram(blocks: DataFrame, chosen: np.ndarray | None, multiples: np.ndarray) -> np.ndarray:
+    """Each example's product with the sum of these multiples of all examples' scaled features."""
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros(len(multiples))
+        for block, scales in _scaled_blocks(batches, chosen):
+            products[block.owners] += block.per_owner(scales**2 * block.per_feature(multiples))
+        yield pa.record_batch({"products": [products.tobytes()]})
+
+    parts = blocks.mapInArrow(multiply, "products binary").collect()
+    return sum(np.frombuffer(part.products) for part in parts)
+
+
+def _features(texts: Sequence[bytes], sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted pairs of a text and a feature that it has."""
     plain = [f" {text.translate(_PLAIN).decode(errors='replace').lower()} " for text in texts]
-    owners, hashes, counts = count_ngrams(plain, sizes, known)
+    owners, hashes, counts = count_ngrams(plain, sizes)
     spacing = np.array([len(text) for text in plain])[owners] / counts
     degrees = counts > 0, spacing <= _FREQUENT_CHARS, (counts > 1) & (spacing <= _RECURRING_CHARS)
     rows, degree = np.nonzero(np.column_stack(degrees))
@@ -243,7 +359,7 @@ def _features(
 
 
 def count_ngrams(
-    texts: Sequence[str], sizes: Sequence[int], known: np.ndarray | None = None
+    texts: Sequence[str], sizes: Sequence[int]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted pairs of a text and the hash of an n-gram in it, and how often each occurs."""
     characters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
@@ -251,7 +367,7 @@ def count_ngrams(
     tallies = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     for start in range(0, len(characters), _CHUNK_CHARS):
         stretch = slice(start, start + _CHUNK_CHARS + sizes[-1] - 1)
-        found = _ngram_keys(characters[stretch], owner_at[stretch], sizes, known)
+        found = _ngram_keys(characters[stretch], owner_at[stretch], sizes)
         tallies.append(np.unique(np.concatenate(list(found)), return_counts=True))
     keys, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(keys, kind="stable")
@@ -261,7 +377,7 @@ def count_ngrams(
 
 
 def _ngram_keys(
-    characters: np.ndarray, owners: np.ndarray, sizes: Sequence[int], known: np.ndarray | None
+    characters: np.ndarray, owners: np.ndarray, sizes: Sequence[int]
 ) -> Iterator[np.ndarray]:
     """For each size, the n-grams with no space but at their ends, as text number and hash.
 
@@ -276,6 +392,4 @@ def _ngram_keys(
             hashes, first = state >> 32 - _HASH_BITS, owners[: len(state)]
             wanted = unbroken & (first == owners[size - 1 :])
             wanted[_CHUNK_CHARS:] = False
-            if known is not None:
-                wanted &= known.take(hashes)
             yield first[wanted].astype(np.int64) << _HASH_BITS | hashes[wanted]

@@ -1,13 +1,18 @@
 from __future__ import annotations
 
 import math
+import random
+import zlib
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from lakemart.llm.regression import fit_logistic, probability
 from lakemart.llm.toxicity import ToxicityModel, count_ngrams, drop_toxic, fit_toxicity
 from tests.llm.samples import LONG, ODD_TEXTS, assert_columns_kept, corpus, prose
-from tests.support import evaluate, table_of
+from tests.support import data_folder, evaluate, table_of
 
 # Insults that are made up for the test.
 INSULTS = ("snorgle", "blürgh", "zaxxit")
@@ -52,6 +57,43 @@ def test_a_word_that_long_clean_texts_hold_counts_only_where_it_is_dense(spark):
     assert clean < 0.1 and toxic > 0.8
 
 
+def test_copies_under_other_ids_do_not_change_the_model(spark):
+    texts = [f"{prose(n, 20, 60)} {INSULTS[0] * (n % 2)}" for n in range(40)]
+    ratios = []
+    for rows in (texts, texts + [texts[1]] * 20):
+        marks = labels(spark, [(n, int(INSULTS[0] in text)) for n, text in enumerate(rows)])
+        ratios.append(fit_toxicity(corpus(spark, enumerate(rows)), marks).vocabulary.ratios)
+    assert len(ratios[0]) > len(texts) and ratios[0].tolist() == ratios[1].tolist()
+
+
+def test_recall_holds_if_a_third_of_the_examples_are_copies_and_near_copies(spark):
+    docs = pd.read_parquet(f"{data_folder('sf0.1')}/documents.parquet")
+    rows = docs.merge(pd.read_parquet(f"{data_folder('sf0.1')}/labels.parquet"))
+    held_out = rows.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0)
+    taught = list(zip(rows.text[~held_out], rows.toxic[~held_out]))
+    words, draw = rows.text[rows.doc_id == 361].item().split(" "), random.Random(0)
+    for n in range(len(taught) // 2):
+        # The edits are made up for the test. Every other text stays an exact copy.
+        edited = set(draw.sample(range(len(words)), n % 2 * 5))
+        taught.append((" ".join(f"e{n}" if at in edited else w for at, w in enumerate(words)), 1))
+    texts, marks = zip(*taught)
+    fitted = fit_toxicity(corpus(spark, enumerate(texts)), labels(spark, enumerate(marks)))
+    scores = evaluate(spark, fitted.score("text"), "text string", zip(rows.text[held_out]))
+    flagged, toxic = np.array(scores) >= 0.5, rows.toxic[held_out].to_numpy() == 1
+    caught, raised, present = (int(part.sum()) for part in (flagged & toxic, flagged, toxic))
+    assert caught >= 0.88 * present and caught >= 0.97 * raised
+
+
+def test_the_regression_reaches_the_optimum():
+    draw = np.random.default_rng(0)
+    features, masses = draw.normal(size=(200, 30)), draw.uniform(0.1, 1, 200)
+    marks = (features[:, 0] + draw.normal(size=200) > 1).astype(float)
+    multiples, intercept = fit_logistic(lambda pull: features @ (pull @ features), marks, masses, 2)
+    weights = multiples @ features
+    errors = masses * (probability(features @ weights + intercept) - marks)
+    assert abs(errors.sum()) < 1e-3 and np.abs(errors @ features + 2 * weights).max() < 0.1
+
+
 def test_ngrams_are_counted_once_across_the_chunks_of_a_long_text():
     texts = [" ab abc ", f" {prose('counted', 60_000, 40)} ", "  "]
     owners, _, counts = count_ngrams(texts, (2, 4))
