@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +13,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.frames import conclude, hash_sample
+from lakemart.llm.frames import conclude
 from lakemart.llm.linking import with_components
 from lakemart.llm.vector_graph import unit_vectors
 from lakemart.llm.vector_links import GraphIndex, find_links
 from lakemart.operators.joins import salted_join
 
 _AUDIT_BLOCK = 2048
+_AUDITED_AT_ONCE = 4096
+_AUDIT_SHARE = 1 / 50
+_AUDIT_WIDENING = 16
+_FEW_PARTNERS = 4
+# If so many vectors miss no link, the recall is above 0.95 with 95% confidence.
+_LEAST_AUDITED = 60
 
 
 class LowRecallError(RuntimeError):
@@ -39,9 +47,10 @@ def embedding_groups(
     Vectors link if the graph search finds them with a cosine of `threshold` or more. A component is
     named by its least id, which is the one kept. Exact copies are searched for once.
 
-    The links of `audit_rows` distinct vectors are compared with brute force. Below `min_recall`,
-    the search is repeated with twice the overlap and beam, and after `retries` of that it is an
-    error.
+    The links of one in 50 distinct vectors, and of about `audit_rows` at least, are compared with
+    brute force. Below `min_recall`, the search is repeated with twice the overlap and beam, and
+    after `retries` of that it is an error. Vectors with few partners are the easiest to lose, and
+    are judged apart. If even a wider sample has too few of them to tell, `recall` is null.
 
     Vectors that are null, zero, or hold a null or non-finite number link with nothing, nor do two
     of different lengths. Rows that share an id are one row with the greatest of their vectors, and
@@ -61,7 +70,7 @@ def embedding_groups(
         .groupBy("digest", "vector")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
-    truth = _true_partners(nodes, threshold, audit_rows)
+    truth, conclusive = _audit(nodes, threshold, audit_rows)
     for _ in range(retries + 1):
         tallies = find_links(nodes.drop("digest"), threshold, index)
         if (recall := _recall(tallies, truth)) >= min_recall:
@@ -81,7 +90,7 @@ def embedding_groups(
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall if conclusive else None).cast("double").alias("recall"),
     )
 
 
@@ -90,11 +99,26 @@ def _if_usable(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda number: number != 0), vector)
 
 
-def _true_partners(nodes: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
-    """For those of a sample of nodes that have partners, how many; by comparing with all nodes."""
-    vectors = nodes.select("node", "vector")
-    sample = hash_sample(vectors, "node", audit_rows).toArrow()
-    queries = nodes.sparkSession.sparkContext.broadcast(dict(_by_length(sample)))
+def _audit(nodes: DataFrame, threshold: float, audit_rows: int) -> tuple[DataFrame, bool]:
+    """The true partners of a sample of nodes, and whether they suffice to tell the recall."""
+    vectors, count = nodes.select("node", "vector"), max(nodes.count(), 1)
+    draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2**53
+    parts, done = [], 0.0
+    for least in (audit_rows, _AUDIT_WIDENING * audit_rows):
+        share = min(max(least / count, _AUDIT_SHARE), 1.0)
+        blocks = math.ceil((share - done) * count / _AUDITED_AT_ONCE)
+        for upto in np.linspace(done, share, blocks + 1)[1:].tolist():
+            sample, done = vectors.where((draw >= done) & (draw < upto)), upto
+            parts.append(_true_partners(vectors, sample, threshold))
+        truth = reduce(DataFrame.union, parts)
+        if share == 1 or truth.where("few").count() >= _LEAST_AUDITED:
+            return truth, True
+    return truth, False
+
+
+def _true_partners(vectors: DataFrame, sample: DataFrame, threshold: float) -> DataFrame:
+    """For the sample's nodes that have partners, how many are `due`, and whether that is `few`."""
+    queries = vectors.sparkSession.sparkContext.broadcast(dict(_by_length(sample.toArrow())))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (
@@ -106,8 +130,11 @@ def _true_partners(nodes: DataFrame, threshold: float, audit_rows: int) -> dict[
                 close = np.count_nonzero(matrix @ block.T >= threshold, axis=1)
                 yield pa.record_batch({"node": asked[close > 0], "close": close[close > 0]})
 
-    totals = vectors.mapInArrow(count, "node long, close long").groupBy("node").sum("close")
-    return {node: close - 1 for node, close in totals.collect() if close > 1}
+    counts = vectors.mapInArrow(count, "node long, close long")
+    totals = counts.groupBy("node").agg((F.sum("close") - 1).alias("due")).where("due > 0")
+    truth = conclude(totals.withColumn("few", F.col("due") <= _FEW_PARTNERS))
+    queries.unpersist()
+    return truth
 
 
 def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
@@ -118,14 +145,14 @@ def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple[np.
         yield length, (alike["node"].to_numpy(), unit_vectors(alike["vector"]))
 
 
-def _recall(tallies: DataFrame, truth: dict[int, int]) -> float:
-    """The share of links found, overall or on average per vector, whichever is lower.
+def _recall(tallies: DataFrame, truth: DataFrame) -> float:
+    """The share of audited links not missed, overall or on average per vector, whichever is lower.
 
-    One large group would otherwise hide the loss of many pairs.
+    Large groups would hide the loss of many pairs, so it is that of the vectors with few partners
+    or that of the others, again whichever is lower.
     """
-    if not truth:
-        return 1.0
-    audited = tallies.where(F.col("node").isin(list(truth))).groupBy("node").sum("partners")
-    found = {node: min(partners, truth[node]) for node, partners in audited.collect()}
-    shares = [partners / truth[node] for node, partners in sorted(found.items())]
-    return min(sum(shares) / len(truth), sum(found.values()) / sum(truth.values()))
+    found = F.least("due", F.coalesce(F.sum("partners"), F.lit(0))).alias("found")
+    audited = truth.join(tallies, "node", "left").groupBy("node", "due", "few").agg(found)
+    # Decimals add up to the same in any order.
+    share = "least(sum(found) / sum(due), double(avg(CAST(found / due AS decimal(20, 18)))))"
+    return min((row[1] for row in audited.groupBy("few").agg(F.expr(share)).collect()), default=1.0)

@@ -1,8 +1,8 @@
 """Dealing vectors into overlapping cluster shards, so that close ones are likely to meet in one.
 
 Shards are split level by level, each by k-means on a bounded sample of its own vectors. After each
-level, a vector stays in the few shards whose centres are closest. No machine holds all the centres,
-and the work per vector grows with the logarithm of their number.
+level, a vector stays in the shards whose centres are closest: the more levels and shards, the more
+of them. No machine holds all the centres, and the work per vector grows slowly with their number.
 """
 
 from __future__ import annotations
@@ -32,9 +32,12 @@ def overlapping_shards(
     """Add to each `node` and `vector` its `homes`: `closeness` and `shard`, closest first.
 
     Shards hold about `shard_rows` vectors, all of one length. Centres within `same_cosine` of each
-    other are merged, so a dense group of near copies is not torn apart.
+    other are merged, so a dense group of near copies is not torn apart. `overlap` is the number of
+    homes in a small table.
     """
-    leaves = max(nodes.count() * overlap / shard_rows, 2)
+    count = nodes.count()
+    overlap = grown_overlap(count, overlap, shard_rows)
+    leaves = max(count * overlap / shard_rows, 2)
     levels = math.ceil(math.log(leaves, MAX_CHILDREN))
     members = nodes.select("node", "vector", F.size("vector").cast("long").alias("shard"))
     for level in range(levels):
@@ -52,6 +55,18 @@ def overlapping_shards(
     return placed
 
 
+def grown_overlap(count: int, least: int, shard_rows: int) -> int:
+    """The homes of each of `count` vectors: one more per level each time that the shards double.
+
+    Finer shards part more close pairs, and every level is another chance to part them.
+    """
+    doublings = math.ceil(math.log2(max(2 * count * least / shard_rows / MAX_CHILDREN, 1)))
+    levels = 1
+    while count * (least + levels * doublings) / shard_rows > MAX_CHILDREN**levels:
+        levels += 1
+    return least + levels * doublings
+
+
 def _closest_children(members: DataFrame, overlap: int, same_cosine: float) -> DataFrame:
     """Split each shard, and name the children that are closest to each of its vectors."""
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from lakemart.llm import embeddings as audits
 from lakemart.llm import vector_graph, vector_shards
 from lakemart.llm.embeddings import LowRecallError, embedding_groups
 from lakemart.llm.vector_links import GraphIndex
@@ -69,6 +70,40 @@ def test_the_audit_refuses_a_poor_index(spark):
         )
 
 
+def test_close_pairs_share_a_shard_after_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(vector_shards, "MAX_CHILDREN", 64)
+    draw = np.random.default_rng(5)
+    base = unit(draw.normal(size=(10_000, 64)))
+    rows = enumerate(np.vstack([base, at_cosine(base[:500], 0.900001, draw)]))
+    nodes = table_of(spark, "node long, vector array<double>", *rows)
+    placed = vector_shards.overlapping_shards(nodes, 4, 128, 0.9)
+    homes = dict(placed.select("node", "homes.shard").collect())
+    met = sum(bool(set(homes[n]) & set(homes[len(base) + n])) for n in range(500))
+    assert met >= 0.98 * 500
+
+
+def test_the_audit_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(audits, "_AUDITED_AT_ONCE", 50)
+    base = np.random.default_rng(5).normal(size=(3000, 64))
+    nodes = table_of(spark, "node long, vector array<double>", *enumerate([*base, *2 * base]))
+    truth, conclusive = audits._audit(nodes, 0.9, audit_rows=1)
+    audited, due, _ = zip(*truth.collect())
+    assert conclusive and 90 < len(set(audited)) == len(audited) < 150 and set(due) == {1}
+
+
+def test_a_large_group_does_not_hide_lost_pairs(spark):
+    due = [(n, 999, False) for n in range(1000)] + [(-n, 1, True) for n in range(1, 5)]
+    found = [(n, 999) for n in range(1000)] + [(-1, 1)]
+    truth = table_of(spark, "node long, due long, few boolean", *due)
+    assert audits._recall(table_of(spark, "node long, partners long", *found), truth) == 0.25
+
+
+def test_recall_is_unknown_if_the_sample_has_too_few_links(spark):
+    vectors = np.random.default_rng(5).normal(size=(300, 32))
+    result = embedding_groups(embeddings(spark, enumerate(vectors)), audit_rows=5)
+    assert {row.recall for row in result.collect()} == {None}
+
+
 def test_odd_vectors(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None]]
     unusable += [[1.0, float("nan")], [float("inf"), 0.0], [float("inf"), 0.0]]
