@@ -1,8 +1,9 @@
 """Finding the close pairs of distinct vectors through proximity graphs on overlapping shards.
 
 Each shard builds a graph. A vector's edges from all its shards are united, every vector is searched
-for in each of its shards, and what is found is verified in double precision. Pairs are only
-counted, in the least shard that both vectors are in, and never become rows.
+for in each of its shards, and what is found is verified in double precision. The vectors that have
+a partner in any shard are then compared exactly within each, so no pair depends on the search of
+one shard. Pairs are only counted, in the least shard that both are in, and never become rows.
 
 A shard that is too large is cut into tiles, which meet in pairs. A dense core, whose vectors all
 lie within half the linking angle of their centre, is linked throughout by the triangle inequality.
@@ -12,6 +13,7 @@ Its tiles therefore need not meet each other, and a huge group of near copies co
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +35,7 @@ _ROUNDING = 1e-4
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """The shards a vector is in, their usual size, its edges per shard, and the beam width."""
+    """The fewest shards a vector is in, their usual size, its edges per shard, and the beam."""
 
     overlap: int = 4
     shard_rows: int = 1024
@@ -67,14 +69,19 @@ def find_links(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataFra
         .groupBy("node")
         .agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"))
     )
-    searched = (
-        salted_join(_meetings(parts), members.join(edges, "node"), ["tile"])
-        .repartition(tasks, "meeting")
-        .groupBy("meeting")
-        .applyInArrow(
-            lambda rows: _search(rows, threshold, index.beam),
-            "node long, partners long, links long, leader long",
-        )
+    meetings = _meetings(parts)
+
+    def per_meeting(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
+        met = salted_join(meetings, rows, ["tile"]).repartition(tasks, "meeting")
+        return met.groupBy("meeting").applyInArrow(work, schema)
+
+    partnered = per_meeting(
+        members.join(edges, "node"), lambda rows: _search(rows, threshold, index.beam), "node long"
+    )
+    searched = per_meeting(
+        members.join(conclude(partnered.distinct()), "node", "semi"),
+        lambda rows: _tally(rows, threshold),
+        "node long, partners long, links long, leader long",
     )
     in_cores = placed.where("core IS NOT NULL").selectExpr(
         "node", "core_nodes - 1 AS partners", "core_copies - copies AS links", "core AS leader"
@@ -107,7 +114,11 @@ def _meetings(parts: DataFrame) -> DataFrame:
             "second", F.expr("explode(sequence(IF(a.part = b.part, first, 0), b.tiles - 1))")
         )
         .selectExpr("array(xxhash64(a.part, first), xxhash64(b.part, second)) AS tiles")
-        .selectExpr("xxhash64(tiles) AS meeting", "explode(array_distinct(tiles)) AS tile")
+        .selectExpr(
+            "xxhash64(tiles) AS meeting",
+            "tiles[0] != tiles[1] AS between_tiles",
+            "explode(array_distinct(tiles)) AS tile",
+        )
         .repartition("meeting")
     )
 
@@ -133,9 +144,6 @@ class _Tile:
         targets = np.searchsorted(nodes, ends) % len(nodes)
         inside = nodes[targets] == ends
         self.graph = graphs.adjacency(sources[inside], targets[inside], len(nodes))
-        owners, shards = _exploded(rows["shards"])
-        lesser = shards < rows["shard"][0].as_py()
-        self.lesser_shards = graphs.adjacency(owners[lesser], shards[lesser], len(nodes))
 
     def search(self, queries: _Tile, threshold: float, beam: int) -> np.ndarray:
         """Search from the medoid and, for the tile's own vectors, from where they are."""
@@ -152,36 +160,56 @@ def _exploded(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
 
 
-def _search(rows: pa.Table, threshold: float, beam: int) -> pa.Table:
-    """Tally the links within one tile, or between two."""
+def _by_tile(rows: pa.Table) -> tuple[pa.Table, int]:
+    """The sorted rows of a meeting, and where its last tile begins."""
     rows = rows.sort_by([("tile", "ascending"), ("node", "ascending")])
     names = rows["tile"].to_numpy()
-    split = int(np.searchsorted(names, names[-1]))
+    return rows, int(np.searchsorted(names, names[-1]))
+
+
+def _search(rows: pa.Table, threshold: float, beam: int) -> pa.Table:
+    """The nodes for which a partner is found and verified within one tile, or between two."""
+    rows, split = _by_tile(rows)
     second = _Tile(rows[split:])
     first = _Tile(rows[:split]) if split else second
     found = second.search(first, threshold, beam)
     found |= (first.search(second, threshold, beam) if split else found).T
     one, other = _verified(first, second, found if split else np.triu(found, 1), threshold)
-    other += split
-
-    size, copies = len(rows), rows["copies"].to_numpy()
-    partners = np.bincount(one, minlength=size) + np.bincount(other, minlength=size)
-    links = np.bincount(one, copies[other], size) + np.bincount(other, copies[one], size)
-    merge_groups(leaders := np.arange(size), one, other)
-    tallies = {"partners": partners, "links": links.astype(np.int64)}
-    linked = pa.table({"node": rows["node"], **tallies, "leader": rows["node"].take(leaders)})
-    return linked.filter(partners > 0)
+    return rows.select(["node"]).take(np.union1d(one, other + split))
 
 
 def _verified(
     first: _Tile, second: _Tile, found: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The found pairs that reach the threshold, unless a lesser shard is the one to count them."""
+    """The vectors of either tile that are in a found pair which reaches the threshold."""
     rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
     cosines = first.exact[rows] @ second.exact[columns].T
     holds = found[np.ix_(rows, columns)] & (cosines >= threshold)
-    for own in first.lesser_shards[rows].T:
-        for theirs in second.lesser_shards[columns].T:
-            holds &= (own[:, None] != theirs) | (theirs == graphs.NO_EDGE)
-    one, other = np.nonzero(holds)
-    return rows[one], columns[other]
+    return rows[holds.any(axis=1)], columns[holds.any(axis=0)]
+
+
+def _tally(rows: pa.Table, threshold: float) -> pa.Table:
+    """Connect all close pairs of a meeting, and count those that share no lesser shard."""
+    rows, split = _by_tile(rows)
+    size, copies = len(rows), rows["copies"].to_numpy()
+    vectors = graphs.unit_vectors(rows["vector"])
+    if rows["between_tiles"][0].as_py():
+        one, other = np.nonzero(vectors[:split] @ vectors[split:].T >= threshold)
+    else:
+        one, other = np.nonzero(np.triu(vectors @ vectors.T >= threshold, 1))
+    other = other + split
+    merge_groups(leaders := np.arange(size), one, other)
+
+    owners, shards = _exploded(rows["shards"])
+    lesser = shards < rows["shard"][0].as_py()
+    names, columns = np.unique(shards[lesser], return_inverse=True)
+    homes = np.zeros((size, len(names)), np.float32)
+    homes[owners[lesser], columns] = 1
+    counted = (homes @ homes.T)[one, other] == 0
+    one, other = one[counted], other[counted]
+
+    partners = np.bincount(one, minlength=size) + np.bincount(other, minlength=size)
+    links = np.bincount(one, copies[other], size) + np.bincount(other, copies[one], size)
+    tallies = {"partners": partners, "links": links.astype(np.int64)}
+    linked = pa.table({"node": rows["node"], **tallies, "leader": rows["node"].take(leaders)})
+    return linked.filter((partners > 0) | (leaders != np.arange(size)))
