@@ -17,7 +17,7 @@ from lakemart.session import materialize, run_together, small_table
 from lakemart.sources.filesystem import FileSystem, is_marker, list_files
 from lakemart.sources.lake import Lake, Table
 from lakemart.sources.lines import delivered_sizes
-from lakemart.sources.raw_bytes import Assembly, assemble
+from lakemart.sources.raw_bytes import Assembly, assemble, is_reachable, list_names, move_files
 
 LANDING = Table("transient", "landing")
 MOVE_PLAN = Table("transient", "move-plan")
@@ -76,14 +76,24 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def move_landed(lake: Lake, name_pattern: str = "", strict: bool = False) -> None:
     """Move the files of the lake's `LANDING` folder whose name matches to their bronze folders.
 
-    They are only renamed. Matching files of no known dataset, and those that would overwrite each
-    other, stay and go to `INGEST_ERRORS`; they are logged, or raised if `strict`.
+    They are only renamed, by tasks wherever these can reach the storage. Matching files of no known
+    dataset, and those that would overwrite each other, stay and go to `INGEST_ERRORS`; they are
+    logged, or raised if `strict`.
     """
-    landing = lake.path(LANDING)
-    names = small_table(lake.spark, zip(delivered_sizes(lake.spark, landing)), "file_name string")
+    landing = lake.files.address(lake.path(LANDING))
+    if in_tasks := is_reachable(landing):
+        names = list_names(lake.spark, landing)
+    else:
+        sizes = delivered_sizes(lake.spark, landing)
+        names = small_table(lake.spark, zip(sizes), "file_name string")
     files = materialize(_with_targets(names, name_pattern))
-    accepted = files.where("error IS NULL").select("file_name", "target_path").collect()
-    _publish(lake, {f"{landing}/{name}": target for name, target in accepted})
+    source = F.concat(F.lit(f"{landing}/"), "file_name").alias("source")
+    accepted = files.where("error IS NULL").select(source, "target_path")
+    if in_tasks:
+        base = F.lit(lake.files.address(lake.base).rstrip("/") + "/")
+        move_files(accepted.withColumn("target", F.concat(base, "target_path")))
+    else:
+        _publish(lake, dict(accepted.collect()))
     _report(lake, files.select("file_name", "error").dropna(), INGEST_ERRORS, strict)
 
 

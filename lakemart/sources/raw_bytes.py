@@ -6,13 +6,14 @@ import os
 import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.session import small_table
 from lakemart.sources.filesystem import FileSystem
@@ -21,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_BYTES = 32 * 1024**2
 _BLOCK_BYTES = 1024**2
+_NAMES_AT_ONCE = 10_000
 
 
 class Assembly(NamedTuple):
@@ -69,6 +71,29 @@ def split_lines(spark: SparkSession, folder: str, sizes: dict[str, int]) -> Data
     return tasks.repartition(max(len(splits), 1)).mapInArrow(_read_splits, schema)
 
 
+def is_reachable(address: str) -> bool:
+    """Whether Arrow, and so a task, can see this path. Some storage is open to Hadoop alone."""
+    try:
+        system, path = _locate(address)
+        return system.get_file_info(path).type != pyarrow.fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def list_names(spark: SparkSession, address: str) -> DataFrame:
+    """The `file_name` of each file directly in a folder, other than Hadoop's markers."""
+    folders, name = small_table(spark, [(address,)], "folder string"), F.col("file_name")
+    is_marker = (name == "_SUCCESS") | (name.startswith(".") & name.endswith(".crc"))
+    return folders.mapInArrow(_list, "file_name string").where(~is_marker)
+
+
+def move_files(moves: DataFrame) -> None:
+    """Rename each `source` to its `target`. A file already moved is done, so retries are safe."""
+    tasks = moves.sparkSession.sparkContext.defaultParallelism
+    dealt = moves.select("source", "target").repartition(tasks, "source")
+    dealt.mapInArrow(_move, "moved long").count()
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return (tuple(row.values()) for batch in batches for row in batch.to_pylist())
 
@@ -102,6 +127,39 @@ def _copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"path": [address]})
 
 
+def _list(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (address,) in _rows(batches):
+        system, path = _locate(address)
+        if system.type_name == "local":
+            names = (entry.name for entry in os.scandir(path) if entry.is_file())
+        else:
+            entries = system.get_file_info(pyarrow.fs.FileSelector(path))
+            names = (entry.base_name for entry in entries if entry.is_file)
+        while some := list(islice(names, _NAMES_AT_ONCE)):
+            yield pa.record_batch({"file_name": some})
+
+
+def _move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders, moved = {}, 0
+
+    def locate(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
+        folder, _, name = address.rpartition("/")
+        if folder not in folders:
+            system, path = folders[folder] = _locate(folder)
+            system.create_dir(path)
+        return folders[folder][0], f"{folders[folder][1]}/{name}"
+
+    for addresses in _rows(batches):
+        (system, source), (_, target) = map(locate, addresses)
+        try:
+            system.move(source, target)
+        except OSError:
+            if system.get_file_info(source).is_file or not system.get_file_info(target).is_file:
+                raise
+        moved += 1
+    yield pa.record_batch({"moved": [moved]})
+
+
 def _read_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A split has the lines that begin in it, so it looks one byte back and reads on at its end."""
     for name, address, start, end in _rows(batches):

@@ -121,6 +121,36 @@ def test_moved_files_end_in_exactly_one_folder(lake):
     ]
 
 
+def test_tasks_list_and_move_the_landed_files(lake, monkeypatch):
+    markers = {"_SUCCESS": b"", ".enem.csv.crc": b"x"}
+    landing = Path(land(Path(lake.path(bronze.LANDING)), LANDED | markers))
+    for name in ("delivered_sizes", "_publish"):
+        monkeypatch.setattr(bronze, name, lambda *_: pytest.fail("This is work for tasks"))
+    bronze.move_landed(lake, strict=True)
+    assert (contents(landing), contents(Path(lake.base, "bronze"))) == (markers, in_bronze(LANDED))
+
+
+def test_files_are_moved_on_storage_that_tasks_cannot_reach(lake, monkeypatch):
+    assert not raw_bytes.is_reachable("unknown://store/landing")
+    monkeypatch.setattr(bronze, "is_reachable", lambda _: False)
+    land(Path(lake.path(bronze.LANDING)), LANDED)
+    bronze.move_landed(lake, strict=True)
+    assert contents(Path(lake.base, "bronze")) == in_bronze(LANDED)
+
+
+def test_a_move_can_be_repeated_but_a_lost_file_is_an_error(spark, tmp_path):
+    def move(name):
+        row = f"file:{tmp_path}/from/{name}", f"file:{tmp_path}/to/{name}"
+        raw_bytes.move_files(spark.createDataFrame([row], "source string, target string"))
+
+    land(tmp_path / "from", {"a 100%.csv": b"x"})
+    for _ in range(2):
+        move("a 100%.csv")
+    assert contents(tmp_path / "to") == {"a 100%.csv": b"x"}
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        move("lost.csv")
+
+
 def test_landed_files_are_routed_by_name_and_left_in_place(spark, lake, tmp_path):
     landing = tmp_path / "landing" / "enem"
     landing.mkdir(parents=True)
