@@ -8,7 +8,7 @@ import math
 import os
 import tempfile
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -154,10 +154,18 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def records_read(spark: SparkSession) -> Iterator[list[int]]:
+def records_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the block, has the records that each of its tasks read from files."""
+    return _task_metric(spark, "Input Metrics", "Records Read")
+
+
+def bytes_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like `records_read`, with the bytes read from files and cached rows."""
+    return _task_metric(spark, "Input Metrics", "Bytes Read")
 
+
+@contextmanager
+def _task_metric(spark: SparkSession, group: str, name: str) -> Iterator[list[int]]:
     def flushed_log() -> Path:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return next(Path(_EVENTS.name).glob(f"{spark.sparkContext.applicationId}*"))
@@ -167,7 +175,7 @@ def records_read(spark: SparkSession) -> Iterator[list[int]]:
     with flushed_log().open("rb") as log:
         log.seek(start)
         tasks = (event["Task Metrics"] for event in map(json.loads, log) if "Task Metrics" in event)
-        counts += (task["Input Metrics"]["Records Read"] for task in tasks)
+        counts += (task[group][name] for task in tasks)
 
 
 def data_files(folder: str) -> dict[str, bytes]:
