@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, OneHotEncoder, VectorAssembler
@@ -24,6 +26,8 @@ HOUSEHOLD_SIZE = "q005"
 _SCORE_PENALTY = 100.0
 _ABSENCE_PENALTY = 30.0
 _HASHED_FEATURES = 2**14
+# A row of a few stored bytes becomes a vector of over 400, which every step of the fit reads.
+_VECTORS_PER_TASK = 200_000
 
 
 def maths_predictions(exam: DataFrame, labels: CodeLists) -> DataFrame:
@@ -81,10 +85,13 @@ def absence_risks(exam: DataFrame) -> DataFrame:
 
     def fit(history: DataFrame) -> PipelineModel:
         hasher = HashingTF(inputCol="codes", outputCol="features", numFeatures=_HASHED_FEATURES)
-        with cached(hasher.transform(history).select("label", "features")) as points:
+        count, cores = history.count(), history.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(count / _VECTORS_PER_TASK))
+        dealt = history.select("label", "codes").repartition(tasks)
+        with cached(hasher.transform(dealt).select("label", "features")) as points:
             regression = LogisticRegression(
                 family="binomial",
-                regParam=_ABSENCE_PENALTY / points.count(),
+                regParam=_ABSENCE_PENALTY / count,
                 standardization=False,
                 tol=1e-4,
             )

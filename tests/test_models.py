@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.models import essay, queries
+from lakemart.layouts import PROFILE
+from lakemart.models import essay, queries, registration
 from lakemart.plans import silver
 from tests.odd_rows import scored
 from tests.support import (
     ask,
     assert_same_rows,
+    bytes_read,
     candidate,
     data_folder,
     sample,
@@ -176,6 +178,23 @@ def test_registration_models_cope_with_unseen_codes_and_a_single_year(spark, tmp
     assert np.isfinite(one[-1])
 
 
+def test_no_task_of_the_absence_fit_reads_more_than_its_share_of_vectors(spark, monkeypatch):
+    count, tasks = 8_000, 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(registration, "_VECTORS_PER_TASK", count // tasks)
+    # Records made up for the test, all in one partition and with the same answers.
+    fields = (f"'A' AS {name}" for name in (*PROFILE, *registration.STANDING_QUESTIONS))
+    exam = spark.range(0, count + 1, 1, 1).selectExpr(
+        "string(id) AS nu_inscricao",
+        f"IF(id < {count}, '2018', '2019') AS nu_ano",
+        "IF(id % 4 = 0, '0', '1') AS tp_presenca_mt",
+        *fields,
+    )
+    with bytes_read(spark) as sizes:
+        (scored_row,) = registration.absence_risks(exam).collect()
+    assert max(sizes) < 600 * count / tasks
+    assert scored_row.risk == pytest.approx(0.25, abs=0.01)
+
+
 def test_adjusted_scores_equal_ridge_regression_on_single_rows(spark, odd_folder):
     rows = asked(
         odd_folder,
