@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.operators.joins import lookup_join
 from lakemart.operators.structure import union_all
 from lakemart.plans import gold, silver
 from lakemart.session import materialize, run_together
@@ -14,6 +15,17 @@ from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table, distinct_years
 
 _CANDIDATE = ["ano_prova", "nu_inscricao"]
+# Where a record is stored: its file, a stretch of 32,768 rows in it, and its bit in that stretch.
+_PLACE = (
+    "_metadata.file_name AS _file",
+    "bitmap_bucket_number(_metadata.row_index + 1) AS _stretch",
+    "bitmap_bit_position(_metadata.row_index + 1) AS _bit",
+)
+_STRETCH = ["ano_prova", "_file", "_stretch"]
+_UNMARKED = (
+    "_marks IS NULL "
+    "OR getbit(int(conv(hex(substring(_marks, _bit DIV 8 + 1, 1)), 16, 10)), _bit % 8) = 0"
+)
 
 
 def erase_candidates(lake: Lake, listed: DataFrame, labels: CodeLists) -> None:
@@ -23,15 +35,24 @@ def erase_candidates(lake: Lake, listed: DataFrame, labels: CodeLists) -> None:
     of such a year are made again from the records that stay. Dimension rows go with their last
     fact. Silver comes last, so a run that stopped in gold is finished by repeating it.
 
+    The list meets only the records' keys, which gives one bit per stored record. The wide records
+    are then sifted by these bits on their way from the old files to the new ones.
+
     Bronze files, the quarantine, and the tables of upserts and streams are left as they are.
     """
-    leaving = materialize(listed.selectExpr("nu_ano AS ano_prova", "nu_inscricao").distinct())
+    leaving = listed.selectExpr("nu_ano AS ano_prova", "nu_inscricao").distinct()
     exam = lake.read_complete(silver.EXAM)
-    years = distinct_years(exam.join(leaving, _CANDIDATE, "semi"), "ano_prova")
+    placed = exam.selectExpr("*", *_PLACE)
+    marks = materialize(
+        placed.join(leaving.hint("merge"), _CANDIDATE, "semi")
+        .groupBy(_STRETCH)
+        .agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    )
+    years = distinct_years(marks, "ano_prova")
     if not years:
         return
-    touched = exam.where(F.col("ano_prova").isin(years))
-    staying = materialize(touched.join(leaving, _CANDIDATE, "anti").select(exam.columns))
+    touched = placed.where(F.col("ano_prova").isin(years))
+    staying = lookup_join(touched, marks, _STRETCH, "left").where(_UNMARKED).select(exam.columns)
     lake.replace_years(gold.fact_rows(gold.eligible(staying, labels)), gold.FACT, years)
 
     def purge(table: Table) -> None:

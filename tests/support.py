@@ -164,6 +164,11 @@ def bytes_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
     return _task_metric(spark, "Input Metrics", "Bytes Read")
 
 
+def bytes_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like `records_read`, with the bytes written to shuffles."""
+    return _task_metric(spark, "Shuffle Write Metrics", "Shuffle Bytes Written")
+
+
 @contextmanager
 def _task_metric(spark: SparkSession, group: str, name: str) -> Iterator[list[int]]:
     def flushed_log() -> Path:

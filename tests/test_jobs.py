@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -17,6 +18,7 @@ from lakemart.sources.tables import DeliveredTables
 from tests.odd_rows import exam_line, item
 from tests.support import (
     assert_same_rows,
+    bytes_shuffled,
     candidate,
     data_files,
     file_lines,
@@ -165,6 +167,23 @@ def test_erasure_equals_a_build_without_the_candidates(spark, lake, small, tmp_p
     assert sorted(spark.read.parquet(str(spare)).count() for spare in spares) == [1, 1, 2]
 
 
+def test_erasure_shuffles_keys_but_not_whole_records(spark, lake, small, tmp_path):
+    # Place names made up for the test, long and random so that they dominate a record's size.
+    random = Random(1)
+    records = [candidate(n, no_municipio_prova=random.randbytes(1000).hex()) for n in range(500)]
+    source = DeliveredTables(spark, write_tables(tmp_path / "all", exam_candidates=records))
+    silver.load(lake, silver.EXAM, source)
+    gold.build_star(lake, small.labels)
+
+    listed = source.exam().where("int(nu_inscricao) % 7 = 0")
+    with bytes_shuffled(spark) as sizes:
+        erasure.erase_candidates(lake, listed, small.labels)
+
+    assert sum(sizes) < 200 * len(records)
+    left = tuples_of(lake.read(silver.EXAM).selectExpr("int(nu_inscricao)"))
+    assert left == [(n,) for n in range(500) if n % 7]
+
+
 def test_the_storage_query_lists_all_seven_tables(spark, small):
     report = lake_storage_report(spark, small.folder).collect()
     assert {(row.layer, row.table_name) for row in report} == {(t.layer, t.name) for t in TABLES}
