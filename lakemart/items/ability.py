@@ -19,6 +19,8 @@ from lakemart.items.sheets import BOOKLET, answer_sheets, fetch_items, listings
 PARAMETERS = ["nu_param_a", "nu_param_b", "nu_param_c"]
 # The abilities at which a sheet's likelihood is weighed.
 GRID = np.linspace(-4, 4, 41)
+# The weights of this many sheets stay within the cache of a core.
+_SHEETS_PER_STEP = 400
 
 LogChances = tuple[np.ndarray, np.ndarray]
 
@@ -46,6 +48,22 @@ def posterior(
     return weights / weights.sum(axis=1, keepdims=True)
 
 
+def expected_flags(flags: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """How often each flag is expected at each grid point, over a matrix of flag by sheet.
+
+    `logs` has what each flag adds to a sheet's log weights. One that all sheets have is the prior.
+    """
+    sums = np.zeros(logs.shape)
+    for start in range(0, flags.shape[1], _SHEETS_PER_STEP):
+        some = flags[:, start : start + _SHEETS_PER_STEP].astype(float)
+        weights = logs.T @ some
+        weights -= weights.max(axis=0)
+        np.exp(weights, out=weights)
+        weights *= 1 / weights.sum(axis=0)
+        sums += some @ weights.T
+    return sums
+
+
 def estimate_abilities(exam: DataFrame, items: DataFrame) -> DataFrame:
     """Score each sheet by its mean ability under a standard normal prior, without a shuffle.
 

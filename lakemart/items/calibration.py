@@ -12,6 +12,7 @@ of parameters, in however many booklets and years it appears.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.items.ability import GRID, PARAMETERS, LogChances, log_chances, posterior
+from lakemart.items.ability import GRID, PARAMETERS, LogChances, expected_flags, log_chances
 from lakemart.items.blocks import Batches, blocks, reduce_in_tasks, sum_by_cohort
 from lakemart.items.sheets import (
     BOOKLET,
@@ -43,6 +44,8 @@ _RESULT = (
 # Normal priors on log a, b and logit c, which keep items with few responses finite.
 _PRIOR_MEAN = np.array([0.5, 0.0, -1.6])
 _PRIOR_PRECISION = 1 / np.array([0.5, 2.0, 0.5]) ** 2
+# A block is closed at this many sheets, or sooner if a task holds that many of all booklets.
+_BLOCK_SHEETS, _WAITING_SHEETS = 4_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ def calibrate(
     Unless `anchored`, the published parameters play no part, and each cohort has its own scale.
     """
     catalogue, booklets = _number_items(fetch_items(_published_showings(items)))
-    schema = "booklet int, sheets int, counted binary, right binary"
+    schema = "booklet int, sheets int, always binary, varying binary, flags binary"
     packed = materialize(reduce_in_tasks(answer_sheets(exam), partial(_pack, booklets), schema))
     expect = partial(_expect, packed, booklets)
 
@@ -137,17 +140,49 @@ def _number_items(shown: pd.DataFrame) -> tuple[pd.DataFrame, _Booklets]:
 
 
 def _pack(booklets: _Booklets, batches: Batches) -> Iterator[tuple]:
-    """One row per block of sheets, at two bits per response."""
+    """One row per block of a booklet's sheets, gathered across batches until it is worth a step."""
+    waiting, sizes = defaultdict(list), Counter()
+
+    def release(name: tuple[str, str, str]) -> tuple:
+        del sizes[name]
+        return booklets[name].number, *_as_bits(*map(np.vstack, zip(*waiting.pop(name))))
+
     for block in blocks(batches):
         if booklet := booklets.get(block.booklet):
-            matrices = block.responses(booklet.positions, skip_annulled=True)
-            bits = (np.packbits(matrix).tobytes() for matrix in matrices)
-            yield booklet.number, len(block.rows), *bits
+            waiting[block.booklet].append(block.responses(booklet.positions, skip_annulled=True))
+            sizes[block.booklet] += len(block.rows)
+            if sizes[block.booklet] >= _BLOCK_SHEETS:
+                yield release(block.booklet)
+            elif sizes.total() > _WAITING_SHEETS:
+                yield release(max(sizes, key=sizes.get))
+    yield from map(release, list(waiting))
 
 
-def _unpack(bits: bytes, sheets: int, positions: int) -> np.ndarray:
-    flags = np.unpackbits(np.frombuffer(bits, np.uint8), count=sheets * positions)
-    return flags.reshape(sheets, positions).astype(float)
+def _as_bits(counted: np.ndarray, right: np.ndarray) -> tuple[int, bytes, bytes, bytes]:
+    """The number of sheets, the positions that count on all and on only some of them, and the bits.
+
+    These are, for every sheet: whether each position is right, whether each of the positions that
+    vary counts, and a 1 that stands for all those that always count.
+    """
+    always = counted.all(axis=0)
+    varying = counted.any(axis=0) & ~always
+    flags = np.vstack([right.T, counted.T[varying], np.ones(len(right), bool)])
+    return len(right), always.tobytes(), varying.tobytes(), np.packbits(flags).tobytes()
+
+
+def _block_sums(
+    chances: LogChances, prior: np.ndarray, sheets: int, *parts: bytes
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By grid point, a block's expected sheets, and responses and right answers per position."""
+    log_right, log_wrong = chances
+    always, varying = (np.frombuffer(part, bool) for part in parts[:2])
+    shared = prior + log_wrong[always].sum(axis=0)
+    logs = np.vstack([log_right - log_wrong, log_wrong[varying], shared])
+    flags = np.unpackbits(np.frombuffer(parts[2], np.uint8), count=len(logs) * sheets)
+    sums = expected_flags(flags.reshape(len(logs), sheets), logs)
+    responses = np.outer(always, sums[-1])
+    responses[varying] = sums[len(always) : -1]
+    return sums[-1], responses, sums[: len(always)]
 
 
 def _expect(
@@ -156,18 +191,20 @@ def _expect(
     """One pass over all sheets, under these item chances and log priors of the cohorts."""
 
     def terms(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-        numbered = list(booklets.values())
+        numbered, totals = list(booklets.values()), defaultdict(lambda: (0, 0, 0))
         for batch in batches:
-            for number, sheets, *bits in zip(*batch.to_pydict().values()):
+            for number, *block in zip(*batch.to_pydict().values()):
                 booklet = numbered[number]
-                counted, right = (_unpack(part, sheets, len(booklet.places)) for part in bits)
                 shown = booklet.cohort_items[booklet.places]
                 own_chances = tuple(part[shown] for part in chances)
-                weights = posterior(counted, right, own_chances, priors[booklet.cohort])
-                sums = np.zeros((2, len(booklet.cohort_items), len(GRID)))
-                np.add.at(sums[0], booklet.places, counted.T @ weights)
-                np.add.at(sums[1], booklet.places, right.T @ weights)
-                yield booklet.cohort, np.concatenate([weights.sum(axis=0), sums.ravel()])
+                found = _block_sums(own_chances, priors[booklet.cohort], *block)
+                totals[number] = tuple(map(np.add, totals[number], found))
+        for number, (weights, responses, right) in totals.items():
+            booklet = numbered[number]
+            sums = np.zeros((2, len(booklet.cohort_items), len(GRID)))
+            np.add.at(sums[0], booklet.places, responses)
+            np.add.at(sums[1], booklet.places, right)
+            yield booklet.cohort, np.concatenate([weights, sums.ravel()])
 
     cohort_items = {booklet.cohort: booklet.cohort_items for booklet in booklets.values()}
     sheets, per_item = np.zeros(priors.shape), np.zeros((2, *chances[0].shape))

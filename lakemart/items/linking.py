@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.items.ability import GRID, log_chances
+from lakemart.items.ability import GRID, expected_flags, log_chances
 from lakemart.items.blocks import Batches, sum_by_cohort
 from lakemart.items.sheets import ANNULLED, fetch_items, item_table
 from lakemart.operators.joins import lookup_join
@@ -29,6 +29,7 @@ _RESULT = (
 )
 # A normal prior on a year's log slope and intercept, for years that the panel hardly saw.
 _PRIOR_PRECISION = 1 / np.array([0.5, 1.0]) ** 2
+_BLOCK_SHEETS = 256
 
 
 def link_years(
@@ -74,7 +75,9 @@ def _panel_sheets(answers: DataFrame, items: pd.DataFrame) -> DataFrame:
     usable = answers.dropna().where(F.col("tx_gabarito") != ANNULLED)
     outcome = F.expr(f"item + IF(tx_resposta = tx_gabarito, 0, {len(items)})")
     shown = lookup_join(usable, numbers, ["sg_area", "co_item"]).groupBy("sheet_id", "sg_area")
-    return shown.agg(F.collect_set(outcome).alias("outcomes")).select("outcomes")
+    sheets = shown.agg(F.collect_set(outcome).alias("outcomes"))
+    # Sheets of one area share their items, which keeps the matrix of a block small.
+    return sheets.sortWithinPartitions("sg_area").select("outcomes")
 
 
 def _on_panel_scale(own: np.ndarray, lines: np.ndarray) -> np.ndarray:
@@ -85,13 +88,18 @@ def _on_panel_scale(own: np.ndarray, lines: np.ndarray) -> np.ndarray:
 
 def _expected_counts(chances: np.ndarray, batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
     """How often each outcome is expected at each ability, given the log `chances` of them all."""
-    for sheets in (batch["outcomes"] for batch in batches if len(batch)):
-        outcomes, lengths = sheets.flatten().to_numpy(), sheets.value_lengths().to_numpy()
-        logs = np.add.reduceat(chances[outcomes], lengths.cumsum() - lengths) - GRID**2 / 2
-        weights = np.exp(logs - logs.max(axis=1, keepdims=True))
-        weights /= weights.sum(axis=1, keepdims=True)
-        counts = [np.bincount(outcomes, np.repeat(at, lengths), len(chances)) for at in weights.T]
-        yield 0, np.column_stack(counts).ravel()
+    counts = np.zeros(chances.shape)
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCK_SHEETS):
+            sheets = batch["outcomes"].slice(start, _BLOCK_SHEETS)
+            outcomes, lengths = sheets.flatten().to_numpy(), sheets.value_lengths().to_numpy()
+            seen = np.bincount(outcomes, minlength=len(chances)) > 0
+            flags = np.zeros((seen.sum() + 1, len(sheets)), bool)
+            flags[0] = True
+            flags[seen.cumsum()[outcomes], np.arange(len(sheets)).repeat(lengths)] = True
+            counts[seen] += expected_flags(flags, np.vstack([-(GRID**2) / 2, chances[seen]]))[1:]
+    if counts.any():
+        yield 0, counts.ravel()
 
 
 def _scoring_steps(

@@ -2,14 +2,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from lakemart.items import calibration
+from lakemart.items.ability import GRID, log_chances, posterior
 from lakemart.items.calibration import calibrate
 from lakemart.items.queries import (
     item_difficulty_fit,
     item_parameter_calibration,
     item_year_linking,
 )
+from lakemart.items.sheets import BOOKLET
 from tests.odd_rows import ODD_ROWS, item, maths
 from tests.support import ask, candidate, write_tables
 
@@ -87,6 +91,22 @@ def test_calibration_covers_items_that_share_a_position(spark, tmp_path):
     assert dict(fitted.collect()) == {"a": 20, "b": 20}
 
 
+def test_sheets_of_many_batches_form_one_block_with_the_sums_of_single_sheets():
+    # Sheets made up for the test: a whole one, one of another language and one that ends early.
+    name, answers, places = ("2019", "MT", "7"), ["ABAB", "9AAA", "BAA"], np.arange(4)
+    sheets = [dict(zip(BOOKLET, name), answers=marks, key="AAXA") for marks in answers]
+    booklets = {name: calibration._Booklet(0, 0, places, places + 1, places)}
+    ((_, *block),) = calibration._pack(booklets, [pa.RecordBatch.from_pylist(sheets)] * 5)
+
+    chances = log_chances(np.array([[1.5, place - 1.0, 0.2] for place in places]))
+    counted = np.array([[1, 1, 0, 1], [0, 1, 0, 1], [1, 1, 0, 0]])
+    right = np.array([[1, 0, 0, 0], [0, 1, 0, 1], [0, 1, 0, 0]])
+    weights = 5 * posterior(counted, right, chances, -(GRID**2) / 2)
+    expected = np.vstack([weights.sum(axis=0), counted.T @ weights, right.T @ weights])
+    found = calibration._block_sums(chances, -(GRID**2) / 2, *block)
+    assert np.vstack(found) == pytest.approx(expected, rel=1e-12)
+
+
 def test_calibration_that_does_not_settle_is_an_error(small):
     with pytest.raises(RuntimeError, match="within 1 passes"):
         calibrate(small.exam(), small.items(), max_passes=1)
