@@ -211,7 +211,13 @@ def add_year(lake: Lake, labels: CodeLists, year: str) -> None:
 
     def insert_unseen(table: Table) -> None:
         key = DIMENSIONS[table].id_column
-        lake.write(star[table].join(lake.read(table).select(key), key, "anti"), table, "append")
+        # Spark takes the ids for a small part of the stored bytes and would broadcast millions of
+        # them to every task, whereas a merge shares them out and can spill.
+        stored = lake.read(table).select(key).hint("merge")
+        # Joined as they are made, the rows would have Catalyst infer a constraint for every subset
+        # of the hashed fields.
+        with lake.staged(star[table], table) as stage:
+            lake.write(lake.read(stage).join(stored, key, "anti"), table, "append")
 
     run_together(lake.spark, [partial(insert_unseen, table) for table in DIMENSIONS])
     lake.replace_years(star[FACT], FACT, [year])

@@ -35,6 +35,18 @@ def test_gold_pushes_its_filters_into_the_nested_scan(lake, small):
     assert "q001" not in profiles
 
 
+def test_adding_a_year_never_broadcasts_the_stored_ids(lake, small, monkeypatch):
+    silver.load(lake, silver.EXAM, small, ["2019"])
+    gold.build_star(lake, small.labels)
+    appended = []
+    monkeypatch.setattr(type(lake), "write", lambda _, rows, *where: appended.append(rows))
+    gold.add_year(lake, small.labels, "2019")
+    assert len(appended) == len(gold.DIMENSIONS)
+    for plan in map(plan_of, appended):
+        assert "SortMergeJoin" in plan
+        assert not re.search("Broadcast|sha2", plan)
+
+
 def test_reports_scan_only_eligible_rows_and_needed_columns(small):
     plan = plan_of(eligible(small.exam()).select("city"))
     assert "EqualTo(tp_presenca_mt,1)" in plan
