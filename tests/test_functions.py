@@ -50,6 +50,12 @@ def test_correct_answers_of_missing_and_empty_sheets(spark):
     assert found == [None, None, None, 0, 0, 3]
 
 
+def test_correct_answers_count_characters_whatever_their_bytes(spark):
+    sheets = [("AB" * 200, "A" * 301), ("éAB", "CAB"), ("CAB", "éAB"), ("é", "è"), ("", "AB")]
+    found = evaluate(spark, correct_answers("k", "a"), "a string, k string", sheets)
+    assert found == [151, 2, 2, 0, 0]
+
+
 def test_row_counts_and_sums_pass_over_nulls(spark):
     rows = [(1, None), (None, None), (2**31 - 1, 2)]
     assert evaluate(spark, count_equal({"a": 1, "b": 2}), "a int, b int", rows) == [1, 0, 1]

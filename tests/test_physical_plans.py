@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakemart.plans import gold, silver
@@ -26,6 +28,19 @@ def test_silver_census_shuffles_only_the_yearly_maxima(small):
     assert "in_internet" not in maxima.partition("ReadSchema")[2]
 
 
+@pytest.mark.parametrize(
+    ("table", "keys"),
+    [
+        (silver.EXAM, {"nu_inscricao"}),
+    ],
+)
+def test_silver_notes_the_ranges_of_its_keys_alone(lake, small, table, keys):
+    silver.load(lake, table, small, ["2019"])
+    footer = pq.read_metadata(next(Path(lake.path(table)).rglob("*.parquet")))
+    columns = footer.row_group(0).to_dict()["columns"]
+    assert {column["path_in_schema"] for column in columns if column["is_stats_set"]} == keys
+
+
 def test_gold_pushes_its_filters_into_the_nested_scan(lake, small):
     silver.load(lake, silver.EXAM, small, ["2019"])
     star = gold.star_rows(lake.read(silver.EXAM), small.labels)
