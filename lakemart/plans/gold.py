@@ -26,12 +26,12 @@ from lakemart.operators.structure import flatten
 from lakemart.plans import silver
 from lakemart.session import run_together
 from lakemart.sources.labels import CodeLists
-from lakemart.sources.lake import Lake, Table
+from lakemart.sources.lake import Lake, Table, ranges_only_for
 from lakemart.sources.statistics import Statistics, keep_statistics, read_with_statistics
 
 FACT = Table("gold", "enem-fact", ("ano_prova",))
 PROFILES = Table("gold", "enem-dimension-participante")
-HOUSEHOLDS = Table("gold", "enem-dimension-questionario-socio-economico")
+HOUSEHOLDS = Table("gold", "enem-dimension-questionario-socio-economico", options=ranges_only_for())
 CITY_YEARS = Table("gold", "censo-escolar-dimension")
 EXAM_TABLES = (FACT, PROFILES, HOUSEHOLDS)
 TABLES = (*EXAM_TABLES, CITY_YEARS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,12 @@ from lakemart.sources.tables import DeliveredTables
 
 # Each table is named after the bronze dataset that it is made from.
 EXAM = Table("silver", EXAM_FILES, ("ano_prova",), options=ranges_only_for("nu_inscricao"))
-CENSUS = Table("silver", CENSUS_FILES, ("ano_censo",))
+CENSUS = Table(
+    "silver",
+    CENSUS_FILES,
+    ("ano_censo",),
+    options=ranges_only_for("endereco_escola.sg_uf", "dados_escola.co_entidade"),
+)
 ITEMS = Table("silver", ITEM_FILES, ("ano_prova",))
 TABLES = (CENSUS, EXAM, ITEMS)
 
@@ -130,9 +136,15 @@ def census_rows(records: DataFrame, labels: CodeLists, layout: CensusLayout) ->
     )
     staff = starting_with(layout.fields, "qt_prof_")
     marked = [*MARKED_EQUIPMENT, *(name for name in staff if name != "qt_prof_assist_social")]
-    bounded = marker_to_max(typed, marked, IMPLAUSIBLE_COUNT, "nu_ano_censo")
-    cleaned = labels.decode(bounded).withColumns({name: fold(name) for name in CENSUS_TEXTS})
-    return nest(cleaned, ["nu_ano_censo AS ano_censo"], layout.groups)
+    cleaned = labels.decode(typed).withColumns({name: fold(name) for name in CENSUS_TEXTS})
+
+    # Replacing the markers copies every row once more. A struct is copied in one piece, so the
+    # groups without markers are nested beforehand.
+    late = {group: fields for group, fields in layout.groups.items() if set(fields) & set(marked)}
+    early = {group: fields for group, fields in layout.groups.items() if group not in late}
+    partly_nested = nest(cleaned, ["nu_ano_censo AS ano_censo", *chain(*late.values())], early)
+    bounded = marker_to_max(partly_nested, marked, IMPLAUSIBLE_COUNT, "ano_censo")
+    return nest(bounded, ["ano_censo", *early], late).select("ano_censo", *layout.groups)
 
 
 def item_rows(records: DataFrame, numeric_order: bool = False) -> DataFrame:

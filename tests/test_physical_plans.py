@@ -28,10 +28,19 @@ def test_silver_census_shuffles_only_the_yearly_maxima(small):
     assert "in_internet" not in maxima.partition("ReadSchema")[2]
 
 
+def test_silver_census_is_nested_as_soon_as_it_is_read(small):
+    plan = plan_of(silver.census_rows(small.census(), small.labels, small.census_layout))
+    widths = re.findall(r"^\(\d+\) Project.*\nOutput \[(\d+)\]", plan, re.MULTILINE)
+    groups = small.census_layout.groups
+    with_markers = (*groups["equipamentos"], *groups["profissionais"])
+    assert max(map(int, widths)) == len(groups) + len(with_markers)
+
+
 @pytest.mark.parametrize(
     ("table", "keys"),
     [
         (silver.EXAM, {"nu_inscricao"}),
+        (silver.CENSUS, {"endereco_escola.sg_uf", "dados_escola.co_entidade"}),
     ],
 )
 def test_silver_notes_the_ranges_of_its_keys_alone(lake, small, table, keys):
