correction_change_log: drop uncorrected records before the shuffle

Symptom: The change log shuffled 5.8 times its input, although few records are ever corrected.
Evidence: On 0.10 GB, the merge join with the corrected keys moved all 998,683 records at full width, 572 of the 584 MB shuffled.
Fix: Hash the corrected keys to a fixed number of slots and broadcast only the taken ones, so records are filtered in the scan; the few that pass by chance are removed exactly after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 328 -> 253 s, shuffle 5.88 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 407 -> 134 MB; at 6 GB of input CPU 1251 -> 905 s, shuffle 35.35 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 6.57 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 893 -> 503 MB; with hot keys, at 1 GB of input CPU 323 -> 256 s, shuffle 5.92 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 407 -> 134 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.operators.joins import sift
 from lakemart.operators.ranking import first_per_group
 from lakemart.operators.structure import as_list, name_places
 
@@ -13,24 +14,29 @@ def change_log(records: DataFrame, year: str, record_id: str) -> DataFrame:
     """One row per field in which a version of a record differs from the version before it.
 
     Numbers go to `old_number` and `new_number`, and all else to `old_text` and `new_text`. Few
-    records are ever corrected, so they are picked out by their keys before whole rows are sorted.
+    records are ever corrected, so they are picked out by their keys before whole rows are shuffled.
     """
     key = [year, record_id]
     texts = [name for name, kind in records.dtypes if kind == "string"]
     numbers = [name for name in records.columns if name not in (*texts, "landed_at")]
-    corrected = records.groupBy(key).agg((F.min("landed_at") < F.max("landed_at")).alias("again"))
-    versions = records.join(corrected.where("again"), key, "semi").select(
+    keyed = records.dropna(subset=key)
+    corrected = keyed.groupBy(key).agg((F.min("landed_at") < F.max("landed_at")).alias("again"))
+    suspects = sift(keyed, corrected.where("again"), key)
+    # One shuffle by record serves both the removal of repeats and the comparison.
+    versions = suspects.repartition(*key).select(
         *key, "landed_at", as_list(texts).alias("texts"), as_list(
             numbers, "double"
         ).alias("numbers")
     )
     in_time = Window.partitionBy(*key).orderBy("landed_at")
     previous = F.lag(F.struct("landed_at", "texts", "numbers")).over(in_time)
+    whole_record = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same = "zip_with({0}, old.{0}, (a, b) -> a <=> b)".format
     differing = f"transform({same('texts')} || {same('numbers')}, (same, at) -> IF(same, NULL, at))"
     changes = (
         first_per_group(versions, [*key, "landed_at"], ["landed_at"])
-        .withColumn("old", previous)
+        .withColumns({"old": previous, "deliveries": F.count("landed_at").over(whole_record)})
+        .where("deliveries > 1")
         .withColumn("place", F.explode(F.array_compact(F.expr(differing))))
         .selectExpr(
             f"{year} AS year",

@@ -12,6 +12,9 @@ VALUE_OVERHEAD = 16
 # A key is hot if it holds more than this share of the rows, and more than this many.
 HOT_SHARE = 0.001
 HOT_ROWS = 50
+# Even with every two-byte slot of every page taken, a sieve stays below `BROADCAST_BYTES`.
+SIEVE_PAGES = 50_000
+SIEVE_SLOTS = 500
 
 HotKeys = Callable[[], list[int]]
 
@@ -94,6 +97,20 @@ def salted_join(
     )
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep every row whose keys are in `wanted`, and by chance some others, without shuffling them.
+
+    Keys are hashed to a fixed number of slots, and only the slots that `wanted` takes are
+    broadcast. A million wanted keys let 4% of the other rows pass, and ten million a third. The
+    keys must have the same types in both tables.
+    """
+    page = F.pmod(F.hash(*keys), SIEVE_PAGES)
+    slot = F.pmod(F.xxhash64(*keys), SIEVE_SLOTS).cast("short")
+    sieve = wanted.groupBy(page.alias("_page")).agg(F.collect_set(slot).alias("_slots"))
+    taken = (page == F.col("_page")) & F.array_contains("_slots", slot)
+    return rows.join(F.broadcast(sieve), taken, "semi")
+
+
 def _check_kind(how: str) -> None:
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
