@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from lakemart.operators.joins import VALUE_OVERHEAD, column_bytes, fits_broadcas
 from lakemart.operators.star import Dimension
 from lakemart.operators.structure import flatten
 from lakemart.plans import silver
-from lakemart.session import run_together
+from lakemart.session import cached, run_together, setting
 from lakemart.sources.labels import CodeLists
 from lakemart.sources.lake import Lake, Table, ranges_only_for
 from lakemart.sources.statistics import Statistics, keep_statistics, read_with_statistics
@@ -174,6 +176,23 @@ def build(lake: Lake, labels: CodeLists) -> None:
     run_together(lake.spark, [measured_star, partial(build_city_years, lake, labels)])
 
 
+@contextmanager
+def reusing_rows(lake: Lake, labels: CodeLists) -> Iterator[None]:
+    """Let the builds in a block share their rows, so that a retry after a failed write only writes.
+
+    The rows wait on the executors' disks until the block ends, and whatever a failed build did not
+    reach is computed by the next. Silver must not change within the block.
+    """
+    star = star_rows(lake.read_complete(silver.EXAM), labels)
+    cities = city_year_rows(lake.read_complete(silver.CENSUS), labels)
+    # Without this, even a small cached dimension is written as one file per shuffle partition.
+    coalescing = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with setting(lake.spark, coalescing, "true"), ExitStack() as kept:
+        for rows in (*star.values(), cities):
+            kept.enter_context(cached(rows, StorageLevel.DISK_ONLY))
+        yield
+
+
 def measure_star(lake: Lake) -> None:
     """Note what every report would otherwise scan the star for before it can join.
 

@@ -55,6 +55,19 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session a setting for the length of a block, unless its owner has set it."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
 

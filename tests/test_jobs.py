@@ -23,6 +23,7 @@ from tests.support import (
     data_files,
     file_lines,
     records_read,
+    school,
     table_of,
     tuples_of,
     write_tables,
@@ -83,6 +84,43 @@ def test_a_refresh_reads_no_more_for_six_years_than_for_two(spark, small):
     assert small.labels and reads(small.years()) == reads(YEARS) == once
 
 
+def test_a_repeated_build_only_writes_while_rows_are_reused(spark, small, unbroken):
+    def stored():
+        tables = map(unbroken.read, gold.TABLES)
+        return [(tuples_of(rows), len(rows.inputFiles())) for rows in tables]
+
+    before, settings = stored(), spark.conf.getAll
+    with gold.reusing_rows(unbroken, small.labels):
+        gold.build(unbroken, small.labels)
+        with records_read(spark) as counts, bytes_shuffled(spark) as sizes:
+            gold.build_star(unbroken, small.labels)
+            gold.build_city_years(unbroken, small.labels)
+        gold.measure_star(unbroken)
+
+    # Spark counts a batch of kept rows as one record.
+    assert max(counts) == 1 and sum(sizes) == 0
+    assert stored() == before and spark.conf.getAll == settings
+
+
+def test_reused_rows_keep_nulls_and_repeats_and_end_with_their_block(spark, lake, tmp_path):
+    exam = [candidate(1)] * 2 + [candidate(2, no_municipio_esc=""), candidate(3, sg_uf_esc=None)]
+    census = [school(1)] * 2 + [school(2, no_municipio=None, sg_uf=None)]
+    folder = write_tables(tmp_path / "odd", exam_candidates=exam, school_census=census)
+    source = DeliveredTables(spark, folder)
+    refresh.refresh(lake, source, ["2019"])
+    before = [tuples_of(lake.read(table)) for table in gold.TABLES]
+
+    with pytest.raises(InterruptedError), gold.reusing_rows(lake, source.labels):
+        for _ in range(2):
+            gold.build(lake, source.labels)
+        raise InterruptedError
+
+    assert [tuples_of(lake.read(table)) for table in gold.TABLES] == before
+    assert list(map(len, before)) == [3, 1, 1, 2]
+    for rows in gold.star_rows(lake.read(silver.EXAM), source.labels).values():
+        assert not rows.storageLevel.useDisk
+
+
 def test_a_report_never_answers_from_another_lake(spark, lake, small, unbroken):
     gold.register_stored(unbroken)
     gold.register_stored(lake)
