stream_questionnaire_dimension: keep decoded answers out of shuffles

Symptom: Growing and reading the questionnaire dimension shuffled 185 MB for 0.08 GB of input.
Evidence: The 27 decoded answers were shuffled twice, 83 MB each time: to rebalance a batch that was just grouped, and as merge keys when the totals are read.
Fix: An unpartitioned table is written straight from its grouping, and stored rows merge by their id and a hash of the answers, so a reader that drops the answers does not move them. The stored columns are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 390 -> 277 s, shuffle 1.82 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 696 -> 143 MB; at 6 GB of input CPU 1038 -> 846 s, shuffle 10.52 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.92 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 491 -> 436 MB; with hot keys, at 1 GB of input CPU 392 -> 274 s, shuffle 1.82 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 696 -> 143 MB.

@@ -56,7 +56,12 @@ class _MergedTable(ABC):
         self._set_note("compact_cost", self._reading_cost())
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """The rows in tasks of one partition each, so that files follow the size of the data."""
+        """The rows in tasks of one partition each, so that files follow the size of the data.
+
+        Without partitions, the shuffle that made one row per key has already sized the tasks.
+        """
+        if not self.table.partition_by:
+            return rows
         return rows.hint("rebalance", *self.table.partition_by)
 
     def _reading_cost(self) -> int:
@@ -109,10 +114,13 @@ class KeyedTable(_MergedTable):
 class SummedTable(_MergedTable):
     """Totals per key over the batches of a stream: the least of `minima`, and the sum of the rest.
 
-    A stored row names the first and the last batch that it covers.
+    A stored row names the first and the last batch that it covers. `attributes` are not summed but
+    tell rows apart, like the keys. They do so by their hash, so a reader that drops them does not
+    shuffle them.
     """
 
     minima: tuple[str, ...] = ()
+    attributes: tuple[str, ...] = ()
 
     def add(self, totals: DataFrame, number: int) -> None:
         """Add a batch's one row per key, unless that batch was added before."""
@@ -128,9 +136,14 @@ class SummedTable(_MergedTable):
         return self.read().drop("first_batch", "last_batch")
 
     def _merged(self, rows: DataFrame) -> DataFrame:
+        keys, values = self.keys, [name for name in rows.columns if name not in self.keys]
+        if self.attributes:
+            # The hash skips nulls, so it is told where they are.
+            digest = F.xxhash64(*self.attributes, *map(F.isnull, self.attributes))
+            keys, rows = (*keys, "_digest"), rows.withColumn("_digest", digest)
         # A batch that stopped halfway comes again. Of two rows that end with it, the wider counts.
-        by_key = rows.repartition(*self.keys)
-        once = first_per_group(by_key, [*self.keys, "last_batch"], ["first_batch"])
+        once = first_per_group(rows.repartition(*keys), [*keys, "last_batch"], ["first_batch"])
         folds = dict.fromkeys([*self.minima, "first_batch"], F.min) | {"last_batch": F.max}
-        values = (name for name in rows.columns if name not in self.keys)
-        return once.groupBy(*self.keys).agg(*(folds.get(n, F.sum)(n).alias(n) for n in values))
+        folds |= dict.fromkeys(self.attributes, F.first)
+        merged = once.groupBy(*keys).agg(*(folds.get(n, F.sum)(n).alias(n) for n in values))
+        return merged.drop("_digest")

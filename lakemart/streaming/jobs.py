@@ -39,8 +39,10 @@ def report_table(report: AnswerReport) -> Table:
 
 def answer_sets(lake: Lake) -> SummedTable:
     """The growing household dimension."""
-    keys = (gold.HOUSEHOLD_DIMENSION.id_column, *gold.QUESTION_NAMES)
-    return SummedTable(lake, ANSWER_SETS, keys, minima=("first_landed_at",))
+    keys = (gold.HOUSEHOLD_DIMENSION.id_column,)
+    return SummedTable(
+        lake, ANSWER_SETS, keys, minima=("first_landed_at",), attributes=gold.QUESTION_NAMES
+    )
 
 
 def match_counts(lake: Lake) -> SummedTable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +10,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakemart.definitions import definition_of
+from lakemart.plans import gold
 from lakemart.registry import all_queries
 from lakemart.sources.lake import Lake
 from lakemart.sources.tables import DeliveredTables
 from lakemart.streaming import jobs, queries
-from tests.odd_rows import ODD_ROWS
-from tests.support import TABLES, ask, assert_same_rows, sample, write_tables
+from tests.odd_rows import LATER, ODD_ROWS
+from tests.support import (
+    LANDED,
+    TABLES,
+    ask,
+    assert_same_rows,
+    candidate,
+    plan_of,
+    sample,
+    tuples_of,
+    write_tables,
+)
 
 STREAMS = [query for query in all_queries().values() if query.__module__ == queries.__name__]
 
@@ -51,6 +63,48 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, lake, tmp_path, m
     assert_same_rows(query(spark, str(arriving)), ask(whole, definition_of(query)))
 
 
+def test_decoded_answers_are_stored_but_never_shuffled(spark, small, monkeypatch):
+    written, write = [], Lake.write
+
+    def note_plan(lake, rows, *where):
+        written.append((rows.columns, plan_of(rows)))
+        write(lake, rows, *where)
+
+    monkeypatch.setattr(Lake, "write", note_plan)
+    totals = queries.stream_questionnaire_dimension(spark, small.folder)
+    ((columns, batch_plan),) = written
+    assert set(gold.QUESTION_NAMES) < set(columns)
+    for plan in (batch_plan, plan_of(totals)):
+        (shuffled,) = re.findall(r"^\(\d+\) Exchange\n(Input .*)", plan, re.MULTILINE)
+        assert not any(name in shuffled for name in gold.QUESTION_NAMES)
+
+
+def test_odd_answer_sets_keep_their_answers_across_batches_and_compaction(spark, lake, tmp_path):
+    # A label made up for the test: it gives the same id as no answer at all.
+    labels = [{"field_name": q, "raw_code": "Z", "label_text": "null"} for q in ("q001", "q002")]
+    batches = [
+        [candidate(1, landed_at=LATER)] * 2 + [candidate(2, q001="Z"), candidate(3, q002="Z")],
+        [],
+        [candidate(4, q001="?"), candidate(5, q005=3, landed_at=LATER), candidate(6, q002="Z")],
+        [candidate(7, sg_uf_esc=None)],
+    ]
+    for number, batch in enumerate(batches):
+        write_tables(tmp_path / f"delivery-{number}", exam_candidates=batch, code_labels=labels)
+        source = DeliveredTables(spark, f"{tmp_path}/delivery-*")
+        jobs.household_dimension(lake, source.exam_stream(), source.labels).awaitTermination()
+
+    table = jobs.answer_sets(lake)
+    answers = [gold.HOUSEHOLD_DIMENSION.attributes[name] for name in ("q001", "q002", "q005")]
+    for _ in range(2):
+        assert tuples_of(table.totals().select(*answers, "first_landed_at", "candidates")) == [
+            (None, None, None, LANDED, 3),
+            (None, None, 3, LATER, 1),
+            (None, "null", None, LANDED, 2),
+            ("null", None, None, LANDED, 1),
+        ]
+        table.compact()
+
+
 def test_a_running_job_takes_in_files_as_they_land(spark, lake, tmp_path):
     listing, folder = sample("landing_files"), tmp_path / "landing_files.parquet"
     folder.mkdir()
