stream_questionnaire_dimension: sum stored totals one key at a time

Symptom: With narrower rows Spark gives a task more keys, and reading the totals held them all in memory.
Evidence: On 0.08 GB, the merge stage needed 55 MB per task for a sort and two hash aggregates over the same keys.
Fix: Sum the already sorted rows with a window and keep each key's latest row, which needs no hash table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 390 -> 277 s, shuffle 1.82 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 696 -> 143 MB; at 6 GB of input CPU 1038 -> 846 s, shuffle 10.52 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.92 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 491 -> 436 MB; with hot keys, at 1 GB of input CPU 392 -> 274 s, shuffle 1.82 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 696 -> 143 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.operators.joins import lookup_join
@@ -136,7 +136,7 @@ class SummedTable(_MergedTable):
         return self.read().drop("first_batch", "last_batch")
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        keys, values = self.keys, [name for name in rows.columns if name not in self.keys]
+        keys, values = self.keys, rows.drop(*self.keys, *self.attributes).columns
         if self.attributes:
             # The hash skips nulls, so it is told where they are.
             digest = F.xxhash64(*self.attributes, *map(F.isnull, self.attributes))
@@ -144,6 +144,7 @@ class SummedTable(_MergedTable):
         # A batch that stopped halfway comes again. Of two rows that end with it, the wider counts.
         once = first_per_group(rows.repartition(*keys), [*keys, "last_batch"], ["first_batch"])
         folds = dict.fromkeys([*self.minima, "first_batch"], F.min) | {"last_batch": F.max}
-        folds |= dict.fromkeys(self.attributes, F.first)
-        merged = once.groupBy(*keys).agg(*(folds.get(n, F.sum)(n).alias(n) for n in values))
-        return merged.drop("_digest")
+        # A window over these sorted rows holds one key at a time, where a grouping would hold all.
+        totals = {n: folds.get(n, F.sum)(n).over(Window.partitionBy(*keys)) for n in values}
+        totals["_latest"] = F.col("last_batch") == totals["last_batch"]
+        return once.withColumns(totals).where("_latest").drop("_latest", "_digest")

@@ -14,7 +14,7 @@ from lakemart.sources import keyed
 from lakemart.sources.filesystem import FileSystem
 from lakemart.sources.keyed import KeyedTable, SummedTable
 from lakemart.sources.lake import IncompleteTableError, Lake, SchemaChangeError, Table
-from tests.support import data_files, table_of, tuples_of
+from tests.support import data_files, plan_of, table_of, tuples_of
 
 YEARLY = Table("silver", "yearly", ("year",))
 
@@ -179,6 +179,16 @@ def test_a_batch_that_comes_again_is_summed_once(spark, lake):
     assert tuples_of(table.totals()) == [("2019", 5, 7), ("2020", 1, 1)]
 
 
+def test_totals_take_one_sort_and_no_hash_table_and_keep_nulls(spark, lake):
+    table = SummedTable(lake, Table("gold", "totals"), ("name",), minima=("least",))
+    batch = partial(table_of, spark, "name string, least int, total long")
+    table.add(batch((None, 5, 1), ("", None, None), ("a", 2, 4)), 0)
+    table.add(batch((None, 7, 2), ("a", None, None)), 1)
+    plan = plan_of(table.totals())
+    assert plan.count(") Sort\n") == 1 and "Aggregate" not in plan
+    assert tuples_of(table.totals()) == [(None, 5, 3), ("", None, None), ("a", 2, 4)]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     one, other = scratch_folder(spark), scratch_folder(spark)
     assert one != other
